@@ -64,3 +64,8 @@ def leading_date(value: Column) -> Column:
     """Read the real calendar date ``MM/dd/yyyy`` with which a value starts, or give null."""
     iso = F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 1, 2), F.substring(value, 4, 2))
     return F.when(starts_like(value, US_DATE), iso.try_cast("date"))
+
+
+def month_number(date: Column | str) -> Column:
+    """Count the months since January of the year 0, so that consecutive months differ by one."""
+    return F.year(date) * 12 + F.month(date) - 1

@@ -1,7 +1,6 @@
 """Queries that profile and audit the files of the lake."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakesift.jobs import profiling, uploads
 from lakesift.operators.lake import catalog, dependencies, keys, quality, sketches, statistics, structure, summary
