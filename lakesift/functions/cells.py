@@ -25,7 +25,7 @@ def is_empty(value: Column) -> Column:
 
 
 def cell_type(stripped: Column) -> Column:
-    """Name the type of a stripped cell. ``No Data`` has none, and the empty string is text.
+    """Name the type of a stripped cell. ``No Data`` and null have none, and the empty string is text.
 
     A real has no sign or exponent and an integer at most ten digits. A date is judged by its form
     alone, so ``99/99/2019`` is one and ``2019-03-17`` is text.
@@ -36,7 +36,7 @@ def cell_type(stripped: Column) -> Column:
         .when(is_like(stripped, r"-?\d{1,10}"), INTEGER)
         .when(is_like(stripped, r"\d++\.\d++"), REAL)
         .when(starts_like(stripped, rf"{US_DATE}|{CLOCK_24H}\z"), DATETIME)
-        .otherwise(TEXT)
+        .when(stripped.isNotNull(), TEXT)
     )
 
 

@@ -16,6 +16,22 @@ def or_blank(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(""))
 
 
+def as_written(value: Column, data_type: str) -> Column:
+    """Show a value of any type as a publisher would write it: no exponents, and null as the empty string."""
+    text = value.cast("string")
+    if data_type in ("float", "double"):
+        positional = F.call_function("format_number", text.cast("double"), F.lit("0.0" + "#" * 330))
+        text = F.when(text.contains("E"), positional).otherwise(text)
+    return or_blank(text)
+
+
+def json_pair(text: Column, count: Column, encoding: str) -> Column:
+    """Write ``[text, count]`` as JSON, escaping what a file in any encoding but UTF-8 might not hold."""
+    options = {"writeNonAsciiCharacterAsCodePoint": str(encoding.upper() != "UTF-8").lower()}
+    opened = without_suffix(F.to_json(F.array(text), options), "]")
+    return F.concat(opened, F.lit(", "), count.cast("string"), F.lit("]"))
+
+
 def strip(value: Column | str) -> Column:
     """Remove white space of any kind from both ends; ``trim`` would remove only spaces."""
     return F.btrim(value, F.lit(WHITE_SPACE))

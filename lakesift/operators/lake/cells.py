@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.cells import cell_number, cell_type
 from lakesift.functions.delimited import fit_width, split_fields
-from lakesift.functions.text import or_blank, strip
+from lakesift.functions.text import as_written, strip
 from lakesift.operators.filters import where_computed
 from lakesift.operators.lookup import Lookup
 from lakesift.workspace import spread
@@ -94,7 +94,8 @@ def table_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give ``(column_index, cell_value, n_slices)`` for columns of any table, as text with null as ``''``."""
     spark = table.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    texts = [or_blank(F.col(f"`{name.replace('`', '``')}`").cast("string")) for name in columns]
+    data_types = dict(table.dtypes)
+    texts = [as_written(F.col(f"`{name.replace('`', '``')}`"), data_types[name]) for name in columns]
     cells = spread(table).select(F.posexplode(F.array(*texts)).alias("column_index", "cell_value"))
     return cells.withColumn("n_slices", F.lit(min(tasks, MAX_SLICES)))
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesift.functions.text import json_pair
 from lakesift.operators.lake.cells import Lake
 from lakesift.sources.files import position_in_file
 from lakesift.sources.reports import write_csv
@@ -67,10 +68,9 @@ def write_yearly_reports(report: DataFrame, place: str, path: str, encoding: str
     """
     ranks = []
     for rank in range(1, sum(name.startswith("type_") for name in report.columns) + 1):
-        shown = name = F.col(f"type_{rank}")
+        shown = F.col(f"type_{rank}")
         if f"n_{rank}" in report.columns:
-            pair = F.array(name.cast("variant"), F.col(f"n_{rank}").cast("variant"))
-            shown = F.when(name.isNotNull(), F.to_json(pair))
+            shown = json_pair(shown, F.col(f"n_{rank}"), encoding)
         ranks.append(shown.alias(str(rank)))
     in_order = report.repartition("report_year").sortWithinPartitions("report_year", place)
     write_csv(in_order.select("report_year", place, *ranks), path, encoding, folder_per="report_year")

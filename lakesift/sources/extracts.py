@@ -27,7 +27,8 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     file_name = F.when(folder != "", decode_path(folder)).otherwise(source_file_name())
     # Every scan task numbers its rows from a base of its own, so the parts of an extract cannot collide.
     line_no = F.monotonically_increasing_id()
-    return records.select(file_name.alias("file_name"), line_no.alias("line_no"), "cell_value", "cell_count")
+    named = records.select(file_name.alias("file_name"), line_no.alias("line_no"), "cell_value", "cell_count")
+    return named.fillna({"cell_value": ""})
 
 
 def write_extracts(extracts: DataFrame, path: str) -> None:

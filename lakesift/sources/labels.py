@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.names import MANUAL_LABEL_SUFFIX
-from lakesift.functions.text import without_suffix
+from lakesift.functions.text import json_pair, without_suffix
 from lakesift.sources.files import position_in_file, source_file_name
 from lakesift.sources.reports import read_sheet, write_csv
 from lakesift.sources.tables import is_parquet, read_parquet
@@ -31,8 +31,9 @@ def read_vocabulary_sources(spark: SparkSession, path: str) -> DataFrame:
 def write_labeling_sheet(pairs: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     """Write ``file,freq_item`` with each extract's few sample pairs as a JSON list of ``[value, count]``."""
     in_order = F.sort_array(F.collect_list(F.struct("pair_no", "cell_value", "weight")))
-    as_lists = F.transform(in_order, lambda p: F.array(p["cell_value"].cast("variant"), p["weight"].cast("variant")))
-    sheet = pairs.groupBy(F.col("file_name").alias("file")).agg(F.to_json(as_lists).alias("freq_item"))
+    written = F.transform(in_order, lambda pair: json_pair(pair["cell_value"], pair["weight"], encoding))
+    freq_item = F.concat(F.lit("["), F.array_join(written, ", "), F.lit("]"))
+    sheet = pairs.groupBy(F.col("file_name").alias("file")).agg(freq_item.alias("freq_item"))
     write_csv(sheet.sortWithinPartitions("file"), path, encoding)
 
 

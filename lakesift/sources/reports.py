@@ -16,6 +16,7 @@ _CSV_OPTIONS = {
 def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8", folder_per: str | None = None) -> None:
     """Write CSV in any encoding that Java knows, such as GBK, in place of the earlier edition.
 
+    A character that the encoding lacks is written as ``?``.
     With ``folder_per``, each value of that column gets a folder, and only those folders are replaced.
     """
     writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, encoding=encoding)

@@ -216,26 +216,30 @@ def service_requests():
     return rows + rows[:40] + rows[700:703]
 
 
+def packed(content):
+    return gzip.compress(content, mtime=0)
+
+
 def uploads():
-    sound = gzip.compress(b"value\tplace\tvalue\r\n1\tx\t2\r\n\r\n2\rNo Data\ty")
+    sound = packed(b"value\tplace\tvalue\r\n1\tx\t2\r\n\r\n2\rNo Data\ty")
     archives = [
-        ("types.tsv.gz", 1, gzip.compress(b"old\n1\n")),
-        ("types.tsv.gz", 2, gzip.compress(b"tied\n1\n")),
+        ("types.tsv.gz", 1, packed(b"old\n1\n")),
+        ("types.tsv.gz", 2, packed(b"tied\n1\n")),
         ("types.tsv.gz", 2, sound),
         ("types.tsv.gz", 3, sound[:-1]),
-        ("dates.v2.tsv.gz", 5, gzip.compress(b" when \tadded\n")),
+        ("dates.v2.tsv.gz", 5, packed(b" when \tadded\n")),
         ("dates.tsv.gz", 4, sound),
         ("blank", 1, sound),
-        ("members.tsv.gz", 1, gzip.compress(b"caf\xc3") + gzip.compress(b"") + gzip.compress(b"\xa9\na\xe2\x80\xa8b\x0cc\n")),
-        ("large.tsv.gz", 1, gzip.compress(b"\xef\xbb\xbfn\ttext\r\n" + b"".join(b"%d\t%s\r\n" % (n, b"x" * 999) for n in range(2500)))),
+        ("members.tsv.gz", 1, packed(b"caf\xc3") + packed(b"") + packed(b"\xa9\na\xe2\x80\xa8b\x0cc\n")),
+        ("large.tsv.gz", 1, packed(b"\xef\xbb\xbfn\ttext\r\n" + b"".join(b"%d\t%s\r\n" % (n, b"x" * 999) for n in range(2500)))),
         ("checksum.tsv.gz", 1, sound[:-8] + bytes(4) + sound[-4:]),
         ("padded.tsv.gz", 1, sound + bytes(4)),
         ("plain.tsv.gz", 1, b"a\tb\n"),
         ("nothing.tsv.gz", 1, b""),
-        ("latin.tsv.gz", 1, gzip.compress(b"a\ncaf\xe9\n")),
-        ("cut letter.tsv.gz", 1, gzip.compress(b"a\ncaf\xc3")),
-        ("no text.tsv.gz", 1, gzip.compress(b"")),
-        ("line ends.tsv.gz", 1, gzip.compress(b"\r\n\n\r")),
+        ("latin.tsv.gz", 1, packed(b"a\ncaf\xe9\n")),
+        ("cut letter.tsv.gz", 1, packed(b"a\ncaf\xc3")),
+        ("no text.tsv.gz", 1, packed(b"")),
+        ("line ends.tsv.gz", 1, packed(b"\r\n\n\r")),
     ]
     return [(2**33 + place, name, START + timedelta(days=day), data) for place, (name, day, data) in enumerate(archives)]
 
