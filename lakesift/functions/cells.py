@@ -30,12 +30,14 @@ def cell_type(stripped: Column) -> Column:
     A real has no sign or exponent and an integer at most ten digits. A date is judged by its form
     alone, so ``99/99/2019`` is one and ``2019-03-17`` is text.
     """
+    # Cheap tests come first, so that most cells meet one regular expression or none.
     cannot_start_a_number = (stripped < "-") | (stripped >= ":")
+    may_be_date = F.substring(stripped, 3, 1).isin("/", ":")
     return (
         F.when(cannot_start_a_number, F.when(stripped != NO_DATA, TEXT))
-        .when(is_like(stripped, r"-?\d{1,10}"), INTEGER)
-        .when(is_like(stripped, r"\d++\.\d++"), REAL)
-        .when(starts_like(stripped, rf"{US_DATE}|{CLOCK_24H}\z"), DATETIME)
+        .when(may_be_date & starts_like(stripped, rf"{US_DATE}|{CLOCK_24H}\z"), DATETIME)
+        .when(stripped.contains("."), F.when(is_like(stripped, r"\d++\.\d++"), REAL).otherwise(TEXT))
+        .when(is_like(stripped, r"-?\d{1,10}+"), INTEGER)
         .when(stripped.isNotNull(), TEXT)
     )
 

@@ -3,10 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Marks for the start of a field and for the end of its quoted part. A line cannot hold a line feed.
+_FIELD_START = "\n<"
+_QUOTED_END = "\n>"
 # The quantifiers are possessive so that a very long field cannot exhaust the regex engine's stack.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_TAB_AND_FIELD = rf'\t((?:"{_INSIDE_QUOTES}"?)?+[^\t]*+)'
-_QUOTED_AND_REST = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+_FIELD = r'\t(?:"((?:[^"]++|"")*+)"?)?+([^\t]*+)'
+_UP_TO_DOUBLED_QUOTE = rf'((?:{_FIELD_START}|\G)[^"\n]*+")"'
 
 
 def split_fields(line: Column, quoted: bool = True) -> Column:
@@ -19,14 +21,11 @@ def split_fields(line: Column, quoted: bool = True) -> Column:
     plain = F.split(line, "\t")
     if not quoted:
         return plain
-    written = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_TAB_AND_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(plain)
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_AND_REST, 1), F.lit('""'), F.lit('"'))
-    rest = F.regexp_extract(field, _QUOTED_AND_REST, 2)
-    return F.when(field.startswith('"'), F.concat(inside, rest)).otherwise(field)
+    # Rewriting the whole line keeps the scan in generated code, which a lambda per field would not.
+    marked = F.regexp_replace(F.concat(F.lit("\t"), line), _FIELD, f"{_FIELD_START}$1{_QUOTED_END}$2")
+    unquoted = F.replace(F.regexp_replace(marked, _UP_TO_DOUBLED_QUOTE, "$1"), F.lit(_QUOTED_END))
+    fields = F.split(F.substr(unquoted, F.lit(len(_FIELD_START) + 1)), _FIELD_START)
+    return F.when(line.contains('"'), fields).otherwise(plain)
 
 
 def quote_if_needed(value: Column) -> Column:

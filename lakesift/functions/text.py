@@ -37,6 +37,14 @@ def strip(value: Column | str) -> Column:
     return F.btrim(value, F.lit(WHITE_SPACE))
 
 
+def strip_column(name: str) -> Column:
+    """Strip a column, several times faster than ``strip`` when most values begin and end in visible ASCII."""
+    value = F.col(name)
+    last_byte = F.substring(value.cast("binary"), -1, 1)
+    unpadded = value.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(unpadded, value).otherwise(strip(value))
+
+
 def fold(value: Column | str) -> Column:
     """Strip and lower-case, so that padding and case make no difference."""
     return F.lower(strip(value))

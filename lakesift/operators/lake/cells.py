@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.cells import cell_number, cell_type
 from lakesift.functions.delimited import fit_width, split_fields
-from lakesift.functions.text import as_written, strip
+from lakesift.functions.text import as_written, strip_column
 from lakesift.operators.filters import where_computed
 from lakesift.operators.lookup import Lookup
 from lakesift.workspace import spread
 
-# Work that must see a column's values together cuts the column into ``n_slices`` by hash.
-BYTES_PER_SLICE = 8 * 1024 * 1024
-MAX_SLICES = 4096
+# Headers are looked for up to this line number first, which lets a scan skip the bulk of a large file.
+OPENING_LINES = 32
 
 
 class Lake:
@@ -24,8 +23,7 @@ class Lake:
     header's fields is dropped, and the rest are data rows. Headers are data, not schema: one plan
     serves any number of files, and the lines of a huge file stay spread over all tasks.
 
-    ``files`` holds one row per file: the key, ``header`` (null if there is none), ``n_lines``,
-    ``n_blank_lines`` and ``n_bytes``.
+    ``files`` holds one row per file: the key, ``header`` (null if there is none) and ``n_lines``.
     """
 
     def __init__(self, lines: DataFrame, key: str = "dataset_id", quoted: bool = True, only: DataFrame | None = None):
@@ -34,17 +32,20 @@ class Lake:
         self.column_key = [key, "column_index"]
         self._quoted = quoted
 
-        filled = F.col("line_text") != ""
-        files = lines.groupBy(key).agg(
-            F.min_by("line_text", F.when(filled, F.col("line_no"))).alias("header"),
-            F.count("*").alias("n_lines"),
-            F.count_if(~filled).alias("n_blank_lines"),
-            F.sum(F.octet_length("line_text") + 1).alias("n_bytes"),
-        )
+        extents = lines.groupBy(key).agg(F.count("*").alias("n_lines"), F.max("line_no").alias("last_line_no"))
         if only is not None:
-            files = files.join(only, key, "left_semi")
-        self.files = Lookup(files.withColumn("header", split_fields(F.col("header"), quoted)))
-        self._lines = spread(lines.where(filled), key, F.shiftright("line_no", 9))
+            extents = extents.join(only, key, "left_semi")
+        filled = lines.where(F.col("line_text") != "")
+        unsettled = F.count_if(F.col("header").isNull() & (F.col("last_line_no") > OPENING_LINES))
+
+        for searched in (filled.where(F.col("line_no") <= OPENING_LINES), filled):
+            first_lines = searched.groupBy(key).agg(F.min_by("line_text", "line_no").alias("header"))
+            headers = first_lines.withColumn("header", split_fields(F.col("header"), quoted))
+            files = Lookup(extents.join(headers.hint("merge"), key, "left"), n_unsettled=unsettled)
+            if not files.measures["n_unsettled"]:
+                break
+        self.files = files.select(key, "header", "n_lines")
+        self._lines = spread(filled, key, F.shiftright("line_no", 9))
 
     def columns(self) -> DataFrame:
         """Give ``(key, column_index, column_name)`` for every header field, also of files without rows."""
@@ -66,15 +67,14 @@ class Lake:
         return data.withColumn("cells", fit_width(F.col("fields"), F.size("header"), filler))
 
     def cells(self, filler: str | None = "") -> DataFrame:
-        """Give ``(key, line_no, column_index, column_name, cell_value, n_slices)`` for all data rows."""
-        n_slices = F.least(F.ceil(F.col("n_bytes") / BYTES_PER_SLICE), F.lit(MAX_SLICES)).cast("int")
-        rows = self.rows(filler).select(self.key, "line_no", "header", "cells", n_slices.alias("n_slices"))
-        cells = rows.select("*", F.posexplode_outer("cells").alias("column_index", "cell_value"))
+        """Give ``(key, line_no, column_index, column_name, cell_value)`` for all data rows."""
+        each_cell = F.posexplode_outer("cells").alias("column_index", "cell_value")
+        cells = self.rows(filler).select(self.key, "line_no", "header", each_cell)
         name = F.get("header", F.col("column_index")).alias("column_name")
-        return cells.select(self.key, "line_no", "column_index", name, "cell_value", "n_slices")
+        return cells.select(self.key, "line_no", "column_index", name, "cell_value")
 
     def value_counts(self, filler: str | None = "") -> DataFrame:
-        """Give ``(key, column_index, n_slices, cell_value, n)``: how often each raw value occurs."""
+        """Give ``(key, column_index, cell_value, n)``: how often each raw value occurs."""
         return count_values(self.cells(filler), self.column_key)
 
     def named_columns(self, names: Mapping[str, str]) -> DataFrame:
@@ -91,13 +91,10 @@ class Lake:
 
 
 def table_cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Give ``(column_index, cell_value, n_slices)`` for columns of any table, as text with null as ``''``."""
-    spark = table.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Give ``(column_index, cell_value)`` for columns of any table, as text with null as ``''``."""
     data_types = dict(table.dtypes)
     texts = [as_written(F.col(f"`{name.replace('`', '``')}`"), data_types[name]) for name in columns]
-    cells = spread(table).select(F.posexplode(F.array(*texts)).alias("column_index", "cell_value"))
-    return cells.withColumn("n_slices", F.lit(min(tasks, MAX_SLICES)))
+    return spread(table).select(F.posexplode(F.array(*texts)).alias("column_index", "cell_value"))
 
 
 def table_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,13 +104,13 @@ def table_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def count_values(cells: DataFrame, column_key: Sequence[str]) -> DataFrame:
     """Count each raw value of each column in ``n``. Tasks count first, so a hot value is no hot key."""
-    return cells.groupBy(*column_key, "n_slices", "cell_value").agg(F.count("*").alias("n"))
+    return cells.groupBy(*column_key, "cell_value").agg(F.count("*").alias("n"))
 
 
 def typed(cells: DataFrame) -> DataFrame:
     """Add ``stripped``, ``cell_type`` and ``number`` to rows that have a ``cell_value``."""
     return (
-        cells.withColumn("stripped", strip("cell_value"))
+        cells.withColumn("stripped", strip_column("cell_value"))
         .withColumn("cell_type", cell_type(F.col("stripped")))
         .withColumn("number", cell_number(F.col("stripped"), F.col("cell_type")))
     )

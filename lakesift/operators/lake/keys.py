@@ -15,8 +15,8 @@ from lakesift.operators.lookup import Lookup
 from lakesift.workspace import materialize_measured
 
 MAX_KEY_SIZE = 3
-# How much of a file one task examines to rule combinations out.
-TRIAL_BYTES = 4 * 1024 * 1024
+# About this many cells of a file, of at most 64 bytes each, are examined together to rule combinations out.
+TRIAL_CELLS = 500_000
 
 
 def key_candidates(lake: Lake) -> DataFrame:
@@ -26,7 +26,7 @@ def key_candidates(lake: Lake) -> DataFrame:
     )
 
 
-def minimal_composite_keys(lake: Lake, trial_bytes: int = TRIAL_BYTES) -> DataFrame:
+def minimal_composite_keys(lake: Lake, trial_cells: int = TRIAL_CELLS) -> DataFrame:
     """List the unique column sets of the smallest size, for the files in which that size is 2 or 3.
 
     Forty columns make ten thousand triples, too many to try on every row. But two rows that agree
@@ -36,7 +36,7 @@ def minimal_composite_keys(lake: Lake, trial_bytes: int = TRIAL_BYTES) -> DataFr
     proposes larger sets. The result is exact, after at most three such passes.
     """
     key = lake.key
-    n_parts = F.ceil(F.col("n_bytes") / trial_bytes)
+    n_parts = F.ceil(F.col("n_lines") * F.size("header") / trial_cells)
     in_trial = F.pmod(F.xxhash64("line_no"), n_parts) == 0
     rows = lake.rows().select(key, "line_no", "cells", in_trial.alias("in_trial"))
     files = lake.files.rows.where(F.col("header").isNotNull())
@@ -83,6 +83,8 @@ def _propose(files: DataFrame, trial: DataFrame, key: str) -> DataFrame:
         )
 
     schema = f"{key} {dict(files.dtypes)[key]}, columns array<int>, n_rows bigint, is_whole boolean"
+    digests = F.transform("cells", lambda cell: F.when(F.octet_length(cell) < 64, cell).otherwise(F.sha2(cell, 256)))
+    trial = trial.withColumn("cells", digests)
     return files.unionByName(trial, allowMissingColumns=True).groupBy(key).applyInArrow(search, schema)
 
 

@@ -1,8 +1,8 @@
 """The full profile of every column, from one pass over the data.
 
-Each distinct value is typed once and becomes a summary of itself. Summaries are merged within a slice
-of a column, then across its slices, and the same merge keeps a stream's profile current. A small
-column is one slice; a huge one is thousands, each of which passes on only a single row.
+The cells are reduced to value counts, and that one shuffle feeds two branches: a hash aggregation for
+the counts and moments, and a top-k for the lists. Both reduce on the map side, and both type each
+distinct value, not each cell.
 """
 
 from collections.abc import Sequence
@@ -11,20 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesift.functions.cells import DATETIME, INTEGER, NUMBER_TYPES, REAL, TEXT, is_empty
+from lakesift.functions.dates import datetime_order
 from lakesift.functions.numbers import sum_if
 from lakesift.functions.text import strip
-from lakesift.operators.lake.cells import Lake, count_values, table_cells, table_columns, typed
+from lakesift.operators.lake.cells import Lake, count_values, of_type, table_cells, table_columns, typed
 from lakesift.operators.lake.statistics import LIST_LENGTH, dated, is_key
-from lakesift.operators.moments import MOMENTS_SCHEMA, merge_moments, moments_of, with_mean_and_stddev
-
-# The part of a summary that can also be merged when the same value occurs in several parts.
-ADDITIVE_SUMMARY_SCHEMA = (
-    f"cell_type string, {MOMENTS_SCHEMA}, n_empty bigint, total_length bigint, "
-    "earliest struct<order: bigint, value: string>, latest struct<order: bigint, value: string>"
-)
+from lakesift.operators.moments import MOMENTS_SCHEMA, merge_moments, partial_moments, with_mean_and_stddev
 
 TYPE_COUNTS = {INTEGER: "n_integer", REAL: "n_real", DATETIME: "n_datetime", TEXT: "n_text"}
-_COUNTS = ["n_non_empty", "n_empty", "n_distinct", *TYPE_COUNTS.values()]
 
 # The scalar columns of a column profile, in the order in which reports show them.
 PROFILE_COLUMNS = [
@@ -35,139 +29,142 @@ PROFILE_COLUMNS = [
     *["datetime_min", "datetime_max", "text_mean_length"],
 ]
 
+# What a growing table keeps of its past: one row per column and cell type.
+RUNNING_SUMMARY_SCHEMA = (
+    f"column_index int, cell_type string, {MOMENTS_SCHEMA}, n_empty bigint, total_length bigint, "
+    "earliest struct<order: bigint, value: string>, latest struct<order: bigint, value: string>"
+)
+
+_TABLE_KEY = ["column_index"]
+_CELL_COUNTS = ["n_non_empty", "n_empty", *TYPE_COUNTS.values()]
+_NUMBER_MEASURES = {"min": "min_value", "max": "max_value", "mean": "mean", "stddev": "stddev"}
+# The lists of a profile. The sign of a code is the direction in which that list sorts.
+_LIST_CODES = {"frequent": 0, "shortest": 1, "longest": -1, "earliest": 2, "latest": -2}
+
 
 def profile_files(lake: Lake, pad_short_rows: bool = False) -> DataFrame:
     """Give ``PROFILE_COLUMNS`` and the lists ``frequent``, ``shortest`` and ``longest`` for every column.
 
     A file with a row shorter than its header is left out whole, unless ``pad_short_rows`` is set.
     """
-    values = lake.value_counts(filler="" if pad_short_rows else None)
-    measures = _full_measures(summarize(values, lake.column_key), lake.column_key)
-    profiles = _finish(lake.for_every_column(measures, zero=[*_COUNTS, "n_missing"]))
-    with_missing = profiles.withColumn("n_missing", F.sum("n_missing").over(Window.partitionBy(lake.key)))
-    return with_missing.where(F.col("n_missing") == 0).drop("n_missing")
+    profiles = _profile(lake.columns(), lake.value_counts(filler="" if pad_short_rows else None), lake.column_key)
+    per_file = profiles.withColumn("n_missing", F.sum("n_missing").over(Window.partitionBy(lake.key)))
+    return per_file.where(F.col("n_missing") == 0).drop("n_missing")
 
 
 def profile_table(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give the profile of ``profile_files`` for columns of any table, read as text with null as ``''``."""
-    key = ["column_index"]
-    measures = _full_measures(summarize(count_values(table_cells(table, columns), key), key), key)
-    return _finish(table_columns(table, columns).join(measures, key, "left").fillna(0, _COUNTS)).drop("n_missing")
-
-
-def summarize(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
-    """Reduce value counts to one summary per column, cell type and slice."""
-    value, stripped, n = F.col("cell_value"), F.col("stripped"), F.col("n")
-    text = F.when(F.col("cell_type") == TEXT, stripped)
-    singles = typed(value_counts).withColumns(
-        {
-            "slice": F.pmod(F.xxhash64(value), F.col("n_slices")),
-            "n_distinct": F.lit(1),
-            "n_empty": F.when(is_empty(value), n).otherwise(0),
-            "n_missing": F.when(value.isNull(), n).otherwise(0),
-            "text": text,
-            "length": F.length(text),
-            "total_length": n * F.length(text),
-            "earliest": F.when(F.col("cell_type") == DATETIME, dated(stripped)),
-        }
+    values = count_values(table_cells(table, columns), _TABLE_KEY)
+    return _profile(table_columns(table, columns), values, _TABLE_KEY).drop("n_missing")
+
+
+def extend_summary(summary: DataFrame, new_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Merge further rows of a table into its summary, which has ``RUNNING_SUMMARY_SCHEMA``."""
+    keys = [*_TABLE_KEY, "cell_type"]
+    cells = table_cells(new_rows, columns).withColumn("n", F.lit(1))
+    moment = dated(F.col("stripped"))
+    dates = of_type(cells, DATETIME).groupBy(*keys).agg(F.min(moment).alias("earliest"), F.max(moment).alias("latest"))
+    parts = summary.unionByName(_partial_summaries(cells, _TABLE_KEY), True).unionByName(dates, True)
+    extremes = [F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
+    return merge_moments(parts, keys, *_sums("n_empty", "total_length"), *extremes)
+
+
+def running_profile(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the result of ``extend_summary`` into one row per column, with integers and reals as one pool."""
+    numbers = with_mean_and_stddev(merge_moments(summary.where(F.col("cell_type").isin(*NUMBER_TYPES)), _TABLE_KEY))
+    measures = summary.groupBy(*_TABLE_KEY).agg(
+        *_cell_measures(), F.max("earliest.value").alias("datetime_min"), F.max("latest.value").alias("datetime_max")
+    )
+    profile = table_columns(summary, columns).join(measures, _TABLE_KEY, "left").join(numbers, _TABLE_KEY, "left")
+    pooled = [F.col(measure).alias(f"number_{name}") for name, measure in _NUMBER_MEASURES.items()]
+    return profile.fillna(0, _CELL_COUNTS).select(
+        "column_name", *_CELL_COUNTS, *pooled, "datetime_min", "datetime_max", "text_mean_length"
     )
-    part = [*column_key, "cell_type", "slice"]
 
-    def if_leading(score: Column, shown: Column) -> Column:
-        rank = F.dense_rank().over(Window.partitionBy(*part).orderBy(score, shown))
-        entry = F.struct(score.alias("score"), shown.alias("value"))
-        return F.when(shown.isNotNull() & (rank <= LIST_LENGTH), F.array(entry))
 
-    listed = singles.withColumns(
+def _profile(columns: DataFrame, value_counts: DataFrame, column_key: list[str]) -> DataFrame:
+    measured = columns.join(_measures(value_counts, column_key), column_key, "left")
+    listed = measured.join(_lists(value_counts, column_key), column_key, "left")
+    return listed.fillna(0, [*_CELL_COUNTS, "n_distinct", "n_missing"]).withColumns(
         {
-            "frequent": if_leading(-n, value),
-            "shortest": if_leading(F.col("length"), F.col("text")),
-            "longest": if_leading(-F.col("length"), F.col("text")),
-            "latest": F.col("earliest"),
-            **moments_of(F.col("number")),
+            "is_key": is_key(),
+            "frequent": F.coalesce("frequent", F.array()),
+            "top_value": F.get("frequent", 0),
+            "integer_min": F.col("integer_min").cast("bigint"),
+            "integer_max": F.col("integer_max").cast("bigint"),
+            "datetime_min": F.get("earliest", 0),
+            "datetime_max": F.get("latest", 0),
         }
     )
-    return merge_summaries(listed, part)
-
-
-def merge_summaries(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge the summaries of each group, with whichever of the measures they have."""
-    merged_by = {
-        "n_distinct": F.sum,
-        "n_empty": F.sum,
-        "n_missing": F.sum,
-        "total_length": F.sum,
-        "earliest": F.min,
-        "latest": F.max,
-        "frequent": _leading,
-        "shortest": _leading,
-        "longest": _leading,
-    }
-    present = set(summaries.columns)
-    further = [merge(name).alias(name) for name, merge in merged_by.items() if name in present]
-    return merge_moments(summaries, keys, *further)
-
-
-def pooled_profile(summaries: DataFrame, columns: DataFrame) -> DataFrame:
-    """Turn merged additive summaries into one row per column, with integers and reals as one pool."""
-    key = ["column_index"]
-    numbers = merge_moments(summaries.where(F.col("cell_type").isin(*NUMBER_TYPES)), key)
-    pooled = with_mean_and_stddev(numbers).select(
-        *key, *[F.col(measure).alias(f"number_{name}") for name, measure in _NUMBER_MEASURES.items()]
-    )
-    counts = ["n_non_empty", "n_empty", *TYPE_COUNTS.values()]
-    profile = columns.join(summaries.groupBy(*key).agg(*_additive_measures()), key, "left").join(pooled, key, "left")
-    return profile.fillna(0, counts).select(
-        "column_name", *counts, *pooled.columns[1:], "datetime_min", "datetime_max", "text_mean_length"
-    )
-
-
-_NUMBER_MEASURES = {"min": "min_value", "max": "max_value", "mean": "mean", "stddev": "stddev"}
 
 
-def _leading(lists: str) -> Column:
-    """Merge short lists of ``(score, value)``; a column has at most a few per slice."""
-    return F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list(lists)))), 1, LIST_LENGTH)
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def _from_type(cell_type: str, measure: Column) -> Column:
-    return F.max(F.when(F.col("cell_type") == cell_type, measure))
+def _partial_summaries(values: DataFrame, column_key: Sequence[str]) -> DataFrame:
+    value = F.col("cell_value")
+    return partial_moments(
+        typed(values),
+        [*column_key, "cell_type"],
+        F.count("*").alias("n_distinct"),
+        sum_if(is_empty(value)).alias("n_empty"),
+        sum_if(value.isNull()).alias("n_missing"),
+        F.sum(F.when(F.col("cell_type") == TEXT, F.col("n") * F.length("stripped"))).alias("total_length"),
+    )
 
 
-def _additive_measures() -> list[Column]:
+def _cell_measures() -> list[Column]:
     return [
         (F.sum("n") - F.sum("n_empty")).alias("n_non_empty"),
         F.sum("n_empty").alias("n_empty"),
         *[sum_if(F.col("cell_type") == cell_type).alias(name) for cell_type, name in TYPE_COUNTS.items()],
-        F.max("earliest.value").alias("datetime_min"),
-        F.max("latest.value").alias("datetime_max"),
         F.max(F.col("total_length") / F.col("n")).alias("text_mean_length"),
     ]
 
 
-def _full_measures(slices: DataFrame, column_key: Sequence[str]) -> DataFrame:
-    per_type = merge_summaries(slices.repartition(*column_key), [*column_key, "cell_type"])
+def _measures(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
+    parts = _partial_summaries(value_counts, column_key).repartition(*column_key)
+    sums = _sums("n_distinct", "n_empty", "n_missing", "total_length")
+    per_type = with_mean_and_stddev(merge_moments(parts, [*column_key, "cell_type"], *sums))
     numbers = [
-        _from_type(cell_type, F.col(measure)).alias(f"{prefix}_{name}")
+        F.max(F.when(F.col("cell_type") == cell_type, F.col(measure))).alias(f"{prefix}_{name}")
         for cell_type, prefix in ((INTEGER, "integer"), (REAL, "real"))
         for name, measure in _NUMBER_MEASURES.items()
     ]
-    return with_mean_and_stddev(per_type).groupBy(*column_key).agg(
-        *_additive_measures(),
-        *numbers,
-        *[F.sum(name).alias(name) for name in ("n_distinct", "n_missing")],
-        *[_leading(name)["value"].alias(name) for name in ("frequent", "shortest", "longest")],
+    return per_type.groupBy(*column_key).agg(*_cell_measures(), *numbers, *_sums("n_distinct", "n_missing"))
+
+
+def _lists(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
+    """Enter each value into the lists that it competes for, so that one sort ranks them all."""
+    code, stripped, shown = F.col("code"), F.col("stripped"), F.col("shown")
+    is_text, is_date = F.col("cell_type") == TEXT, F.col("cell_type") == DATETIME
+
+    def codes(*names: str) -> Column:
+        return F.lit([_LIST_CODES[name] for name in ("frequent", *names)])
+
+    entered = F.when(is_text, codes("shortest", "longest")).when(is_date, codes("earliest", "latest")).otherwise(codes())
+    size = F.when(is_text, F.length(stripped)).when(is_date, datetime_order(stripped))
+    by_count = code == _LIST_CODES["frequent"]
+    entries = (
+        typed(value_counts)
+        .withColumn("size", size)
+        .withColumn("code", F.explode(entered))
+        .select(
+            *column_key,
+            code,
+            F.when(by_count, -F.col("n")).otherwise(code * F.col("size")).alias("score"),
+            F.when(by_count, F.col("cell_value")).otherwise(stripped).alias("shown"),
+        )
     )
+    # Ties go to the smallest text, except for the latest date. Padded variants of a text share their rank.
+    order = ["score", F.when(code == _LIST_CODES["latest"], shown).desc(), shown]
+    ranked = entries.withColumn("rank", F.dense_rank().over(Window.partitionBy(*column_key, code).orderBy(*order)))
+    leader = F.struct(code, "rank", strip(shown).alias("shown"))
+    leaders = ranked.where(F.col("rank") <= LIST_LENGTH).groupBy(*column_key)
 
+    def one_list(name: str) -> Column:
+        return F.filter("leaders", lambda entry: entry["code"] == _LIST_CODES[name])["shown"].alias(name)
 
-def _finish(measures: DataFrame) -> DataFrame:
-    frequent = F.transform(F.coalesce("frequent", F.array()), lambda value: strip(value))
-    return measures.withColumns(
-        {
-            "is_key": is_key(),
-            "frequent": frequent,
-            "top_value": F.get(frequent, 0),
-            "integer_min": F.col("integer_min").cast("bigint"),
-            "integer_max": F.col("integer_max").cast("bigint"),
-        }
-    )
+    collected = leaders.agg(F.sort_array(F.collect_set(leader)).alias("leaders"))
+    return collected.select(*column_key, *map(one_list, _LIST_CODES))

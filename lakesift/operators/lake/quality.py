@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakesift.functions.cells import NUMBER_TYPES, is_empty
 from lakesift.functions.dates import date_format_name
 from lakesift.functions.numbers import sum_if
-from lakesift.functions.text import strip
+from lakesift.functions.text import strip_column
 from lakesift.operators.filters import where_computed
 from lakesift.operators.lake.cells import Lake, of_type, typed
 from lakesift.operators.lake.statistics import number_moments, type_counts
@@ -38,7 +38,7 @@ def quality_flags(lake: Lake, max_empty_share: float = 0.5) -> DataFrame:
 def off_type_cells(lake: Lake) -> DataFrame:
     """List the cells whose type is not their column's main type. Only mixed columns are typed twice."""
     mixed = column_makeup(lake).where(F.col("main_type").isNotNull() & (F.col("n_types") > 1))
-    cells = lake.cells().drop("column_name", "n_slices")
+    cells = lake.cells().drop("column_name")
     suspects = typed(Lookup(mixed.select(*lake.column_key, "main_type")).onto(cells, lake.column_key))
     off = where_computed(suspects, ~is_empty(F.col("stripped")) & (F.col("cell_type") != F.col("main_type")))
     return off.select(*cells.columns, "cell_type", "main_type")
@@ -46,7 +46,7 @@ def off_type_cells(lake: Lake) -> DataFrame:
 
 def date_format_census(lake: Lake) -> DataFrame:
     """Count each column's cells by date or time format, with an example, and mark columns that mix them."""
-    cells = lake.cells().withColumn("stripped", strip("cell_value"))
+    cells = lake.cells().withColumn("stripped", strip_column("cell_value"))
     named = cells.withColumn("format_name", date_format_name(F.col("stripped")))
     census = (
         where_computed(named, F.col("format_name").isNotNull())
@@ -58,7 +58,7 @@ def date_format_census(lake: Lake) -> DataFrame:
 
 def padding_audit(lake: Lake) -> DataFrame:
     """Count each column's padded cells, and its distinct values as written, stripped and lower-cased."""
-    values = lake.value_counts().withColumn("stripped", strip("cell_value")).withColumn("folded", F.lower("stripped"))
+    values = lake.value_counts().withColumn("stripped", strip_column("cell_value")).withColumn("folded", F.lower("stripped"))
     padded = F.col("stripped") != F.col("cell_value")
     # The variants of a value move together, so one shuffle serves both coarser distinct counts.
     stripped = values.repartition(*lake.column_key, "folded").groupBy(*lake.column_key, "folded", "stripped").agg(
@@ -88,7 +88,7 @@ def numeric_outliers(lake: Lake, max_z_score: float = 3.0) -> DataFrame:
 
     affected = number_moments(lake, lake.column_key).where(is_outlier("min_value") | is_outlier("max_value"))
     scales = Lookup(affected.select(*lake.column_key, "origin", "offset", "stddev"))
-    numbers = of_type(scales.onto(lake.cells().drop("column_name", "n_slices"), lake.column_key), *NUMBER_TYPES)
+    numbers = of_type(scales.onto(lake.cells().drop("column_name"), lake.column_key), *NUMBER_TYPES)
     return where_computed(numbers, is_outlier("number")).select(
         lake.key, "line_no", "column_index", F.col("number").alias("number_value"), z_score("number").alias("z_score")
     )

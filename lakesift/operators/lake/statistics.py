@@ -13,7 +13,7 @@ from lakesift.functions.dates import datetime_order
 from lakesift.functions.numbers import sum_if
 from lakesift.functions.text import strip
 from lakesift.operators.lake.cells import Lake, of_type, typed
-from lakesift.operators.moments import merge_moments, moments_of, with_mean_and_stddev
+from lakesift.operators.moments import merge_moments, partial_moments, with_mean_and_stddev
 from lakesift.operators.ranking import top_k
 
 # How many frequent, shortest and longest values a profile lists.
@@ -68,10 +68,8 @@ def type_counts(lake: Lake, with_untyped: bool = True) -> DataFrame:
 
 def number_moments(lake: Lake, keys: Sequence[str]) -> DataFrame:
     """Give the moments, ``mean`` and ``stddev`` of the integer and real cells, grouped by ``keys``."""
-    counted = of_type(lake.cells(), *NUMBER_TYPES).groupBy(*keys, "n_slices", "number").agg(F.count("*").alias("n"))
-    its_slice = F.pmod(F.xxhash64("number"), F.col("n_slices"))
-    singles = counted.withColumns({"slice": its_slice, **moments_of(F.col("number"))})
-    return with_mean_and_stddev(merge_moments(merge_moments(singles, [*keys, "slice"]), keys))
+    numbers = of_type(lake.cells(), *NUMBER_TYPES).withColumn("n", F.lit(1))
+    return with_mean_and_stddev(merge_moments(partial_moments(numbers, keys), keys))
 
 
 def numeric_stats(lake: Lake) -> DataFrame:

@@ -17,6 +17,7 @@ def file_structure(lake: Lake) -> DataFrame:
     is_data = ~F.col("is_header")
     surplus = F.size("fields") - F.size("header")
     counts = lake.records().groupBy(lake.key).agg(
+        F.count("*").alias("n_records"),
         F.count_if(is_data).alias("n_rows"),
         (F.count_if("is_header") - 1).alias("n_repeated_headers"),
         F.count_if(surplus < 0).alias("n_short_rows"),
@@ -29,7 +30,7 @@ def file_structure(lake: Lake) -> DataFrame:
         lake.key,
         F.size(header).alias("n_columns"),
         "n_rows",
-        "n_blank_lines",
+        (F.col("n_lines") - F.col("n_records")).alias("n_blank_lines"),
         "n_repeated_headers",
         "n_short_rows",
         "n_long_rows",

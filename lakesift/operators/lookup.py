@@ -22,11 +22,12 @@ class Lookup:
     the session forbids broadcasts, the facts are shuffled and each hot key is split over many tasks.
     """
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, **measures: Column):
+        """Compute the table. Any further aggregates are evaluated on the way and kept in ``measures``."""
         row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
-        self.rows, measured = materialize_measured(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes))
-        self.n_rows: int = measured["n_rows"]
-        self.n_bytes: int = measured["n_bytes"] or 0
+        self.rows, self.measures = materialize_measured(rows, n_rows=F.count("*"), n_bytes=F.sum(row_bytes), **measures)
+        self.n_rows: int = self.measures["n_rows"]
+        self.n_bytes: int = self.measures["n_bytes"] or 0
 
     @property
     def is_small(self) -> bool:

@@ -2,8 +2,8 @@
 
 The moments of ``n`` numbers are their ``min_value`` and ``max_value``, their mean split into a large
 ``origin`` and a small ``offset``, and ``m2``, the sum of squared distances from the mean. Squares are
-only taken of distances from an origin near the mean, so ten-digit numbers that lie close together
-keep all their precision, which a plain sum of squares would lose.
+only taken of distances from a nearby point, so ten-digit numbers that lie close together keep the
+precision that a plain sum of squares would lose.
 """
 
 from collections.abc import Sequence
@@ -13,21 +13,36 @@ from pyspark.sql import functions as F
 
 MOMENTS_SCHEMA = "n bigint, min_value double, max_value double, origin double, offset double, m2 double"
 
+# Origins lie on a grid that covers all ten-digit numbers; the outermost points serve the numbers beyond.
+_GRID_STEP = float(2**20)
+_GRID_REACH = float(2**14)
 
-def moments_of(number: Column) -> dict[str, Column]:
-    """Give the moments of ``n`` copies of one number."""
-    zero = F.when(number.isNotNull(), 0.0)
-    return {"min_value": number, "max_value": number, "origin": number, "offset": zero, "m2": zero}
 
+def partial_moments(rows: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Reduce rows of ``number`` and weight ``n`` to a few sets of moments per group, with ``further`` aggregates.
 
-def merge_moments(parts: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
-    """Merge the moments of each group, along with ``further`` aggregates.
-
-    A group passes through one task, so callers cut large ones into slices and merge twice.
+    Numbers with the same weight and nearest origin go together, which lets Spark's own unweighted
+    variance do the work in a map-side hash aggregation.
     """
+    steps = F.rint(F.col("number") / _GRID_STEP)
+    origin = F.signum(steps) * F.least(F.abs(steps), F.lit(_GRID_REACH)) * _GRID_STEP
+    offset = F.col("number") - F.col("origin")
+    parts = rows.withColumn("origin", origin).groupBy(*keys, "origin", F.col("n").alias("weight"))
+    return parts.agg(
+        F.sum("n").alias("n"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
+        F.avg(offset).alias("offset"),
+        (F.var_pop(offset) * F.sum("n")).alias("m2"),
+        *further,
+    ).drop("weight")
+
+
+def merge_moments(parts: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
+    """Merge the sets of moments of each group into one, with ``further`` aggregates."""
     n, origin, offset = F.col("n"), F.col("origin"), F.col("offset")
     group = Window.partitionBy(*keys)
-    centred = parts.withColumn("centre", F.sum(n * origin).over(group) / F.sum(n).over(group))
+    centred = parts.withColumn("centre", F.sum(n * (origin + offset)).over(group) / F.sum(n).over(group))
     moved = centred.withColumn("offset", origin - F.col("centre") + offset)
     total_offset = F.sum(n * offset)
     return moved.groupBy(*keys).agg(

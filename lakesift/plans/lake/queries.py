@@ -59,7 +59,7 @@ def lake_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every file, with its line, position and column name."""
-    return _lake(spark, data_dir).cells().drop("n_slices")
+    return _lake(spark, data_dir).cells()
 
 
 def validate_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:

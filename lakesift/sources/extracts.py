@@ -11,7 +11,7 @@ from lakesift.sources.tables import is_parquet, read_parquet
 
 LINES_PER_PART = 1_000_000
 
-_TSV_OPTIONS = {"sep": "\t", "escape": '"', "multiLine": True, "recursiveFileLookup": True, "pathGlobFilter": "*.gz"}
+_TSV_OPTIONS = {"sep": "\t", "escape": '"', "multiLine": True, "lineSep": "\n"}
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
@@ -22,7 +22,8 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         return read_parquet(spark, path, "column_values")
     with batched_listing(spark):
-        records = spark.read.schema("cell_value string, cell_count bigint").options(**_TSV_OPTIONS).csv(path)
+        reader = spark.read.schema("cell_value string, cell_count bigint").options(**_TSV_OPTIONS)
+        records = reader.csv(path, recursiveFileLookup=True, pathGlobFilter="*.gz")
     folder = F.regexp_extract(decode_path("_metadata.file_path"), r"/file_name=([^/]*)/[^/]*\z", 1)
     file_name = F.when(folder != "", decode_path(folder)).otherwise(source_file_name())
     # Every scan task numbers its rows from a base of its own, so the parts of an extract cannot collide.

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.operators.lake import profile
-from lakesift.operators.lake.cells import count_values, table_cells, table_columns
 from lakesift.operators.lake.uploads import Delivery
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.semantic import prediction
@@ -15,9 +14,9 @@ from lakesift.streaming.job import StreamJob
 
 
 class TableProfile(StreamJob):
-    """Keeps the profile of the complaint table in ``summaries``, a few rows per column.
+    """Keeps the profile of the complaint table in ``summary``, a few rows per column.
 
-    Each batch is summarised alone and merged with the stored summaries; earlier rows are never read again.
+    Each batch is summarised alone and merged with the stored summary; earlier rows are never read again.
     """
 
     table = "service_requests"
@@ -25,18 +24,13 @@ class TableProfile(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        schema = f"column_index int, {profile.ADDITIVE_SUMMARY_SCHEMA}"
-        self.summaries = UpsertTable(spark, f"{output}/summaries", schema, ["column_index"])
+        self.summary = UpsertTable(spark, f"{output}/summary", profile.RUNNING_SUMMARY_SCHEMA, ["column_index"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        key = ["column_index"]
-        earlier = self.summaries.read(before=batch_no)
-        new = profile.summarize(count_values(table_cells(batch, self.columns), key), key).select(*earlier.columns)
-        self.summaries.write(profile.merge_summaries(earlier.union(new), [*key, "cell_type"]), batch_no)
+        self.summary.write(profile.extend_summary(self.summary.read(before=batch_no), batch, self.columns), batch_no)
 
     def result(self) -> DataFrame:
-        summaries = self.summaries.read()
-        return profile.pooled_profile(summaries, table_columns(summaries, self.columns))
+        return profile.running_profile(self.summary.read(), self.columns)
 
 
 class UploadProfiles(StreamJob):

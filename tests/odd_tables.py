@@ -57,6 +57,7 @@ def lake_files():
         "header only": ["ZIP\tBorough", "", "ZIP\tBorough"],
         "a/b=c.d%41": [" borough\tzip\tZip", "x\t1\t2"],
         "blank": ["", ""],
+        "late header": [*[""] * 20, "name", "x"],
         "unlisted": ["gaps", "No Data", "No Data", "5"],
         "close": ["id\treal\tsame", *[f"{9_999_999_990 + n % 7}\t4000000000.{n % 4 * 25:02d}\t0.1" for n in range(30)]],
         "outliers": ["on the limit\tbeyond", *["1\t9999999990"] * 9, "11\t9999999990.0", *["x\t9999999990"] * 9, "\t9999999999"],

@@ -28,7 +28,7 @@ def test_smallest_keys(spark, data_dir):
     assert_same_rows(queries.minimal_composite_keys(spark, data_dir).collect(), expected_keys(data_dir))
 
 
-@pytest.mark.parametrize("trial_bytes", [1, 300])
-def test_files_larger_than_their_trial_have_the_same_keys(spark, data_dir, trial_bytes):
-    found = keys.minimal_composite_keys(Lake(read_table(spark, data_dir, "lake_lines")), trial_bytes)
+@pytest.mark.parametrize("trial_cells", [1, 40])
+def test_files_larger_than_their_trial_have_the_same_keys(spark, data_dir, trial_cells):
+    found = keys.minimal_composite_keys(Lake(read_table(spark, data_dir, "lake_lines")), trial_cells)
     assert_same_rows(found.collect(), expected_keys(data_dir))

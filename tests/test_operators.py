@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakesift.operators import lookup, sets, vectors
 from lakesift.operators.components import connected_components
 from lakesift.operators.edit_distance import nearest_terms, one_edit_links
-from lakesift.operators.moments import merge_moments, moments_of, with_mean_and_stddev
+from lakesift.operators.moments import merge_moments, partial_moments, with_mean_and_stddev
 from lakesift.session import overridden
 from lakesift.sources.tables import read_table
 from tests import brute_force
@@ -52,13 +52,20 @@ def test_a_table_is_only_broadcast_while_it_is_small(spark, monkeypatch):
 
 @pytest.mark.parametrize(
     "numbers",
-    [list(range(2001, 2011)), [99.8, 4.5, 0.2], [9_999_999_990 + n % 3 for n in range(50)], [0.1] * 7, [0] + [10**10] * 999],
+    [
+        list(range(2001, 2011)),
+        [99.8, 4.5, 0.2],
+        [9_999_999_990 + n % 3 for n in range(50)],
+        [-(2**33) - 2**19 + n for n in (-2, -1, 0, 0, 1, 3)],
+        [0.1] * 7,
+        [0] + [10**10] * 999,
+        [1e30, 3e30, 7],
+    ],
 )
 def test_merged_moments_are_accurate(spark, numbers):
-    counted = [(1, place % 3, float(number), n) for place, (number, n) in enumerate(Counter(numbers).items())]
-    singles = spark.createDataFrame(counted, "key int, slice int, number double, n long")
-    slices = merge_moments(singles.withColumns(moments_of(F.col("number"))), ["key", "slice"])
-    merged = with_mean_and_stddev(merge_moments(slices, ["key"]))
+    counted = [(1, float(number), n) for number, n in Counter(numbers).items()]
+    parts = partial_moments(spark.createDataFrame(counted, "key int, number double, n long"), ["key"])
+    merged = with_mean_and_stddev(merge_moments(parts, ["key"]))
     expected = (len(numbers), statistics.fmean(numbers), float(statistics.pstdev(numbers)))
     assert_same_rows(merged.select("n", "mean", "stddev").collect(), [expected])
 
