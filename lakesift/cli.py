@@ -29,6 +29,7 @@ COMMANDS = [
     profiling.resume_profiling,
     profiling.profile_table,
     profiling.summarize_lake,
+    profiling.export_profiles,
     profiling.validate_lake,
     profiling.extract_columns,
     uploads.ingest_uploads,
@@ -103,7 +104,3 @@ def _option(parameter: inspect.Parameter) -> dict:
         "required": parameter.default is parameter.empty,
         "default": parameter.default,
     }
-
-
-if __name__ == "__main__":
-    main()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 TABLE_SUFFIX = ".tsv.gz"
 EXTRACT_SUFFIX = ".txt.gz"
 RESULT_SUFFIX = "_result.json"
+SEMANTIC_RESULT_SUFFIX = "_semantic_result.json"
 MANUAL_LABEL_SUFFIX = "_manual_result.json"
 
 _EXTRACT_NAME = rf"(?s)\A([^.]+)\.(.+){re.escape(EXTRACT_SUFFIX)}\z"

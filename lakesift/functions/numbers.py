@@ -1,6 +1,7 @@
-"""Sums, exact fractions and vector arithmetic."""
+"""Aggregates, exact fractions and vector arithmetic."""
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,21 @@ def sum_if(condition: Column, amount: str = "n") -> Column:
     return or_zero(F.sum(F.when(condition, F.col(amount))))
 
 
+def heaviest(name: str, weight: Column | str) -> Column:
+    """Aggregate to the value of the column ``name`` in the row of largest weight, ties to the smallest value."""
+    return F.min(F.struct(F.negative(weight), name))[name]
+
+
+def at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    """Tell in whole numbers, without rounding, whether ``part`` is at least that share of ``whole``."""
+    return part.cast("bigint") * share.denominator >= whole * share.numerator
+
+
+def at_most(part: Column, share: Fraction, whole: Column) -> Column:
+    """Tell in whole numbers, without rounding, whether ``part`` is at most that share of ``whole``."""
+    return part.cast("bigint") * share.denominator <= whole * share.numerator
+
+
 def cross_difference(a: Column, b: Column, c: Column, d: Column) -> Column:
     """Give the exact numerator of ``a/b - c/d`` over ``b*d``, for counts whose products exceed 64 bits."""
     return a.cast(_WIDE_INTEGER) * d.cast(_WIDE_INTEGER) - c.cast(_WIDE_INTEGER) * b.cast(_WIDE_INTEGER)

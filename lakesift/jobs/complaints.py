@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from lakesift.functions.dates import written_year
 from lakesift.functions.text import or_blank
 from lakesift.operators.complaints import clusters, rankings
-from lakesift.operators.complaints.counts import REPORT_YEARS, ROLLING_FILE_YEARS, YEARLY_FILE_YEARS, in_years, report_year
+from lakesift.operators.complaints.counts import (
+    REPORT_YEARS,
+    ROLLING_FILE_YEARS,
+    YEARLY_FILE_YEARS,
+    in_years,
+    report_year,
+)
 from lakesift.operators.lake import sketches
 from lakesift.sources.complaints import read_rolling_file, read_yearly_files, write_yearly_reports
 from lakesift.sources.tables import REQUEST_TEXT_COLUMNS, read_parquet
@@ -68,7 +74,9 @@ def combine_years(spark: SparkSession, requests: str, output: str, years: Sequen
     return _replace_years(dated.select("request_key", "report_year", *texts), f"{output}/complaints")
 
 
-def track_distinct_values(spark: SparkSession, requests: str, output: str, years: Sequence[int] = REPORT_YEARS) -> DataFrame:
+def track_distinct_values(
+    spark: SparkSession, requests: str, output: str, years: Sequence[int] = REPORT_YEARS
+) -> DataFrame:
     """Store a sketch of each column for the given years in ``sketches``, and estimate from all that are stored.
 
     To add a year, name only that year: earlier years are not read again.

@@ -29,7 +29,9 @@ def learn_column_types(
 
 
 def learn_multi_labels(
-    spark: SparkSession, extracts: str, manual_labels: str, lexicons: Sequence[str], keywords: Sequence[str], output: str
+    spark: SparkSession, extracts: str, manual_labels: str, lexicons: Sequence[
+        str
+    ], keywords: Sequence[str], output: str
 ) -> DataFrame:
     """Learn to give a column every type that it holds, into ``multi_label_model``."""
     classifier = load_classifier(spark, lexicons, keywords)

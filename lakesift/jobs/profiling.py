@@ -86,16 +86,27 @@ def profile_table(spark: SparkSession, table: str, output: str, columns: Sequenc
     return profiles.from_documents(stored_profiles(spark, output)).select(*profile.PROFILE_COLUMNS)
 
 
-def summarize_lake(spark: SparkSession, output: str) -> DataFrame:
+def summarize_lake(spark: SparkSession, output: str, earlier_results: str | None = None) -> DataFrame:
     """Count files, columns and cell types from the stored profiles alone.
 
     Also gathers the profiles of all runs in ``merged``, and copies the first of them to ``sample``.
+    ``earlier_results`` is a folder of ``<dataset_id>_result.json`` files to include.
     """
     stored = stored_profiles(spark, output)
-    stored.select("document").write.mode("overwrite").text(f"{output}/merged")
+    if earlier_results:
+        stored = stored.unionByName(_without_profile(profiles.read_result_files(spark, earlier_results), output))
+    stored.select(F.translate("document", "\r\n", "")).write.mode("overwrite").text(f"{output}/merged")
     merged = profiles.read_profile_files(spark, [f"{output}/merged"])
     merged.orderBy("dataset_id").limit(1).select("document").write.mode("overwrite").text(f"{output}/sample")
-    return summary.summarize_profiles(stored)
+    return summary.summarize_profiles(merged)
+
+
+def export_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """Copy each stored profile to a file of its own, in ``by_dataset/dataset_id=<id>``, for publishing."""
+    stored = stored_profiles(spark, output)
+    writer = stored.select("dataset_id", "document").write.partitionBy("dataset_id")
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(f"{output}/by_dataset")
+    return stored.select("dataset_id")
 
 
 def validate_lake(spark: SparkSession, lake: str, output: str) -> DataFrame:
@@ -117,7 +128,8 @@ def extract_columns(spark: SparkSession, lake: str, output: str) -> DataFrame:
     extracts = counts.withColumns({"file_name": file_name, "line_no": F.monotonically_increasing_id()})
     path = table_path(output, "column_values")
     extracts.write.mode("overwrite").parquet(path)
-    return spark.read.schema(extracts.schema).parquet(path).select(*column, "cell_value", F.col("cell_count").alias("n"))
+    stored = spark.read.schema(extracts.schema).parquet(path)
+    return stored.select(*column, "cell_value", F.col("cell_count").alias("n"))
 
 
 def stored_profiles(spark: SparkSession, output: str) -> DataFrame:

@@ -61,15 +61,25 @@ def profile_columns(
     return semantic_profiles.flatten_semantic_profiles(_stored(spark, output, modes[0]))
 
 
-def score_profiles(spark: SparkSession, manifests: str, output: str, modes: Sequence[str] = ("hinted",)) -> DataFrame:
+def score_profiles(
+    spark: SparkSession,
+    manifests: str,
+    output: str,
+    modes: Sequence[str] = ("hinted",),
+    earlier_results: str | None = None,
+) -> DataFrame:
     """Score the semantic profiles stored under ``output`` and write the table to ``scores``.
 
     Listed extracts whose profile is missing, unreadable or without a valid true type go to ``unscored``.
+    ``earlier_results``, a folder of ``<extract>_semantic_result.json`` files, is scored as mode ``earlier``.
     """
+    stored = {mode: _stored(spark, output, mode) for mode in modes}
+    if earlier_results:
+        stored["earlier"] = semantic_profiles.read_semantic_result_files(spark, earlier_results)
     listed = listed_extracts(read_manifests(spark, manifests))
     scores, unscored = [], []
-    for mode in modes:
-        documents, named = _stored(spark, output, mode), F.lit(mode).alias("mode")
+    for mode, documents in stored.items():
+        named = F.lit(mode).alias("mode")
         scores.append(evaluation.type_scores(documents.where("is_readable")).select(named, "*"))
         unscored.append(evaluation.unscored(listed, documents).select(named, "*"))
     write_csv(reduce(DataFrame.union, unscored), f"{output}/unscored")

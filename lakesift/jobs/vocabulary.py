@@ -62,7 +62,8 @@ def mine_keywords(spark: SparkSession, extracts: str, labels: str, keywords: Seq
     """Find words that point to one type, and write those that are no rule yet to ``mined_keywords.parquet``."""
     existing = _keyword_rules(spark, keywords)
     mined = materialize(vocabulary.mine_keywords(read_extracts(spark, extracts), read_labels(spark, labels), existing))
-    new_rules = mined.where("is_new").withColumns({"keyword": F.col("word"), "rule_order": F.lit(vocabulary.MINED_RULE_ORDER)})
+    new_words = mined.where("is_new").withColumnRenamed("word", "keyword")
+    new_rules = new_words.withColumn("rule_order", F.lit(vocabulary.MINED_RULE_ORDER))
     write_keywords(new_rules, f"{output}/mined_keywords.parquet")
     return mined
 

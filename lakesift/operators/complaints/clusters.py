@@ -40,11 +40,10 @@ def cluster_zip_codes(
     products = _dot_products(shares, zip_codes)
     present = np.flatnonzero(products.diagonal())
     labels = best_k_means(products[np.ix_(present, present)], n_clusters)
-    membership = [
-        (zip_codes[code], zip_codes[present[labels == label][0]], int((labels == label).sum()))
-        for code, label in zip(present, labels)
-    ]
-    clusters = requests.sparkSession.createDataFrame(membership, "incident_zip string, cluster_id string, size int")
+    codes = pa.array(zip_codes).take(present)
+    _, first_members, sizes = np.unique(labels, return_index=True, return_counts=True)
+    membership = {"incident_zip": codes, "cluster_id": codes.take(first_members[labels]), "size": sizes[labels]}
+    clusters = requests.sparkSession.createDataFrame(pa.table(membership))
 
     clustered = shares.join(F.broadcast(clusters), "incident_zip")
     mean_share = (F.sum("share") / F.max("size")).alias("mean_share")
@@ -112,7 +111,8 @@ def _refine(squared: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]
         sizes, to_members = members.sum(axis=0), squared @ members
         spread = (members * to_members).sum(axis=0) / (2 * sizes)
         to_mean = (to_members - spread) / sizes
-        saved = np.where(sizes[labels] > 1, to_mean[points, labels] * sizes[labels] / np.maximum(sizes[labels] - 1, 1), 0)
+        staying = sizes[labels] - 1
+        saved = to_mean[points, labels] * (staying > 0) * (staying + 1) / np.maximum(staying, 1)
         gain = (saved[:, None] - to_mean * sizes / (sizes + 1)) * (1 - members)
         point, target = np.unravel_index(gain.argmax(), gain.shape)
         if gain[point, target] <= 1e-9 * spread.sum():

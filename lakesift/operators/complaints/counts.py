@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.dates import written_year
 from lakesift.functions.text import or_blank
+from lakesift.operators.filters import where_computed
 from lakesift.operators.lake.cells import Lake
 
 BOROUGHS = ("MANHATTAN", "BROOKLYN", "BRONX", "STATEN ISLAND", "QUEENS")
@@ -28,7 +29,7 @@ def report_year() -> Column:
 def in_years(requests: DataFrame, years: Sequence[int] = REPORT_YEARS, year: Column | None = None) -> DataFrame:
     """Add ``report_year``, by default as the function of that name gives it, and keep the given years."""
     dated = requests.withColumn("report_year", report_year() if year is None else year)
-    return dated.where(F.col("report_year").isin(*years))
+    return where_computed(dated, F.col("report_year").isin(*years))
 
 
 def count_types(requests: DataFrame, *keys: Column | str) -> DataFrame:
@@ -45,8 +46,8 @@ def counts_by_place(dated: DataFrame) -> DataFrame:
     """Count every row once under its borough and once under its ZIP code, by year and over all years."""
     places = F.create_map(F.lit("borough"), or_blank("borough"), F.lit("zip"), or_blank("incident_zip"))
     placed = dated.select("report_year", F.explode(places).alias("place_kind", "place"), "complaint_type")
-    all_years = Window.partitionBy("place_kind", "place", "complaint_type")
-    return count_types(placed, "report_year", "place_kind", "place").withColumn("n_all_years", F.sum("n").over(all_years))
+    all_years = F.sum("n").over(Window.partitionBy("place_kind", "place", "complaint_type"))
+    return count_types(placed, "report_year", "place_kind", "place").withColumn("n_all_years", all_years)
 
 
 def counts_in_lake(lines: DataFrame) -> DataFrame:

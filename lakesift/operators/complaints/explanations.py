@@ -6,23 +6,21 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.functions.dates import leading_date, month_number
-from lakesift.functions.text import starts_like, strip
+from lakesift.functions.dates import month_number
 from lakesift.operators.complaints.counts import REPORT_YEARS, ZIP_CODES
 from lakesift.operators.complaints.trends import in_months
-from lakesift.operators.filters import where_computed
-from lakesift.operators.lake.cells import Lake, typed
-from lakesift.operators.lookup import Lookup
+from lakesift.operators.lake.cells import Lake
+from lakesift.operators.lake.series import ROW_COUNT, monthly_series
 from lakesift.operators.ranking import top_k
 from lakesift.workspace import materialize_counted
 
-MIN_MONTHS = 12
+MIN_CHANGES = 12
 FALSE_ALARM_RATE = 0.05
-# The ``measure_index`` of the series that counts a file's rows.
-ROW_COUNT = -1
+# Neighbouring changes share a month, so by Bartlett's formula three are worth two independent ones.
+_INDEPENDENT_SHARE = 2 / 3
 
 
 def explain_changes(
@@ -36,63 +34,38 @@ def explain_changes(
     series some will fit by chance: ``is_significant`` applies a Bonferroni correction for all the
     comparisons made. Even then the result is a lead for an analyst, not a cause.
     """
-    first_month, n_months = years[0] * 12, len(years) * 12
-    series, n_series = materialize_counted(_monthly_series(lake, first_month, n_months))
+    months = range(years.start * 12, years.stop * 12)
+    series, n_series = materialize_counted(monthly_series(lake, months, MIN_CHANGES + 1))
     # One number per code and month, whatever the number of complaints.
     complaints = np.diff(_monthly_complaints(requests, years, zip_codes), axis=1)
 
     def correlate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, codes, measures = _best_matches(np.diff(_levels(batch, n_months), axis=1), complaints, k)
+            n, correlation, evidence = _compare(np.diff(_levels(batch, len(months)), axis=1), complaints)
+            kth_best = np.sort(evidence, axis=0)[-k:][0]
+            rows, codes = np.nonzero((evidence >= kth_best) & (evidence > 0))
             yield pa.record_batch(
-                {"incident_zip": pa.array(zip_codes).take(codes), "series": batch["series"].take(rows), **measures}
+                {
+                    "incident_zip": pa.array(zip_codes).take(codes),
+                    "series": batch["series"].take(rows),
+                    "n_months": n[rows, 0],
+                    "correlation": correlation[rows, codes],
+                    "evidence": evidence[rows, codes],
+                }
             )
 
-    schema = f"incident_zip string, series {dict(series.dtypes)['series']}, n_months long, correlation double, evidence double"
+    series_type = dict(series.dtypes)["series"]
+    schema = f"incident_zip string, series {series_type}, n_months long, correlation double, evidence double"
     ranked = top_k(series.mapInArrow(correlate, schema), ["incident_zip"], [F.desc("evidence"), "series"], k)
     bar = -NormalDist().inv_cdf(FALSE_ALARM_RATE / 2 / max(1, n_series * len(zip_codes)))
-    return ranked.select(
-        "incident_zip", "rank_no", "series.*", "n_months", "correlation", "evidence", (F.col("evidence") > bar).alias("is_significant")
-    )
-
-
-def _month(cell: Column) -> Column:
-    iso_date = F.when(starts_like(cell, r"\d{4}-\d\d-\d\d"), F.substring(cell, 1, 10).try_cast("date"))
-    return month_number(F.when((cell >= "0") & (cell < ":"), F.coalesce(leading_date(cell), iso_date)))
-
-
-def _monthly_series(lake: Lake, first_month: int, n_months: int) -> DataFrame:
-    """Give ``(series, months, levels)``, dating each file by the column in which most cells are real dates."""
-    key = lake.key
-    cells = lake.cells().withColumn("stripped", strip("cell_value"))
-    dates = cells.groupBy(*lake.column_key).agg(F.count(_month(F.col("stripped"))).alias("n")).where(F.col("n") > MIN_MONTHS)
-    best = F.min(F.struct(-F.col("n"), "column_index"))["column_index"].alias("date_index")
-    rows = Lookup(dates.groupBy(key).agg(best)).onto(lake.rows().select(key, "cells"), key)
-
-    dated = rows.withColumn("date", strip(F.get("cells", F.col("date_index")))).withColumn("month", _month(F.col("date")) - first_month)
-    cells = where_computed(dated, F.col("month").between(0, n_months - 1)).select(
-        key, "date_index", "month", F.posexplode("cells").alias("column_index", "cell_value")
-    )
-    is_date = F.col("column_index") == F.col("date_index")
-    measured = where_computed(typed(cells), is_date | F.col("number").isNotNull())
-    level = F.when(is_date, F.count("*")).otherwise(F.avg("number"))
-    points = measured.groupBy(*lake.column_key, "date_index", "month").agg(level.alias("level"))
-    point = F.struct(F.col("month").alias("months"), F.col("level").alias("levels"))
-    series = points.groupBy(*lake.column_key, "date_index").agg(F.collect_list(point).alias("points"))
-
-    described = F.struct(
-        key,
-        F.get("header", F.col("date_index")).alias("date_column"),
-        F.when(is_date, ROW_COUNT).otherwise(F.col("column_index")).alias("measure_index"),
-        F.when(is_date, "rows").otherwise(F.concat(F.lit("mean of "), F.get("header", F.col("column_index")))).alias("measure"),
-    )
-    named = series.where(F.size("points") > MIN_MONTHS).join(lake.files.rows, key)
-    return named.select(described.alias("series"), "points.months", "points.levels")
+    is_significant = (F.col("evidence") > bar).alias("is_significant")
+    return ranked.select("incident_zip", "rank_no", "series.*", "n_months", "correlation", "evidence", is_significant)
 
 
 def _monthly_complaints(requests: DataFrame, years: range, zip_codes: Sequence[str]) -> np.ndarray:
     dated = in_months(requests.where(F.col("incident_zip").isin(*zip_codes)), years)
-    counts = dated.groupBy("incident_zip", (month_number("month_start") - years[0] * 12).alias("month")).count().toArrow()
+    month = (month_number("month_start") - years.start * 12).alias("month")
+    counts = dated.groupBy("incident_zip", month).count().toArrow()
     codes = pc.index_in(counts["incident_zip"], pa.array(zip_codes))
     matrix = np.zeros((len(zip_codes), len(years) * 12))
     matrix[codes.to_numpy(), counts["month"].to_numpy()] = counts["count"].to_numpy()
@@ -110,15 +83,13 @@ def _levels(batch: pa.RecordBatch, n_months: int) -> np.ndarray:
     return levels
 
 
-def _best_matches(changes: np.ndarray, complaints: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, dict]:
-    """Correlate over the months that each series has, and keep every code's best ``k`` series, ties included."""
+def _compare(changes: np.ndarray, complaints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the months compared, the correlation and the evidence for each series (row) and code (column)."""
     known = np.isfinite(changes)
     n = known.sum(axis=1, keepdims=True)
     with np.errstate(all="ignore"):
         centred = np.where(known, changes - np.where(known, changes, 0).sum(axis=1, keepdims=True) / n, 0)
         complaint_spread = known @ (complaints**2).T - (known @ complaints.T) ** 2 / n
         correlation = centred @ complaints.T / np.sqrt((centred**2).sum(axis=1, keepdims=True) * complaint_spread)
-        evidence = np.round(np.arctanh(np.minimum(np.abs(correlation), 1 - 1e-9)) * np.sqrt(n - 3), 6)
-    evidence[~np.isfinite(correlation) | (n < MIN_MONTHS)] = -1
-    rows, codes = np.nonzero((evidence >= np.sort(evidence, axis=0)[-k:][0]) & (evidence > 0))
-    return rows, codes, {"n_months": n[rows, 0], "correlation": correlation[rows, codes], "evidence": evidence[rows, codes]}
+        evidence = np.arctanh(np.minimum(np.abs(correlation), 1 - 1e-9)) * np.sqrt(n * _INDEPENDENT_SHARE - 3)
+    return n, correlation, np.where(np.isfinite(correlation) & (n >= MIN_CHANGES), evidence.round(6), 0)

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesift.functions.numbers import share_order
+from lakesift.functions.numbers import at_least, share_order
 from lakesift.functions.text import or_blank
 from lakesift.operators.complaints.counts import BOROUGHS, REPORT_YEARS, ZIP_CODES, count_types, yearly_counts
 from lakesift.operators.ranking import ranks_as_columns, top_k
@@ -64,7 +64,8 @@ def rank_changes(
     leaders = leading_types(yearly_counts(dated, "borough", boroughs), "borough", k)
     years_ago, rank, previous = F.col("years_ago"), F.col("rank_no"), F.col("previous_rank")
     seen_twice = leaders.withColumn("years_ago", F.explode(F.lit([0, 1])))
-    paired = seen_twice.groupBy((F.col("report_year") + years_ago).alias("report_year"), "borough", "complaint_type").agg(
+    year = (F.col("report_year") + years_ago).alias("report_year")
+    paired = seen_twice.groupBy(year, "borough", "complaint_type").agg(
         F.max(F.when(years_ago == 0, rank)).alias("rank_no"), F.max(F.when(years_ago == 1, rank)).alias("previous_rank")
     )
     movement = (
@@ -91,7 +92,7 @@ def distinctive_types(
 
     n, n_type, n_borough = F.col("n"), F.col("n_type"), F.col("n_borough")
     compared = counts.withColumn("n_type", F.sum("n").over(Window.partitionBy("complaint_type")))
-    common = compared.join(F.broadcast(totals), "borough").where(n * min_share.denominator >= n_borough * min_share.numerator)
+    common = compared.join(F.broadcast(totals), "borough").where(at_least(n, min_share, n_borough))
     ranked = top_k(common, ["borough"], [share_order(n, n_type).desc(), "complaint_type"], k)
     lift = (n / n_borough) / (n_type / F.col("n_city"))
     return ranked.select("borough", "rank_no", "complaint_type", "n", lift.alias("lift"))

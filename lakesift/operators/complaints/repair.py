@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.functions.text import strip
+from lakesift.functions.numbers import heaviest
+from lakesift.functions.text import or_blank, strip
 from lakesift.operators.complaints.counts import BOROUGHS
 
 
@@ -16,14 +17,17 @@ def fill_boroughs(requests: DataFrame, boroughs: Sequence[str] = BOROUGHS) -> Da
     ``spelling``: the name is right apart from padding and ASCII case. ``zip``: the borough that is
     most frequent for the first five digits of its ZIP code. ``none``: neither helps.
     """
-    coded = requests.withColumn("code", F.regexp_extract(strip("incident_zip"), r"\A(?!00000)(\d{5})", 1))
+    code = F.regexp_extract(strip(or_blank("incident_zip")), r"\A(?!00000)(\d{5})", 1).alias("code")
     is_valid = F.coalesce(F.col("borough").isin(*boroughs), F.lit(False))
-    votes = coded.where(is_valid).groupBy("code", "borough").count().where(F.col("code") != "")
-    # Five digits allow at most 100,000 rows.
-    by_code = votes.groupBy("code").agg(F.min(F.struct(-F.col("count"), "borough"))["borough"].alias("by_zip"))
+    as_written = requests.where(is_valid).groupBy("incident_zip", "borough").agg(F.count("*").alias("n"))
+    votes = as_written.groupBy(code, "borough").agg(F.sum("n").alias("n"))
+    likeliest = F.when(F.col("code") != "", heaviest("borough", "n"))
+    # Five digits allow at most 100,000 rows to broadcast.
+    by_code = votes.groupBy("code").agg(likeliest.alias("by_zip"))
 
     respelled = F.translate(strip("borough"), string.ascii_lowercase, string.ascii_uppercase)
-    dropped = coded.where(~is_valid).withColumn("by_spelling", F.when(respelled.isin(*boroughs), respelled))
+    by_spelling = F.when(respelled.isin(*boroughs), respelled).alias("by_spelling")
+    dropped = requests.where(~is_valid).select("*", code, by_spelling)
     filled_by = F.when(F.col("by_spelling").isNotNull(), "spelling").when(F.col("by_zip").isNotNull(), "zip")
     return dropped.join(F.broadcast(by_code), "code", "left").select(
         "request_key",

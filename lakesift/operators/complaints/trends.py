@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesift.functions.dates import leading_date, month_number
-from lakesift.functions.numbers import cross_difference, or_zero, sum_if
+from lakesift.functions.numbers import cross_difference, heaviest, or_zero, sum_if
 from lakesift.operators.complaints.counts import BOROUGHS, REPORT_YEARS, ZIP_CODES, count_types, yearly_counts
 from lakesift.operators.filters import where_computed
 from lakesift.workspace import materialize
@@ -40,7 +40,9 @@ def _share_change() -> Column:
     return cross_difference(F.col("n"), F.col("total"), F.col("previous_n"), F.col("previous_total"))
 
 
-def share_trend(dated: DataFrame, years: Sequence[int] = REPORT_YEARS, zip_codes: Sequence[str] = ZIP_CODES) -> DataFrame:
+def share_trend(
+    dated: DataFrame, years: Sequence[int] = REPORT_YEARS, zip_codes: Sequence[str] = ZIP_CODES
+) -> DataFrame:
     """Give each type's share of each code's rows in every year, and whether it rose (1), held (0) or fell (-1)."""
     return _year_on_year(dated, years, zip_codes).select(
         "incident_zip",
@@ -57,9 +59,11 @@ def mix_shift(dated: DataFrame, years: Sequence[int] = REPORT_YEARS, zip_codes:
     """Measure how far each code's mix moved since the year before, from 0 to 1, and name the type that gained most."""
     present = _year_on_year(dated, years, zip_codes).dropna().where(F.col("n") + F.col("previous_n") > 0)
     change = F.col("change")
-    shifts = present.withColumn("change", _share_change()).groupBy("incident_zip", "report_year", "total", "previous_total").agg(
+    # Shares add up to 1 in both years, so half of all absolute changes is the sum of the gains.
+    changes = present.withColumn("change", _share_change())
+    shifts = changes.groupBy("incident_zip", "report_year", "total", "previous_total").agg(
         sum_if(change > 0, "change").cast("double").alias("gained"),
-        F.min(F.struct(-change, "complaint_type"))["complaint_type"].alias("top_riser"),
+        heaviest("complaint_type", change).alias("top_riser"),
     )
     return shifts.select(
         "incident_zip",
@@ -86,8 +90,8 @@ def monthly_spikes(
 ) -> DataFrame:
     """List the months in which a type has more than ``factor`` times its mean of the twelve months before."""
     counts = count_types(in_months(requests.where(F.col("borough").isin(*boroughs)), years), "borough", "month_start")
-    year_before = Window.partitionBy("borough", "complaint_type").orderBy(month_number("month_start")).rangeBetween(-12, -1)
-    compared = counts.withColumn("n_previous", or_zero(F.sum("n").over(year_before)))
-    n = F.col("n")
-    spikes = compared.where((F.year("month_start") > years[0]) & (n >= min_count) & (n * 12 > F.col("n_previous") * factor))
+    months = Window.partitionBy("borough", "complaint_type").orderBy(month_number("month_start"))
+    compared = counts.withColumn("n_previous", or_zero(F.sum("n").over(months.rangeBetween(-12, -1))))
+    stands_out = (F.col("n") >= min_count) & (F.col("n") * 12 > F.col("n_previous") * factor)
+    spikes = compared.where((F.year("month_start") > years[0]) & stands_out)
     return spikes.select("borough", "complaint_type", "month_start", "n", "n_previous")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesift.functions.cells import TEXT
+from lakesift.functions.numbers import at_least, at_most
 from lakesift.operators.lake.cells import Lake, typed
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.ranking import top_k
@@ -16,14 +17,6 @@ from lakesift.workspace import materialize
 CODES_PER_CHUNK = 10_000
 
 
-def _at_most(part: Column, share: Fraction, whole: Column) -> Column:
-    return part * share.denominator <= whole * share.numerator
-
-
-def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
-    return part * share.denominator >= whole * share.numerator
-
-
 def functional_dependencies(
     lake: Lake,
     max_violations: Fraction = Fraction(5, 100),
@@ -45,10 +38,10 @@ def functional_dependencies(
     def side(name: str, eligible: Column) -> DataFrame:
         return columns.where(eligible).toDF(key, f"{name}_index", "n_rows", f"{name}_distinct", f"{name}_commonest")
 
-    sources = side("from", _at_most(F.col("distinct"), max_distinct, n_rows))
-    targets = side("to", _at_most(F.col("commonest"), max_constant, n_rows))
+    sources = side("from", at_most(F.col("distinct"), max_distinct, n_rows))
+    targets = side("to", at_most(F.col("commonest"), max_constant, n_rows))
     certain = F.greatest(F.col("to_distinct") - F.col("from_distinct"), F.col("from_commonest") - F.col("to_commonest"))
-    possible = (F.col("from_index") != F.col("to_index")) & _at_most(certain, max_violations, n_rows)
+    possible = (F.col("from_index") != F.col("to_index")) & at_most(certain, max_violations, n_rows)
     pair = [key, "from_index", "to_index"]
     candidates = Lookup(sources.join(targets, [key, "n_rows"]).where(possible).select(*pair))
 
@@ -58,7 +51,7 @@ def functional_dependencies(
     measured = per_value.groupBy(*pair).agg(
         F.sum("n").alias("n_rows"), F.sum(F.col("n") - F.col("kept")).alias("n_violations")
     )
-    return measured.where(_at_most(F.col("n_violations"), max_violations, n_rows))
+    return measured.where(at_most(F.col("n_violations"), max_violations, n_rows))
 
 
 def foreign_key_candidates(lake: Lake, min_codes: int = 10, min_contained: Fraction = Fraction(9, 10)) -> DataFrame:
@@ -94,21 +87,24 @@ def foreign_key_candidates(lake: Lake, min_codes: int = 10, min_contained: Fract
 def _contained_sets(sets: DistinctSets, parent_ids: DataFrame, min_contained: Fraction) -> DataFrame:
     """Give ``(a, b, n_shared)`` where the parent set ``b`` holds at least ``min_contained`` of set ``a``.
 
-    A parent may lack only a few of the child's codes, so it holds at least one of any few more than
-    that. The child looks up those that the fewest parents hold, chunk by chunk, so a code that is
-    everywhere, such as a borough, pairs nothing with anything.
+    A parent may lack only a few of the child's codes, so of any two more than that it holds at least
+    two. The child looks up the codes that the fewest parents hold, chunk by chunk, so a code that is
+    everywhere, such as a borough, brings no candidates. Only parents with two hits are checked in full.
     """
     parent_codes = Lookup(parent_ids).onto(sets.members.toDF("b", "size_b", "term"), "b")
     widespread = parent_codes.groupBy("term").agg(F.count("*").alias("n_parents")).where(F.col("n_parents") > 1)
     child_codes = Lookup(widespread).onto(sets.members.toDF("a", "size_a", "term"), "term", "left")
 
     chunk = Window.partitionBy("a", F.pmod(F.xxhash64("term"), F.ceil(F.col("size_a") / CODES_PER_CHUNK)))
-    rarer_codes = F.row_number().over(chunk.orderBy("n_parents", "term")) - 1
-    is_probe = _at_most(rarer_codes, 1 - min_contained, F.count("*").over(chunk))
-    probes = child_codes.withColumn("is_probe", is_probe).where("is_probe")
-    large_enough = _at_least(F.col("size_b"), min_contained, F.col("size_a"))
-    candidates = probes.join(parent_codes.hint("merge"), "term").where((F.col("a") != F.col("b")) & large_enough)
+    place = F.row_number().over(chunk.orderBy("n_parents", "term"))
+    is_probe = at_most(place - 2, 1 - min_contained, F.count("*").over(chunk))
+    probes = Lookup(child_codes.withColumn("is_probe", is_probe).where("is_probe").select("a", "size_a", "term"))
+
+    large_enough = at_least(F.col("size_b"), min_contained, F.col("size_a"))
+    hits = probes.onto(parent_codes, "term").where((F.col("a") != F.col("b")) & large_enough)
+    enough_hits = (F.col("count") >= 2) | at_least(F.col("count"), min_contained, F.col("size_a"))
+    candidates = hits.groupBy("a", "size_a", "b").count().where(enough_hits)
 
-    others = sets.count_shared(candidates).where(_at_least(F.col("n_shared"), min_contained, F.col("size_a")))
+    others = sets.count_shared(candidates).where(at_least(F.col("n_shared"), min_contained, F.col("size_a")))
     itself = parent_codes.select(F.col("b").alias("a"), "b", F.col("size_b").alias("n_shared")).distinct()
     return others.select("a", "b", "n_shared").union(itself)

@@ -143,7 +143,9 @@ def _lists(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
     def codes(*names: str) -> Column:
         return F.lit([_LIST_CODES[name] for name in ("frequent", *names)])
 
-    entered = F.when(is_text, codes("shortest", "longest")).when(is_date, codes("earliest", "latest")).otherwise(codes())
+    entered = (
+        F.when(is_text, codes("shortest", "longest")).when(is_date, codes("earliest", "latest")).otherwise(codes())
+    )
     size = F.when(is_text, F.length(stripped)).when(is_date, datetime_order(stripped))
     by_count = code == _LIST_CODES["frequent"]
     entries = (

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesift.functions.cells import NUMBER_TYPES, is_empty
+from lakesift.functions.cells import NUMBER_TYPES, TEXT, is_empty
 from lakesift.functions.dates import date_format_name
 from lakesift.functions.numbers import sum_if
-from lakesift.functions.text import strip_column
+from lakesift.functions.text import fold, strip_column
 from lakesift.operators.filters import where_computed
 from lakesift.operators.lake.cells import Lake, of_type, typed
 from lakesift.operators.lake.statistics import number_moments, type_counts
@@ -44,6 +44,22 @@ def off_type_cells(lake: Lake) -> DataFrame:
     return off.select(*cells.columns, "cell_type", "main_type")
 
 
+def missing_value_markers(lake: Lake, min_files: int = 3) -> DataFrame:
+    """List the words that stand in for numbers or dates in many files: gaps that profiles count as values.
+
+    A marker is a stripped, lower-cased text without digits in a column of another main type.
+    """
+    texts = off_type_cells(lake).withColumn("marker", fold("cell_value"))
+    markers = where_computed(texts, (F.col("cell_type") == TEXT) & ~F.col("marker").rlike(r"\p{Nd}"))
+    per_file = markers.groupBy("marker", lake.key).agg(
+        F.count_distinct("column_index").alias("n_columns"), F.count("*").alias("n_cells")
+    )
+    counted = per_file.groupBy("marker").agg(
+        F.count("*").alias("n_files"), F.sum("n_columns").alias("n_columns"), F.sum("n_cells").alias("n_cells")
+    )
+    return counted.where(F.col("n_files") >= min_files)
+
+
 def date_format_census(lake: Lake) -> DataFrame:
     """Count each column's cells by date or time format, with an example, and mark columns that mix them."""
     cells = lake.cells().withColumn("stripped", strip_column("cell_value"))
@@ -58,7 +74,8 @@ def date_format_census(lake: Lake) -> DataFrame:
 
 def padding_audit(lake: Lake) -> DataFrame:
     """Count each column's padded cells, and its distinct values as written, stripped and lower-cased."""
-    values = lake.value_counts().withColumn("stripped", strip_column("cell_value")).withColumn("folded", F.lower("stripped"))
+    values = lake.value_counts().withColumn("stripped", strip_column("cell_value"))
+    values = values.withColumn("folded", F.lower("stripped"))
     padded = F.col("stripped") != F.col("cell_value")
     # The variants of a value move together, so one shuffle serves both coarser distinct counts.
     stripped = values.repartition(*lake.column_key, "folded").groupBy(*lake.column_key, "folded", "stripped").agg(

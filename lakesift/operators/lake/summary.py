@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.functions.cells import CELL_TYPES
+from lakesift.functions.numbers import at_least
 from lakesift.operators.lake.cells import Lake
 from lakesift.operators.lake.statistics import type_counts
 
@@ -68,6 +69,6 @@ def type_itemsets(lake: Lake, min_support: Fraction = Fraction(1, 100)) -> DataF
     n_columns, n_baskets = F.col("n_columns"), F.col("n_baskets")
     return (
         counted.select("n_baskets", F.inline("itemsets"))
-        .where((n_columns > 0) & (n_columns * min_support.denominator >= n_baskets * min_support.numerator))
+        .where((n_columns > 0) & at_least(n_columns, min_support, n_baskets))
         .select("itemset", "n_types", "n_columns", (n_columns / n_baskets).alias("support"))
     )

@@ -49,7 +49,8 @@ def column_traits(extracts: DataFrame, classifier: Classifier) -> DataFrame:
     per_row = [F.lit("row"), F.concat(F.lit("rule="), "semantic_type"), *value_traits(F.col("_text"))]
     traits = typed.select("file_name", F.explode(F.array(*map(F.xxhash64, per_row))).alias("trait"))
     most_that_count = int(len(per_row) / min(SHARE_LEVELS))
-    common = top_k(traits.groupBy("file_name", "trait").count(), ["file_name"], [F.desc("count"), "trait"], most_that_count)
+    counts = traits.groupBy("file_name", "trait").count()
+    common = top_k(counts, ["file_name"], [F.desc("count"), "trait"], most_that_count)
     columns = common.groupBy("file_name").agg(
         F.max("count").alias("n_rows"), F.collect_list(F.struct("trait", "count")).alias("common")
     )

@@ -2,6 +2,7 @@
 
 import copy
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,15 +36,21 @@ class Lookup:
         forbidden = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
         return not forbidden and self.n_bytes <= BROADCAST_BYTES
 
-    def select(self, *columns: str) -> "Lookup":
-        """Narrow the table to some of its columns without computing it again."""
+    def select(self, *columns: str) -> Self:
+        """Keep some of the columns, without computing the table again."""
+        return self._narrowed(self.rows.select(*columns))
+
+    def where(self, condition: Column) -> Self:
+        """Keep some of the rows, without computing the table again."""
+        return self._narrowed(self.rows.where(condition))
+
+    def _narrowed(self, rows: DataFrame) -> Self:
+        """Keep the measures, which stay valid as upper bounds."""
         narrowed = copy.copy(self)
-        narrowed.rows = self.rows.select(*columns)
+        narrowed.rows = rows
         return narrowed
 
-    def onto(
-        self, facts: DataFrame, keys: str | Sequence[str], how: str = "inner", **renamed: str
-    ) -> DataFrame:
+    def onto(self, facts: DataFrame, keys: str | Sequence[str], how: str = "inner", **renamed: str) -> DataFrame:
         """Join the table onto ``facts`` by an inner, left, semi or anti join.
 
         Keyword arguments ``old="new"`` rename columns of the table first.

@@ -21,19 +21,28 @@ _GRID_REACH = float(2**14)
 def partial_moments(rows: DataFrame, keys: Sequence[str], *further: Column) -> DataFrame:
     """Reduce rows of ``number`` and weight ``n`` to a few sets of moments per group, with ``further`` aggregates.
 
-    Numbers with the same weight and nearest origin go together, which lets Spark's own unweighted
-    variance do the work in a map-side hash aggregation.
+    Numbers with the same weight and nearest origin go together, so unweighted aggregates suffice and
+    the work is a map-side hash aggregation. Whole numbers have small whole offsets, whose sums are
+    exact in any order; other numbers use Spark's running variance.
     """
     steps = F.rint(F.col("number") / _GRID_STEP)
     origin = F.signum(steps) * F.least(F.abs(steps), F.lit(_GRID_REACH)) * _GRID_STEP
     offset = F.col("number") - F.col("origin")
-    parts = rows.withColumn("origin", origin).groupBy(*keys, "origin", F.col("n").alias("weight"))
+
+    count, total, squares = F.count("*"), F.sum(offset), F.sum(offset * offset)
+    whole_mean = F.rint(total / count)
+    remainder = total - count * whole_mean
+    exact_m2 = squares - whole_mean * (total + remainder) - remainder * remainder / count
+    sums_are_exact = F.bool_and(offset == F.rint(offset)) & (squares < float(2**52))
+    m2 = F.when(sums_are_exact, exact_m2).otherwise(F.var_pop(offset) * count)
+
+    parts = rows.withColumns({"origin": origin, "weight": F.col("n")}).groupBy(*keys, "origin", "weight")
     return parts.agg(
         F.sum("n").alias("n"),
         F.min("number").alias("min_value"),
         F.max("number").alias("max_value"),
-        F.avg(offset).alias("offset"),
-        (F.var_pop(offset) * F.sum("n")).alias("m2"),
+        (total / count).alias("offset"),
+        (m2 * F.col("weight")).alias("m2"),
         *further,
     ).drop("weight")
 

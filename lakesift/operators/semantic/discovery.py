@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.functions.cells import is_empty
 from lakesift.functions.names import extract_column
+from lakesift.functions.numbers import heaviest
 from lakesift.functions.text import shape
+from lakesift.operators.filters import where_computed
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.ranking import top_k
 from lakesift.operators.semantic.extracts import spread_lines, weighted
@@ -28,7 +31,7 @@ def propose_types(
     - ``specificity``: the share of all rows of that shape that are among these. Where it is low, the
       pattern would also take values from other types, and a vocabulary suits the group better.
     """
-    filled = weighted(spread_lines(extracts)).where(F.col("cell_value") != "")
+    filled = weighted(spread_lines(extracts)).where(~is_empty(F.col("cell_value")))
     values = classifier.classify(filled).select(
         "file_name", "term", shape("term").alias("value_shape"), (F.col("rule_kind") == "none").alias("is_unmatched")
     )
@@ -36,7 +39,7 @@ def propose_types(
     shapes = materialize(values.groupBy("file_name", "value_shape").agg(*counts))
 
     columns = shapes.groupBy("file_name").agg(
-        F.min(F.struct(-F.col("n_unmatched"), "value_shape"))["value_shape"].alias("value_shape"),
+        heaviest("value_shape", "n_unmatched").alias("value_shape"),
         F.max("n_unmatched").alias("n_in_shape"),
         F.sum("n_unmatched").alias("n_unmatched"),
         F.sum("n").alias("n"),
@@ -50,7 +53,8 @@ def propose_types(
     )
     everywhere = shapes.groupBy("value_shape").agg(F.sum("n").alias("n_everywhere"))
     column_names = members.rows.withColumn("name", F.lower(F.coalesce(extract_column("file_name"), "file_name")))
-    typical = members.select("file_name", "value_shape").onto(values, ["file_name", "value_shape"]).where("is_unmatched")
+    of_members = members.select("file_name", "value_shape").onto(filled, "file_name")
+    typical = where_computed(classifier.unmatched(of_members), shape("term") == F.col("value_shape"))
 
     return (
         groups.where(F.col("n_extracts") >= min_extracts)

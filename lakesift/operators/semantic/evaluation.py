@@ -33,7 +33,8 @@ def unscored(listed: DataFrame, documents: DataFrame, types: Sequence[str] = SEM
         .when(~F.col("is_readable"), "unreadable")
         .when(F.col("true_type").isNull() | ~F.col("true_type").isin(*types), "no_valid_true_type")
     )
-    return listed.select("file_name").join(documents, "file_name", "left").select("file_name", reason.alias("reason")).dropna()
+    looked_up = listed.select("file_name").join(documents, "file_name", "left")
+    return looked_up.select("file_name", reason.alias("reason")).dropna()
 
 
 def confusion_matrix(predictions: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def labels_by_key(labels: DataFrame) -> DataFrame:
 
 def attach_labels(per_extract: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the columns of ``labels_by_key`` to a table with one row, or a few, per ``file_name``."""
-    joined = per_extract.withColumn("label_key", label_key("file_name")).join(labels_by_key(labels), "label_key", "left")
+    keyed = per_extract.withColumn("label_key", label_key("file_name"))
+    joined = keyed.join(labels_by_key(labels), "label_key", "left")
     return joined.drop("label_key").fillna({"n_labels": 0, "has_conflict": False})
 
 

@@ -5,8 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.functions.numbers import heaviest
+from lakesift.functions.patterns import SEMANTIC_TYPES
 from lakesift.operators.lookup import Lookup
-from lakesift.operators.semantic.extracts import distinct_terms
+from lakesift.operators.semantic.extracts import distinct_terms, with_true_type
 from lakesift.operators.sets import DistinctSets, likely_similar_pairs, similarity_components
 from lakesift.workspace import materialize
 
@@ -14,7 +16,9 @@ from lakesift.workspace import materialize
 MIN_TERMS = 30
 
 
-def column_families(extracts: DataFrame, min_similarity: Fraction = Fraction(4, 5), min_terms: int = MIN_TERMS) -> DataFrame:
+def column_families(
+    extracts: DataFrame, min_similarity: Fraction = Fraction(4, 5), min_terms: int = MIN_TERMS
+) -> DataFrame:
     """Give every extract its family: all extracts connected to it by links of high Jaccard similarity.
 
     A family is named after its smallest ``file_name``; an extract without links is a family of one.
@@ -31,7 +35,30 @@ def column_families(extracts: DataFrame, min_similarity: Fraction = Fraction(4,
     )
 
 
-def similar_columns(extracts: DataFrame, min_similarity: Fraction = Fraction(3, 4), min_terms: int = MIN_TERMS) -> DataFrame:
+def family_labels(families: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give every extract of ``column_families`` the commonest valid hand label in its family, ties to the smallest.
+
+    ``status`` is ``inherited`` where that fills a gap, ``contradicted`` where the extract's own label
+    differs and deserves a second look, ``agreed`` where it is the same, and else ``unlabelled``.
+    """
+    own, shared = F.col("true_type"), F.col("family_type")
+    labelled = with_true_type(families.select("file_name", "family_id"), labels)
+    members = materialize(labelled.withColumn("true_type", F.when(own.isin(*SEMANTIC_TYPES), own)))
+    votes = members.dropna().groupBy("family_id", "true_type").count()
+    commonest = heaviest("true_type", "count").alias("family_type")
+    status = (
+        F.when(shared.isNull(), "unlabelled")
+        .when(own.isNull(), "inherited")
+        .when(own == shared, "agreed")
+        .otherwise("contradicted")
+    )
+    decided = Lookup(votes.groupBy("family_id").agg(commonest)).onto(members, "family_id", "left")
+    return decided.select("file_name", "family_id", own, shared, status.alias("status"))
+
+
+def similar_columns(
+    extracts: DataFrame, min_similarity: Fraction = Fraction(3, 4), min_terms: int = MIN_TERMS
+) -> DataFrame:
     """List pairs of extracts with high Jaccard similarity. A few may be missed, but never two equal ones.
 
     Equal extracts are searched for as one set, and are only spelled out into pairs for the result.

@@ -82,7 +82,9 @@ def predict_with_name_hints(histogram: DataFrame) -> DataFrame:
     return predict(hinted, [*EXTRACT_KEY, "hint"]).select(*EXTRACT_KEY, "hint", "prediction_type", "prediction_weight")
 
 
-def listed_histograms(extracts: DataFrame, manifests: DataFrame, labels: DataFrame, classifier: Classifier) -> DataFrame:
+def listed_histograms(
+    extracts: DataFrame, manifests: DataFrame, labels: DataFrame, classifier: Classifier
+) -> DataFrame:
     """Give the histograms of the listed extracts, with ``column_name`` and ``true_type``."""
     listed = with_true_type(listed_extracts(manifests).select("file_name", "column_name"), labels)
     return histograms(extracts, classifier).join(listed, "file_name")

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.functions.numbers import heaviest
 from lakesift.functions.patterns import OTHER, PATTERNS, pattern_type
 from lakesift.functions.text import or_blank, spaced, words
 from lakesift.operators.filters import where_computed
@@ -22,7 +23,7 @@ def merge_lexicons(vocabularies: DataFrame) -> DataFrame:
     """
     order = F.col("load_order").cast("bigint")
     return vocabularies.groupBy(F.lower("term").alias("term")).agg(
-        F.min(F.struct(-order, "semantic_type"))["semantic_type"].alias("semantic_type"),
+        heaviest("semantic_type", order).alias("semantic_type"),
         F.max("load_order").alias("load_order"),
         F.size(F.collect_set("semantic_type")).alias("n_types"),
     )
@@ -53,7 +54,8 @@ class Keywords:
         """Replace ``term`` by each rule that it matches: ``keyword``, ``semantic_type`` and ``rule_order``."""
 
         def phrases_at(_: Column, index: Column) -> Column:
-            return F.array(*[F.array_join(F.slice("_words", index + 1, n), " ") for n in range(1, self._most_words + 1)])
+            lengths = range(1, self._most_words + 1)
+            return F.array(*[F.array_join(F.slice("_words", index + 1, length), " ") for length in lengths])
 
         phrases = F.array_distinct(F.flatten(F.transform("_words", phrases_at)))
         cut = values.withColumn("_words", words("term")).withColumn("keyword", F.explode(phrases))

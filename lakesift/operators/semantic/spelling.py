@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakesift.functions.numbers import sum_if
+from lakesift.functions.numbers import heaviest, sum_if
 from lakesift.functions.text import fold, trigrams
 from lakesift.operators.components import connected_components
 from lakesift.operators.edit_distance import nearest_terms, one_edit_links
 from lakesift.operators.filters import where_computed
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.ranking import top_k
-from lakesift.operators.semantic.extracts import spread_lines, weighted
+from lakesift.operators.semantic.extracts import weighted
 from lakesift.operators.semantic.prediction import predict, sum_by_type
 from lakesift.operators.semantic.rules import Classifier, merge_lexicons
 from lakesift.operators.vectors import COSINE_DECIMALS
@@ -60,7 +60,7 @@ def variant_groups(extracts: DataFrame) -> DataFrame:
     components = connected_components(one_edit_links(spellings, "file_name"))
     members = materialize(Lookup(components).onto(spellings, "id", node="id"))
     groups = members.groupBy("component").agg(
-        F.min(F.struct(-F.col("spelling_weight"), "text"))["text"].alias("canonical"), F.count("*").alias("group_size")
+        heaviest("text", "spelling_weight").alias("canonical"), F.count("*").alias("group_size")
     )
     return Lookup(groups).onto(members, "component").select(
         "file_name", text.alias("spelling"), "canonical", "spelling_weight", "group_size"
@@ -80,14 +80,15 @@ def types_by_spelling(extracts: DataFrame, vocabularies: DataFrame, k: int = 3)
     unit = F.struct("semantic_type", (F.col("n") / F.col("type_norm")).alias("factor"))
     per_trigram = Lookup(unit_counts.groupBy("trigram").agg(F.collect_list(unit).alias("types")))
 
-    texts = spread_lines(extracts).select("file_name", F.lower("cell_value").alias("text")).distinct()
-    counts = texts.select("file_name", F.explode(trigrams("text")).alias("trigram")).groupBy("file_name", "trigram").count()
+    texts = extracts.select("file_name", F.lower("cell_value").alias("text")).distinct()
+    counts = texts.withColumn("trigram", F.explode(trigrams("text"))).groupBy("file_name", "trigram").count()
     itself = F.struct(F.lit(None).cast("string").alias("semantic_type"), F.col("count").cast("double").alias("factor"))
     factors = F.inline(F.array_append(F.coalesce("types", F.array()), itself))
     products = per_trigram.onto(counts, "trigram", "left").select("file_name", "count", factors)
     dots = products.groupBy("file_name", "semantic_type").agg(F.sum(F.col("count") * F.col("factor")).alias("dot"))
 
-    own_norm = F.sqrt(F.max(F.when(F.col("semantic_type").isNull(), F.col("dot"))).over(Window.partitionBy("file_name")))
+    with_itself = F.when(F.col("semantic_type").isNull(), F.col("dot"))
+    own_norm = F.sqrt(F.max(with_itself).over(Window.partitionBy("file_name")))
     cosines = dots.withColumn("cosine", F.col("dot") / own_norm).where(F.col("semantic_type").isNotNull())
     ranked = top_k(cosines, ["file_name"], [F.round("cosine", COSINE_DECIMALS).desc(), "semantic_type"], k)
     return ranked.select("file_name", "rank_no", "semantic_type", "cosine")

@@ -43,7 +43,7 @@ def _reach(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def term_usage(extracts: DataFrame, vocabularies: DataFrame, patterns: Mapping[str, str] = PATTERNS) -> DataFrame:
-    """Give every lexicon term the extracts and weight that it matches, and tell if a pattern always gets there first."""
+    """Give every lexicon term the extracts and weight that it matches, and tell whether a pattern hides it."""
     lexicon = Lookup(merge_lexicons(vocabularies).select("term", "semantic_type"))
     values = weighted(extracts).select("file_name", F.lower("cell_value").alias("term"), "weight")
     usage = lexicon.rows.join(_reach(lexicon.onto(values, "term"), "term"), "term", "left").fillna(0)

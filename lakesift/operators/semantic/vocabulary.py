@@ -6,12 +6,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.functions.numbers import at_least, heaviest
 from lakesift.functions.patterns import OTHER
 from lakesift.functions.text import is_like, words
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.semantic.extracts import distinct_terms, labelled_rows, weighted
 from lakesift.operators.semantic.rules import Classifier
-from lakesift.workspace import materialize, materialize_measured
+from lakesift.workspace import materialize
 
 # Terms found in the data override hand-made vocabularies, and mined keywords are tried after hand-made ones.
 HARVEST_LOAD_ORDER = 2**31 - 1
@@ -27,7 +28,7 @@ def harvest_terms(extracts: DataFrame, sources: DataFrame) -> DataFrame:
 
 def as_lexicon(harvest: DataFrame) -> DataFrame:
     """Give each harvested term the type under which most extracts hold it, ties to the smallest."""
-    best = F.min(F.struct(-F.col("n_extracts"), "semantic_type"))["semantic_type"].alias("semantic_type")
+    best = heaviest("semantic_type", "n_extracts").alias("semantic_type")
     return harvest.groupBy("term").agg(best).withColumn("load_order", F.lit(HARVEST_LOAD_ORDER))
 
 
@@ -48,38 +49,42 @@ def bootstrap_types(extracts: DataFrame, sources: DataFrame) -> tuple[DataFrame,
     A term is known as a type when all typed extracts that hold it agree. An extract with more than
     half of its terms known as one type takes that type, for good. Returns every extract with its
     ``semantic_type`` and the ``round_no`` of the step that typed it, and the terms known at the end.
-
-    Each step reads only what the last one changed: the newly typed extracts make some terms known and
-    others disputed, and only those terms add or withdraw votes.
     """
     terms = materialize(distinct_terms(extracts))
     holdings = terms.where(F.col("term").isNotNull())
     sizes = terms.groupBy("file_name").agg(F.count("term").alias("n_terms"))
-    seeds = sources.groupBy("file_name").agg(F.min("semantic_type").alias("semantic_type"))
-    state = sizes.join(seeds, "file_name", "left").withColumn("round_no", F.when(F.col("semantic_type").isNotNull(), 0))
+    seeds = sources.groupBy("file_name").agg(F.min("semantic_type").alias("semantic_type"), F.lit(0).alias("round_no"))
+    state = sizes.join(seeds, "file_name", "left")
+    claims = holdings.select("term", F.lit("").alias("first"), F.lit("").alias("last")).limit(0)
 
     for step in count():
-        state, measured = materialize_measured(state, n_new=F.count_if(F.col("round_no") == step))
-        known = _known_terms(holdings, state)
-        if not measured["n_new"]:
-            return state.drop("n_terms"), known.withColumn("load_order", F.lit(HARVEST_LOAD_ORDER))
-        votes = Lookup(known).onto(holdings, "term").groupBy("file_name", "semantic_type").count()
-        leaders = votes.groupBy("file_name").agg(
-            F.max_by("semantic_type", "count").alias("leader"), F.max("count").alias("n_votes")
-        )
-        wins = F.col("semantic_type").isNull() & (F.col("n_votes") * 2 > F.col("n_terms"))
-        state = state.join(leaders, "file_name", "left").select(
-            "file_name",
-            "n_terms",
-            F.when(wins, F.col("leader")).otherwise(F.col("semantic_type")).alias("semantic_type"),
-            F.when(wins, step + 1).otherwise(F.col("round_no")).alias("round_no"),
-        )
-
-
-def _known_terms(holdings: DataFrame, state: DataFrame) -> DataFrame:
-    typed = Lookup(state.select("file_name", "semantic_type").dropna()).onto(holdings, "file_name")
-    types = typed.groupBy("term").agg(F.min("semantic_type").alias("semantic_type"), F.max("semantic_type").alias("last"))
-    return types.where(F.col("semantic_type") == F.col("last")).drop("last")
+        is_new = F.col("round_no") == step
+        typed = Lookup(state, n_new=F.count_if(is_new))
+        if not typed.measures["n_new"]:
+            known = _undisputed(claims).withColumn("load_order", F.lit(HARVEST_LOAD_ORDER))
+            return typed.rows.drop("n_terms"), known
+        newly_held = typed.where(is_new).select("file_name", "semantic_type").onto(holdings, "file_name")
+        extended = claims.union(newly_held.select("term", "semantic_type", "semantic_type")).groupBy("term")
+        merged = Lookup(extended.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+        claims = merged.rows
+        state = _after_vote(typed.rows, _undisputed(merged.onto(holdings, "term")), step + 1)
+
+
+def _undisputed(claims: DataFrame) -> DataFrame:
+    """Keep the claims whose ``first`` and ``last`` type, by name, are the same one."""
+    return claims.where(F.col("first") == F.col("last")).withColumnRenamed("first", "semantic_type").drop("last")
+
+
+def _after_vote(state: DataFrame, known_holdings: DataFrame, step: int) -> DataFrame:
+    votes = known_holdings.groupBy("file_name", F.col("semantic_type").alias("voted_type")).count()
+    leaders = votes.groupBy("file_name").agg(F.max_by("voted_type", "count").alias("leader"), F.max("count").alias("n"))
+    wins = F.col("semantic_type").isNull() & (F.col("n") * 2 > F.col("n_terms"))
+    return state.join(leaders, "file_name", "left").select(
+        "file_name",
+        "n_terms",
+        F.when(wins, F.col("leader")).otherwise(F.col("semantic_type")).alias("semantic_type"),
+        F.when(wins, step).otherwise(F.col("round_no")).alias("round_no"),
+    )
 
 
 def mine_keywords(
@@ -97,12 +102,12 @@ def mine_keywords(
     pieces = labelled.select("file_name", "true_type", F.explode(words(F.lower("cell_value"))).alias("word"))
     per_type = pieces.where(is_like(F.col("word"), "[a-z]{2,}+")).distinct().groupBy("word", "true_type").count()
     per_word = per_type.groupBy("word").agg(
-        F.min(F.struct(-F.col("count"), "true_type"))["true_type"].alias("semantic_type"),
+        heaviest("true_type", "count").alias("semantic_type"),
         F.max("count").alias("n_agreeing"),
         F.sum("count").alias("n_extracts"),
     )
     agreeing = F.col("n_agreeing")
-    clear = agreeing * min_agreement.denominator >= F.col("n_extracts") * min_agreement.numerator
+    clear = at_least(agreeing, min_agreement, F.col("n_extracts"))
     telling = per_word.where(clear & (agreeing >= min_agreeing) & (F.col("semantic_type") != OTHER))
     existing = keyword_rules.select(F.lower("keyword").alias("word"), F.lit(False).alias("is_new")).distinct()
     return telling.join(existing, "word", "left").fillna({"is_new": True})

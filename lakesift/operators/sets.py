@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.functions.numbers import at_least
 from lakesift.operators.components import connected_components
 from lakesift.operators.lookup import Lookup
 from lakesift.workspace import materialize, materialize_measured, spread
@@ -17,6 +18,7 @@ MINHASHES_PER_BAND = 5
 TERMS_PER_CHUNK = 128
 # A bucket with more sets than this is linked through one of them before any pairs are listed.
 CROWDED_BUCKET = 32
+SETS_PER_TILE = 256
 
 
 class DistinctSets:
@@ -47,7 +49,8 @@ class DistinctSets:
 
     def owners_with_set_id(self) -> DataFrame:
         """Return ``owners`` with their ``set_id``, which is null for a set below ``min_size``."""
-        return self._sets.select("size", "fingerprint", "set_id").onto(self.owners, ["size", "fingerprint"], "left")
+        content = ["size", "fingerprint"]
+        return self._sets.select(*content, "set_id").onto(self.owners, content, "left")
 
     def count_shared(self, pairs: DataFrame) -> DataFrame:
         """Give ``(a, b, size_a, size_b, n_shared)`` for the pairs of set ids that share a term.
@@ -62,7 +65,7 @@ class DistinctSets:
         """Keep the pairs whose exact Jaccard ``similarity`` reaches the threshold."""
         shared = F.col("n_shared")
         either = F.col("size_a") + F.col("size_b") - shared
-        reached = self.count_shared(pairs).where(shared * threshold.denominator >= either * threshold.numerator)
+        reached = self.count_shared(pairs).where(at_least(shared, threshold, either))
         return reached.select("a", "b", (shared / either).alias("similarity"))
 
 
@@ -139,32 +142,40 @@ def _shared_buckets(signatures: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _sizes_allow(threshold: Fraction) -> Column:
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    return smaller * threshold.denominator >= larger * threshold.numerator
+    return at_least(F.least("size_a", "size_b"), threshold, F.greatest("size_a", "size_b"))
 
 
-def _side(postings: DataFrame, name: str, *further: str) -> DataFrame:
-    suffixed = [F.col(column).alias(f"{column}_{name}") for column in ("size", *further)]
-    return postings.select("bucket", F.col("set_id").alias(name), *suffixed)
+def _meetings(entries: DataFrame, identity: str) -> DataFrame:
+    """Pair the entries of each bucket, with ``_a`` and ``_b`` after the names of their columns.
+
+    A large bucket is cut into tiles with a join key each, so no task gets more than a bounded share.
+    """
+    n_tiles = F.ceil(F.col("n_sets") / SETS_PER_TILE)
+    own, every = F.pmod(F.xxhash64(identity), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    carried = entries.drop("bucket", "n_sets").columns
+
+    def side(name: str, row: Column, column: Column) -> DataFrame:
+        suffixed = [F.col(kept).alias(f"{kept}_{name}") for kept in carried]
+        return entries.select("bucket", row.alias("row"), column.alias("column"), *suffixed)
+
+    met = side("a", own, every).join(side("b", every, own).hint("merge"), ["bucket", "row", "column"])
+    return met.where(F.col(f"{identity}_a") < F.col(f"{identity}_b")).drop("row", "column")
 
 
 def _pairs_within_buckets(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    """List the candidates of each bucket. A large bucket is cut into tiles, one join key for each."""
-    n_tiles = F.ceil(F.col("n_sets") / 256)
-    own_tile = F.pmod(F.xxhash64("set_id"), n_tiles)
-    tiled = postings.select("*", own_tile.alias("own"), F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("other"))
-    left = _side(tiled, "a", "own", "other").withColumnsRenamed({"own_a": "row", "other_a": "column"})
-    right = _side(tiled, "b", "own", "other").withColumnsRenamed({"own_b": "column", "other_b": "row"})
-    met = left.join(right.hint("merge"), ["bucket", "row", "column"])
-    return met.where((F.col("a") < F.col("b")) & _sizes_allow(threshold))
+    met = _meetings(postings.drop("hub"), "set_id").where(_sizes_allow(threshold))
+    return met.select("set_id_a", "set_id_b").toDF("a", "b")
 
 
 def _pairs_across_components(postings: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
     """List the candidates of each bucket that are not connected yet, without touching those that are."""
     labelled = Lookup(components).onto(postings, "set_id", "left", node="set_id")
     labelled = materialize(labelled.withColumn("component", F.coalesce("component", "set_id")))
-    present = labelled.select("bucket", "component").distinct()
-    apart = present.toDF("bucket", "component_a").join(present.toDF("bucket", "component_b"), "bucket")
-    apart = Lookup(apart.where(F.col("component_a") < F.col("component_b")))
-    seeking = Lookup(apart.onto(_side(labelled, "a", "component"), ["bucket", "component_a"]))
-    return seeking.onto(_side(labelled, "b", "component"), ["bucket", "component_b"]).where(_sizes_allow(threshold))
+    apart = Lookup(_meetings(labelled.select("bucket", "n_sets", "component").distinct(), "component"))
+
+    def side(name: str) -> DataFrame:
+        renamed = {"set_id": name, "size": f"size_{name}", "component": f"component_{name}"}
+        return labelled.select("bucket", *renamed).withColumnsRenamed(renamed)
+
+    seeking = Lookup(apart.onto(side("a"), ["bucket", "component_a"]))
+    return seeking.onto(side("b"), ["bucket", "component_b"]).where(_sizes_allow(threshold))

@@ -9,6 +9,7 @@ WITH coded AS (
     GROUP BY code
 )
 SELECT request_key, coded.borough, coalesce(boroughs.borough, by_zip) AS filled_borough,
-    CASE WHEN boroughs.borough IS NOT NULL THEN 'spelling' WHEN by_zip IS NOT NULL THEN 'zip' ELSE 'none' END AS filled_by
+    CASE WHEN boroughs.borough IS NOT NULL THEN 'spelling' WHEN by_zip IS NOT NULL THEN 'zip'
+        ELSE 'none' END AS filled_by
 FROM coded LEFT JOIN by_code USING (code) LEFT JOIN boroughs ON respelled = boroughs.borough
 WHERE NOT is_valid

@@ -147,6 +147,11 @@ def off_type_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.off_type_cells(_lake(spark, data_dir))
 
 
+def missing_value_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words other than ``No Data`` that publishers write in place of a number or a date."""
+    return quality.missing_value_markers(_lake(spark, data_dir))
+
+
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and time formats that each column uses."""
     return quality.date_format_census(_lake(spark, data_dir))

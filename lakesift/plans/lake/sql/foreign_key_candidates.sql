@@ -1,6 +1,8 @@
 WITH codes AS (
     SELECT *, count(*) OVER (PARTITION BY dataset_id, column_index) AS n_codes
-    FROM (SELECT DISTINCT dataset_id, column_index, stripped FROM typed_cells WHERE cell_type = 'TEXT' AND stripped <> '')
+    FROM (
+        SELECT DISTINCT dataset_id, column_index, stripped FROM typed_cells WHERE cell_type = 'TEXT' AND stripped <> ''
+    )
 ), key_codes AS (
     SELECT * FROM codes SEMI JOIN column_key_candidates USING (dataset_id, column_index)
 ), shared AS (

@@ -200,6 +200,11 @@ def column_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.column_families(_extracts(spark, data_dir))
 
 
+def family_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label that each extract inherits from its family, and the hand labels that their family contradicts."""
+    return families.family_labels(column_families(spark, data_dir), _labels(spark, data_dir))
+
+
 def approx_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of extracts that hold largely the same values."""
     return families.similar_columns(_extracts(spark, data_dir))

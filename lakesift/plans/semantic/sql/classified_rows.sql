@@ -1,6 +1,7 @@
 -- Every line of every extract with what each kind of rule says, and the type that wins.
 WITH by_keyword AS (
-    SELECT term, first(semantic_type ORDER BY rule_order, semantic_type) AS keyword_type FROM keyword_matches GROUP BY ALL
+    SELECT term, first(semantic_type ORDER BY rule_order, semantic_type) AS keyword_type
+    FROM keyword_matches GROUP BY ALL
 ), by_lexicon AS (
     SELECT term, semantic_type AS lexicon_type FROM merge_lexicons
 )

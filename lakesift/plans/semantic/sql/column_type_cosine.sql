@@ -5,7 +5,8 @@ WITH texts AS (
 ), counted AS (
     SELECT is_type, owner, trigram, count(*) AS n
     FROM (
-        SELECT is_type, owner, unnest([letters[i] || letters[i + 1] || letters[i + 2] FOR i IN range(1, len(letters) - 1)]) AS trigram
+        SELECT is_type, owner,
+            unnest([letters[i] || letters[i + 1] || letters[i + 2] FOR i IN range(1, len(letters) - 1)]) AS trigram
         FROM (SELECT *, regexp_extract_all(term, '(?s).') AS letters FROM texts)
     )
     GROUP BY ALL
@@ -17,7 +18,8 @@ WITH texts AS (
     WHERE NOT a.is_type AND b.is_type
     GROUP BY 1, 2
 )
-SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY round(cosine, 9) DESC, semantic_type)::INT AS rank_no,
+SELECT file_name,
+    row_number() OVER (PARTITION BY file_name ORDER BY round(cosine, 9) DESC, semantic_type)::INT AS rank_no,
     semantic_type, cosine
 FROM cosines
 QUALIFY rank_no <= 3

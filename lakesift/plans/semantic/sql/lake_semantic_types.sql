@@ -5,7 +5,8 @@ WITH terms AS (
     WHERE cell_value NOT IN ('', 'No Data')
 ), by_keyword AS (
     SELECT term, first(semantic_type ORDER BY rule_order, semantic_type) AS keyword_type
-    FROM (SELECT DISTINCT term FROM terms) JOIN keyword_rules ON contains(' ' || term || ' ', ' ' || lower(keyword) || ' ')
+    FROM (SELECT DISTINCT term FROM terms)
+        JOIN keyword_rules ON contains(' ' || term || ' ', ' ' || lower(keyword) || ' ')
     GROUP BY ALL
 ), histograms AS (
     SELECT dataset_id, column_index, CASE

@@ -7,7 +7,8 @@ WITH named AS (
     FROM type_histograms
 ), hinted AS (
     SELECT file_name, hint, CASE
-        WHEN hint = 'address' AND semantic_type = 'street_name' OR hint <> 'address' AND semantic_type = 'other' THEN hint
+        WHEN hint = 'address' AND semantic_type = 'street_name' OR hint <> 'address' AND semantic_type = 'other'
+            THEN hint
         ELSE semantic_type END AS prediction_type,
         sum(n)::BIGINT AS prediction_weight
     FROM named

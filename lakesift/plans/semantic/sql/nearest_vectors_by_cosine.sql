@@ -9,7 +9,9 @@ WITH sound AS (
     SELECT label AS prototype_label, list(mean ORDER BY place) AS prototype
     FROM (
         SELECT label, place, avg(x) AS mean
-        FROM (SELECT label, unnest(vector) AS x, unnest(range(len(vector))) AS place FROM usable WHERE label IS NOT NULL)
+        FROM (
+            SELECT label, unnest(vector) AS x, unnest(range(len(vector))) AS place FROM usable WHERE label IS NOT NULL
+        )
         GROUP BY ALL
     )
     GROUP BY label

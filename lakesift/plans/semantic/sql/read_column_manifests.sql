@@ -1,6 +1,8 @@
 WITH names AS (
     SELECT file_name, count(*) AS n_mentions, regexp_full_match(file_name, '(?s)[^.]+\..+\.txt\.gz') AS well_formed
-    FROM (SELECT unnest(string_split(regexp_replace(line_text, '[ '']', '', 'g'), ',')) AS file_name FROM column_manifests)
+    FROM (
+        SELECT unnest(string_split(regexp_replace(line_text, '[ '']', '', 'g'), ',')) AS file_name FROM column_manifests
+    )
     WHERE file_name <> ''
     GROUP BY file_name
 )

@@ -44,10 +44,14 @@ def with_status(archives: DataFrame) -> DataFrame:
 
 
 def unpack_lines(sound_archives: DataFrame, key: str) -> DataFrame:
-    """Give ``(key, line_no, line_text)`` for archives known to be sound. Lines end at LF, CRLF or CR."""
+    """Give ``(key, line_no, line_text)`` for archives known to be sound. Lines end at LF, CRLF or CR.
+
+    Gzip can only be read from its start, by one task. That task deals the text out in pieces, so all
+    later work on a large file is parallel.
+    """
     archives = sound_archives.select(key, "gz_bytes", _path_of(sound_archives))
     schema = f"{key} {dict(archives.dtypes)[key]}, lines_before bigint, text string"
-    pieces = archives.mapInArrow(_unpack, schema)
+    pieces = archives.mapInArrow(_unpack, schema).repartition(key, "lines_before")
     lines = pieces.select(key, "lines_before", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
     return lines.select(key, (F.col("lines_before") + F.col("offset") + 1).alias("line_no"), "line_text")
 

@@ -11,6 +11,7 @@ from lakesift.operators.lake.cells import Lake
 from lakesift.sources.files import position_in_file
 from lakesift.sources.reports import write_csv
 from lakesift.sources.tables import is_parquet, read_parquet
+from lakesift.workspace import materialize
 
 # The header under which each column is found in a delivered file.
 HEADER_NAMES = {
@@ -49,7 +50,9 @@ def read_rolling_file(spark: SparkSession, path: str, place: str) -> DataFrame:
 
 def _lines(spark: SparkSession, path: str, year: int | None) -> DataFrame:
     source = F.struct(F.col("_metadata.file_path"), F.lit(year).cast("int").alias("file_year"))
-    return spark.read.text(path).select(source, position_in_file(), "value").toDF("source", "line_no", "line_text")
+    lines = spark.read.text(path).select(source, position_in_file(), "value").toDF("source", "line_no", "line_text")
+    # One task has to unpack a gzip file. It does so once and deals the lines out.
+    return materialize(lines.repartition(F.shiftright("line_no", 14))) if path.endswith(".gz") else lines
 
 
 def _by_header(files: Lake, columns: Sequence[str]) -> DataFrame:

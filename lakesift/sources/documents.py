@@ -1,12 +1,23 @@
-"""Parse JSON documents, one per line, without failing on a damaged one."""
+"""Parse JSON documents without failing on a damaged one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesift.functions.text import without_suffix
+from lakesift.sources.files import source_file_name
+
 
 def parse_documents(lines: DataFrame, schema: str) -> DataFrame:
-    """Give each line of a text scan as ``document``, with ``is_readable`` and the fields of ``schema``."""
+    """Rename the column ``value`` to ``document``, and add ``is_readable`` and the fields of ``schema``."""
     parsed = F.from_json("value", f"{schema}, damaged string", {"columnNameOfCorruptRecord": "damaged"})
     # ``inline`` parses each line once, however many of its fields are selected or filtered on.
-    documents = lines.select(F.col("value").alias("document"), F.inline(F.array(parsed)))
-    return documents.withColumn("is_readable", F.col("damaged").isNull()).drop("damaged")
+    documents = lines.select("*", F.inline(F.array(parsed))).withColumnRenamed("value", "document")
+    is_readable = F.col("damaged").isNull() & F.col("document").contains("{")
+    return documents.withColumn("is_readable", is_readable).drop("damaged")
+
+
+def read_document_files(spark: SparkSession, folder: str, suffix: str, schema: str, named: str) -> DataFrame:
+    """Parse a folder with one document per ``<name><suffix>`` file; the field ``named`` gets that name."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{suffix}")
+    texts = files.select("value", without_suffix(source_file_name(), suffix).alias("stem"))
+    return parse_documents(texts, schema).withColumn(named, F.col("stem")).drop("stem")

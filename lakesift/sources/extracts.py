@@ -9,7 +9,7 @@ from lakesift.functions.text import or_blank
 from lakesift.sources.files import batched_listing, source_file_name
 from lakesift.sources.tables import is_parquet, read_parquet
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 _TSV_OPTIONS = {"sep": "\t", "escape": '"', "multiLine": True, "lineSep": "\n"}
 

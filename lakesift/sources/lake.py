@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.names import TABLE_SUFFIX, table_file
 from lakesift.functions.text import strip, without_suffix
+from lakesift.operators.lookup import Lookup
 from lakesift.sources import archives
 from lakesift.sources.files import source_file_name
 from lakesift.sources.tables import is_parquet, read_parquet
@@ -42,8 +43,7 @@ def read_lake_folder(
     """Unpack a folder of ``<dataset_id>.tsv.gz`` files into ``(dataset_id, line_no, line_text)``.
 
     ``only`` lists the ``dataset_id`` values worth unpacking. A damaged file gives no lines at all, so
-    jobs treat it like an absent one. Gzip can only be read from its start, by one task; the lines are
-    therefore dealt out evenly and stored once, and all later work on a large file is parallel.
+    jobs treat it like an absent one.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{TABLE_SUFFIX}").load(folder)
     named = [
@@ -54,10 +54,9 @@ def read_lake_folder(
     loaded = files.where(fits_in_row).select(*named, F.col("content").alias("gz_bytes"))
     packed = loaded.unionByName(files.where(~fits_in_row).select(*named), allowMissingColumns=True)
     if only is not None:
-        packed = packed.join(only, "dataset_id", "left_semi")
+        packed = Lookup(only).onto(packed, "dataset_id", "left_semi")
     sound = archives.with_status(packed).where(F.col("status") == archives.OK)
-    lines = archives.unpack_lines(sound, "dataset_id")
-    return materialize(lines.repartition("dataset_id", F.shiftright("line_no", 16)))
+    return materialize(archives.unpack_lines(sound, "dataset_id"))
 
 
 def read_worklist(spark: SparkSession, path: str) -> DataFrame:

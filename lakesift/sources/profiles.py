@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.cells import DATETIME, INTEGER, REAL, TEXT
-from lakesift.functions.names import table_file
+from lakesift.functions.names import RESULT_SUFFIX, table_file
 from lakesift.functions.numbers import or_zero
-from lakesift.sources.documents import parse_documents
+from lakesift.sources.documents import parse_documents, read_document_files
 from lakesift.sources.files import finished_folders, marked_writer
 
 # ``min_value`` and ``max_value`` are JSON numbers or strings, by type; they are read as text.
@@ -120,5 +120,13 @@ def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def read_profile_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the fields of ``PROFILE_SCHEMA`` and the ``document`` as written; skip lines that are no profile."""
     lines = spark.read.text(paths) if paths else spark.range(0).select(F.lit("").alias("value")).limit(0)
-    documents = parse_documents(lines, PROFILE_SCHEMA)
+    return _readable(parse_documents(lines, PROFILE_SCHEMA))
+
+
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read profiles that are kept as one ``<dataset_id>_result.json`` file each."""
+    return _readable(read_document_files(spark, folder, RESULT_SUFFIX, PROFILE_SCHEMA, named="dataset_id"))
+
+
+def _readable(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("is_readable") & F.col("columns").isNotNull()).drop("is_readable")

@@ -26,11 +26,6 @@ def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8", folder_per: s
         writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read UTF-8 CSV with a header, such as ``write_csv`` writes; columns are taken by position."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
-
-
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a hand-edited UTF-8 sheet as text columns that are named by its header."""
     return spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path)

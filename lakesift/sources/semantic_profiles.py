@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesift.sources.documents import parse_documents
+from lakesift.functions.names import SEMANTIC_RESULT_SUFFIX
+from lakesift.sources.documents import parse_documents, read_document_files
 
 SEMANTIC_PROFILE_SCHEMA = """
     file_name string,
@@ -35,10 +36,16 @@ def write_semantic_profiles(profiles: DataFrame, path: str) -> None:
 def read_semantic_profiles(spark: SparkSession, path: str) -> DataFrame:
     """Read the documents with ``is_readable``. Of a damaged one, only ``file_name`` is salvaged."""
     documents = parse_documents(spark.read.text(path), SEMANTIC_PROFILE_SCHEMA)
-    salvaged = F.nullif(F.regexp_extract("document", r'\A\{"file_name":"([^"\\]*+)"', 1), F.lit(""))
+    salvaged = F.regexp_extract("document", r'\A\{"file_name":"([^"\\]*+)"', 1)
     return documents.withColumn("file_name", F.coalesce("file_name", salvaged)).drop("document")
 
 
+def read_semantic_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read profiles that are kept as one ``<extract>_semantic_result.json`` file each."""
+    documents = read_document_files(spark, folder, SEMANTIC_RESULT_SUFFIX, SEMANTIC_PROFILE_SCHEMA, named="file_name")
+    return documents.drop("document")
+
+
 def flatten_semantic_profiles(documents: DataFrame) -> DataFrame:
     """Turn documents back into one row per extract and type."""
     entries = F.inline("semantic_types").alias("semantic_type", "label", "n")

@@ -43,9 +43,15 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.transform(reader.parquet(inbox)).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with overridden(self.spark, self.settings):
+        with overridden(self.spark, self._state_partitions() | self.settings):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""
         self.start(inbox, files_per_batch).awaitTermination()
+
+    def _state_partitions(self) -> dict[str, str]:
+        """State cannot be coalesced at run time, so one machine gets a partition per core, not Spark's 200."""
+        context, setting = self.spark.sparkContext, "spark.sql.shuffle.partitions"
+        left_at_default = context.master.startswith("local") and self.spark.conf.get(setting, None) is None
+        return {setting: str(context.defaultParallelism)} if left_at_default else {}

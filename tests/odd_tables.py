@@ -1,6 +1,7 @@
 """A small, deliberately awkward edition of every table. All names, numbers and damage are made up."""
 
 import gzip
+import json
 import math
 import random
 from datetime import datetime, timedelta
@@ -19,7 +20,7 @@ def build():
     results = ["quotes_result.json", "TYPES_result.json", "gone_result.json", "_result.json", "dates_result.json.tmp"]
     return {
         "lake_lines": lines,
-        "lake_catalog": [(name, None) for name in [*listed, " types ", "types", "absent", "", " ", None]],
+        "lake_catalog": [(name, None) for name in [*listed, "\u00a0types ", "types", "absent", "", " ", None]],
         "finished_files": [(name, START) for name in results],
         "lake_uploads": uploads(),
         "column_values": values,
@@ -36,9 +37,9 @@ def build():
 
 def lake_files():
     cells = [
-        *["7", "-7", "007", "9999999999", "12345678901", " 7　", "+5", "2,300", "٣", "-", "-0"],
+        *["7", "-7", "007", "9999999999", "12345678901", " 7\u3000", "+5", "2,300", "\u0663", "-", "-0"],
         *["1.5", "0.00", "-1.5", ".5", "5.", "1e5", "\x1c2.50\x85"],
-        *["No Data", " No Data", "no data", " ", "​", "a", "a ", "A", "é", "￮", "😀", "😀😀", "\x00", LONG_TEXT],
+        *["No Data", " No Data", "no data", " ", "\u200b", "a", "a ", "A", "é", "\uffee", "😀", "😀😀", "\x00", LONG_TEXT],
     ]
     dates = [
         *["23:59", "08:15:30", "24:00", "8:15", "03/17/2019", "99/99/2019", "3/7/2019", "3/7/19", "2019-03-17"],
@@ -50,8 +51,10 @@ def lake_files():
         "types": ["value\tplace", *[f"{cell}\t{place % 3}" for place, cell in enumerate(cells)], "\t", "\t"],
         "dates": ["when\tnew year", *[f"{date}\t{date if date.startswith('01/') else ''}" for date in dates]],
         "quotes": [
-            *["", 'a\t"b"\t', '"a"\tb\t""', '"x\ty"\t"say ""hi"""\tz', '"ab"c"d\te"f\t\\"', 'p\t q"\t"open\tto the end'],
-            *['""""\t"""x"\t"', f'"{LONG_TEXT}"\t"' + '""' * 20_000 + '"\t.', "a\tb\t\textra", "", "x\ty\tz", '"x"\ty\tz\t1'],
+            *["", 'a\t"b"\t', '"a"\tb\t""', '"x\ty"\t"say ""hi"""\tz'],
+            *['"ab"c"d\te"f\t\\"', 'p\t q"\t"open\tto the end'],
+            *['""""\t"""x"\t"', f'"{LONG_TEXT}"\t"' + '""' * 20_000 + '"\t.'],
+            *["a\tb\t\textra", "", "x\ty\tz", '"x"\ty\tz\t1'],
         ],
         "short": ["one\ttwo\t two \t", "1\t2\t3\t4", "1", "1\t\t\t", "5\t6\t7\t8\t9"],
         "header only": ["ZIP\tBorough", "", "ZIP\tBorough"],
@@ -60,17 +63,29 @@ def lake_files():
         "late header": [*[""] * 20, "name", "x"],
         "unlisted": ["gaps", "No Data", "No Data", "5"],
         "close": ["id\treal\tsame", *[f"{9_999_999_990 + n % 7}\t4000000000.{n % 4 * 25:02d}\t0.1" for n in range(30)]],
-        "outliers": ["on the limit\tbeyond", *["1\t9999999990"] * 9, "11\t9999999990.0", *["x\t9999999990"] * 9, "\t9999999999"],
+        "outliers": [
+            "on the limit\tbeyond", *["1\t9999999990"] * 9, "11\t9999999990.0", *["x\t9999999990"] * 9, "\t9999999999"
+        ],
         "parent": ["code", *codes],
         "parent copy": ["code\tagain", *[f"{code}\t {code}" for code in codes]],
+        **{
+            f"gaps {n}": ["size\tday", *["1\t01/01/2019"] * 3, f" N/A\t{'n/a' if n else '?'}", "<5\t"] for n in range(3)
+        },
         "nine": ["code", *codes[:9]],
-        "child": ["most\ttoo few", *[f"{codes[n % 10] if n % 10 < 9 else 'new'}\t{codes[n] if n < 16 else n * 'k'}" for n in range(20)]],
-        "depends": ["zip\tborough\tnearly\tfixed", *[f"{n % 8}\t{n % 4}\t{n % 2 if n > 1 else 7}\t{n == 0}" for n in range(40)]],
+        "child": [
+            "most\ttoo few",
+            *[f"{codes[n % 10] if n % 10 < 9 else 'new'}\t{codes[n] if n < 16 else n * 'k'}" for n in range(20)],
+        ],
+        "depends": [
+            "zip\tborough\tnearly\tfixed", *[f"{n % 8}\t{n % 4}\t{n % 2 if n > 1 else 7}\t{n == 0}" for n in range(40)]
+        ],
         "pairs": ["a\tb\tc", *[f"{a}\t{b}\t{(a + b) % 4}" for a, b in product(range(4), repeat=2)]],
         "triples": ["a\tb\tc\td", *[f"{a}\t{b}\t{c}\t{a ^ b ^ c}" for a, b, c in product(range(2), repeat=3)]],
         "four": ["a\tb\tc\td", *["\t".join(bits) for bits in product("01", repeat=4)]],
         "glued": ["a\tb", "x\t", "\tx", "x\tx", "\t"],
-        "complaints": ["Borough\tx\tComplaint Type\tBorough", 'BRONX\t"\tNoise"\tQUEENS', "BRONX", "bronx \t\tNoise\t", "BRONX"],
+        "complaints": [
+            "Borough\tx\tComplaint Type\tBorough", 'BRONX\t"\tNoise"\tQUEENS', "BRONX", "bronx \t\tNoise\t", "BRONX"
+        ],
     }
 
 
@@ -81,15 +96,18 @@ def words(seed, count):
 
 def extracts():
     patterns = [
-        *["HTTPS://Example.org/a", "http://", "http://#", "www.example.org", "(212) 555-0100", "+1 212.555.0100"],
-        *["2125550100999", "(40.7, -73.9)", "(-33.9, 18.4)", "(4 7, 1)", "(1,, 2))", "(" + "1" * 40_000],
-        *["R4-CONDOMINIUM", "D75", "a1", "10001", "10001-0000", "100010000", "00000", "12345 main st", "١٢٣٤٥"],
+        *["HTTPS://Example.org/a", "http://", "http://#", "www.example.org", "(212) 555-0100", "+1\u00a0212.555.0100"],
+        *["2125550100999", "(40.7, -73.9)", "(-33.9, 18.4)", "(4\u20287, 1)", "(1,, 2))", "(" + "1" * 40_000],
+        *["R4-CONDOMINIUM", "D75", "a1", "10001", "10001-0000", "100010000"],
+        *["00000", "12345 main st", "\u0661\u0662\u0663\u0664\u0665"],
     ]
     phrases = [
         *["BROOKLYN", " brooklyn", "street", "park avenue", "University High School", "main st.", "12 main st"],
         *["a recreation center", "recreation  center", "st st", "main\tst", LONG_TEXT + " park", "ÉCRU"],
     ]
-    awkward = ["", None, " ", "\t", 'say "hi"', '"', "a,b", "back\\slash\\", "#1", "﻿mark", "line\nbreak", "北京", "\x00"]
+    awkward = [
+        "", None, " ", "\t", 'say "hi"', '"', "a,b", "back\\slash\\", "#1", "\ufeffmark", "line\nbreak", "北京", "\x00"
+    ]
     misspelt = [
         *["brooklin", "brokolyn", "booklyn", "brooklynnn", "brxxxlyn", "écrue", "redxx", "😀😀red", "reds", "silvre"],
         *["Brooklin ", "brooklan", "brookla", "rookla", "brook1in", "a" * 300, "a" * 299, "a" * 150 + "b" + "a" * 149],
@@ -112,7 +130,9 @@ def extracts():
     }
     counts = [None, 3, 5_000_000_000, 1, 3]
     weighted = {name: [(text, counts[place % 5]) for place, text in enumerate(cells)] for name, cells in texts.items()}
-    return {**weighted, "kkkk.Zero.txt.gz": [("red", 0), ("nothing", 0)], "llll.Tie.txt.gz": [("red", 2), ("brooklyn", 2)]}
+    return {
+        **weighted, "kkkk.Zero.txt.gz": [("red", 0), ("nothing", 0)], "llll.Tie.txt.gz": [("red", 2), ("brooklyn", 2)]
+    }
 
 
 def manifests():
@@ -143,9 +163,10 @@ def labels():
 
 
 def manual_labels():
-    two = '{"manual_labels": [{"semantic_type": "zip code"}, {"semantic_type": "website"}, {"semantic_type": "zip_code"}]}'
+    two = json.dumps({"manual_labels": [{"semantic_type": name} for name in ("zip code", "website", "zip_code")]})
     texts = [
-        *[two, f" {two}\n", '{"column_name": 5, "manual_labels": []}', two[:-1], two + " x", two + "]", f"[{two}]", two + two],
+        *[two, f" {two}\n", '{"column_name": 5, "manual_labels": []}'],
+        *[two[:-1], two + " x", two + "]", f"[{two}]", two + two],
         *["", "null", "{}", '{"manual_labels": null}', '{"manual_labels": {"semantic_type": "city"}}'],
         *['{"manual_labels": ["city"]}', '{"manual_labels": [null]}', two.replace('"', "'")],
         '{"column_name": {"a": [1]}, "manual_labels": [{}, {"semantic_type": 5}, {"semantic_type": "City"}]}',
@@ -189,8 +210,21 @@ def request(key, created, *, year=None, kind="Noise", zip_code="10001", borough=
 def service_requests():
     chance = random.Random(3)
     kinds = ["Noise", "Noise", "noise", "Noise ", "", None, 'Café, "late"', "噪音", "Heat", "Rats"]
-    zip_codes = ["10000", "10001", "10292", "10293", "10001-1234", " 10001", "00000", "1000", None, *map(str, range(10010, 10016))]
-    boroughs = ["BRONX", "BRONX", "QUEENS", "MANHATTAN", "STATEN ISLAND", " bronx ", "queenſ", "Not Given", "", None]
+    zip_codes = [
+        "10000",
+        "10001",
+        "10292",
+        "10293",
+        "10001-1234",
+        " 10001",
+        "00000",
+        "1000",
+        None,
+        *map(str, range(10010, 10016)),
+    ]
+    boroughs = [
+        "BRONX", "BRONX", "QUEENS", "MANHATTAN", "STATEN ISLAND", " bronx\u00a0", "queenſ", "Not Given", "", None
+    ]
     rows = []
     for key in range(700):
         year = chance.choice([2004, 2005, 2009, 2010, 2011, 2013, 2018, 2019])
@@ -209,11 +243,14 @@ def service_requests():
         )
     dates = [
         *[None, "", "No Data", "02/30/2012", "02/29/2012", "99/99/2012", "1/2/2012", "a/b/2012/c d", "01/02/12"],
-        *[" 01/02/2012", "01/02/2012T", "01/02/2012\t1", "2012-01-02", "01/01/1900", "12/31/1899", "//0007", "01/02/٢٠١٢"],
+        *[" 01/02/2012", "01/02/2012T", "01/02/2012\t1", "2012-01-02"],
+        *["01/01/1900", "12/31/1899", "//0007", "01/02/\u0662\u0660\u0661\u0662"],
     ]
     rows += [request(1000 + place, date) for place, date in enumerate(dates)]
     rows += [request(2000, "06/01/2015", year=2006), request(2001, None, year=2020)]
-    rows += [request(3000, "07/04/2011", received=datetime(2011, 7, 4) + timedelta(days=delay)) for delay in range(9, 2, -1)]
+    rows += [
+        request(3000, "07/04/2011", received=datetime(2011, 7, 4) + timedelta(days=delay)) for delay in range(9, 2, -1)
+    ]
     return rows + rows[:40] + rows[700:703]
 
 
@@ -232,7 +269,11 @@ def uploads():
         ("dates.tsv.gz", 4, sound),
         ("blank", 1, sound),
         ("members.tsv.gz", 1, packed(b"caf\xc3") + packed(b"") + packed(b"\xa9\na\xe2\x80\xa8b\x0cc\n")),
-        ("large.tsv.gz", 1, packed(b"\xef\xbb\xbfn\ttext\r\n" + b"".join(b"%d\t%s\r\n" % (n, b"x" * 999) for n in range(2500)))),
+        (
+            "large.tsv.gz",
+            1,
+            packed(b"\xef\xbb\xbfn\ttext\r\n" + b"".join(b"%d\t%s\r\n" % (n, b"x" * 999) for n in range(2500))),
+        ),
         ("checksum.tsv.gz", 1, sound[:-8] + bytes(4) + sound[-4:]),
         ("padded.tsv.gz", 1, sound + bytes(4)),
         ("plain.tsv.gz", 1, b"a\tb\n"),
@@ -242,13 +283,16 @@ def uploads():
         ("no text.tsv.gz", 1, packed(b"")),
         ("line ends.tsv.gz", 1, packed(b"\r\n\n\r")),
     ]
-    return [(2**33 + place, name, START + timedelta(days=day), data) for place, (name, day, data) in enumerate(archives)]
+    return [
+        (2**33 + place, name, START + timedelta(days=day), data) for place, (name, day, data) in enumerate(archives)
+    ]
 
 
 def embeddings():
     vectors = [
         *[([1, 0, 0], 0), ([1, 0, 0], 0), ([0.5, 2, 0], 1), ([2, 0, 0], 2), ([0.25, 1, 3], 3), ([1, 1, 1], None)],
-        *[([1, 2, 3], 4), ([-1, -2, -3], 4), ([0, 0, 0], 1), ([1, None, 1], 1), ([1, math.nan, 1], 1), ([math.inf, 1, 1], 1)],
+        *[([1, 2, 3], 4), ([-1, -2, -3], 4), ([0, 0, 0], 1)],
+        *[([1, None, 1], 1), ([1, math.nan, 1], 1), ([math.inf, 1, 1], 1)],
         *[([1, 2], 5), ([], 5), (None, 5)],
     ]
     return [(place, *pair) for place, pair in enumerate(vectors)]

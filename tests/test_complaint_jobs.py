@@ -18,12 +18,16 @@ def report(output, kind, year, encoding="utf-8"):
 
 def test_yearly_files_with_different_layouts(spark, tmp_path):
     header = "Borough\tComplaint Type\n"
-    (tmp_path / "2004.tsv").write_text(f'\n{header}BRONX\t"Noise\nBRONX\t噪音, late \nBRONX\t噪音, late \n{header}', "utf-8")
+    (tmp_path / "2004.tsv").write_text(
+        f'\n{header}BRONX\t"Noise\nBRONX\t噪音, late \nBRONX\t噪音, late \n{header}', "utf-8"
+    )
     (tmp_path / "2005.tsv").write_text("Complaint Type\tKey\tBorough\nHeat\t1\tQUEENS\nRats\n")
     files = f"{tmp_path}/{{year}}.tsv"
 
     complaints.report_yearly_files(spark, files, str(tmp_path), years=[2004, 2005], encoding="GBK")
-    assert list(csv_records(tmp_path / "borough_report" / "report_year=2005")[0]) == ["borough", "1", "2", "3", "4", "5"]
+    assert list(csv_records(tmp_path / "borough_report" / "report_year=2005")[0]) == [
+        "borough", "1", "2", "3", "4", "5"
+    ]
     assert report(tmp_path, "borough", 2005)["QUEENS"] == ["Heat", "", "", "", ""]
 
     (tmp_path / "2005.tsv").write_text("Complaint Type\tBorough\nRats\tQUEENS\n")
@@ -42,7 +46,8 @@ def test_the_rolling_file_from_the_command_line(spark, tmp_path, capsys):
         *["d\t99/99/2012\t10001\tRats"] * 2,
     ]
     (tmp_path / "rolling.tsv.gz").write_bytes(packed("\n".join(lines).encode()))
-    cli.main(f"report-rolling-file --requests {tmp_path}/rolling.tsv.gz --output {tmp_path} --by zip --years 2012 2013".split())
+    paths = ["--requests", f"{tmp_path}/rolling.tsv.gz", "--output", str(tmp_path)]
+    cli.main(["report-rolling-file", *paths, "--by", "zip", "--years", "2012", "2013"])
 
     assert "neighbor" in capsys.readouterr().out
     written = report(tmp_path, "zip", 2012)
@@ -58,16 +63,26 @@ def test_a_file_without_a_needed_column_is_an_error(spark, tmp_path):
 
 def test_reloading_a_year_replaces_only_that_year(spark, odd_dir, tmp_path):
     before = rows_of(complaints.combine_years(spark, table_path(odd_dir, "service_requests"), str(tmp_path)))
-    corrected = write_tables(tmp_path / "new", service_requests=[request(1, None, year=2005), request(2, None, year=2004)])
+    corrected = write_tables(
+        tmp_path / "new", service_requests=[request(1, None, year=2005), request(2, None, year=2004)]
+    )
     after = complaints.combine_years(spark, table_path(corrected, "service_requests"), str(tmp_path), years=[2005])
 
-    assert_same_rows(after.collect(), [row for row in before if row[1] != 2005] + [(1, 2005, "BRONX", "10001", "Noise")])
-    assert len(before) + spark.read.parquet(f"{tmp_path}/undated").count() == len(table_rows(odd_dir, "service_requests"))
+    assert_same_rows(
+        after.collect(), [row for row in before if row[1] != 2005] + [(1, 2005, "BRONX", "10001", "Noise")]
+    )
+    assert len(before) + spark.read.parquet(f"{tmp_path}/undated").count() == len(
+        table_rows(odd_dir, "service_requests")
+    )
 
 
 def test_a_new_year_is_counted_without_the_rows_of_earlier_ones(spark, tmp_path):
     for year, kinds in ((2004, "abc"), (2005, "cd")):
-        data_dir = write_tables(tmp_path / str(year), service_requests=[request(0, None, year=year, kind=kind) for kind in kinds])
-        estimates = complaints.track_distinct_values(spark, table_path(data_dir, "service_requests"), str(tmp_path), [year])
+        data_dir = write_tables(
+            tmp_path / str(year), service_requests=[request(0, None, year=year, kind=kind) for kind in kinds]
+        )
+        estimates = complaints.track_distinct_values(
+            spark, table_path(data_dir, "service_requests"), str(tmp_path), [year]
+        )
     found = estimates.where("column_name = 'complaint_type'").drop("column_name")
     assert_same_rows(found.collect(), [(2004, 3, 3, 3), (2005, 2, 2, 4)])

@@ -17,7 +17,9 @@ from tests.support import rows_of, stated, write_tables
 def long_dir(tmp_path_factory):
     """One file that is long enough to make every sketch drop detail."""
     rows = [f"{n}\t{n * n % 10_007}.5\t{n % 100 // 5 if n % 100 < 18 else n}" for n in range(120_000)]
-    return write_tables(tmp_path_factory.mktemp("long"), lake_lines=[("long", *line) for line in enumerate(["a\tb\tc", *rows])])
+    return write_tables(
+        tmp_path_factory.mktemp("long"), lake_lines=[("long", *line) for line in enumerate(["a\tb\tc", *rows])]
+    )
 
 
 @pytest.fixture(params=["sample", "odd", "long"])
@@ -114,7 +116,10 @@ def test_sampled_shares(spark, request, folder):
     assert shares.keys() == weights.keys()
     assert all(estimates.total() == pytest.approx(1) for estimates in shares.values())
 
-    errors = {name: max(abs(shares[name][kind] - n / exact.total()) for kind, n in exact.items()) for name, exact in weights.items()}
+    errors = {
+        name: max(abs(shares[name][kind] - n / exact.total()) for kind, n in exact.items())
+        for name, exact in weights.items()
+    }
     assert all(error <= (1e-9 if n_rows[name] <= 500 else 0.15) for name, error in errors.items())
     assert sum(error > 0.08 for error in errors.values()) <= math.ceil(0.01 * sum(n > 500 for n in n_rows.values()))
     assert found == sorted(rows_of(semantic.sampled_semantic_shares(spark, data_dir)))

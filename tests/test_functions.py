@@ -58,7 +58,10 @@ def test_trigrams_count_code_points(spark):
         (cells.INTEGER, ["7", "-7", "007", "9999999999"]),
         (cells.REAL, ["1.5", "0.00"]),
         (cells.DATETIME, ["23:59", "08:15:30", "03/17/2019", "03/17/2019 12:32:00 PM", "99/99/2019"]),
-        (cells.TEXT, ["", "-1.5", ".5", "5.", "+5", "1e5", "12345678901", "24:00", "8:15", "2019-03-17", "no data", "٣"]),
+        (
+            cells.TEXT,
+            ["", "-1.5", ".5", "5.", "+5", "1e5", "12345678901", "24:00", "8:15", "2019-03-17", "no data", "\u0663"],
+        ),
         (None, ["No Data", None]),
     ],
 )
@@ -93,5 +96,7 @@ def test_extract_names(spark):
 
 def test_fractions_that_doubles_cannot_tell_apart_compare_exactly(spark):
     a, b, c, d = (F.lit(10**13 + step) for step in (0, 1, 1, 2))
-    compared = [a / b == c / d, numbers.cross_difference(a, b, c, d), numbers.share_order(a, b) < numbers.share_order(c, d)]
+    compared = [
+        a / b == c / d, numbers.cross_difference(a, b, c, d), numbers.share_order(a, b) < numbers.share_order(c, d)
+    ]
     assert tuple(spark.range(1).select(*compared).first()) == (True, -1, True)

@@ -61,7 +61,9 @@ def test_held_out_labels_change_no_prediction(spark, tmp_path, query, shown):
     assert results[0] == results[1]
 
 
-@pytest.mark.parametrize("trained_on, expected", [({}, None), ({"eeee.Cross_Street.txt.gz": "street_name"}, "street_name")])
+@pytest.mark.parametrize(
+    "trained_on, expected", [({}, None), ({"eeee.Cross_Street.txt.gz": "street_name"}, "street_name")]
+)
 def test_one_type_or_none_to_learn_from(spark, tmp_path, trained_on, expected):
     data_dir = with_labels(tmp_path, {"2ddd.Business.txt.gz": "business_name", **trained_on})
     columns = queries.learned_column_types(spark, data_dir).collect()
@@ -75,6 +77,8 @@ def test_one_type_or_none_to_learn_from(spark, tmp_path, trained_on, expected):
 def with_labels(folder, types):
     sheet = [(place, *label) for place, label in enumerate(types.items())]
     documents = [
-        (f"{name}_manual_result.json", f'{{"manual_labels": [{{"semantic_type": "{kind}"}}]}}') for name, kind in types.items()
+        (
+            f"{name}_manual_result.json", f'{{"manual_labels": [{{"semantic_type": "{kind}"}}]}}'
+        ) for name, kind in types.items()
     ]
     return write_tables(folder, **odd_tables.build() | {"column_labels": sheet, "manual_labels": documents})

@@ -37,7 +37,9 @@ def test_clusters_are_as_tight_as_the_best_of_ten_runs(spark, data_dir, tmp_path
     matrix = np.array([[counts[code, kind] for kind in types] for code in codes])
     vectors = matrix / matrix.sum(axis=1, keepdims=True)
 
-    found = sorted(rows_of(complaints.cluster_neighbourhoods(spark, table_path(data_dir, "service_requests"), str(tmp_path))))
+    found = sorted(
+        rows_of(complaints.cluster_neighbourhoods(spark, table_path(data_dir, "service_requests"), str(tmp_path)))
+    )
     labels = np.array([row[2] for row in found])
     means = {str(label): vectors[labels == label].mean(axis=0) for label in set(labels)}
     expected = [
@@ -48,7 +50,9 @@ def test_clusters_are_as_tight_as_the_best_of_ten_runs(spark, data_dir, tmp_path
     assert len(means) == 6
     assert sum(row[3] ** 2 for row in found) <= 1.02 * min(k_means_cost(vectors, seed) for seed in range(10))
 
-    written = [(label, kind, float(share)) for label, mean in means.items() for kind, share in zip(types, mean) if share]
+    written = [
+        (label, kind, float(share)) for label, mean in means.items() for kind, share in zip(types, mean) if share
+    ]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/cluster_means").collect(), written)
 
 
@@ -56,7 +60,9 @@ def test_equal_mixes_share_a_cluster(spark, tmp_path):
     mixes = {"10001": "aab", "10002": "aaaabb", "10003": "b", "10004": "bbb", "99999": "c"}
     rows = [request(0, "01/01/2012", kind=kind, zip_code=code) for code, kinds in mixes.items() for kind in kinds]
     found = queries.zip_complaint_clusters(spark, write_tables(tmp_path, service_requests=rows))
-    expected = [("10001", 3, "10001", 0.0), ("10002", 6, "10001", 0.0), ("10003", 1, "10003", 0.0), ("10004", 3, "10003", 0.0)]
+    expected = [
+        ("10001", 3, "10001", 0.0), ("10002", 6, "10001", 0.0), ("10003", 1, "10003", 0.0), ("10004", 3, "10003", 0.0)
+    ]
     assert_same_rows(found.collect(), expected)
 
 
@@ -67,16 +73,30 @@ def test_planted_explanations_come_first(spark, tmp_path):
     heating = [level + chance.randrange(3) for level in cold]
     dates = [f"{month:02d}/15/{year}" for year, month in months]
     per_code = {"10001": heating, "10002": permits, "10003": unrelated}
-    requests = [request(0, date, zip_code=code) for code, levels in per_code.items() for date, n in zip(dates, levels) for _ in range(n)]
+    requests = [
+        request(0, date, zip_code=code)
+        for code, levels in per_code.items()
+        for date, n in zip(dates, levels)
+        for _ in range(n)
+    ]
     files = {
-        "weather": ["Degrees\tDay", "5\t99/99/2012", *[f"{30 - n}\t{year}-{month:02d}-01" for (year, month), n in zip(months, cold)]],
+        "weather": [
+            "Degrees\tDay",
+            "5\t99/99/2012",
+            *[f"{30 - n}\t{year}-{month:02d}-01" for (year, month), n in zip(months, cold)],
+        ],
         "permits": ["Issued", *[date for date, n in zip(dates, permits) for _ in range(n)]],
         "undated": ["Size", "1", "2"],
-        **{f"noise {copy}": ["When\tAmount", *[f"{date}\t{chance.random():.3f}" for date in dates]] for copy in range(10)},
+        **{
+            f"noise {copy}": ["When\tAmount", *[f"{date}\t{chance.random():.3f}" for date in dates]]
+            for copy in range(10)
+        },
     }
     lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts)]
 
-    found = queries.explain_complaint_changes(spark, write_tables(tmp_path, service_requests=requests, lake_lines=lines))
+    found = queries.explain_complaint_changes(
+        spark, write_tables(tmp_path, service_requests=requests, lake_lines=lines)
+    )
     significant = sorted(found.where("is_significant").collect())
     assert [(row.incident_zip, row.rank_no, row.dataset_id, row.date_column, row.measure) for row in significant] == [
         ("10001", 1, "weather", "Day", "mean of Degrees"),

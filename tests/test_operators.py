@@ -28,7 +28,9 @@ def groups_of(labelled):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
-    facts = spark.createDataFrame([("hot", 1)] * 60 + [(None, 2)] * 30 + [("cold", 3), ("lone", 4)], "key string, x int")
+    facts = spark.createDataFrame(
+        [("hot", 1)] * 60 + [(None, 2)] * 30 + [("cold", 3), ("lone", 4)], "key string, x int"
+    )
     table = spark.createDataFrame([("hot", 5), ("hot", 6), ("cold", 7), (None, 8)], "key string, y int")
     salted = lookup.salted_join(facts, table, ["key"], how, rows_per_salt=5)
     assert Counter(rows_of(salted)) == Counter(rows_of(facts.join(table, "key", how)))
@@ -90,7 +92,12 @@ def test_no_near_term_is_missed(spark, max_distance):
     texts, terms = random_texts(1, 500, range(13)), random_texts(2, 25, [1, 4, 7, 8, 9, 10, 11])
     expected = []
     for text in texts:
-        near = [(edits, term) for edits in range(max_distance + 1) for term in terms if brute_force.within_edits(text, term, edits)]
+        near = [
+            (edits, term)
+            for edits in range(max_distance + 1)
+            for term in terms
+            if brute_force.within_edits(text, term, edits)
+        ]
         expected += [(text, *min(near))] if near else []
     found = nearest_terms(
         spark.createDataFrame(zip(texts), "text string"), spark.createDataFrame(zip(terms), "term string"), max_distance
@@ -99,10 +106,20 @@ def test_no_near_term_is_missed(spark, max_distance):
 
 
 def test_one_edit_links_connect_what_all_pairs_would(spark):
-    texts = [(scope, text) for scope in range(12) for text in random_texts(scope, 12 * scope + 3, range(scope // 2, scope + 2))]
+    texts = [
+        (scope, text)
+        for scope in range(12)
+        for text in random_texts(scope, 12 * scope + 3, range(scope // 2, scope + 2))
+    ]
     pairs = combinations(enumerate(texts), 2)
-    edges = [(a, b) for (a, left), (b, right) in pairs if left[0] == right[0] and brute_force.within_edits(left[1], right[1], 1)]
-    rows = spark.createDataFrame([(number, *text) for number, text in enumerate(texts)], "id long, scope int, text string")
+    edges = [
+        (a, b)
+        for (a, left), (b, right) in pairs
+        if left[0] == right[0] and brute_force.within_edits(left[1], right[1], 1)
+    ]
+    rows = spark.createDataFrame(
+        [(number, *text) for number, text in enumerate(texts)], "id long, scope int, text string"
+    )
     found = rows_of(one_edit_links(rows, "scope"))
     assert set(found) <= set(edges)
     assert brute_force.components(found) == brute_force.components(edges)
@@ -124,8 +141,12 @@ def borderline_sets():
 @pytest.mark.parametrize("crowded", [3, 1000])
 def test_no_similar_set_is_missed(spark, crowded):
     owners = {name: set(terms) for name, terms in borderline_sets().items()}
-    links = [(a, b) for a, b in combinations(owners, 2) if 5 * len(owners[a] & owners[b]) >= 4 * len(owners[a] | owners[b])]
-    terms = spark.createDataFrame([(name, term) for name in owners for term in owners[name]], "owner string, term string")
+    links = [
+        (a, b) for a, b in combinations(owners, 2) if 5 * len(owners[a] & owners[b]) >= 4 * len(owners[a] | owners[b])
+    ]
+    terms = spark.createDataFrame(
+        [(name, term) for name in owners for term in owners[name]], "owner string, term string"
+    )
     distinct = sets.DistinctSets(terms, ["owner"], 1)
     found = distinct.owners_with_set_id().join(sets.similarity_components(distinct, Fraction(4, 5), crowded), "set_id")
     assert groups_of(found.select("owner", "component").collect()) == set(brute_force.components(links).values())

@@ -1,6 +1,7 @@
 """The profiling jobs on raw files: what they write, and how they behave when stopped or run again."""
 
 import json
+import math
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from lakesift.sources.extracts import read_extracts
 from lakesift.sources.lake import read_lake_folder
 from lakesift.sources.tables import table_path
 from tests.odd_tables import packed
-from tests.support import assert_same_rows, json_documents, rows_of, stated, text_lines
+from tests.support import assert_same_rows, json_documents, rows_of, stated, text_lines, write_tables
 
 LONG_FILE = packed(b"n\n" + b"".join(b"%d\n" % number for number in range(5000)))
 FILES = {
@@ -59,7 +60,9 @@ def test_a_folder_of_gzip_files_is_profiled_past_its_failures(spark, raw):
     assert mixed["key_column_candidates"] == ["Share", "Day"]
     share, cases, day = mixed["columns"]
     assert share["data_type"] == [
-        pytest.approx({"type": "REAL", "count": 3, "max_value": 99.8, "min_value": 0.2, "mean": 34.833333, "stddev": 45.9719})
+        pytest.approx(
+            {"type": "REAL", "count": 3, "max_value": 99.8, "min_value": 0.2, "mean": 34.833333, "stddev": 45.9719}
+        )
     ]
     assert day["data_type"] == [{"type": "DATE/TIME", "count": 2, "max_value": "01/02/2020", "min_value": "03/17/2019"}]
     assert cases == {
@@ -75,11 +78,26 @@ def test_a_folder_of_gzip_files_is_profiled_past_its_failures(spark, raw):
     }
 
     report = profiling.summarize_lake(spark, output)
-    assert {("total", "files", 3), ("total", "columns", 6), ("combination", "INTEGER (LONG)+TEXT", 1)} <= set(rows_of(report))
+    assert {
+        ("total", "files", 3), ("total", "columns", 6), ("combination", "INTEGER (LONG)+TEXT", 1)
+    } <= set(rows_of(report))
     assert sorted(text_lines(f"{output}/merged")) == sorted(text_lines(f"{output}/profiles"))
     assert json_documents(f"{output}/sample") == [header_only]
 
 
+def test_profiles_travel_as_one_file_per_dataset(spark, raw, tmp_path):
+    profiling.profile_lake(spark, *raw)
+    profiling.export_profiles(spark, raw[2])
+    (years,) = json_documents(f"{raw[2]}/by_dataset/dataset_id=year-0001")
+
+    (tmp_path / "earlier").mkdir()
+    for name in ("year-0001", "past-0008"):
+        (tmp_path / "earlier" / f"{name}_result.json").write_text(json.dumps({"columns": years["columns"]}, indent=2))
+    report = profiling.summarize_lake(spark, raw[2], f"{tmp_path}/earlier")
+    assert ("total", "files", len(GOOD) + 1) in rows_of(report)
+    assert len(json_documents(f"{raw[2]}/merged")) == len(GOOD) + 1
+
+
 def test_large_archives_are_streamed_with_the_same_result(spark, raw):
     streamed = read_lake_folder(spark, raw[1], bytes_per_row=10).collect()
     assert {row.dataset_id for row in streamed} == {*GOOD, "shrt-0004"}
@@ -143,7 +161,13 @@ def test_stored_lists_are_those_of_the_single_statistics(spark, data_dir, tmp_pa
     ranked = stated(data_dir, "column_text_stats") + stated(data_dir, "column_frequent_values")
     profiled = {document["dataset_id"] for document in documents}
     expected = [
-        (row["dataset_id"], row["column_index"], row.get("side", "frequent"), row["rank_no"], row.get("text_value", row.get("cell_value")))
+        (
+            row["dataset_id"],
+            row["column_index"],
+            row.get("side", "frequent"),
+            row["rank_no"],
+            row.get("text_value", row.get("cell_value")),
+        )
         for row in ranked
         if row["dataset_id"] in profiled
     ]
@@ -162,3 +186,11 @@ def test_value_counts_are_stored_as_extracts(spark, odd_dir, tmp_path):
     assert len({row.file_name for row in extracts}) == len({(row.dataset_id, row.column_index) for row in counts})
     assert len({(row.file_name, row.line_no) for row in extracts}) == len(counts)
     assert_same_rows([row[2:] for row in extracts], [row[3:] for row in counts])
+
+
+def test_a_number_too_large_for_a_double_spoils_nothing_else(spark, tmp_path):
+    lines = [("huge", *line) for line in enumerate(["x", "9" * 400 + ".5", "1.5", "3"])]
+    data_dir = write_tables(tmp_path, lake_lines=lines, lake_catalog=[("huge", None)])
+    inputs = [table_path(data_dir, table) for table in ("lake_catalog", "lake_lines")]
+    (column,) = profiling.profile_lake(spark, *inputs, str(tmp_path)).collect()
+    assert (column.status, column.real_min, column.real_max, column.integer_mean) == ("profiled", 1.5, math.inf, 3.0)

@@ -76,7 +76,9 @@ def test_types_spread_until_nothing_changes(spark, data_dir, tmp_path):
             for term in terms[name]:
                 holders[term].add(semantic_type)
         known = {term: min(types) for term, types in holders.items() if len(types) == 1}
-        votes = {name: Counter(known[term] for term in terms[name] if term in known) for name in terms.keys() - typed.keys()}
+        votes = {
+            name: Counter(known[term] for term in terms[name] if term in known) for name in terms.keys() - typed.keys()
+        }
         new = {name: (kind, step) for name in votes for kind, n in votes[name].items() if 2 * n > len(terms[name])}
         if not new:
             break
@@ -114,7 +116,9 @@ def test_a_long_list_of_keywords_is_joined_with_the_same_result(spark, data_dir)
     keywords = Keywords(read_table(spark, data_dir, "keyword_rules"), inline_limit=3)
     classifier = Classifier(read_table(spark, data_dir, "lexicon_terms"), keywords)
     classified = classifier.classify(read_table(spark, data_dir, "column_values"))
-    assert_matches_statement(classified.select("file_name", "line_no", "semantic_type", "rule_kind"), data_dir, "classify_values")
+    assert_matches_statement(
+        classified.select("file_name", "line_no", "semantic_type", "rule_kind"), data_dir, "classify_values"
+    )
 
 
 def test_a_discovered_pattern_types_the_columns_it_was_drafted_from(spark, tmp_path):

@@ -22,7 +22,9 @@ def raw(tmp_path):
         "extracts/d2.City+Town.txt.gz": packed(b'albany\n"no\tidea"\t5000000000\nbrooklyn\t2\n'),
         "extracts/d3.Unlabelled.txt.gz": packed(b"10001\n"),
         "manifest.txt": b"'d1.Street.txt.gz', 'd2.City+Town.txt.gz', 'd3.Unlabelled.txt.gz', 'd4.Absent.txt.gz'\n",
-        "labels.csv": b"file,true_type\n'd1.Street.txt.gz',street_name\nd2.City+Town.txt.gz,city\nd1.Street.txt.gz,city\n",
+        "labels.csv": (
+            b"file,true_type\n'd1.Street.txt.gz',street_name\nd2.City+Town.txt.gz,city\nd1.Street.txt.gz,city\n"
+        ),
         "cities.json": b'{"Albany": "city",\n "brooklyn": "city"}',
         "boroughs.csv": b"term,semantic_type\nbrooklyn,borough\n",
         "keywords.csv": b"keyword,semantic_type,rule_order\nst,street_name,1\n",
@@ -46,7 +48,9 @@ def test_plain_files_are_profiled_and_scored(spark, raw):
     semantic.profile_columns(spark, **raw, modes=["hinted", "blind"])
 
     street, city, unlabelled = sorted(json_documents(folder / "hinted"), key=lambda document: document["file_name"])
-    assert street["semantic_types"] == [{"semantic_type": "street_name", "count": 6}, {"semantic_type": "city", "count": 4}]
+    assert street["semantic_types"] == [
+        {"semantic_type": "street_name", "count": 6}, {"semantic_type": "city", "count": 4}
+    ]
     assert city == {
         "file_name": "d2.City+Town.txt.gz",
         "column name": "City+Town",
@@ -58,7 +62,9 @@ def test_plain_files_are_profiled_and_scored(spark, raw):
         "true_type": "city",
         "prediction_type": "borough",
     }
-    assert sorted(document["prediction_type"] for document in json_documents(folder / "blind")) == ["borough", "city", "zip_code"]
+    assert sorted(document["prediction_type"] for document in json_documents(folder / "blind")) == [
+        "borough", "city", "zip_code"
+    ]
     assert unlabelled["prediction_type"] == "zip_code"
 
     # Made up for the test: a profile that was cut off.
@@ -77,10 +83,38 @@ def test_plain_files_are_profiled_and_scored(spark, raw):
     )
 
 
+def test_results_kept_as_single_files_are_scored(spark, raw, tmp_path):
+    (tmp_path / "d1.Street.txt.gz_semantic_result.json").write_text('{"true_type": "city", "prediction_type": "city"}')
+    (tmp_path / "d2.City+Town.txt.gz_semantic_result.json").write_text("\n")
+    scores = semantic.score_profiles(spark, raw["manifests"], raw["output"], modes=[], earlier_results=str(tmp_path))
+    assert rows_of(scores.where("n_true > 0")) == [("earlier", "city", 1, 1, 1, 1.0, 1.0)]
+    assert sorted(row["reason"] for row in csv_records(f"{raw['output']}/unscored")) == [
+        "missing", "missing", "unreadable"
+    ]
+
+
 def test_awkward_values_survive_the_gzip_extracts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("lakesift.sources.extracts.LINES_PER_PART", 4)
-    values = ["﻿a", "", " ", "a\rb", "a\r\nb", "a\nb", "\n", '"', '""', 'a"b', "\\", '\\"', "\t", " a ", "#", "\x00", "é" * 50_000]
-    rows = [("all.a b/c%20+.txt.gz", line_no, value, line_no % 2 or None) for line_no, value in enumerate(values * 2)]
+    values = [
+        "\ufeffa",
+        "",
+        " ",
+        "a\rb",
+        "a\r\nb",
+        "a\nb",
+        "\n",
+        '"',
+        '""',
+        'a"b',
+        "\\",
+        '\\"',
+        "\t",
+        " a ",
+        "#",
+        "\x00",
+        "é" * 50_000,
+    ]
+    rows = [("all.a b/c%20+[é]*.txt.gz", line_no, value, line_no % 2 or None) for line_no, value in enumerate(values * 2)]
     rows += [(f"{place}.alone.txt.gz", 0, value, None) for place, value in enumerate(values)]
     write_extracts(spark.createDataFrame(rows, SCHEMAS["column_values"]), str(tmp_path / "extracts"))
     found = read_extracts(spark, str(tmp_path / "extracts")).collect()
@@ -109,13 +143,17 @@ def test_label_documents_are_read_from_a_folder(spark, tmp_path):
 
 def test_merging_a_harvest_twice_changes_nothing(spark, odd_dir, tmp_path):
     sources, extracts, lexicon, keywords = (
-        table_path(odd_dir, table) for table in ("vocabulary_sources", "column_values", "lexicon_terms", "keyword_rules")
+        table_path(odd_dir, table) for table in (
+            "vocabulary_sources", "column_values", "lexicon_terms", "keyword_rules"
+        )
     )
     harvest = sorted(stated(odd_dir, "harvest_lexicon"), key=lambda row: (-row["n_extracts"], row["semantic_type"]))
     expected = {row["term"]: row["semantic_type"] for row in [*stated(odd_dir, "merge_lexicons"), *reversed(harvest)]}
     for _ in range(2):
         vocabulary.extend_lexicon(spark, sources, extracts, [lexicon], [keywords], str(tmp_path))
-        assert_same_rows(read_lexicon(spark, f"{tmp_path}/lexicon").select("term", "semantic_type").collect(), expected.items())
+        assert_same_rows(
+            read_lexicon(spark, f"{tmp_path}/lexicon").select("term", "semantic_type").collect(), expected.items()
+        )
 
 
 def test_the_classifier_loads_harvested_terms_and_mined_keywords(spark, tmp_path):
@@ -130,9 +168,13 @@ def test_the_classifier_loads_harvested_terms_and_mined_keywords(spark, tmp_path
     path = {table: table_path(data_dir, table) for table in SCHEMAS}
     vocabulary.harvest_lexicon(spark, path["vocabulary_sources"], path["column_values"], str(tmp_path))
     vocabulary.merge_lexicons(spark, [f"{tmp_path}/harvested_lexicon.parquet", path["lexicon_terms"]], str(tmp_path))
-    vocabulary.mine_keywords(spark, path["column_values"], path["column_labels"], [path["keyword_rules"]], str(tmp_path))
+    vocabulary.mine_keywords(
+        spark, path["column_values"], path["column_labels"], [path["keyword_rules"]], str(tmp_path)
+    )
 
-    classifier = vocabulary.load_classifier(spark, [f"{tmp_path}/lexicon.parquet"], [f"{tmp_path}/mined_keywords.parquet"])
+    classifier = vocabulary.load_classifier(
+        spark, [f"{tmp_path}/lexicon.parquet"], [f"{tmp_path}/mined_keywords.parquet"]
+    )
     expected = {"TEAL": "color", "albany": "city", "Acme LLC": "business_name", "Acme": "other"}
     classified = classifier.classify(spark.createDataFrame(zip(expected), "cell_value string"))
     assert dict(rows_of(classified.select("cell_value", "semantic_type"))) == expected

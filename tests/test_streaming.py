@@ -48,7 +48,9 @@ def test_a_replayed_batch_counts_once(spark, odd_dir, tmp_path, job, name):
 def test_daily_counts_quarantine_undated_rows(spark, odd_dir, tmp_path):
     job = DailyCounts(spark, str(tmp_path))
     assert_matches_statement(crash_and_restart(job, odd_dir), odd_dir, "stream_daily_complaint_counts")
-    undated = [row for row in stated(odd_dir, "dated_requests") if not row["created_day"] or row["created_day"].year < 1900]
+    undated = [
+        row for row in stated(odd_dir, "dated_requests") if not row["created_day"] or row["created_day"].year < 1900
+    ]
     expected = {(row["request_key"], row["created_date"]) for row in undated}
     assert_same_rows(job.quarantine.read().select("request_key", "created_date").collect(), expected)
 

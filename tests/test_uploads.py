@@ -59,7 +59,9 @@ def test_order_and_repeats_of_merges_do_not_matter(spark, odd_dir, tmp_path):
 def test_drift_between_the_lake_and_the_newest_upload(spark, data_dir):
     def described(parsed):
         return {
-            name.strip(): (brute_force.main_type(cells), brute_force.completeness(cells)[1] / len(cells) if cells else None)
+            name.strip(): (
+                brute_force.main_type(cells), brute_force.completeness(cells)[1] / len(cells) if cells else None
+            )
             for _, name, cells in reversed(brute_force.columns(parsed))
         }
 
