@@ -1,21 +1,15 @@
-"""Columns that determine another column of their file, or refer to the key of another file."""
+"""Columns whose value determines another column of their file."""
 
-import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.functions.cells import TEXT
-from lakesift.functions.numbers import at_least, at_most
-from lakesift.operators.lake.cells import Lake, typed
+from lakesift.functions.numbers import at_most
+from lakesift.operators.lake.cells import Lake
 from lakesift.operators.lookup import Lookup
-from lakesift.operators.ranking import top_k
-from lakesift.operators.sets import DistinctSets
 from lakesift.workspace import materialize
 
-CODES_PER_CHUNK = 10_000
-
 
 def functional_dependencies(
     lake: Lake,
@@ -52,59 +46,3 @@ def functional_dependencies(
         F.sum("n").alias("n_rows"), F.sum(F.col("n") - F.col("kept")).alias("n_violations")
     )
     return measured.where(at_most(F.col("n_violations"), max_violations, n_rows))
-
-
-def foreign_key_candidates(lake: Lake, min_codes: int = 10, min_contained: Fraction = Fraction(9, 10)) -> DataFrame:
-    """Give each column of text codes the key column of another file that contains most of them.
-
-    Codes are the distinct stripped, non-empty texts. The best parent shares the most codes, then has
-    the smallest file id and column index. Columns with equal codes are compared only once.
-    """
-    key, parent_key = lake.key, f"parent_{lake.key}"
-    code = F.when((F.col("cell_type") == TEXT) & (F.col("stripped") != ""), F.col("stripped"))
-    codes = typed(lake.value_counts()).groupBy(*lake.column_key, code.alias("term")).agg(F.max("n").alias("n"))
-    smallest_parent = math.ceil(min_codes * min_contained)
-    sets = DistinctSets(codes, lake.column_key, smallest_parent, (F.max("n") == 1).alias("is_key"))
-    columns = sets.owners_with_set_id().where(F.col("set_id").isNotNull())
-
-    # A child's own file is barred, so the key columns of the first two files are all that a set needs.
-    per_file = columns.where("is_key").groupBy(F.col("set_id").alias("b"), F.col(key).alias(parent_key))
-    parents = top_k(per_file.agg(F.min("column_index").alias("parent_column_index")), ["b"], [parent_key], 2)
-    parents = Lookup(parents.drop("rank_no"))
-
-    contained = parents.onto(_contained_sets(sets, parents.rows.select("b").distinct(), min_contained), "b")
-    preference = [F.desc("n_shared"), parent_key, "parent_column_index"]
-    best_of_file = top_k(contained, ["a", parent_key], preference, 1)
-    offers = top_k(best_of_file, ["a"], preference, 2).select("a", parent_key, "parent_column_index", "n_shared")
-
-    children = columns.where(F.col("size") >= min_codes)
-    offered = Lookup(offers).onto(children, "set_id", a="set_id").where(F.col(parent_key) != F.col(key))
-    return top_k(offered, lake.column_key, preference, 1).select(
-        *lake.column_key, parent_key, "parent_column_index", F.col("size").alias("n_codes"), "n_shared"
-    )
-
-
-def _contained_sets(sets: DistinctSets, parent_ids: DataFrame, min_contained: Fraction) -> DataFrame:
-    """Give ``(a, b, n_shared)`` where the parent set ``b`` holds at least ``min_contained`` of set ``a``.
-
-    A parent may lack only a few of the child's codes, so of any two more than that it holds at least
-    two. The child looks up the codes that the fewest parents hold, chunk by chunk, so a code that is
-    everywhere, such as a borough, brings no candidates. Only parents with two hits are checked in full.
-    """
-    parent_codes = Lookup(parent_ids).onto(sets.members.toDF("b", "size_b", "term"), "b")
-    widespread = parent_codes.groupBy("term").agg(F.count("*").alias("n_parents")).where(F.col("n_parents") > 1)
-    child_codes = Lookup(widespread).onto(sets.members.toDF("a", "size_a", "term"), "term", "left")
-
-    chunk = Window.partitionBy("a", F.pmod(F.xxhash64("term"), F.ceil(F.col("size_a") / CODES_PER_CHUNK)))
-    place = F.row_number().over(chunk.orderBy("n_parents", "term"))
-    is_probe = at_most(place - 2, 1 - min_contained, F.count("*").over(chunk))
-    probes = Lookup(child_codes.withColumn("is_probe", is_probe).where("is_probe").select("a", "size_a", "term"))
-
-    large_enough = at_least(F.col("size_b"), min_contained, F.col("size_a"))
-    hits = probes.onto(parent_codes, "term").where((F.col("a") != F.col("b")) & large_enough)
-    enough_hits = (F.col("count") >= 2) | at_least(F.col("count"), min_contained, F.col("size_a"))
-    candidates = hits.groupBy("a", "size_a", "b").count().where(enough_hits)
-
-    others = sets.count_shared(candidates).where(at_least(F.col("n_shared"), min_contained, F.col("size_a")))
-    itself = parent_codes.select(F.col("b").alias("a"), "b", F.col("size_b").alias("n_shared")).distinct()
-    return others.select("a", "b", "n_shared").union(itself)

@@ -1,5 +1,6 @@
 """Columns and combinations of columns that identify the rows of their file."""
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 from operator import and_
@@ -16,7 +17,7 @@ from lakesift.workspace import materialize_measured
 
 MAX_KEY_SIZE = 3
 # About this many cells of a file, of at most 64 bytes each, are examined together to rule combinations out.
-TRIAL_CELLS = 500_000
+TRIAL_CELLS = 250_000
 
 
 def key_candidates(lake: Lake) -> DataFrame:
@@ -39,7 +40,7 @@ def minimal_composite_keys(lake: Lake, trial_cells: int = TRIAL_CELLS) -> DataFr
     n_parts = F.ceil(F.col("n_lines") * F.size("header") / trial_cells)
     in_trial = F.pmod(F.xxhash64("line_no"), n_parts) == 0
     rows = lake.rows().select(key, "line_no", "cells", in_trial.alias("in_trial"))
-    files = lake.files.rows.where(F.col("header").isNotNull())
+    files = lake.files.rows.where(F.size("header") > 1)
     files = files.select(key, F.size("header").alias("width"), (n_parts == 1).alias("is_whole"))
 
     found = []
@@ -66,26 +67,24 @@ def minimal_composite_keys(lake: Lake, trial_cells: int = TRIAL_CELLS) -> DataFr
 
 
 def _propose(files: DataFrame, trial: DataFrame, key: str) -> DataFrame:
-    """Search each file's trial rows. The file's own row makes sure that an empty trial is searched too."""
-
-    def search(group: pa.Table) -> pa.Table:
-        (width,), (is_whole,) = (group[name].drop_null().to_pylist() for name in ("width", "is_whole"))
-        cells = group["cells"].combine_chunks().flatten()
-        codes = cells.dictionary_encode().indices.to_numpy().reshape(-1, width)
-        unique = smallest_unique_sets(codes)
-        return pa.table(
-            {
-                key: pa.repeat(group[key][0], len(unique)),
-                "columns": pa.array(unique, pa.list_(pa.int32())),
-                "n_rows": pa.repeat(len(codes), len(unique)),
-                "is_whole": pa.repeat(is_whole, len(unique)),
-            }
-        )
-
-    schema = f"{key} {dict(files.dtypes)[key]}, columns array<int>, n_rows bigint, is_whole boolean"
+    """Give ``(key, is_whole, columns, n_rows)`` for the smallest sets that are unique in each file's trial rows."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row, (width, cells) in enumerate(zip(batch["width"].to_pylist(), batch["cells"])):
+                codes = cells.values.dictionary_encode().indices.to_numpy().reshape(-1, width)
+                found += [(row, columns, len(codes)) for columns in smallest_unique_sets(codes)]
+            if found:
+                rows, columns, n_rows = map(list, zip(*found))
+                named = {name: batch[name].take(rows) for name in (key, "is_whole")}
+                yield pa.record_batch({**named, "columns": pa.array(columns, pa.list_(pa.int32())), "n_rows": n_rows})
+
     digests = F.transform("cells", lambda cell: F.when(F.octet_length(cell) < 64, cell).otherwise(F.sha2(cell, 256)))
-    trial = trial.withColumn("cells", digests)
-    return files.unionByName(trial, allowMissingColumns=True).groupBy(key).applyInArrow(search, schema)
+    gathered = trial.groupBy(key).agg(F.flatten(F.collect_list(digests)).alias("cells"))
+    trials = files.join(gathered.hint("merge"), key, "left").withColumn("cells", F.coalesce("cells", F.array()))
+    schema = f"{key} {dict(files.dtypes)[key]}, is_whole boolean, columns array<int>, n_rows bigint"
+    return trials.mapInArrow(search, schema)
 
 
 def smallest_unique_sets(codes: np.ndarray) -> list[tuple[int, ...]]:

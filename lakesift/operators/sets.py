@@ -135,7 +135,7 @@ def _part_signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _shared_buckets(signatures: DataFrame) -> tuple[DataFrame, int]:
     """Drop the buckets that hold one set; add ``n_sets`` and a ``hub``; tell the size of the largest."""
     signatures = materialize(signatures.select("set_id", "size", "bucket"))
-    hub = F.min_by("set_id", F.xxhash64("set_id", "bucket")).alias("hub")
+    hub = F.min_by("set_id", F.xxhash64("set_id")).alias("hub")
     buckets = signatures.groupBy("bucket").agg(F.count("*").alias("n_sets"), hub).where(F.col("n_sets") > 1)
     postings, measured = materialize_measured(Lookup(buckets).onto(signatures, "bucket"), largest=F.max("n_sets"))
     return postings, measured["largest"] or 0

@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.jobs import profiling, uploads
-from lakesift.operators.lake import catalog, dependencies, keys, quality, sketches, statistics, structure, summary
+from lakesift.operators.lake import (
+    catalog,
+    dependencies,
+    foreign_keys,
+    keys,
+    quality,
+    sketches,
+    statistics,
+    structure,
+    summary,
+)
 from lakesift.operators.lake.cells import Lake
 from lakesift.operators.lake.uploads import profile_drift
 from lakesift.sources.tables import REQUEST_TEXT_COLUMNS, read_table, table_path
@@ -184,7 +194,7 @@ def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For columns of text codes, the key column of another file that contains them."""
-    return dependencies.foreign_key_candidates(_lake(spark, data_dir))
+    return foreign_keys.foreign_key_candidates(_lake(spark, data_dir))
 
 
 def minimal_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,9 @@ def test_awkward_values_survive_the_gzip_extracts(spark, tmp_path, monkeypatch):
         "\x00",
         "é" * 50_000,
     ]
-    rows = [("all.a b/c%20+[é]*.txt.gz", line_no, value, line_no % 2 or None) for line_no, value in enumerate(values * 2)]
+    rows = [
+        ("all.a b/c%20+[é]*.txt.gz", line_no, value, line_no % 2 or None) for line_no, value in enumerate(values * 2)
+    ]
     rows += [(f"{place}.alone.txt.gz", 0, value, None) for place, value in enumerate(values)]
     write_extracts(spark.createDataFrame(rows, SCHEMAS["column_values"]), str(tmp_path / "extracts"))
     found = read_extracts(spark, str(tmp_path / "extracts")).collect()
