@@ -86,9 +86,10 @@ def distinctive_types(
     ``lift`` is the type's share in the borough divided by its share in all the boroughs together.
     """
     counts = materialize(count_types(requests.where(F.col("borough").isin(*boroughs)), "borough"))
-    # One row per borough, so it fits a single window and a broadcast.
-    totals = counts.groupBy("borough").agg(F.sum("n").alias("n_borough"))
-    totals = totals.withColumn("n_city", F.sum("n_borough").over(Window.partitionBy()))
+    # One row per borough, so the totals fit into a list and a broadcast.
+    per_borough = counts.groupBy("borough").agg(F.sum("n").alias("n_borough"))
+    city = per_borough.agg(F.sum("n_borough").alias("n_city"), F.collect_list(F.struct("*")).alias("boroughs"))
+    totals = city.select("n_city", F.inline("boroughs"))
 
     n, n_type, n_borough = F.col("n"), F.col("n_type"), F.col("n_borough")
     compared = counts.withColumn("n_type", F.sum("n").over(Window.partitionBy("complaint_type")))

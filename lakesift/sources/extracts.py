@@ -18,6 +18,7 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Read ``(file_name, line_no, cell_value, cell_count)`` from a table or a folder of gzip extracts.
 
     An extract is either one file that bears its name, or the parts in a folder ``file_name=<name>``.
+    Lines end in LF. ``line_no`` follows the order within a file, but not the order of the parts.
     """
     if is_parquet(path):
         return read_parquet(spark, path, "column_values")
