@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.operators.lookup import Lookup
-from lakesift.workspace import materialize, materialize_counted
+from lakesift.workspace import materialize, materialize_as_table, materialize_counted
 
 # A remainder of at most this many edges (8 MB) is not worth further shuffles.
 EDGES_PER_TASK = 500_000
@@ -22,13 +22,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     of the nodes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). So the
     number of steps grows with the logarithm of the graph's size, not with its diameter.
     """
-    edges, n_edges = _simple_graph(edges)
+    edges, n_edges = materialize_counted(_simple_graph(edges, "a", "b"))
     steps: list[Lookup] = []
     while n_edges > edges_per_task:
         moves = Lookup(_move_to_neighbour(edges, seed=len(steps)))
         half_moved = moves.onto(edges, "a", node="a", component="new_a")
         moved = moves.onto(half_moved, "b", node="b", component="new_b")
-        edges, n_edges = _simple_graph(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
+        edges = materialize_as_table(_simple_graph(moved, "new_a", "new_b"))
+        n_edges = edges.count()
         steps.append(moves)
 
     labels = edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
@@ -38,9 +39,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return materialize(labels)
 
 
-def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize_counted(ordered.where(F.col("a") != F.col("b")).distinct())
+def _simple_graph(edges: DataFrame, *ends: str) -> DataFrame:
+    ordered = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def _move_to_neighbour(edges: DataFrame, seed: int) -> DataFrame:

@@ -92,7 +92,6 @@ def text_stats(lake: Lake, k: int = LIST_LENGTH) -> DataFrame:
     """List each column's ``k`` shortest and longest distinct texts, with the count and mean length of all."""
     texts = (
         of_type(lake.cells(), TEXT)
-        .where(F.col("column_index").isNotNull())
         .groupBy(*lake.column_key, F.col("stripped").alias("text_value"))
         .agg(F.count("*").alias("n"))
         .withColumn("text_length", F.length("text_value"))

@@ -70,7 +70,8 @@ def salted_join(
     Only hot keys are copied. A fact's salt depends on its content and its source partition, never on
     row order, so a retried task deals the same way, and a flood of identical rows is split as well.
     """
-    key_hash = F.xxhash64(*keys)
+    common_types = facts.select(*keys).union(table.select(*keys)).schema
+    key_hash = F.xxhash64(*[F.col(key).cast(common_types[key].dataType) for key in keys])
     hot = materialize(
         facts.groupBy(key_hash.alias("_key_hash"))
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))

@@ -126,6 +126,7 @@ def _part_signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
     described = F.transform(parts, lambda terms: F.struct(F.size(terms).alias("n"), F.xxhash64(terms).alias("mark")))
     ranked = chunks.withColumn("fullest", F.slice(F.sort_array(described, asc=False), 1, F.col("n_posted")))
     part_marks = F.filter("fullest", lambda entry: entry["n"] > 0)["mark"]
+    # Chunks with no more than ``slack`` terms may share none; the appended 0 lets them meet all the same.
     smallest_terms = F.slice(F.array_append("hashes", F.lit(0).cast("long")), 1, F.col("n_posted"))
     marks = F.when(F.element_at("fullest", -1)["n"] > 0, part_marks).otherwise(F.concat(part_marks, smallest_terms))
     marked = ranked.withColumn("mark", F.explode(marks))

@@ -47,6 +47,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, for loops that join their own result.
+
+    A checkpoint keeps the optimizer's size estimate. Joins multiply it, step after step, until planning
+    itself stalls on the digits. A table starts again from its true size.
+    """
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
     """Give every core a share of a scan or checkpoint that has too few partitions.
 

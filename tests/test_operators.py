@@ -36,12 +36,12 @@ def test_salted_join_equals_a_plain_join(spark, how):
     assert Counter(rows_of(salted)) == Counter(rows_of(facts.join(table, "key", how)))
 
 
-def test_salted_join_splits_a_hot_key(spark):
+def test_salted_join_splits_a_hot_key_of_a_narrower_type(spark):
     facts = spark.range(8000).withColumn("key", F.lit(1))
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup.salted_join(facts, spark.range(3).toDF("key"), ["key"], "inner", rows_per_salt=100)
         per_task = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(row["count"] for row in per_task) < 4000
+    assert max(row["count"] for row in per_task) < 4000 and sum(row["count"] for row in per_task) == 8000
 
 
 def test_a_table_is_only_broadcast_while_it_is_small(spark, monkeypatch):
@@ -82,6 +82,12 @@ def test_components_of_a_long_chain_a_hub_and_scattered_pairs(spark, edges_per_t
     assert groups_of(found.collect()) == set(brute_force.components(edges).values())
 
 
+def test_components_contracted_to_the_last_edge(spark):
+    chain = spark.range(200_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(chain.where("a != 70000"), edges_per_task=0)
+    assert sorted(row["count"] for row in found.groupBy("component").count().collect()) == [70_001, 130_000]
+
+
 def random_texts(seed, count, lengths):
     chance = random.Random(seed)
     return sorted({"".join(chance.choices("ab😀", k=chance.choice(lengths))) for _ in range(count)})

@@ -91,6 +91,13 @@ def test_types_spread_until_nothing_changes(spark, data_dir, tmp_path):
     assert_same_rows(written.select("term", "semantic_type").collect(), known.items())
 
 
+def test_types_spread_along_a_chain_of_any_length(spark, tmp_path):
+    values = [(f"{step}", place, f"term {step + place}", 1) for step in range(36) for place in range(3)]
+    data_dir = write_tables(tmp_path, column_values=values, vocabulary_sources=[("0", "city")])
+    found = queries.bootstrap_column_types(spark, data_dir)
+    assert_same_rows(found.collect(), [(f"{step}", "city", step) for step in range(36)])
+
+
 def test_label_documents(spark, data_dir):
     def types_in(text):
         try:
