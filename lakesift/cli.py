@@ -39,12 +39,14 @@ COMMANDS = [
     semantic.make_labeling_sheet,
     semantic.profile_columns,
     semantic.score_profiles,
+    semantic.check_manual_labels,
     vocabulary.merge_lexicons,
     vocabulary.harvest_lexicon,
     vocabulary.extend_lexicon,
     vocabulary.bootstrap_lexicon,
     vocabulary.mine_keywords,
     learning.learn_column_types,
+    learning.apply_column_model,
     learning.learn_multi_labels,
     learning.learn_value_types,
     complaints.report_yearly_files,

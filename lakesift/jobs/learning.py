@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakesift.jobs.vocabulary import load_classifier
 from lakesift.operators.learning import tasks
+from lakesift.operators.learning.features import column_traits
 from lakesift.operators.semantic.evaluation import type_scores
 from lakesift.sources.extracts import read_extracts
 from lakesift.sources.labels import read_labels, read_manual_labels
@@ -28,6 +29,16 @@ def learn_column_types(
     return predictions
 
 
+def apply_column_model(
+    spark: SparkSession, model: str, extracts: str, lexicons: Sequence[str], keywords: Sequence[str], output: str
+) -> DataFrame:
+    """Type new extracts with a stored ``column_model`` and the rules it was trained with, into ``column_types``."""
+    columns = column_traits(read_extracts(spark, extracts), load_classifier(spark, lexicons, keywords))
+    predictions = tasks.predict_column_types(columns, PipelineModel.load(model))
+    predictions.write.mode("overwrite").parquet(f"{output}/column_types")
+    return spark.read.schema(predictions.schema).parquet(f"{output}/column_types")
+
+
 def learn_multi_labels(
     spark: SparkSession, extracts: str, manual_labels: str, lexicons: Sequence[
         str

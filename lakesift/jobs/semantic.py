@@ -11,7 +11,7 @@ from lakesift.operators.semantic import evaluation, prediction
 from lakesift.operators.semantic.extracts import first_pairs, inventory, listed_extracts
 from lakesift.sources import semantic_profiles
 from lakesift.sources.extracts import read_extracts, read_manifests, write_extracts
-from lakesift.sources.labels import read_labels, write_labeling_sheet
+from lakesift.sources.labels import read_labels, read_manual_labels, write_labeling_sheet
 from lakesift.sources.reports import write_csv
 from lakesift.workspace import materialize
 
@@ -88,6 +88,18 @@ def score_profiles(
     return table
 
 
+def check_manual_labels(
+    spark: SparkSession, manual_labels: str, extracts: str, lexicons: Sequence[
+        str
+    ], keywords: Sequence[str], output: str
+) -> DataFrame:
+    """Check each prediction against its JSON label document, and list unreadable ones in ``unreadable_labels``."""
+    documents = materialize(read_manual_labels(spark, manual_labels))
+    write_csv(documents.where(F.col("types").isNull()).select("file_name"), f"{output}/unreadable_labels")
+    histograms = prediction.histograms(read_extracts(spark, extracts), load_classifier(spark, lexicons, keywords))
+    return evaluation.label_agreement(documents, prediction.predict(histograms))
+
+
 def _folder(output: str, mode: str) -> str:
     return f"{output}/semantic_profiles/{mode}"
 

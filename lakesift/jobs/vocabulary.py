@@ -15,6 +15,8 @@ from lakesift.workspace import materialize
 
 def load_classifier(spark: SparkSession, lexicons: Sequence[str], keywords: Sequence[str]) -> rules.Classifier:
     """Build a classifier from vocabulary and keyword files, hand-made or written by the jobs below."""
+    if not lexicons or not keywords:
+        raise ValueError("The classifier needs at least one vocabulary and one file of keyword rules.")
     return rules.Classifier(_vocabularies(spark, lexicons), rules.Keywords(_keyword_rules(spark, keywords)))
 
 

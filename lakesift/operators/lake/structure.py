@@ -48,13 +48,17 @@ def misfit_rows(lake: Lake) -> DataFrame:
 
 
 def duplicate_rows(lake: Lake) -> DataFrame:
-    """Give the first line, last line and size of every group of equal rows within a file."""
-    groups = lake.rows().groupBy(lake.key, "cells").agg(
+    """Give the first line, last line and size of every group of equal rows within a file.
+
+    Rows are compared by a 128-bit fingerprint, so the shuffle does not grow with their width.
+    """
+    halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "cells") for seed in (1, 2)}
+    groups = lake.rows().withColumns(halves).groupBy(lake.key, *halves).agg(
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
         F.count("*").alias("n_copies"),
     )
-    return groups.where(F.col("n_copies") > 1).drop("cells")
+    return groups.where(F.col("n_copies") > 1).drop(*halves)
 
 
 def same_header_groups(lake: Lake) -> DataFrame:

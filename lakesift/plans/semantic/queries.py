@@ -7,7 +7,6 @@ from lakesift.operators import vectors
 from lakesift.operators.lake.cells import Lake
 from lakesift.operators.semantic import discovery, evaluation, extracts, families, prediction, spelling, usage
 from lakesift.operators.semantic.rules import Classifier
-from lakesift.sources.labels import read_labels, read_manual_labels
 from lakesift.sources.tables import read_table, table_path
 from lakesift.workspace import scratch_folder
 
@@ -34,7 +33,7 @@ def _extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_labels(spark, table_path(data_dir, "column_labels"))
+    return read_table(spark, data_dir, "column_labels")
 
 
 def _classifier(spark: SparkSession, data_dir: str) -> Classifier:
@@ -165,8 +164,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manual_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each prediction is among the types in the extract's label document."""
-    documents = read_manual_labels(spark, table_path(data_dir, "manual_labels"))
-    return evaluation.label_agreement(documents, predict_column_types(spark, data_dir))
+    paths = _paths(data_dir, "manual_labels", "extracts") | _rule_paths(data_dir)
+    return semantic.check_manual_labels(spark, **paths, output=scratch_folder(spark, "labels"))
 
 
 def fuzzy_lexicon_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,8 +113,7 @@ def add_profiles(documents: DataFrame, folder: str) -> None:
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Read the finished documents of a profile folder; none if the folder does not exist."""
-    finished = finished_folders(spark, folder) + finished_folders(spark, f"{folder}/batch-*")
-    return read_profile_files(spark, [f"{path}/part-*" for path in finished])
+    return read_profile_files(spark, finished_folders(spark, folder) + finished_folders(spark, f"{folder}/batch-*"))
 
 
 def read_profile_files(spark: SparkSession, paths: list[str]) -> DataFrame:

@@ -6,9 +6,11 @@ from statistics import fmean
 import pytest
 
 from lakesift.functions.patterns import SEMANTIC_TYPES
+from lakesift.jobs import learning
 from lakesift.plans.semantic import queries
+from lakesift.sources.tables import table_path
 from tests import odd_tables
-from tests.support import rows_of, stated, write_tables
+from tests.support import csv_records, rows_of, stated, write_tables
 
 
 def test_column_model_beats_the_rules(spark, large_dir):
@@ -23,6 +25,17 @@ def test_column_model_beats_the_rules(spark, large_dir):
     assert accuracy >= 0.9 and accuracy > fmean(by_rules[row.file_name] == row.true_type for row in held_out)
 
 
+def test_a_stored_model_types_extracts_without_labels(spark, odd_dir, tmp_path):
+    extracts, labels = table_path(odd_dir, "column_values"), table_path(odd_dir, "column_labels")
+    rules = [[table_path(odd_dir, table)] for table in ("lexicon_terms", "keyword_rules")]
+    trained = learning.learn_column_types(spark, extracts, labels, *rules, str(tmp_path))
+    applied = learning.apply_column_model(spark, f"{tmp_path}/column_model", extracts, *rules, str(tmp_path))
+
+    assert sorted(rows_of(applied)) == sorted(rows_of(trained.select(*applied.columns)))
+    scores = csv_records(tmp_path / "column_model_scores")
+    assert len(scores) == len(SEMANTIC_TYPES) and sum(int(row["n_true"]) for row in scores) == 2
+
+
 def test_multi_label_model_finds_second_types(spark, large_dir):
     rows = queries.learned_multi_labels(spark, large_dir).collect()
     assert len(rows) == len(SEMANTIC_TYPES) * len({row.file_name for row in rows})

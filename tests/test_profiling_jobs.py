@@ -130,6 +130,17 @@ def test_a_stopped_run_is_resumed_without_touching_stored_profiles(spark, raw, t
     assert sorted(text_lines(f"{output}/worklist")) == HOPELESS
 
 
+def test_the_problems_of_a_full_run_can_be_retried(spark, raw):
+    _, lake, output = raw
+    profiling.profile_lake(spark, *raw)
+    # Made up for the test: a retry that crashed before it finished.
+    Path(output, "profiles", "batch-crashed").mkdir()
+    Path(output, "profiles", "batch-crashed", "part-0.json").write_text('{"dataset_id": "gone-0007", "columns": []}')
+
+    profiling.resume_profiling(spark, f"{output}/problems", lake, output, pad_short_rows=True, n_batches=1)
+    assert stored_ids(spark, output) == sorted([*GOOD, "shrt-0004"])
+
+
 def test_a_cut_off_document_is_no_profile(spark, tmp_path):
     # Made up for the test: a document that lost its end inside a finished folder.
     (tmp_path / "profiles").mkdir()

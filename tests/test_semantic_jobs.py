@@ -7,7 +7,6 @@ import pytest
 
 from lakesift.jobs import semantic, vocabulary
 from lakesift.sources.extracts import read_extracts, write_extracts
-from lakesift.sources.labels import read_manual_labels
 from lakesift.sources.rules import read_lexicon
 from lakesift.sources.tables import SCHEMAS, table_path
 from tests.odd_tables import packed
@@ -136,11 +135,15 @@ def test_the_labeling_sheet_holds_every_pair_unchanged(spark, odd_dir, tmp_path,
     assert_same_rows(written, pairs.collect())
 
 
-def test_label_documents_are_read_from_a_folder(spark, tmp_path):
-    (tmp_path / "d.City.txt.gz_manual_result.json").write_text('{"manual_labels":\n[{"semantic_type": "street name"}]}')
-    (tmp_path / "e.City.txt.gz_manual_result.json").write_text('{"manual_labels": [')
-    found = read_manual_labels(spark, str(tmp_path)).select("extract_name", "types")
-    assert dict(rows_of(found)) == {"d.City.txt.gz": ["street_name"], "e.City.txt.gz": None}
+def test_label_documents_are_read_from_a_folder(spark, raw, tmp_path):
+    (tmp_path / "d1.Street.txt.gz_manual_result.json").write_text(
+        '{"manual_labels":\n[{"semantic_type": "street name"}]}'
+    )
+    (tmp_path / "cut_manual_result.json").write_text('{"manual_labels": [')
+    inputs = [raw[name] for name in ("extracts", "lexicons", "keywords", "output")]
+    found = semantic.check_manual_labels(spark, str(tmp_path), *inputs).select("extract_name", "labels", "is_hit")
+    assert_same_rows(found.collect(), [("d1.Street.txt.gz", "street_name", False), ("cut", None, None)])
+    assert csv_records(f"{raw['output']}/unreadable_labels") == [{"file_name": "cut_manual_result.json"}]
 
 
 def test_merging_a_harvest_twice_changes_nothing(spark, odd_dir, tmp_path):
