@@ -9,7 +9,8 @@ from lakesift.functions.numbers import heaviest
 from lakesift.functions.patterns import SEMANTIC_TYPES
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.semantic.extracts import distinct_terms, with_true_type
-from lakesift.operators.sets import DistinctSets, likely_similar_pairs, similarity_components
+from lakesift.operators.set_similarity import similar_pairs, similarity_components
+from lakesift.operators.sets import DistinctSets
 from lakesift.workspace import materialize
 
 # With fewer terms, unrelated columns such as two lists of boroughs look alike.
@@ -59,7 +60,7 @@ def family_labels(families: DataFrame, labels: DataFrame) -> DataFrame:
 def similar_columns(
     extracts: DataFrame, min_similarity: Fraction = Fraction(3, 4), min_terms: int = MIN_TERMS
 ) -> DataFrame:
-    """List pairs of extracts with high Jaccard similarity. A few may be missed, but never two equal ones.
+    """List the pairs of extracts with high Jaccard similarity; ``similarity_estimate`` is in fact exact.
 
     Equal extracts are searched for as one set, and are only spelled out into pairs for the result.
     """
@@ -68,7 +69,7 @@ def similar_columns(
     copied = names.rows.groupBy("set_id").count().where(F.col("count") > 1)
     equal = copied.select(F.col("set_id").alias("a"), F.col("set_id").alias("b"), F.lit(1.0).alias("similarity"))
 
-    half_named = Lookup(likely_similar_pairs(sets, min_similarity).union(equal)).onto(names.rows.toDF("a", "one"), "a")
+    half_named = Lookup(similar_pairs(sets, min_similarity).union(equal)).onto(names.rows.toDF("a", "one"), "a")
     named = names.onto(half_named.repartition("one"), "b", set_id="b", file_name="other")
     return named.where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other"))).select(
         F.least("one", "other").alias("file_a"),

@@ -1,4 +1,4 @@
-"""Compare many sets of terms without comparing all pairs, and without holding any set in one place."""
+"""Many sets of terms, held as rows so that no set has to fit in one place."""
 
 from collections.abc import Sequence
 from fractions import Fraction
@@ -7,18 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.functions.numbers import at_least
-from lakesift.operators.components import connected_components
 from lakesift.operators.lookup import Lookup
-from lakesift.workspace import materialize, materialize_measured, spread
-
-# A pair with Jaccard similarity 0.75 shares a band with probability 0.998, one with 0.1 with 0.0002.
-MINHASH_BANDS = 24
-MINHASHES_PER_BAND = 5
-
-TERMS_PER_CHUNK = 128
-# A bucket with more sets than this is linked through one of them before any pairs are listed.
-CROWDED_BUCKET = 32
-SETS_PER_TILE = 256
+from lakesift.workspace import materialize, spread
 
 
 class DistinctSets:
@@ -67,116 +57,3 @@ class DistinctSets:
         either = F.col("size_a") + F.col("size_b") - shared
         reached = self.count_shared(pairs).where(at_least(shared, threshold, either))
         return reached.select("a", "b", (shared / either).alias("similarity"))
-
-
-def likely_similar_pairs(sets: DistinctSets, threshold: Fraction) -> DataFrame:
-    """Find ``(a, b, similarity)`` by MinHash banding. A few pairs may be missed; none is wrong."""
-    hashed = sets.members.select("set_id", "size", F.xxhash64("term").alias("hash"))
-    banded = hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(MINHASH_BANDS))))
-    minima = [F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(MINHASHES_PER_BAND)]
-    signatures = banded.groupBy("set_id", "size", "band").agg(F.xxhash64(*minima).alias("bucket"))
-    postings, _ = _shared_buckets(signatures)
-    return sets.similar(_pairs_within_buckets(postings, threshold), threshold)
-
-
-def similarity_components(sets: DistinctSets, threshold: Fraction, crowded: int = CROWDED_BUCKET) -> DataFrame:
-    """Give ``(set_id, component)`` for sets connected through links of Jaccard similarity >= threshold.
-
-    No link is missed. In a crowded bucket every set is first compared with one hub, which joins a
-    flood of near-copies in linear work. Only sets that are still apart after that are compared directly.
-    """
-    postings, largest_bucket = _shared_buckets(_part_signatures(sets.members, threshold))
-    if largest_bucket <= crowded:
-        links = sets.similar(_pairs_within_buckets(postings, threshold), threshold)
-    else:
-        spokes = postings.where((F.col("n_sets") > crowded) & (F.col("set_id") != F.col("hub")))
-        hub_links = materialize(sets.similar(spokes.select("set_id", "hub").toDF("a", "b"), threshold))
-        still_apart = _pairs_across_components(postings, connected_components(hub_links), threshold)
-        links = hub_links.unionByName(sets.similar(still_apart, threshold))
-    return connected_components(links).withColumnRenamed("node", "set_id")
-
-
-def _part_signatures(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Put each set into buckets such that two similar sets are certain to meet in one.
-
-    Similar sets have nearly the same size, so they meet in a size class, and there they differ in at
-    most a known number of terms. Hash the terms into chunks, and some chunk differs in at most
-    ``slack`` terms. Hash a chunk into more than ``slack`` parts, and the two sets have a whole part in
-    common, even among their ``slack + 1`` fullest. A part is a far rarer coincidence than a single
-    term (Deng, Li, Wen and Feng, "An efficient partition based method for exact set similarity
-    joins", 2015). A chunk with too few non-empty parts also posts its ``slack + 1`` smallest terms.
-    """
-    growth = float(1 / threshold) + 0.01
-    own_class = F.floor(F.log(growth, "size"))
-    classed = members.withColumn("size_class", F.explode(F.array(own_class, own_class - 1)))
-    largest = F.ceil(F.pow(F.lit(growth), F.col("size_class") + 1))
-    n_chunks = F.ceil(largest / TERMS_PER_CHUNK)
-    differences = F.floor(largest * (threshold.denominator - threshold.numerator) / threshold.numerator)
-    chunks = (
-        classed.groupBy("set_id", "size", "size_class", F.pmod(F.hash("term"), n_chunks).alias("chunk"))
-        .agg(F.sort_array(F.collect_list(F.xxhash64("term"))).alias("hashes"))
-        .withColumn("n_posted", (F.floor(differences / n_chunks) + 1).cast("int"))
-        .withColumn("n_parts", F.ceil(F.col("n_posted") * 1.25))
-    )
-
-    def part(number: Column) -> Column:
-        return F.filter("hashes", lambda term: F.pmod(term, F.col("n_parts")) == number)
-
-    parts = F.transform(F.sequence(F.lit(0), F.col("n_parts") - 1), part)
-    described = F.transform(parts, lambda terms: F.struct(F.size(terms).alias("n"), F.xxhash64(terms).alias("mark")))
-    ranked = chunks.withColumn("fullest", F.slice(F.sort_array(described, asc=False), 1, F.col("n_posted")))
-    part_marks = F.filter("fullest", lambda entry: entry["n"] > 0)["mark"]
-    # Chunks with no more than ``slack`` terms may share none; the appended 0 lets them meet all the same.
-    smallest_terms = F.slice(F.array_append("hashes", F.lit(0).cast("long")), 1, F.col("n_posted"))
-    marks = F.when(F.element_at("fullest", -1)["n"] > 0, part_marks).otherwise(F.concat(part_marks, smallest_terms))
-    marked = ranked.withColumn("mark", F.explode(marks))
-    return marked.select("set_id", "size", F.xxhash64("size_class", "chunk", "mark").alias("bucket"))
-
-
-def _shared_buckets(signatures: DataFrame) -> tuple[DataFrame, int]:
-    """Drop the buckets that hold one set; add ``n_sets`` and a ``hub``; tell the size of the largest."""
-    signatures = materialize(signatures.select("set_id", "size", "bucket"))
-    hub = F.min_by("set_id", F.xxhash64("set_id")).alias("hub")
-    buckets = signatures.groupBy("bucket").agg(F.count("*").alias("n_sets"), hub).where(F.col("n_sets") > 1)
-    postings, measured = materialize_measured(Lookup(buckets).onto(signatures, "bucket"), largest=F.max("n_sets"))
-    return postings, measured["largest"] or 0
-
-
-def _sizes_allow(threshold: Fraction) -> Column:
-    return at_least(F.least("size_a", "size_b"), threshold, F.greatest("size_a", "size_b"))
-
-
-def _meetings(entries: DataFrame, identity: str) -> DataFrame:
-    """Pair the entries of each bucket, with ``_a`` and ``_b`` after the names of their columns.
-
-    A large bucket is cut into tiles with a join key each, so no task gets more than a bounded share.
-    """
-    n_tiles = F.ceil(F.col("n_sets") / SETS_PER_TILE)
-    own, every = F.pmod(F.xxhash64(identity), n_tiles), F.explode(F.sequence(F.lit(0), n_tiles - 1))
-    carried = entries.drop("bucket", "n_sets").columns
-
-    def side(name: str, row: Column, column: Column) -> DataFrame:
-        suffixed = [F.col(kept).alias(f"{kept}_{name}") for kept in carried]
-        return entries.select("bucket", row.alias("row"), column.alias("column"), *suffixed)
-
-    met = side("a", own, every).join(side("b", every, own).hint("merge"), ["bucket", "row", "column"])
-    return met.where(F.col(f"{identity}_a") < F.col(f"{identity}_b")).drop("row", "column")
-
-
-def _pairs_within_buckets(postings: DataFrame, threshold: Fraction) -> DataFrame:
-    met = _meetings(postings.drop("hub"), "set_id").where(_sizes_allow(threshold))
-    return met.select("set_id_a", "set_id_b").toDF("a", "b")
-
-
-def _pairs_across_components(postings: DataFrame, components: DataFrame, threshold: Fraction) -> DataFrame:
-    """List the candidates of each bucket that are not connected yet, without touching those that are."""
-    labelled = Lookup(components).onto(postings, "set_id", "left", node="set_id")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "set_id")))
-    apart = Lookup(_meetings(labelled.select("bucket", "n_sets", "component").distinct(), "component"))
-
-    def side(name: str) -> DataFrame:
-        renamed = {"set_id": name, "size": f"size_{name}", "component": f"component_{name}"}
-        return labelled.select("bucket", *renamed).withColumnsRenamed(renamed)
-
-    seeking = Lookup(apart.onto(side("a"), ["bucket", "component_a"]))
-    return seeking.onto(side("b"), ["bucket", "component_b"]).where(_sizes_allow(threshold))

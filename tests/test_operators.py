@@ -13,6 +13,7 @@ from lakesift.operators import lookup, sets, vectors
 from lakesift.operators.components import connected_components
 from lakesift.operators.edit_distance import nearest_terms, one_edit_links
 from lakesift.operators.moments import merge_moments, partial_moments, with_mean_and_stddev
+from lakesift.operators.set_similarity import similar_pairs, similarity_components
 from lakesift.session import overridden
 from lakesift.sources.tables import read_table
 from tests import brute_force
@@ -132,7 +133,7 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
 
 
 def borderline_sets():
-    """Pairs of sets just at and just under a similarity of 4/5, of many sizes, and a crowd of near-copies."""
+    """Pairs of sets just at and just under a similarity of 4/5, draws from a short list, and near-copies."""
     owners = {}
     for number, fifth in enumerate([*range(1, 40), 64, 150, 333] * 3):
         terms = [f"{number}-{place}" for place in range(5 * fifth + 1)]
@@ -140,12 +141,15 @@ def borderline_sets():
         owners[f"{number} base"] = terms[: 4 * fifth + dropped]
         owners[f"{number} linked"] = terms[dropped : 5 * fifth]
         owners[f"{number} apart"] = terms[: 3 * fifth] + terms[-1:]
+    chance = random.Random(1)
+    owners |= {f"draw {number}": map(str, chance.sample(range(48), chance.randrange(30, 36))) for number in range(300)}
     crowd = [f"crowd-{place}" for place in range(40)]
     return owners | {f"copy {number}": [*crowd, f"own-{number // 2}"] for number in range(120)}
 
 
 @pytest.mark.parametrize("crowded", [3, 1000])
-def test_no_similar_set_is_missed(spark, crowded):
+def test_no_similar_set_is_missed(spark, monkeypatch, crowded):
+    monkeypatch.setattr("lakesift.operators.set_similarity.SETS_PER_TILE", 4)
     owners = {name: set(terms) for name, terms in borderline_sets().items()}
     links = [
         (a, b) for a, b in combinations(owners, 2) if 5 * len(owners[a] & owners[b]) >= 4 * len(owners[a] | owners[b])
@@ -154,10 +158,24 @@ def test_no_similar_set_is_missed(spark, crowded):
         [(name, term) for name in owners for term in owners[name]], "owner string, term string"
     )
     distinct = sets.DistinctSets(terms, ["owner"], 1)
-    found = distinct.owners_with_set_id().join(sets.similarity_components(distinct, Fraction(4, 5), crowded), "set_id")
+    found = distinct.owners_with_set_id().join(similarity_components(distinct, Fraction(4, 5), crowded), "set_id")
     assert groups_of(found.select("owner", "component").collect()) == set(brute_force.components(links).values())
 
 
+@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(3, 5)])
+def test_every_similar_pair_is_found_once(spark, monkeypatch, threshold):
+    monkeypatch.setattr("lakesift.operators.set_similarity.SETS_PER_TILE", 4)
+    owners = sorted({frozenset(terms) for terms in borderline_sets().values()}, key=sorted)
+    overlaps = [({i, j}, len(a & b), len(a | b)) for (i, a), (j, b) in combinations(enumerate(owners), 2) if a & b]
+    expected = [(sorted(pair), shared / either) for pair, shared, either in overlaps if shared >= threshold * either]
+
+    terms = [(number, term) for number, held in enumerate(owners) for term in held]
+    distinct = sets.DistinctSets(spark.createDataFrame(terms, "owner int, term string"), ["owner"], 1)
+    owner_of = dict(rows_of(distinct.owners_with_set_id().select("set_id", "owner")))
+    found = similar_pairs(distinct, threshold).collect()
+    assert_same_rows([(sorted([owner_of[a], owner_of[b]]), similarity) for a, b, similarity in found], expected)
+
+
 def test_nearest_prototypes_are_the_same_in_several_blocks(spark, data_dir):
     usable = vectors.usable_vectors(read_table(spark, data_dir, "embeddings"))
     nearest = vectors.nearest_prototypes(usable, vectors.class_prototypes(usable), per_block=2)
