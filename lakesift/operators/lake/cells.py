@@ -31,21 +31,23 @@ class Lake:
         self.key = key
         self.column_key = [key, "column_index"]
         self._quoted = quoted
+        filled = lines.where(F.col("line_text") != "")
+        self._lines = spread(filled, key, F.shiftright("line_no", 9))
 
         extents = lines.groupBy(key).agg(F.count("*").alias("n_lines"), F.max("line_no").alias("last_line_no"))
         if only is not None:
             extents = extents.join(only, key, "left_semi")
-        filled = lines.where(F.col("line_text") != "")
-        unsettled = F.count_if(F.col("header").isNull() & (F.col("last_line_no") > OPENING_LINES))
-
-        for searched in (filled.where(F.col("line_no") <= OPENING_LINES), filled):
-            first_lines = searched.groupBy(key).agg(F.min_by("line_text", "line_no").alias("header"))
-            headers = first_lines.withColumn("header", split_fields(F.col("header"), quoted))
-            files = Lookup(extents.join(headers.hint("merge"), key, "left"), n_unsettled=unsettled)
-            if not files.measures["n_unsettled"]:
-                break
+        files = self._with_headers(extents, filled.where(F.col("line_no") <= OPENING_LINES))
+        if files.measures["n_with_blank_opening"]:
+            files = self._with_headers(extents, filled)
         self.files = files.select(key, "header", "n_lines")
-        self._lines = spread(filled, key, F.shiftright("line_no", 9))
+
+    def _with_headers(self, extents: DataFrame, searched: DataFrame) -> Lookup:
+        first_lines = searched.groupBy(self.key).agg(F.min_by("line_text", "line_no").alias("header"))
+        headers = first_lines.withColumn("header", split_fields(F.col("header"), self._quoted))
+        blank_opening = F.col("header").isNull() & (F.col("last_line_no") > OPENING_LINES)
+        files = extents.join(headers.hint("merge"), self.key, "left")
+        return Lookup(files, n_with_blank_opening=F.count_if(blank_opening))
 
     def columns(self) -> DataFrame:
         """Give ``(key, column_index, column_name)`` for every header field, also of files without rows."""

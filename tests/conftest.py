@@ -1,10 +1,13 @@
 """One Spark session and the data folders for all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from lakesift.plans.registry import QUERIES
 from lakesift.session import build_session, overridden
+from lakesift.workspace import materialize
 from tests import odd_tables
 from tests.support import write_tables
 
@@ -53,6 +56,27 @@ def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="module")
+def started_queries(spark, request):
+    """Start the queries that a module's tests need, a few at a time: on small data each keeps one core busy."""
+
+    def run(name, folder):
+        return materialize(QUERIES[name](spark.newSession(), folder))
+
+    own_tests = [test for test in request.session.items if test.module is request.module]
+    needed = [test.callspec.params for test in own_tests if "result" in test.fixturenames]
+    folders = {case["folder"]: request.getfixturevalue(f"{case['folder']}_dir") for case in needed}
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["name"], case["folder"]): pool.submit(run, case["name"], folders[case["folder"]]) for case in needed}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, name, folder):
+    """The result of the query ``name`` on the ``sample``, ``odd`` or ``empty`` tables."""
+    return started_queries[name, folder].result()
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make every lookup take the path that it takes when its table is too large to broadcast."""

@@ -17,5 +17,6 @@ FIXED_ROWS = {
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+@pytest.mark.parametrize("folder", ["empty"])
+def test_query_on_empty_tables(result, name):
+    assert len(result.collect()) == FIXED_ROWS.get(name, 0)

@@ -10,8 +10,9 @@ STATED = [name for name in QUERIES if has_statement(name)]
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_statement(QUERIES[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("folder", ["sample", "odd"])
+def test_query_matches_its_statement(request, result, folder, name):
+    assert_matches_statement(result, request.getfixturevalue(f"{folder}_dir"), name)
 
 
 @pytest.mark.parametrize(
