@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.workspace import materialize, materialize_measured
+from lakesift.workspace import materialize_counted, materialize_measured
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 500_000
@@ -50,35 +50,51 @@ class Lookup:
         narrowed.rows = rows
         return narrowed
 
-    def onto(self, facts: DataFrame, keys: str | Sequence[str], how: str = "inner", **renamed: str) -> DataFrame:
+    def onto(
+        self,
+        facts: DataFrame,
+        keys: str | Sequence[str],
+        how: str = "inner",
+        n_facts: str | None = None,
+        **renamed: str,
+    ) -> DataFrame:
         """Join the table onto ``facts`` by an inner, left, semi or anti join.
 
-        Keyword arguments ``old="new"`` rename columns of the table first.
+        ``n_facts`` is as in ``salted_join``. Other keyword arguments ``old="new"`` rename columns of the table first.
         """
         keys = [keys] if isinstance(keys, str) else list(keys)
         table = self.rows.withColumnsRenamed(renamed)
         if self.is_small:
             return facts.join(F.broadcast(table), keys, how)
-        return salted_join(facts, table, keys, how)
+        return salted_join(facts, table, keys, how, n_facts=n_facts)
 
 
 def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int = ROWS_PER_SALT
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    rows_per_salt: int = ROWS_PER_SALT,
+    n_facts: str | None = None,
 ) -> DataFrame:
     """Shuffle-join with the facts of each hot key dealt out to copies of the table's rows for that key.
 
     Only hot keys are copied. A fact's salt depends on its content and its source partition, never on
     row order, so a retried task deals the same way, and a flood of identical rows is split as well.
+    If the table knows how many facts each key has, name that column in ``n_facts`` to save a pass over them.
     """
     common_types = facts.select(*keys).union(table.select(*keys)).schema
     key_hash = F.xxhash64(*[F.col(key).cast(common_types[key].dataType) for key in keys])
-    hot = materialize(
-        facts.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    counted, size = (table.where(F.col(n_facts) > rows_per_salt), F.max(n_facts)) if n_facts else (facts, F.count("*"))
+    hot, n_hot = materialize_counted(
+        counted.groupBy(key_hash.alias("_key_hash"))
+        .agg(F.ceil(size / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), "_key_hash")
         .limit(HOT_KEYS)
     )
+    if not n_hot:
+        return facts.join(table.hint("merge"), list(keys), how)
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

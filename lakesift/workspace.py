@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakesift.session import overridden
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -14,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lakesift-")
     if context.getCheckpointDir() is None:
@@ -47,15 +51,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared folder, for loops that join their own result.
+def materialize_as_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder, and release the shuffles that led to it.
 
-    A checkpoint keeps the optimizer's size estimate. Joins multiply it, step after step, until planning
-    itself stalls on the digits. A table starts again from its true size.
+    Unlike a checkpoint, a table can be read a few columns at a time. It also starts again from its true
+    size, where a checkpoint keeps the optimizer's estimate, which joins in a loop multiply until planning
+    itself stalls on the digits. ``options`` go to the Parquet writer.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    with overridden(spark, _RELEASE_SHUFFLES):
+        rows.write.options(**(options or {})).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def spread(rows: DataFrame, *by: Column | str) -> DataFrame:
