@@ -54,15 +54,14 @@ def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[str] | None = Non
 
     def rewritten(values: Column) -> Column:
         parts = F.zip_with(F.split(text, pattern), values, lambda gap, value: F.concat_ws("", gap, value["text"]))
-        return F.struct(F.array_join(parts, "").alias("text"), F.array_compact(values["kind"]).alias("replaced"))
+        return F.struct(F.array_join(parts, "").alias("text"), F.array_compact(values["kind"]).alias("kinds"))
 
     found = F.regexp_extract_all(text, F.lit(pattern), 0)
     values = F.transform(found, lambda value: _replace(value, formats, key, restore))
-    untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("replaced"))
+    untouched = F.struct(text.alias("text"), F.array().cast("array<string>").alias("kinds"))
     outcome = F.when(text.rlike("[0-9@]"), let(values, rewritten)).otherwise(untouched)
-    treated = docs.select(F.struct("*").alias("row"), outcome.alias("outcome"))
-    row = F.col("row").withField("text", F.col("outcome.text")).withField("replaced", F.col("outcome.replaced"))
-    return treated.select(F.inline(F.array(row)))
+    treated = docs.withColumn("replaced", outcome)
+    return treated.withColumns({"text": F.col("replaced.text"), "replaced": F.col("replaced.kinds")})
 
 
 def _replace(value: Column, formats: dict[str, Format], key: str, restore: bool) -> Column:
