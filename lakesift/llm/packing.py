@@ -60,9 +60,10 @@ def pack_documents(
     if capacity < 1 or pool_bytes < 1:
         raise ValueError("capacity and pool_bytes must be positive.")
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
+    encode = vocabulary.encoder(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut_to_capacity(*encoded, capacity) for encoded in vocabulary.encode(batches))
+        return (_cut_to_capacity(*encoded, capacity) for encoded in encode(batches))
 
     def cost(length):
         return linear_cost * length + quadratic_cost * length * length

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from lakesift.llm.batches import binary_array
 from lakesift.llm.documents import doc_id, whole_text
 from lakesift.llm.rans import Coded, Coder, CorruptBlock, scale_frequencies
-from lakesift.llm.tokens import Vocabulary
+from lakesift.llm.tokens import Encoded, Vocabulary
 from lakesift.workspace import materialize_as_table
 
 BLOCK_TOKENS = 1_000_000
@@ -63,9 +63,10 @@ def write_token_files(docs: DataFrame, vocabulary: Vocabulary, path: str, block_
     all stored, in the order of their texts' hashes. Other columns are ignored. An empty table gives an empty store.
     """
     spark = docs.sparkSession
+    to_ids = vocabulary.encoder(spark)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _plain_blocks(vocabulary.encode(batches), block_tokens)
+        return _plain_blocks(to_ids(batches), block_tokens)
 
     in_order = docs.select(doc_id(), whole_text()).withColumn("tie", F.xxhash64("text")).orderBy("doc_id", "tie")
     plain = materialize_as_table(in_order.mapInArrow(tokenize, _PLAIN_BLOCKS), {**_LONG_ROWS, "compression": "zstd"})
@@ -111,7 +112,7 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
     return blocks.select("block").mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _plain_blocks(encoded: Iterator[tuple], block_tokens: int) -> Iterator[pa.RecordBatch]:
+def _plain_blocks(encoded: Iterator[Encoded], block_tokens: int) -> Iterator[pa.RecordBatch]:
     shard, shard_start = TaskContext.get().partitionId(), 0
     for doc_ids, all_ids, bounds in encoded:
         documents = np.zeros(len(doc_ids), _DOCUMENT)

@@ -1,32 +1,46 @@
 """Turn texts into token ids with a ready-made tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+import re
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import chain
 from pathlib import Path
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lakesift.llm.batches import portions
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_STEP = 256
+# The Latin, Greek and Cyrillic letters that stay one letter when they are normalized and lower-cased.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-įĲ-ɏΑ-ΡΣ-ωЀ-џ]"
+_LETTERS = re.findall(_LETTER, "".join(map(chr, range(0x500))))
 # The library needs a few hundred bytes of memory per token.
 _TEXT_BYTES_PER_CALL = 256 * 1024
 
 
+class Encoded(NamedTuple):
+    """Some documents, all their token ids, and the bounds of each document among those."""
+
+    doc_ids: pa.Array
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels with the tasks, and the id that ends every document.
+    """A tokenizer's definition, and the id that ends every document.
 
-    ``by_word`` is for tokenizers that drop white space and never look across it. Each task then encodes
-    every distinct word once, which gives the same ids several times faster.
+    ``by_word`` is for tokenizers that ignore case, drop white space and never look across it. Each worker then
+    encodes every distinct word once, which gives the same ids many times faster.
     """
 
     definition: str = field(repr=False)
@@ -37,20 +51,26 @@ class Vocabulary:
     def from_file(cls, path: str, end_id: int, by_word: bool = False) -> Self:
         """Read a tokenizer's JSON file. Executors do not need the file."""
         definition = Path(path).read_text(encoding="utf-8")
-        if by_word:
-            tokenizer, probe = _load(definition), " one two\n\tthree.  "
-            in_words = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-            if in_words.ids != tokenizer.encode(probe, add_special_tokens=False).ids:
-                raise ValueError(f"The tokenizer in {path} encodes white space, so it cannot work by word.")
+        if by_word and not WordEncoder(_load(definition)).suits_tokenizer():
+            raise ValueError(f"The tokenizer in {path} heeds case or white space, so it cannot work by word.")
         return cls(definition, end_id, by_word)
 
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """Encode ``(doc_id, text)`` batches in portions: their ``doc_id``, all their ids, and the documents' bounds."""
-        encoder = (WordEncoder if self.by_word else TextEncoder)(_load(self.definition))
-        for batch in batches:
-            for rows in portions(batch["text"]):
-                ids, bounds = encoder.encode(batch["text"][rows])
-                yield batch["doc_id"][rows], np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+    def encoder(self, spark: SparkSession) -> Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]]:
+        """Give the function with which a task encodes its batches of ``(doc_id, text)``, portion by portion."""
+        # A Python worker keeps its copy of a broadcast value from task to task, and with it the encoder.
+        shared = spark.sparkContext.broadcast({"definition": self.definition})
+        kind, end_id = WordEncoder if self.by_word else TextEncoder, self.end_id
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+            encoder = shared.value.pop("encoder", None) or kind(_load(shared.value["definition"]))
+            for batch in batches:
+                for rows in portions(batch["text"]):
+                    ids, bounds = encoder.encode(batch["text"][rows])
+                    ended = np.insert(ids, bounds[1:], end_id)
+                    yield Encoded(batch["doc_id"][rows], ended, bounds + np.arange(len(bounds)))
+            shared.value["encoder"] = encoder
+
+        return encode
 
 
 class TextEncoder:
@@ -70,31 +90,67 @@ class TextEncoder:
 
 
 class WordEncoder:
-    """Gives the tokenizer only the words that it has not met lately."""
+    """Encodes only the words that it has not met lately, apart from their case and closing punctuation."""
 
     def __init__(self, tokenizer: Tokenizer, capacity: int = REMEMBERED_WORDS):
         self.tokenizer, self.capacity = tokenizer, capacity
-        self.words = pa.array([], pa.string())
-        self.word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._closing = "".join(mark for mark in string.punctuation if mark not in "".join(self._added))
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+
+    def suits_tokenizer(self) -> bool:
+        """Tell whether all letters, marks, blanks and added tokens get the ids that the tokenizer itself gives them."""
+        closed = [f"{letter}." for letter in _LETTERS] + [f"Ab{mark}" for mark in [*self._closing, *self._added]]
+        probe = " \n\t".join(["", "".join(_LETTERS), *closed, ""])
+        ids, _ = self.encode(pa.array([probe]))
+        return ids.tolist() == self.tokenizer.encode(probe, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Give the ids of all texts and the bounds of each text among them."""
-        if len(self.words) > self.capacity:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = split.flatten().dictionary_encode()
+        halves = self._look_up(self._halves(words.dictionary))
+        found = pa.ListArray.from_arrays(halves.offsets[::2], halves.values).take(words.indices)
+        return found.flatten().to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        normal = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(normal)) if splitter else normal
+
+    def _halves(self, words: pa.Array) -> pa.Array:
+        """Cut each word in two: its letters and its closing punctuation, or else all of it and nothing."""
+        is_plain = pc.match_substring_regex(words, f"^{_LETTER}+[{re.escape(self._closing)}]*$")
+        words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+        heads = pc.if_else(is_plain, pc.ascii_rtrim(words, self._closing), words)
+        _, offsets, data = words.buffers()
+        bounds = np.repeat(np.frombuffer(offsets, np.int32, len(words) + 1), 2)[:-1]
+        bounds[1::2] += pc.binary_length(heads).to_numpy()
+        return pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(bounds), data)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        if len(self._known) > self.capacity:
             # Common words are met early, so the older half is the one worth keeping.
-            self.words, self.word_ids = self.words[: self.capacity // 2], self.word_ids[: self.capacity // 2]
-        split, n_known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self.words)
+            self._known, self._known_ids = self._known[: self.capacity // 2], self._known_ids[: self.capacity // 2]
         # Codes are given in order of appearance, so the known words keep theirs.
-        coded = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        self.words = coded.dictionary
-        new = (self.words[at : at + _WORDS_PER_CALL] for at in range(n_known, len(self.words), _WORDS_PER_CALL))
-        self.word_ids = pa.concat_arrays(chain([self.word_ids], map(self._encode_words, new)))
-        found = self.word_ids.take(coded.indices[n_known:])
-        return found.flatten().to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy()].astype(np.int64)
+        coded, n_known = pa.concat_arrays([self._known, words]).dictionary_encode(), len(self._known)
+        self._known = coded.dictionary
+        new = (self._known[at : at + _WORDS_PER_STEP] for at in range(n_known, len(self._known), _WORDS_PER_STEP))
+        self._known_ids = pa.concat_arrays(chain([self._known_ids], map(self._encode_words, new)))
+        return self._known_ids.take(coded.indices[n_known:])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoding = self.tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(np.array(encoding.word_ids, np.int32), np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), np.array(encoding.ids, ID_TYPE))
+        """A run of plain letters goes straight to the tokenizer's model, which saves two thirds of the time."""
+        is_plain, tokenize = re.compile(f"{_LETTER}+").fullmatch, self.tokenizer.model.tokenize
+        ids = [
+            [token.id for token in tokenize(word.translate(self._spelling))]
+            if is_plain(word)
+            else self.tokenizer.encode(word, add_special_tokens=False).ids
+            for word in words.to_numpy(zero_copy_only=False)
+        ]
+        return pa.array(ids, pa.list_(pa.uint32()))
 
 
 def _load(definition: str) -> Tokenizer:
