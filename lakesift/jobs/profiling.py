@@ -42,7 +42,7 @@ def list_pending(spark: SparkSession, catalog: str, output: str, earlier_results
     A file has one if it is stored under ``output``, or if ``earlier_results``, a folder or a table
     that lists one, holds ``<dataset_id>_result.json``.
     """
-    done = stored_profiles(spark, output).select("dataset_id")
+    done = profiles.read_profiled_ids(spark, f"{output}/{PROFILES}")
     if earlier_results:
         done = done.union(finished(read_listing(spark, earlier_results)))
     remaining = materialize(pending(read_catalog(spark, catalog), done))
@@ -143,7 +143,8 @@ def _documents(lines: DataFrame, wanted: DataFrame, pad_short_rows: bool) -> Dat
 
 
 def _without_profile(datasets: DataFrame, output: str) -> DataFrame:
-    return datasets.join(stored_profiles(datasets.sparkSession, output), "dataset_id", "left_anti")
+    done = profiles.read_profiled_ids(datasets.sparkSession, f"{output}/{PROFILES}")
+    return datasets.join(done, "dataset_id", "left_anti")
 
 
 def _write_problems(tried: DataFrame, output: str) -> DataFrame:

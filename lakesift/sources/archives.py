@@ -1,87 +1,139 @@
 """Check and unpack gzip archives of text, so that a broken one is refused whole.
 
 Spark's own reader either fails the job on a damaged archive or silently keeps the lines before the
-damage. Here each archive is checked to its last byte first. Both passes stream, so memory does not
-grow with the unpacked size. An archive is a row with ``gz_bytes``; one that is too large for a row
-has null there and a ``path`` that the task opens itself.
+damage. Here each archive is checked to its last byte. It is broken unless it is one or more complete gzip
+members with correct checksums whose joined content is valid UTF-8. Lines end at LF, CRLF or CR.
+
+Gzip can only be read from its start, by one task. That task streams, so its memory does not grow with the
+archive, and it deals the text out in pieces, so all later work on a large file is parallel.
 """
 
 import codecs
-import gzip
 import io
-import re
 import zlib
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from lakesift.functions.names import decode_path
+from lakesift.operators.lookup import Lookup
+from lakesift.workspace import materialize_as_table
+
 OK = "ok"
 EMPTY = "empty"
 BROKEN = "broken"
 
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _BYTES_PER_STEP = 1024 * 1024
+_DAMAGE = (zlib.error, EOFError, UnicodeDecodeError)
+# With these, Spark's text reader leaves a gzip file packed and merely cuts its bytes at every LF.
+# A file that cannot be read to its end then comes out short, which counts as damage.
+_LEAVE_PACKED = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".gz",
+    # The name of that setting in the shaded Hadoop client that Spark ships with.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".gz",
+    "lineSep": "\n",
+    "ignoreCorruptFiles": "true",
+    "ignoreMissingFiles": "true",
+}
 
 
 def with_status(archives: DataFrame) -> DataFrame:
-    """Add ``status``, which is ``ok``, ``empty`` or ``broken``.
-
-    An archive is broken unless it is one or more complete gzip members with correct checksums whose
-    joined content is valid UTF-8. It is empty if it is sound but holds nothing except line ends.
-    """
+    """Add ``status`` to rows with ``gz_bytes``: ``broken``, ``empty`` if it holds only line ends, or ``ok``."""
 
     @F.arrow_udf("string")
-    def status(contents: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array(map(_status, contents.to_pylist(), paths.to_pylist()), pa.string())
+    def status(contents: pa.Array) -> pa.Array:
+        return pa.array(map(_status, contents.to_pylist()), pa.string())
 
     # Marked so that Spark does not unpack a second time for a filter on the result.
-    checked_once = status.asNondeterministic()
-    return archives.withColumn("status", checked_once("gz_bytes", _path_of(archives)))
+    return archives.withColumn("status", status.asNondeterministic()("gz_bytes"))
 
 
 def unpack_lines(sound_archives: DataFrame, key: str) -> DataFrame:
-    """Give ``(key, line_no, line_text)`` for archives known to be sound. Lines end at LF, CRLF or CR.
-
-    Gzip can only be read from its start, by one task. That task deals the text out in pieces, so all
-    later work on a large file is parallel.
-    """
-    archives = sound_archives.select(key, "gz_bytes", _path_of(sound_archives))
-    schema = f"{key} {dict(archives.dtypes)[key]}, lines_before bigint, text string"
-    pieces = archives.mapInArrow(_unpack, schema).repartition(key, "lines_before")
-    lines = pieces.select(key, "lines_before", F.posexplode(F.split("text", "\n")).alias("offset", "line_text"))
+    """Give ``(key, line_no, line_text)`` for rows whose ``gz_bytes`` are known to be sound."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            archives = zip(*(column.to_pylist() for column in batch.columns))
+            pieces = ((name, *piece) for name, content in archives for piece in _pieces(_steps(content)))
+            yield from _as_batches(pieces, batch.schema.types[0])
+
+    schema = f"{key} {dict(sound_archives.dtypes)[key]}, lines_before bigint, text string"
+    return _lines(sound_archives.select(key, "gz_bytes").mapInArrow(unpack, schema), key)
+
+
+def packed_reader(spark: SparkSession) -> DataFrameReader:
+    """Give a reader for ``unpack_files``. It streams files of any size through the session's own file systems."""
+    return spark.read.format("text").options(**_LEAVE_PACKED)
+
+
+def unpack_files(packed: DataFrame) -> DataFrame:
+    """Give ``(file_name, line_no, line_text)`` for the sound files of a ``packed_reader``, inflating each once."""
+    stretches = packed.select("_metadata.file_name", "_metadata.file_size", F.col("value").cast("binary"))
+    pieces = stretches.mapInArrow(_unpack_files, "file_name string, lines_before bigint, text string")
+    lines = materialize_as_table(_lines(pieces.withColumn("file_name", decode_path("file_name")), "file_name"))
+    broken = Lookup(lines.where(F.isnull("line_no")).select("file_name"))
+    return broken.onto(lines, "file_name", "left_anti") if broken.n_rows else lines
+
+
+def _lines(pieces: DataFrame, key: str) -> DataFrame:
+    each_line = F.posexplode(F.split("text", "\n")).alias("offset", "line_text")
+    lines = pieces.repartition(key, "lines_before").select(key, "lines_before", each_line)
     return lines.select(key, (F.col("lines_before") + F.col("offset") + 1).alias("line_no"), "line_text")
 
 
-def _path_of(archives: DataFrame) -> Column:
-    return F.col("path") if "path" in archives.columns else F.lit(None).cast("string").alias("path")
+def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Yield the pieces of each file. A piece without a position marks its file as broken."""
+
+    def pieces() -> Iterator[tuple]:
+        for (name, size), stretches in groupby(_stretches(batches), itemgetter(0, 1)):
+            try:
+                yield from ((name, *piece) for piece in _pieces(_exactly(size, map(itemgetter(2), stretches))))
+            except _DAMAGE:
+                yield name, None, ""
+
+    return _as_batches(pieces(), pa.string())
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, bytes]]:
+    """Put back the LF at which the reader has cut, and yield each file's name, size and bytes within a batch."""
+    for names, sizes, values in (batch.columns for batch in batches):
+        for start, end in pairwise([0, *pc.run_end_encode(names).run_ends.to_pylist()]):
+            content = b"\n".join([*values[start:end].to_numpy(zero_copy_only=False), b""])
+            yield names[start].as_py(), sizes[start].as_py(), content
+
+
+def _exactly(size: int, parts: Iterable[bytes]) -> Iterator[bytes]:
+    """Drop a last LF that the file did not have, and refuse a file that was not read to its end."""
+    for part in parts:
+        yield part[:size]
+        size -= len(part)
+    if size > 0:
+        raise EOFError("the file could not be read to its end")
 
 
-def _open(content: bytes | None, path: str | None) -> BinaryIO:
-    if content is not None:
-        return io.BytesIO(content)
-    file_system, inner_path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", path))
-    return file_system.open_input_file(inner_path)
+def _steps(content: bytes) -> Iterator[bytes]:
+    return (content[at : at + _BYTES_PER_STEP] for at in range(0, len(content), _BYTES_PER_STEP))
 
 
-def _status(content: bytes | None, path: str | None) -> str:
-    has_text = False
+def _status(content: bytes | None) -> str:
     try:
-        with _open(content, path) as archive:
-            for text in codecs.iterdecode(_inflate(archive), "utf-8"):
-                has_text = has_text or bool(text.strip("\r\n"))
-    except (zlib.error, EOFError, UnicodeDecodeError):
+        has_text = [bool(text.strip("\n")) for _, text in _pieces(_steps(content or b""))]
+    except _DAMAGE:
         return BROKEN
-    return OK if has_text else EMPTY
+    return OK if any(has_text) else EMPTY
 
 
-def _inflate(archive: BinaryIO) -> Iterator[bytes]:
+def _inflate(archive: Iterable[bytes]) -> Iterator[bytes]:
     """Unpack strictly: unlike ``gzip``, refuse a file of no bytes and padding after the last member."""
     member = zlib.decompressobj(_GZIP_FORMAT)
-    while packed := archive.read(_BYTES_PER_STEP):
+    for packed in archive:
         while packed:
             if member.eof:
                 member = zlib.decompressobj(_GZIP_FORMAT)
@@ -91,30 +143,26 @@ def _inflate(archive: BinaryIO) -> Iterator[bytes]:
         raise EOFError("the archive ends inside a member")
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand the text to Spark in pieces of whole lines, about a megabyte at a time."""
-    for batch in batches:
-        keys, contents, paths = batch.columns
-        pieces, size = [], 0
-        for row, (content, path) in enumerate(zip(contents.to_pylist(), paths.to_pylist())):
-            for lines_before, text in _pieces(content, path):
-                pieces.append((row, lines_before, text))
-                size += len(text)
-                if size >= _BYTES_PER_STEP:
-                    yield _as_batch(keys, pieces)
-                    pieces, size = [], 0
-        if pieces:
-            yield _as_batch(keys, pieces)
-
-
-def _pieces(content: bytes | None, path: str | None) -> Iterator[tuple[int, str]]:
-    lines_before = 0
-    with _open(content, path) as archive, gzip.open(archive, "rt", encoding="utf-8") as text:
-        while lines := text.readlines(_BYTES_PER_STEP):
-            yield lines_before, "".join(lines).removesuffix("\n")
-            lines_before += len(lines)
-
-
-def _as_batch(keys: pa.Array, pieces: Sequence[tuple[int, int, str]]) -> pa.RecordBatch:
-    rows, lines_before, texts = map(list, zip(*pieces))
-    return pa.record_batch({"key": keys.take(rows), "lines_before": lines_before, "text": texts})
+def _pieces(archive: Iterable[bytes]) -> Iterator[tuple[int, str]]:
+    """Yield the text in pieces of whole lines, up to about a megabyte each, with the number of lines before them."""
+    line_ends, lines_before, unfinished = io.IncrementalNewlineDecoder(None, translate=True), 0, ""
+    for text in codecs.iterdecode(_inflate(archive), "utf-8"):
+        finished, line_end, unfinished = (unfinished + line_ends.decode(text)).rpartition("\n")
+        if line_end:
+            yield lines_before, finished
+            lines_before += finished.count("\n") + 1
+    if last := unfinished + line_ends.decode("", final=True):
+        yield lines_before, last.removesuffix("\n")
+
+
+def _as_batches(pieces: Iterable[tuple], key_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+    kind = pa.struct([("key", key_type), ("lines_before", pa.int64()), ("text", pa.string())])
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece[-1]) + 1
+        if size >= _BYTES_PER_STEP:
+            yield pa.RecordBatch.from_struct_array(pa.array(held, kind))
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_struct_array(pa.array(held, kind))

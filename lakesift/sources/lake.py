@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.names import TABLE_SUFFIX, table_file
 from lakesift.functions.text import strip, without_suffix
-from lakesift.operators.lookup import Lookup
 from lakesift.sources import archives
 from lakesift.sources.files import source_file_name
 from lakesift.sources.tables import is_parquet, read_parquet
-from lakesift.workspace import materialize
-
-# A larger archive is streamed from its path instead of being loaded into a row.
-ARCHIVE_BYTES_PER_ROW = 128 * 1024 * 1024
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
@@ -37,26 +32,24 @@ def read_lines(spark: SparkSession, path: str, needed: DataFrame | None = None)
     return read_parquet(spark, path, "lake_lines") if is_parquet(path) else read_lake_folder(spark, path, needed)
 
 
-def read_lake_folder(
-    spark: SparkSession, folder: str, only: DataFrame | None = None, bytes_per_row: int = ARCHIVE_BYTES_PER_ROW
-) -> DataFrame:
+def read_lake_folder(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
     """Unpack a folder of ``<dataset_id>.tsv.gz`` files into ``(dataset_id, line_no, line_text)``.
 
-    ``only`` lists the ``dataset_id`` values worth unpacking. A damaged file gives no lines at all, so
-    jobs treat it like an absent one.
+    If ``only`` lists ``dataset_id`` values, no other file is opened. A damaged or unreadable file gives
+    no lines at all, so jobs treat it like an absent one.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{TABLE_SUFFIX}").load(folder)
-    named = [
-        without_suffix(source_file_name(), TABLE_SUFFIX).alias("dataset_id"),
-        F.col("_metadata.file_path").alias("path"),
-    ]
-    fits_in_row = F.col("length") <= bytes_per_row
-    loaded = files.where(fits_in_row).select(*named, F.col("content").alias("gz_bytes"))
-    packed = loaded.unionByName(files.where(~fits_in_row).select(*named), allowMissingColumns=True)
+    pattern = f"*{TABLE_SUFFIX}"
+    packed = archives.packed_reader(spark).load(folder, pathGlobFilter=pattern)
     if only is not None:
-        packed = Lookup(only).onto(packed, "dataset_id", "left_semi")
-    sound = archives.with_status(packed).where(F.col("status") == archives.OK)
-    return materialize(archives.unpack_lines(sound, "dataset_id"))
+        # Spark skips files by a constant condition on their names. It is no larger than Spark's own file listing.
+        name_hash = "xxhash64(_metadata.file_name)"
+        listing = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern)
+        named = listing.select(source_file_name().alias("file_name"), F.expr(name_hash).alias("name_hash"))
+        wanted = named.join(only.select(table_file("dataset_id").alias("file_name")), "file_name", "left_semi")
+        hashes = wanted.select("name_hash").toArrow()[0].to_pylist()
+        packed = packed.where(f"{name_hash} IN ({', '.join(map(str, hashes)) or 'NULL'})")
+    dataset_id = without_suffix(F.col("file_name"), TABLE_SUFFIX).alias("dataset_id")
+    return archives.unpack_files(packed).select(dataset_id, "line_no", "line_text")
 
 
 def read_worklist(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Stored table profiles: one nested JSON document per data file, one document per line.
 
-A full run replaces the folder. A resumed run adds a subfolder per batch and touches nothing else.
-Only folders whose write has finished are read, so a half-written profile never counts.
+A full run writes a new numbered edition, which takes over once it is finished; older ones are no longer read
+and may be archived. A resumed run adds a subfolder per batch to the current edition and touches nothing else.
+Only folders whose write has finished are read, so a failed run changes nothing.
 """
 
 import uuid
@@ -101,25 +102,41 @@ def from_documents(documents: DataFrame) -> DataFrame:
     return columns.withColumns(flat).drop("column")
 
 
+def current_edition(spark: SparkSession, folder: str) -> str:
+    """Locate the last finished edition. Before there is one, the profile folder itself serves as such."""
+    return max(finished_folders(spark, f"{folder}/edition-*"), default=folder)
+
+
 def replace_profiles(documents: DataFrame, folder: str) -> None:
-    """Store the documents in place of all that the folder held."""
-    marked_writer(documents).mode("overwrite").json(folder, ignoreNullFields=True)
+    """Store the documents as the edition that replaces all earlier profiles."""
+    editions = finished_folders(documents.sparkSession, f"{folder}/edition-*")
+    number = int(editions[-1].rpartition("-")[2]) + 1 if editions else 1
+    marked_writer(documents).mode("overwrite").json(f"{folder}/edition-{number:08d}", ignoreNullFields=True)
 
 
 def add_profiles(documents: DataFrame, folder: str) -> None:
     """Store the documents as a further batch; the caller leaves out datasets that are stored already."""
-    marked_writer(documents).json(f"{folder}/batch-{uuid.uuid4().hex}", ignoreNullFields=True)
+    edition = current_edition(documents.sparkSession, folder)
+    marked_writer(documents).json(f"{edition}/batch-{uuid.uuid4().hex}", ignoreNullFields=True)
 
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Read the finished documents of a profile folder; none if the folder does not exist."""
-    return read_profile_files(spark, finished_folders(spark, folder) + finished_folders(spark, f"{folder}/batch-*"))
+    return read_profile_files(spark, _finished_parts(spark, folder))
+
+
+def read_profiled_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the ``dataset_id`` of each finished document from its first field; its last field shows that it is whole."""
+    line = F.col("value")
+    is_whole = line.endswith('"short_rows_padded":true}') | line.endswith('"short_rows_padded":false}')
+    opening = F.concat(F.substring_index(line, ',"dataset_name":', 1), F.lit("}"))
+    lines = _lines(spark, _finished_parts(spark, folder))
+    return lines.where(is_whole).select(F.get_json_object(opening, "$.dataset_id").alias("dataset_id"))
 
 
 def read_profile_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read the fields of ``PROFILE_SCHEMA`` and the ``document`` as written; skip lines that are no profile."""
-    lines = spark.read.text(paths) if paths else spark.range(0).select(F.lit("").alias("value")).limit(0)
-    return _readable(parse_documents(lines, PROFILE_SCHEMA))
+    return _readable(parse_documents(_lines(spark, paths), PROFILE_SCHEMA))
 
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,5 +144,14 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     return _readable(read_document_files(spark, folder, RESULT_SUFFIX, PROFILE_SCHEMA, named="dataset_id"))
 
 
+def _finished_parts(spark: SparkSession, folder: str) -> list[str]:
+    edition = current_edition(spark, folder)
+    return finished_folders(spark, edition) + finished_folders(spark, f"{edition}/batch-*")
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths) if paths else spark.range(0).select(F.lit("").alias("value")).limit(0)
+
+
 def _readable(documents: DataFrame) -> DataFrame:
     return documents.where(F.col("is_readable") & F.col("columns").isNotNull()).drop("is_readable")

@@ -1,14 +1,21 @@
 """The profiling jobs on raw files: what they write, and how they behave when stopped or run again."""
 
+import gzip
 import json
 import math
+import random
+import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakesift.jobs import profiling
+from lakesift.session import overridden
+from lakesift.sources import archives
 from lakesift.sources.extracts import read_extracts
 from lakesift.sources.lake import read_lake_folder
+from lakesift.sources.profiles import replace_profiles
 from lakesift.sources.tables import table_path
 from tests.odd_tables import packed
 from tests.support import assert_same_rows, json_documents, rows_of, stated, text_lines, write_tables
@@ -37,6 +44,10 @@ def raw(tmp_path):
     return f"{tmp_path}/lake/catalog.tsv", f"{tmp_path}/lake", f"{tmp_path}/out"
 
 
+def edition(output):
+    return max(Path(output, "profiles").glob("edition-*"))
+
+
 def stored_ids(spark, output):
     return sorted(row.dataset_id for row in profiling.stored_profiles(spark, output).collect())
 
@@ -48,7 +59,7 @@ def test_a_folder_of_gzip_files_is_profiled_past_its_failures(spark, raw):
     Path(output, "notes.txt").write_text("not the job's")
 
     profiling.profile_lake(spark, *raw)
-    documents = sorted(json_documents(f"{output}/profiles"), key=lambda document: document["dataset_name"])
+    documents = sorted(json_documents(edition(output)), key=lambda document: document["dataset_name"])
     assert [document["dataset_name"] for document in documents] == [f"{name}.tsv.gz" for name in GOOD]
     assert sorted(text_lines(f"{output}/problems")) == sorted([*HOPELESS, "shrt-0004.tsv.gz"])
     assert Path(output, "notes.txt").exists()
@@ -81,7 +92,7 @@ def test_a_folder_of_gzip_files_is_profiled_past_its_failures(spark, raw):
     assert {
         ("total", "files", 3), ("total", "columns", 6), ("combination", "INTEGER (LONG)+TEXT", 1)
     } <= set(rows_of(report))
-    assert sorted(text_lines(f"{output}/merged")) == sorted(text_lines(f"{output}/profiles"))
+    assert sorted(text_lines(f"{output}/merged")) == sorted(text_lines(edition(output)))
     assert json_documents(f"{output}/sample") == [header_only]
 
 
@@ -98,10 +109,41 @@ def test_profiles_travel_as_one_file_per_dataset(spark, raw, tmp_path):
     assert len(json_documents(f"{raw[2]}/merged")) == len(GOOD) + 1
 
 
-def test_large_archives_are_streamed_with_the_same_result(spark, raw):
-    streamed = read_lake_folder(spark, raw[1], bytes_per_row=10).collect()
-    assert {row.dataset_id for row in streamed} == {*GOOD, "shrt-0004"}
-    assert_same_rows(streamed, read_lake_folder(spark, raw[1]).collect())
+def test_archives_of_any_size_are_read_through_the_file_system_of_the_session(spark, raw):
+    lines = [random.Random(number).randbytes(40).hex() + "é" for number in range(100_000)]
+    # Stored without compression, so that every line end is also a byte at which the reader cuts.
+    Path(raw[1], "huge-0008.tsv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode(), compresslevel=0))
+    Path(raw[1], "tail-0009.tsv.gz").write_bytes(LONG_FILE + b"\n")
+    mount = f"lake{uuid.uuid4().hex}"
+    with overridden(spark, {f"fs.viewfs.mounttable.{mount}.link./in": f"file://{raw[1]}"}):
+        found = read_lake_folder(spark, f"viewfs://{mount}/in").collect()
+    assert {row.dataset_id for row in found} == {*GOOD, "shrt-0004", "huge-0008"}
+    assert sorted(row[1:] for row in found if row.dataset_id == "huge-0008") == list(enumerate(lines, 1))
+
+
+def test_a_file_that_cannot_be_read_is_a_problem(spark, raw):
+    # Made up for the test: a checksum file that makes the file system refuse the data.
+    Path(raw[1], ".year-0001.tsv.gz.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    profiling.profile_lake(spark, *raw)
+    assert "year-0001.tsv.gz" in text_lines(f"{raw[2]}/problems")
+    assert stored_ids(spark, raw[2]) == ["head-0003", "mixed +02"]
+
+
+def test_only_the_listed_files_are_opened(spark, raw, monkeypatch):
+    scans, unpack = [], archives.unpack_files
+    monkeypatch.setattr(archives, "unpack_files", lambda packed: scans.append(packed) or unpack(packed))
+    found = read_lake_folder(spark, raw[1], only=spark.createDataFrame([("mixed +02",)], "dataset_id string"))
+    assert {row.dataset_id for row in found.collect()} == {"mixed +02"}
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1"}):
+        assert scans[0].select("value").rdd.getNumPartitions() == 1
+
+
+def test_a_failed_rerun_keeps_the_old_profiles(spark, raw):
+    profiling.profile_lake(spark, *raw)
+    failing = spark.range(1).select(F.raise_error("a crash made up for the test").cast("string").alias("dataset_id"))
+    with pytest.raises(Exception, match="made up for the test"):
+        replace_profiles(failing, f"{raw[2]}/profiles")
+    assert stored_ids(spark, raw[2]) == GOOD
 
 
 @pytest.mark.parametrize("stop_after", [0, 2])
@@ -134,8 +176,8 @@ def test_the_problems_of_a_full_run_can_be_retried(spark, raw):
     _, lake, output = raw
     profiling.profile_lake(spark, *raw)
     # Made up for the test: a retry that crashed before it finished.
-    Path(output, "profiles", "batch-crashed").mkdir()
-    Path(output, "profiles", "batch-crashed", "part-0.json").write_text('{"dataset_id": "gone-0007", "columns": []}')
+    Path(edition(output), "batch-crashed").mkdir()
+    Path(edition(output), "batch-crashed", "part-0.json").write_text('{"dataset_id": "gone-0007", "columns": []}')
 
     profiling.resume_profiling(spark, f"{output}/problems", lake, output, pad_short_rows=True, n_batches=1)
     assert stored_ids(spark, output) == sorted([*GOOD, "shrt-0004"])
@@ -162,7 +204,7 @@ def test_stored_lists_are_those_of_the_single_statistics(spark, data_dir, tmp_pa
     inputs = [table_path(data_dir, table) for table in ("lake_catalog", "lake_lines")]
     profiling.profile_lake(spark, *inputs, str(tmp_path))
 
-    documents, found = json_documents(f"{tmp_path}/profiles"), []
+    documents, found = json_documents(edition(tmp_path)), []
     for document in documents:
         for index, column in enumerate(document["columns"]):
             texts = next((entry for entry in column["data_type"] if entry["type"] == "TEXT"), {})
