@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.functions.cells import cell_number, cell_type
@@ -12,7 +12,7 @@ from lakesift.operators.filters import where_computed
 from lakesift.operators.lookup import Lookup
 from lakesift.workspace import spread
 
-# Headers are looked for up to this line number first, which lets a scan skip the bulk of a large file.
+# Headers are looked for up to this line number first, which keeps the bulk of the text out of that aggregation.
 OPENING_LINES = 32
 
 
@@ -31,23 +31,26 @@ class Lake:
         self.key = key
         self.column_key = [key, "column_index"]
         self._quoted = quoted
-        filled = lines.where(F.col("line_text") != "")
-        self._lines = spread(filled, key, F.shiftright("line_no", 9))
-
-        extents = lines.groupBy(key).agg(F.count("*").alias("n_lines"), F.max("line_no").alias("last_line_no"))
-        if only is not None:
-            extents = extents.join(only, key, "left_semi")
-        files = self._with_headers(extents, filled.where(F.col("line_no") <= OPENING_LINES))
+        self._lines = spread(lines.where(F.col("line_text") != ""), key, F.shiftright("line_no", 9))
+        files = self._describe_files(lines, only, searched=F.col("line_no") <= OPENING_LINES)
         if files.measures["n_with_blank_opening"]:
-            files = self._with_headers(extents, filled)
+            files = self._describe_files(lines, only, searched=F.lit(True))
         self.files = files.select(key, "header", "n_lines")
 
-    def _with_headers(self, extents: DataFrame, searched: DataFrame) -> Lookup:
-        first_lines = searched.groupBy(self.key).agg(F.min_by("line_text", "line_no").alias("header"))
-        headers = first_lines.withColumn("header", split_fields(F.col("header"), self._quoted))
-        blank_opening = F.col("header").isNull() & (F.col("last_line_no") > OPENING_LINES)
-        files = extents.join(headers.hint("merge"), self.key, "left")
-        return Lookup(files, n_with_blank_opening=F.count_if(blank_opening))
+    def _describe_files(self, lines: DataFrame, only: DataFrame | None, searched: Column) -> Lookup:
+        """Count each file's lines and find its header among the ``searched`` ones, in one pass."""
+        position = F.when(F.col("line_text") != "", F.col("line_no")).alias("position")
+        # Spark would merge a plain projection into the aggregation, and then sort the lines with all their text.
+        text = F.explode(F.array(F.when(searched, F.col("line_text")))).alias("text")
+        files = lines.select(self.key, position, text).groupBy(self.key).agg(
+            F.count("*").alias("n_lines"),
+            F.count("position").alias("n_filled"),
+            F.min_by("text", "position").alias("text"),
+        )
+        if only is not None:
+            files = files.join(only, self.key, "left_semi")
+        headed = files.withColumn("header", split_fields(F.col("text"), self._quoted)).drop("text")
+        return Lookup(headed, n_with_blank_opening=F.count_if(F.isnull("header") & (F.col("n_filled") > 0)))
 
     def columns(self) -> DataFrame:
         """Give ``(key, column_index, column_name)`` for every header field, also of files without rows."""
@@ -59,7 +62,7 @@ class Lake:
 
     def records(self) -> DataFrame:
         """Give every non-blank line with its ``fields``, ``is_header`` and the columns of ``files``."""
-        lines = self.files.onto(self._lines, self.key)
+        lines = self.files.onto(self._lines, self.key, n_facts="n_lines")
         split = lines.withColumn("fields", split_fields(F.col("line_text"), self._quoted))
         return split.withColumn("is_header", F.col("fields") == F.col("header"))
 
@@ -79,12 +82,13 @@ class Lake:
         """Give ``(key, column_index, cell_value, n)``: how often each raw value occurs."""
         return count_values(self.cells(filler), self.column_key)
 
-    def named_columns(self, names: Mapping[str, str]) -> DataFrame:
-        """Pick columns by header name, as ``{output name: header name}``, from the files that have all.
+    def named_columns(self, names: Mapping[str, str], needed: Sequence[str] | None = None) -> DataFrame:
+        """Pick columns by header name, as ``{output name: header name}``, from the files that have the ``needed`` ones.
 
-        The columns may stand anywhere, and of a repeated name the first counts.
+        By default all are needed; one that is not is null where it is absent. The columns may stand anywhere,
+        and of a repeated name the first counts.
         """
-        has_all = F.size(F.array_except(F.lit(list(names.values())), F.col("header"))) == 0
+        has_all = F.size(F.array_except(F.lit([names[alias] for alias in needed or names]), F.col("header"))) == 0
         picked = [
             F.get("cells", (F.array_position("header", name) - 1).cast("int")).alias(alias)
             for alias, name in names.items()

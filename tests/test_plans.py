@@ -64,6 +64,20 @@ def test_more_files_and_columns_need_no_more_jobs(spark, tmp_path):
     assert 0 < jobs_for(60) <= jobs_for(2)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_profile_reads_the_lines_twice_at_most(spark, sample_dir, broadcast_limit):
+    lines, n_read = read_table(spark, sample_dir, "lake_lines"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        profile_files(Lake(lines.mapInArrow(counted, lines.schema))).collect()
+    assert n_read.value <= 2 * lines.count()
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     return SimpleNamespace(sparkContext=context, conf=settings)
