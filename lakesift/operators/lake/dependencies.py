@@ -1,15 +1,21 @@
 """Columns whose value determines another column of their file."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.functions.numbers import at_most
+from lakesift.operators.lake.blocks import code_matrix, short_form
 from lakesift.operators.lake.cells import Lake
 from lakesift.operators.lookup import Lookup
 from lakesift.workspace import materialize
 
+_PAIR = ["from_index", "to_index"]
+
 
 def functional_dependencies(
     lake: Lake,
@@ -24,6 +30,10 @@ def functional_dependencies(
     is not considered. Most other pairs are ruled out by the columns' own counts, before any row is
     looked at twice: each extra value of the second column costs a row, and so does each row by which
     the first column's commonest value outnumbers the second's.
+
+    Then every task counts violations within the blocks of rows that it holds, without a shuffle. Their sum
+    is a lower bound, and the exact count for a file in one block. Only the pairs that this leaves open are
+    counted over all rows.
     """
     key, n_rows = lake.key, F.col("n_rows")
     counts = [F.sum("n").alias("n_rows"), F.count("*").alias("distinct"), F.max("n").alias("commonest")]
@@ -36,13 +46,44 @@ def functional_dependencies(
     targets = side("to", at_most(F.col("commonest"), max_constant, n_rows))
     certain = F.greatest(F.col("to_distinct") - F.col("from_distinct"), F.col("from_commonest") - F.col("to_commonest"))
     possible = (F.col("from_index") != F.col("to_index")) & at_most(certain, max_violations, n_rows)
-    pair = [key, "from_index", "to_index"]
-    candidates = Lookup(sources.join(targets, [key, "n_rows"]).where(possible).select(*pair))
+    pair = [key, *_PAIR]
+    candidates = materialize(sources.join(targets, [key, "n_rows"]).where(possible).select(*pair, "n_rows"))
 
-    values = [F.get("cells", F.col(f"{name}_index")).alias(f"{name}_value") for name in ("from", "to")]
-    together = candidates.onto(lake.rows().select(key, "cells"), key).groupBy(*pair, *values).count()
+    rows, is_tolerable = lake.rows().select(key, "cells"), at_most(F.col("n_violations"), max_violations, n_rows)
+    sums = _violations_in_blocks(candidates, rows, key).groupBy(*pair).agg(
+        F.sum("n_violations").alias("n_violations"), (F.count("*") == 1).alias("is_exact")
+    )
+    left = Lookup(candidates.join(sums, pair).where(is_tolerable))
+
+    values = [short_form(F.get("cells", F.col(f"{name}_index"))).alias(f"{name}_value") for name in ("from", "to")]
+    together = left.where(~F.col("is_exact")).select(*pair).onto(rows, key).groupBy(*pair, *values).count()
     per_value = together.groupBy(*pair, "from_value").agg(F.sum("count").alias("n"), F.max("count").alias("kept"))
     measured = per_value.groupBy(*pair).agg(
         F.sum("n").alias("n_rows"), F.sum(F.col("n") - F.col("kept")).alias("n_violations")
     )
-    return measured.where(at_most(F.col("n_violations"), max_violations, n_rows))
+    return measured.where(is_tolerable).unionByName(left.rows.where("is_exact").drop("is_exact"))
+
+
+def _violations_in_blocks(candidates: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Count the violations of each pair among the rows of a file that arrive in one batch."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            files = batch[key].dictionary_encode().indices.to_numpy()
+            found = []
+            for block in np.split(np.argsort(files, kind="stable"), np.cumsum(np.bincount(files))[:-1]):
+                first = block[0]
+                codes = code_matrix(batch["cells"].take(block).flatten(), len(batch["cells"][first]))
+                sources, targets = (batch[side][first].as_py() for side in _PAIR)
+                found += [(first, a, b, _violations(codes[a], codes[b])) for a in sources for b in targets if a != b]
+            firsts, *columns = np.array(found, np.int64).T
+            yield pa.record_batch([batch[key].take(firsts), *columns], [key, *_PAIR, "n_violations"])
+
+    sides = Lookup(candidates.groupBy(key).agg(*(F.collect_set(side).alias(side) for side in _PAIR)))
+    schema = f"{key} {dict(rows.dtypes)[key]}, from_index bigint, to_index bigint, n_violations bigint"
+    return sides.onto(rows, key).mapInArrow(count, schema)
+
+
+def _violations(source: np.ndarray, target: np.ndarray) -> int:
+    pairs, counts = np.unique(source << 32 | target, return_counts=True)
+    return len(source) - np.maximum.reduceat(counts, np.flatnonzero(np.diff(pairs >> 32, prepend=-1))).sum()

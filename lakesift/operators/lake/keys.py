@@ -7,13 +7,15 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.operators.lake.cells import Lake
+from lakesift.operators.lake.blocks import code_matrix, joint_codes, short_form
+from lakesift.operators.lake.cells import Lake, count_values
 from lakesift.operators.lake.statistics import completeness
 from lakesift.operators.lookup import Lookup
-from lakesift.workspace import materialize_measured
+from lakesift.workspace import materialize, materialize_measured
 
 MAX_KEY_SIZE = 3
 # About this many cells of a file, of at most 64 bytes each, are examined together to rule combinations out.
@@ -30,80 +32,68 @@ def key_candidates(lake: Lake) -> DataFrame:
 def minimal_composite_keys(lake: Lake, trial_cells: int = TRIAL_CELLS) -> DataFrame:
     """List the unique column sets of the smallest size, for the files in which that size is 2 or 3.
 
-    Forty columns make ten thousand triples, too many to try on every row. But two rows that agree
-    rule a set out for good, so a bounded trial part of each file proposes the smallest sets that it
-    cannot rule out. For a file that fits into its trial, that is the answer. For a larger one Spark
-    tests the proposals on all rows; if all fail, the rows that refuted them join the trial, which then
-    proposes larger sets. The result is exact, after at most three such passes.
+    Forty columns make ten thousand triples, too many to try on every row. But two rows that agree, *twins*,
+    rule a set out for good, so a bounded trial part of each file proposes the smallest sets that it cannot
+    rule out. For a file that fits into its trial, that is the answer. For a larger one, sets whose columns
+    have too few values between them are dropped, and the rest are tested on all rows, size by size.
+    The result is exact.
     """
     key = lake.key
     n_parts = F.ceil(F.col("n_lines") * F.size("header") / trial_cells)
-    in_trial = F.pmod(F.xxhash64("line_no"), n_parts) == 0
-    rows = lake.rows().select(key, "line_no", "cells", in_trial.alias("in_trial"))
-    files = lake.files.rows.where(F.size("header") > 1)
-    files = files.select(key, F.size("header").alias("width"), (n_parts == 1).alias("is_whole"))
-
-    found = []
-    trial = rows.where("in_trial").select(key, "cells")
-    twins = None
-    for _ in range(MAX_KEY_SIZE):
-        proposed, measured = materialize_measured(_propose(files, trial, key), n_open=F.count_if(~F.col("is_whole")))
-        found.append(proposed.where("is_whole").select(key, "columns", "n_rows"))
-        if not measured["n_open"]:
-            break
-        tested = _test_on_all_rows(proposed.where(~F.col("is_whole")), rows, key)
-        verdicts, measured = materialize_measured(tested, n_open=F.count_if("all_failed"))
-        found.append(verdicts.where(F.col("twins").isNull()).select(key, "columns", "n_rows"))
-        if not measured["n_open"]:
-            break
-        failed = verdicts.where("all_failed").select(key, "twins")
-        twins = failed if twins is None else failed.union(twins.join(failed, key, "left_semi"))
-        files = files.join(failed, key, "left_semi")
-        trial = _trial_with_twins(rows, twins, key)
+    rows = lake.rows().select(key, "cells", (F.pmod(F.xxhash64("line_no"), n_parts) == 0).alias("in_trial"))
+    files = lake.files.rows.select(key, F.size("header").alias("width"), n_parts.alias("n_parts")).where("width > 1")
+
+    is_large = F.col("n_parts") > 1
+    proposed, measured = materialize_measured(_propose(files, rows, key, 1), n_open=F.count_if(is_large))
+    keys = proposed.where(~is_large & (F.size("columns") > 1)).select(key, "columns", "n_rows")
+    if measured["n_open"]:
+        keyless = _without_single_key(Lookup(files.join(proposed.where(is_large), key, "left_semi")), rows, key)
+        for size in range(2, MAX_KEY_SIZE + 1):
+            sets = _propose(keyless.rows, keyless.onto(rows, key, "left_semi"), key, size).select(key, "columns")
+            unique = _unique_sets(sets.where(F.size("columns") == size).join(keyless.rows, key), rows, key)
+            keys, keyless = keys.union(unique), Lookup(keyless.rows.join(unique, key, "left_anti"))
 
     indexes = F.concat_ws(",", F.col("columns").cast("array<string>")).alias("column_indexes")
-    keys = reduce(DataFrame.union, found).select(key, indexes, F.size("columns").alias("key_size"), "n_rows")
-    return keys.where(F.col("key_size") > 1)
+    return keys.select(key, indexes, F.size("columns").alias("key_size"), "n_rows")
 
 
-def _propose(files: DataFrame, trial: DataFrame, key: str) -> DataFrame:
-    """Give ``(key, is_whole, columns, n_rows)`` for the smallest sets that are unique in each file's trial rows."""
+def _propose(files: DataFrame, rows: DataFrame, key: str, min_size: int) -> DataFrame:
+    """Give ``(key, n_parts, columns, n_rows)`` for the smallest sets that are unique in each file's trial rows."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row, (width, cells) in enumerate(zip(batch["width"].to_pylist(), batch["cells"])):
-                codes = cells.values.dictionary_encode().indices.to_numpy().reshape(-1, width)
-                found += [(row, columns, len(codes)) for columns in smallest_unique_sets(codes)]
+                codes = code_matrix(cells.values, width)
+                found += [(row, columns, codes.shape[1]) for columns in smallest_unique_sets(codes, min_size)]
             if found:
                 rows, columns, n_rows = map(list, zip(*found))
-                named = {name: batch[name].take(rows) for name in (key, "is_whole")}
+                named = {name: batch[name].take(rows) for name in (key, "n_parts")}
                 yield pa.record_batch({**named, "columns": pa.array(columns, pa.list_(pa.int32())), "n_rows": n_rows})
 
-    digests = F.transform("cells", lambda cell: F.when(F.octet_length(cell) < 64, cell).otherwise(F.sha2(cell, 256)))
-    gathered = trial.groupBy(key).agg(F.flatten(F.collect_list(digests)).alias("cells"))
+    trial = rows.where("in_trial").groupBy(key)
+    gathered = trial.agg(F.flatten(F.collect_list(F.transform("cells", short_form))).alias("cells"))
     trials = files.join(gathered.hint("merge"), key, "left").withColumn("cells", F.coalesce("cells", F.array()))
-    schema = f"{key} {dict(files.dtypes)[key]}, is_whole boolean, columns array<int>, n_rows bigint"
-    return trials.mapInArrow(search, schema)
+    schema = f"{key} {dict(files.dtypes)[key]}, n_parts bigint, columns array<int>, n_rows bigint"
+    return trials.select(key, "n_parts", "width", "cells").mapInArrow(search, schema)
 
 
-def smallest_unique_sets(codes: np.ndarray) -> list[tuple[int, ...]]:
-    """List the smallest sets of up to ``MAX_KEY_SIZE`` columns in which no two rows of a matrix agree."""
-    width = codes.shape[1]
-    if _twin_rows(codes) is not None:
+def smallest_unique_sets(codes: np.ndarray, min_size: int = 1) -> list[tuple[int, ...]]:
+    """List the smallest sets of ``min_size`` to ``MAX_KEY_SIZE`` columns of a code matrix that have no twins."""
+    if _twins(codes) is not None:
         return []
     # Bit i of a column tells whether the i-th pair of twins found so far agrees in that column.
-    agreement, n_twins = [0] * width, 0
-    for size in range(1, MAX_KEY_SIZE + 1):
+    agreement, n_twins = [0] * len(codes), 0
+    for size in range(min_size, MAX_KEY_SIZE + 1):
         unique = []
-        for columns in combinations(range(width), size):
+        for columns in combinations(range(len(codes)), size):
             if reduce(and_, (agreement[column] for column in columns)):
                 continue
-            twins = _twin_rows(codes[:, columns])
+            twins = _twins(codes[list(columns)])
             if twins is None:
                 unique.append(columns)
                 continue
-            for column in np.flatnonzero(np.equal(*codes[twins])):
+            for column in np.flatnonzero(np.equal(*codes[:, twins].T)):
                 agreement[column] |= 1 << n_twins
             n_twins += 1
         if unique:
@@ -111,26 +101,71 @@ def smallest_unique_sets(codes: np.ndarray) -> list[tuple[int, ...]]:
     return []
 
 
-def _twin_rows(codes: np.ndarray) -> np.ndarray | None:
-    order = np.lexsort(codes.T)
-    equal = np.flatnonzero((codes[order[1:]] == codes[order[:-1]]).all(axis=1))
-    return order[equal[0] : equal[0] + 2] if len(equal) else None
+def _twins(columns: np.ndarray) -> np.ndarray | None:
+    joint = joint_codes(columns)
+    in_order = np.sort(joint)
+    repeated = in_order[1:][in_order[1:] == in_order[:-1]]
+    return np.flatnonzero(joint == repeated[0])[:2] if len(repeated) else None
 
 
-def _test_on_all_rows(proposed: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Give each proposal ``n_rows``, the line numbers of two ``twins`` that refute it, and ``all_failed``."""
-    tried = Lookup(proposed.select(key, "columns")).onto(rows.drop("in_trial"), key)
-    values = [F.get("cells", F.get("columns", place)).alias(f"value_{place}") for place in range(MAX_KEY_SIZE)]
-    groups = tried.groupBy(key, "columns", *values).agg(
-        F.count("*").alias("n"), F.array(F.min("line_no"), F.max("line_no")).alias("lines")
-    )
-    verdicts = groups.groupBy(key, "columns").agg(
-        F.sum("n").alias("n_rows"), F.min(F.when(F.col("n") > 1, F.col("lines"))).alias("twins")
-    )
-    return verdicts.withColumn("all_failed", F.bool_and(F.col("twins").isNotNull()).over(Window.partitionBy(key)))
+def _without_single_key(files: Lookup, rows: DataFrame, key: str) -> Lookup:
+    """Keep the files in which no column is unique, with ``n_rows`` and each column's ``distinct`` and ``commonest``."""
+    cells = files.onto(rows, key, "left_semi").select(key, F.posexplode("cells").alias("column_index", "cell_value"))
+    counts = [F.sum("n").alias("n_rows"), F.count("*").alias("distinct"), F.max("n").alias("commonest")]
+    columns = count_values(cells, [key, "column_index"]).groupBy(key, "column_index").agg(*counts)
+    in_order = F.sort_array(F.collect_list(F.struct("column_index", "distinct", "commonest")))
+    per_file = columns.groupBy(key, "n_rows").agg(in_order.alias("each"))
+    keyless = per_file.select(key, "n_rows", "each.distinct", "each.commonest").where(F.array_min("commonest") > 1)
+    return Lookup(keyless.join(files.rows, key))
+
+
+def _unique_sets(sets: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Keep ``(key, columns, n_rows)`` for the proposed sets that have no twins in the whole file.
+
+    Twins agree in every column of their set. So the rows are dealt into parts by one of them, the *lead*, and
+    each part tests all sets with that lead: a row is copied once per lead, not once per set. A lead whose
+    commonest value would overfill a part is salted. Its parts can then only rule sets out, and the few that
+    are left are counted by Spark.
+    """
+
+    def of_columns(counts: str) -> Column:
+        return F.transform("columns", lambda column: F.get(counts, column))
+
+    n_combinations = F.aggregate(of_columns("distinct"), F.lit(1.0), lambda product, distinct: product * distinct)
+    evenest = F.array_min(F.arrays_zip(of_columns("commonest").alias("commonest"), "columns"))
+    n_salts = F.ceil(evenest["commonest"] * F.col("n_parts") / F.col("n_rows")).alias("n_salts")
+    possible = sets.where(n_combinations >= F.col("n_rows"))
+    led = materialize(possible.select(key, "columns", "n_rows", "n_parts", evenest["columns"].alias("lead"), n_salts))
 
+    is_salted = F.col("n_salts") > 1
+    unrefuted = led.join(_refute_in_parts(led, rows, key), [key, "columns"], "left_anti")
+    left, measured = materialize_measured(unrefuted, n_unsure=F.count_if(is_salted))
+    if measured["n_unsure"]:
+        left = materialize(left.join(_refute_by_counting(left.where(is_salted), rows, key), [key, "columns"], "anti"))
+    return left.select(key, "columns", "n_rows")
 
-def _trial_with_twins(rows: DataFrame, twins: DataFrame, key: str) -> DataFrame:
-    lines = twins.groupBy(key).agg(F.array_distinct(F.flatten(F.collect_list("twins"))).alias("twin_lines"))
-    wanted = F.col("in_trial") | F.array_contains("twin_lines", F.col("line_no"))
-    return Lookup(lines).onto(rows, key).where(wanted).select(key, "cells")
+
+def _refute_in_parts(sets: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    def refute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (used, tried, lines) in enumerate(zip(batch["used"].to_pylist(), batch["sets"], batch["lines"])):
+                codes = code_matrix(pc.split_pattern(lines.values, "\n").flatten(), len(used))
+                has_twins = [_twins(codes[places]) is not None for places in np.searchsorted(used, tried.as_py())]
+                refuted = tried.values.filter(has_twins)
+                yield pa.record_batch({key: batch[key].take(np.full(len(refuted), row)), "columns": refuted})
+
+    by_lead = sets.groupBy(key, "lead", "n_parts", "n_salts").agg(F.collect_list("columns").alias("sets"))
+    leads = Lookup(by_lead.withColumn("used", F.sort_array(F.array_distinct(F.flatten("sets")))))
+    shortened = rows.select(key, F.xxhash64("cells").alias("row_hash"), F.transform("cells", short_form).alias("cells"))
+    copies = leads.select(key, "lead", "n_parts", "n_salts", "used").onto(shortened, key)
+    part = F.pmod(F.xxhash64(F.get("cells", F.col("lead")), F.pmod("row_hash", "n_salts")), "n_parts")
+    line = F.array_join(F.transform("used", lambda column: F.get("cells", column)), "\n")
+    parts = copies.groupBy(key, "lead", part).agg(F.collect_list(line).alias("lines"))
+    tested = leads.onto(parts, [key, "lead"]).select(key, "used", "sets", "lines")
+    return tested.mapInArrow(refute, sets.select(key, "columns").schema.simpleString()).distinct()
+
+
+def _refute_by_counting(sets: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    values = F.transform("columns", lambda column: short_form(F.get("cells", column)))
+    counted = Lookup(sets.select(key, "columns")).onto(rows, key).groupBy(key, "columns", values).count()
+    return counted.where(F.col("count") > 1).select(key, "columns").distinct()

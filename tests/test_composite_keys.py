@@ -1,5 +1,6 @@
 """Composite keys against trying every combination on every row."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -9,7 +10,7 @@ from lakesift.operators.lake.cells import Lake
 from lakesift.plans.lake import queries
 from lakesift.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 
 def expected_keys(data_dir):
@@ -32,3 +33,22 @@ def test_smallest_keys(spark, data_dir):
 def test_files_larger_than_their_trial_have_the_same_keys(spark, data_dir, trial_cells):
     found = keys.minimal_composite_keys(Lake(read_table(spark, data_dir, "lake_lines")), trial_cells)
     assert_same_rows(found.collect(), expected_keys(data_dir))
+
+
+def test_wide_files_whose_twins_are_rare(spark, tmp_path):
+    chance = random.Random(5)
+    makers = {
+        "even": lambda: chance.randrange(60),
+        "pairs": lambda: chance.randrange(400),
+        "skewed": lambda: max(0, chance.randrange(-12, 120)),
+    }
+    lines = [
+        (name, line_no, "\t".join(f"{make()}" if line_no else f"column {index}" for index in range(12)))
+        for name, make in makers.items()
+        for line_no in range(900)
+    ]
+    data_dir = write_tables(tmp_path, lake_lines=lines)
+    expected = expected_keys(data_dir)
+    assert {row[0] for row in expected} == set(makers)
+    found = keys.minimal_composite_keys(Lake(read_table(spark, data_dir, "lake_lines")), trial_cells=600)
+    assert_same_rows(found.collect(), expected)
