@@ -1,20 +1,13 @@
 """Cluster neighbourhoods by their mix of complaint types."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesift.operators.complaints.counts import ZIP_CODES, count_types
-from lakesift.workspace import materialize
-
-RESTARTS = 40
-# The matrix of dot products, one number per pair of codes, is held in memory.
-MAX_CODES = 2000
-# Shares are cut to this many binary places. Their dot products are then exact, in any order of adding.
-_SHARE_BITS = 26
+from lakesift.operators.k_means import k_means
+from lakesift.workspace import materialize, materialize_counted
 
 
 def cluster_zip_codes(
@@ -24,97 +17,27 @@ def cluster_zip_codes(
 
     Returns ``(incident_zip, n, cluster_id, distance)``, where a cluster is named after its smallest
     code, and the mean vectors ``(cluster_id, complaint_type, mean_share)``.
-
-    Complaints and types grow with the data, but the list of codes does not. So Spark reduces the data
-    to the dot products between codes, which are all that k-means needs. Many restarts then cost
-    nothing, where each restart of a distributed k-means would be dozens of jobs.
     """
-    if len(zip_codes) > MAX_CODES:
-        raise ValueError(f"At most {MAX_CODES} codes can be clustered.")
-    zip_codes = sorted(zip_codes)
     counts = materialize(count_types(requests.where(F.col("incident_zip").isin(*zip_codes)), "incident_zip"))
-    # Each table that is broadcast here has at most one row per code.
-    totals = F.broadcast(counts.groupBy("incident_zip").agg(F.sum("n").alias("total")))
-    shares = counts.join(totals, "incident_zip").withColumn("share", F.col("n") / F.col("total"))
-
-    products = _dot_products(shares, zip_codes)
-    present = np.flatnonzero(products.diagonal())
-    labels = best_k_means(products[np.ix_(present, present)], n_clusters)
-    codes = pa.array(zip_codes).take(present)
-    _, first_members, sizes = np.unique(labels, return_index=True, return_counts=True)
-    membership = {"incident_zip": codes, "cluster_id": codes.take(first_members[labels]), "size": sizes[labels]}
-    clusters = requests.sparkSession.createDataFrame(pa.table(membership))
-
-    clustered = shares.join(F.broadcast(clusters), "incident_zip")
-    mean_share = (F.sum("share") / F.max("size")).alias("mean_share")
-    means = materialize(clustered.groupBy("cluster_id", "complaint_type").agg(mean_share))
-    return _distances(shares, clusters, means), means
-
-
-def _distances(shares: DataFrame, clusters: DataFrame, means: DataFrame) -> DataFrame:
-    expected = means.join(F.broadcast(clusters), "cluster_id")
-    compared = expected.join(shares, ["incident_zip", "complaint_type"], "left").fillna(0, ["share", "n"])
-    distance = F.sqrt(F.sum(F.pow(F.col("share") - F.col("mean_share"), 2)))
-    per_code = compared.groupBy("incident_zip", "cluster_id").agg(F.sum("n").alias("n"), distance.alias("distance"))
-    return per_code.select("incident_zip", "n", "cluster_id", "distance")
-
-
-def _dot_products(shares: DataFrame, zip_codes: Sequence[str]) -> np.ndarray:
-    """Each task multiplies out the types that it holds, and Spark adds the tasks' matrices up."""
-    size = len(zip_codes)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for batch in batches:
-            dense = np.zeros((batch.num_rows, size))
-            rows, codes = batch["codes"].value_parent_indices(), batch["codes"].flatten()
-            dense[rows.to_numpy(), codes.to_numpy()] = batch["shares"].flatten().to_numpy()
-            total += dense.T @ dense
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "product": total.flat[cells]})
-
-    code = F.array_position(F.lit(list(zip_codes)), F.col("incident_zip")) - 1
-    entry = F.struct(code.alias("codes"), F.ceil(F.col("share") * 2**_SHARE_BITS).alias("shares"))
-    per_type = shares.groupBy("complaint_type").agg(F.collect_list(entry).alias("entries"))
-    parts = per_type.select("entries.codes", "entries.shares").mapInArrow(multiply, "cell long, product double")
-    summed = parts.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    products = np.zeros((size, size))
-    products.flat[summed["cell"].to_numpy()] = summed["product"].to_numpy()
-    return products
-
-
-def best_k_means(products: np.ndarray, n_clusters: int, restarts: int = RESTARTS) -> np.ndarray:
-    """Label points, given by their dot products, with the best of several seeded k-means++ runs.
-
-    No cluster is empty, and there are fewer than ``n_clusters`` only if there are fewer distinct points.
-    """
-    if not len(products):
-        return np.zeros(0, dtype=int)
-    random = np.random.default_rng(0)
-    squared = (products.diagonal()[:, None] - products) + (products.diagonal()[None, :] - products)
-    runs = [_refine(squared, _seed(squared, n_clusters, random)) for _ in range(restarts)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _seed(squared: np.ndarray, n_clusters: int, random: np.random.Generator) -> np.ndarray:
-    centres = [random.integers(len(squared))]
-    while len(centres) < n_clusters and (gaps := squared[centres].min(axis=0)).any():
-        centres.append(random.choice(len(squared), p=gaps / gaps.sum()))
-    return squared[centres].argmin(axis=0)
-
-
-def _refine(squared: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """Move one point at a time, as long as that lowers the sum of squares (Hartigan's method)."""
-    points = np.arange(len(labels))
-    members = np.eye(labels.max() + 1)[labels]
-    while True:
-        sizes, to_members = members.sum(axis=0), squared @ members
-        spread = (members * to_members).sum(axis=0) / (2 * sizes)
-        to_mean = (to_members - spread) / sizes
-        staying = sizes[labels] - 1
-        saved = to_mean[points, labels] * (staying > 0) * (staying + 1) / np.maximum(staying, 1)
-        gain = (saved[:, None] - to_mean * sizes / (sizes + 1)) * (1 - members)
-        point, target = np.unravel_index(gain.argmax(), gain.shape)
-        if gain[point, target] <= 1e-9 * spread.sum():
-            return spread.sum(), labels
-        members[point, labels[point]], members[point, target], labels[point] = 0, 1, target
+    # The types are the dimensions of a vector, so there are few enough to number in one place.
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("complaint_type")) - 1
+    types, n_types = materialize_counted(counts.select("complaint_type").distinct().withColumn("place", place))
+    clustered = materialize(k_means(_mixes(counts.join(types, "complaint_type"), n_types), "incident_zip", n_clusters))
+
+    clusters = clustered.groupBy("cluster").agg(
+        F.min("incident_zip").alias("cluster_id"), F.any_value("centre").alias("mean")
+    )
+    members = clustered.join(clusters, "cluster").select("incident_zip", "n", "cluster_id", "distance")
+    shares = clusters.select("cluster_id", F.posexplode("mean").alias("place", "mean_share"))
+    means = shares.where(F.col("mean_share") > 0).join(types, "place")
+    return members, means.select("cluster_id", "complaint_type", "mean_share")
+
+
+def _mixes(counts: DataFrame, n_types: int) -> DataFrame:
+    """Give each code its number of rows ``n`` and the ``vector`` of its shares."""
+    per_code = counts.groupBy("incident_zip").agg(
+        F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("counts")
+    )
+    places = F.sequence(F.lit(0), F.lit(n_types - 1))
+    vector = F.transform(places, lambda place: F.coalesce(F.try_element_at("counts", place), F.lit(0)) / F.col("n"))
+    return per_code.select("incident_zip", "n", vector.alias("vector"))

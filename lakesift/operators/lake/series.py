@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.functions.dates import leading_date, month_number
-from lakesift.functions.numbers import heaviest
 from lakesift.functions.text import starts_like, strip_column
 from lakesift.operators.filters import where_computed
 from lakesift.operators.lake.cells import Lake, typed
@@ -15,7 +14,7 @@ ROW_COUNT = -1
 
 
 def monthly_series(lake: Lake, months: range, min_months: int) -> DataFrame:
-    """Give each dated file's rows per month, and the monthly mean of each of its numeric columns.
+    """Give each file's rows per month and the monthly mean of each numeric column, by each of its date columns.
 
     ``series`` names the file, its ``date_column`` and the ``measure``. ``months`` lists positions in
     the given range of month numbers, at least ``min_months`` of them, and ``levels`` the values there.
@@ -55,8 +54,7 @@ def _month(stripped: Column) -> Column:
 
 
 def _date_columns(lake: Lake, min_dates: int) -> DataFrame:
-    """Pick, as ``date_index``, each file's column with the most real dates."""
+    """List, as ``date_index``, every column with enough real dates for a series."""
     cells = lake.cells().withColumn("stripped", strip_column("cell_value"))
     dates = cells.groupBy(*lake.column_key).agg(F.count(_month(F.col("stripped"))).alias("n"))
-    best = heaviest("column_index", "n").alias("date_index")
-    return dates.where(F.col("n") >= min_dates).groupBy(lake.key).agg(best)
+    return dates.where(F.col("n") >= min_dates).select(lake.key, F.col("column_index").alias("date_index"))

@@ -109,3 +109,8 @@ def zip_complaint_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_complaint_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ZIP code, the three dated series of the lake that move most clearly with its complaints."""
     return explanations.explain_changes(_requests(spark, data_dir), Lake(read_table(spark, data_dir, "lake_lines")))
+
+
+def explain_changes_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same search as ``explain_complaint_changes``, in the lake's second folder of dated files."""
+    return explanations.explain_changes(_requests(spark, data_dir), Lake(read_table(spark, data_dir, "series_lines")))

@@ -18,6 +18,7 @@ REQUEST_TEXT_COLUMNS = (
 
 SCHEMAS = {
     "lake_lines": "dataset_id string, line_no bigint, line_text string",
+    "series_lines": "dataset_id string, line_no bigint, line_text string",
     "lake_catalog": "dataset_id string, title string",
     "finished_files": "file_name string, written_at timestamp_ntz",
     "lake_uploads": "upload_id bigint, file_name string, uploaded_at timestamp_ntz, gz_bytes binary",

@@ -8,6 +8,7 @@ import pytest
 
 from lakesift.jobs import complaints
 from lakesift.operators.complaints.counts import ZIP_CODES
+from lakesift.operators.k_means import k_means
 from lakesift.plans.complaints import queries
 from lakesift.sources.tables import table_path
 from tests.odd_tables import request
@@ -66,7 +67,25 @@ def test_equal_mixes_share_a_cluster(spark, tmp_path):
     assert_same_rows(found.collect(), expected)
 
 
-def test_planted_explanations_come_first(spark, tmp_path):
+def test_nearly_equal_mixes_stay_apart(spark, tmp_path):
+    mixes = {"10001": "a" * 10_000 + "b" * 10_001, "10002": "a" * 10_001 + "b" * 10_002}
+    rows = [request(0, "01/01/2012", kind=kind, zip_code=code) for code, kinds in mixes.items() for kind in kinds]
+    found = queries.zip_complaint_clusters(spark, write_tables(tmp_path, service_requests=rows))
+    assert sorted(row.cluster_id for row in found.collect()) == ["10001", "10002"]
+
+
+def test_clusters_repeat_under_any_partitioning(spark):
+    grid = [(number, [number % 7 / 7, number // 7 / 7]) for number in range(49)]
+    points = spark.createDataFrame(grid, "id int, vector array<double>")
+    one, many = (k_means(points.repartition(n), "id", 3, restarts=3).select("id", "cluster") for n in (1, 5))
+    assert_same_rows(one.collect(), many.collect())
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [(queries.explain_complaint_changes, "lake_lines"), (queries.explain_changes_by_series, "series_lines")],
+)
+def test_planted_explanations_come_first(spark, tmp_path, query, table):
     chance = random.Random(1)
     months = [(year, month) for year in range(2011, 2016) for month in range(1, 13)]
     cold, permits, unrelated = ([chance.randrange(20) for _ in months] for _ in range(3))
@@ -85,7 +104,10 @@ def test_planted_explanations_come_first(spark, tmp_path):
             "5\t99/99/2012",
             *[f"{30 - n}\t{year}-{month:02d}-01" for (year, month), n in zip(months, cold)],
         ],
-        "permits": ["Issued", *[date for date, n in zip(dates, permits) for _ in range(n)]],
+        "permits": [
+            "Filed\tIssued",
+            *[f"{chance.choice(dates)}\t{date}" for date, n in zip(dates, permits) for _ in range(n)],
+        ],
         "undated": ["Size", "1", "2"],
         **{
             f"noise {copy}": ["When\tAmount", *[f"{date}\t{chance.random():.3f}" for date in dates]]
@@ -94,9 +116,7 @@ def test_planted_explanations_come_first(spark, tmp_path):
     }
     lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts)]
 
-    found = queries.explain_complaint_changes(
-        spark, write_tables(tmp_path, service_requests=requests, lake_lines=lines)
-    )
+    found = query(spark, write_tables(tmp_path, service_requests=requests, **{table: lines}))
     significant = sorted(found.where("is_significant").collect())
     assert [(row.incident_zip, row.rank_no, row.dataset_id, row.date_column, row.measure) for row in significant] == [
         ("10001", 1, "weather", "Day", "mean of Degrees"),
