@@ -38,5 +38,5 @@ def follow(
         raise ValueError(f"Unknown stream {stream!r}; choose one of {', '.join(STREAMS)}.")
     rules = [load_classifier(spark, lexicons, keywords)] if STREAMS[stream] is SemanticHistograms else []
     job = STREAMS[stream](spark, output, *rules)
-    job.start(inbox, files_per_batch, interval).awaitTermination()
+    job.run(inbox, files_per_batch, interval)
     return job.result()

@@ -11,7 +11,6 @@ from lakesift.operators.ranking import top_k
 from lakesift.sources.batches import AppendTable, UpsertTable
 from lakesift.sources.tables import SCHEMAS
 from lakesift.streaming.job import StreamJob
-from lakesift.workspace import materialize
 
 EARLIEST_YEAR = 1900
 DAYS_UNTIL_LATE = 7
@@ -48,6 +47,25 @@ def _created_day() -> Column:
     return F.when(F.year(day) >= EARLIEST_YEAR, day)
 
 
+class UndatedRequests(StreamJob):
+    """Keeps every row that has no valid creation date, repeats included. It needs no state."""
+
+    table = "service_requests"
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.rows = AppendTable(spark, output, SCHEMAS[self.table])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return rows.where(_created_day().isNull())
+
+    def store(self, batch: DataFrame, batch_no: int) -> None:
+        self.rows.write(batch, batch_no)
+
+    def result(self) -> DataFrame:
+        return self.rows.read()
+
+
 class DailyCounts(StreamJob):
     """Keeps, in ``daily_counts``, the distinct complaints per creation day and borough and how many came late.
 
@@ -55,8 +73,7 @@ class DailyCounts(StreamJob):
     of distinct marks, which only ever grow, whatever the order of arrival. However late a repeat comes
     it must be recognised, so the marks are never dropped; they are kept on disk, in RocksDB.
 
-    Rows without a valid date pass through the same aggregation as groups of their own, and are stored
-    in ``quarantine``, each once.
+    Rows without a valid date never enter that state: a stream of their own stores them in ``quarantine``.
     """
 
     table = "service_requests"
@@ -72,27 +89,25 @@ class DailyCounts(StreamJob):
         super().__init__(spark, output)
         schema = "created_day date, borough string, n_requests bigint, n_late bigint"
         self.counts = UpsertTable(spark, f"{output}/daily_counts", schema, ["created_day", "borough"])
-        self.quarantine = AppendTable(spark, f"{output}/quarantine", SCHEMAS[self.table])
+        self.quarantine = UndatedRequests(spark, f"{output}/quarantine")
+        self.companions = [self.quarantine]
 
     def transform(self, rows: DataFrame) -> DataFrame:
         day, mark = F.col("created_day"), F.col("mark")
         in_time = F.datediff(F.to_date("received_at"), day) <= DAYS_UNTIL_LATE
-        marks = rows.withColumn("created_day", _created_day()).select(
+        marks = rows.withColumn("created_day", _created_day()).where(day.isNotNull()).select(
             day,
             or_blank("borough").alias("borough"),
-            F.when(day.isNull(), F.struct(*rows.columns)).alias("undated"),
             "request_key",
             F.explode(F.when(in_time, F.lit(["seen", "in_time"])).otherwise(F.lit(["seen"]))).alias("mark"),
         )
         n_requests = F.count_if(mark == "seen")
-        return marks.dropDuplicates().groupBy(day, "borough", "undated").agg(
+        return marks.dropDuplicates().groupBy(day, "borough").agg(
             n_requests.alias("n_requests"), (n_requests - F.count_if(mark == "in_time")).alias("n_late")
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        changed = materialize(batch)
-        self.quarantine.write(changed.where(F.col("created_day").isNull()).select("undated.*"), batch_no)
-        self.counts.write(changed.where(F.col("created_day").isNotNull()), batch_no)
+        self.counts.write(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self.counts.read()

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder as the source, a checkpoint, and a sink that can be replayed."""
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +15,7 @@ class StreamJob(ABC):
 
     Spark records each batch in the checkpoint before it runs, and after a crash runs it again under
     the same number. ``store`` writes by that number, so every row takes effect exactly once.
+    ``companions`` are further jobs on the same folder that run beside this one.
     """
 
     table: str
@@ -23,6 +25,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
+        self.companions: list[StreamJob] = []
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Give the part of the work that Spark runs incrementally, with its state in the checkpoint."""
@@ -46,9 +49,19 @@ class StreamJob(ABC):
         with overridden(self.spark, self._state_partitions() | self.settings):
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
+    def run(self, inbox: str, files_per_batch: int | None = None, interval: str | None = None) -> None:
+        """Run the job and its companions until all have ended, or until one of them fails."""
+        with ExitStack() as stack:
+            running = []
+            for job in (self, *self.companions):
+                running.append(job.start(inbox, files_per_batch, interval))
+                stack.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that have landed since the last run, then stop."""
-        self.start(inbox, files_per_batch).awaitTermination()
+        self.run(inbox, files_per_batch)
 
     def _state_partitions(self) -> dict[str, str]:
         """State cannot be coalesced at run time, so one machine gets a partition per core, not Spark's 200."""

@@ -9,8 +9,10 @@ from lakesift.sources import batches
 from lakesift.sources.tables import read_table, table_path
 from lakesift.streaming.complaints import BoroughLeaders, DailyCounts, LatestRequests
 from lakesift.streaming.profiles import SemanticHistograms, TableProfile, UploadProfiles
+from lakesift.streaming.replay import replay
 from tests import brute_force
-from tests.support import assert_matches_statement, assert_same_rows, rows_of, stated
+from tests.odd_tables import request
+from tests.support import assert_matches_statement, assert_same_rows, rows_of, stated, write_tables
 
 
 def crash_and_restart(job, data_dir):
@@ -51,8 +53,15 @@ def test_daily_counts_quarantine_undated_rows(spark, odd_dir, tmp_path):
     undated = [
         row for row in stated(odd_dir, "dated_requests") if not row["created_day"] or row["created_day"].year < 1900
     ]
-    expected = {(row["request_key"], row["created_date"]) for row in undated}
-    assert_same_rows(job.quarantine.read().select("request_key", "created_date").collect(), expected)
+    expected = [(row["request_key"], row["created_date"]) for row in undated]
+    assert_same_rows(job.quarantine.result().select("request_key", "created_date").collect(), expected)
+
+
+def test_the_quarantine_keeps_repeats(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", service_requests=[request(1, "never")] * 3)
+    job = DailyCounts(spark, f"{tmp_path}/out")
+    assert replay(job, read_table(spark, data_dir, "service_requests"), n_deliveries=1).isEmpty()
+    assert job.quarantine.result().count() == 3
 
 
 def test_histograms_add_up_across_batches(spark, odd_dir, tmp_path):
