@@ -1,6 +1,6 @@
 """The semantic types, and the patterns that recognise five of them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,8 +52,12 @@ PATTERNS = {
     "zip_code": r"(?!00000)\d{5}(?!-?0000)",
 }
 
+# Types and their patterns, in the order in which they are tried. As pairs, a type may have several.
+Patterns = Mapping[str, str] | Sequence[tuple[str, str]]
 
-def pattern_type(term: Column, patterns: Mapping[str, str] = PATTERNS) -> Column:
+
+def pattern_type(term: Column, patterns: Patterns = PATTERNS) -> Column:
     """Name the first type whose pattern matches the start of a lower-cased value, or give null."""
-    tried = [F.when(starts_like(term, pattern), name) for name, pattern in patterns.items()]
+    pairs = patterns.items() if isinstance(patterns, Mapping) else patterns
+    tried = [F.when(starts_like(term, pattern), name) for name, pattern in pairs]
     return F.coalesce(*tried, F.lit(None).cast("string"))

@@ -1,6 +1,9 @@
 """Clean, cut and describe text values."""
 
-from pyspark.sql import Column
+from collections.abc import Callable
+from itertools import groupby
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Unicode White_Space and the separators U+001C to U+001F.
@@ -32,6 +35,42 @@ def json_pair(text: Column, count: Column, encoding: str) -> Column:
     return F.concat(opened, F.lit(", "), count.cast("string"), F.lit("]"))
 
 
+def escape_for(value: Column, encoding: str) -> Column:
+    r"""Write as ``\uXXXX`` what a CSV file in this encoding would lose, and a backslash that looks like such a code."""
+
+    def code(character: Column) -> Column:
+        as_json = F.to_json(F.array(character), {"writeNonAsciiCharacterAsCodePoint": "true"})
+        in_ascii = F.format_string("\\u%04X", F.ascii(character))
+        return F.when(F.ascii(character) < 0x80, in_ascii).otherwise(F.btrim(as_json, F.lit('[]"')))
+
+    return _rewrite(value, rf"[^{_character_ranges(encoding)}]|[\x00\r]|\\(?=u\p{{XDigit}}{{4}})", code)
+
+
+def unescape(value: Column) -> Column:
+    """Undo ``escape_for``."""
+
+    def characters(codes: Column) -> Column:
+        return F.from_json(F.concat(F.lit('["'), codes, F.lit('"]')), "array<string>")[0]
+
+    return _rewrite(value, r"(?:\\u\p{XDigit}{4})++", characters)
+
+
+def _rewrite(value: Column, pattern: str, replacement: Callable[[Column], Column]) -> Column:
+    replaced = F.transform(F.regexp_extract_all(value, F.lit(pattern), 0), lambda found: replacement(found))
+    return F.array_join(F.zip_with(F.split(value, pattern), replaced, lambda kept, new: F.concat_ws("", kept, new)), "")
+
+
+def _character_ranges(encoding: str) -> str:
+    """List for a character class what an encoding can hold. Java is asked, because its tables are not Python's."""
+    if encoding.upper().startswith("UTF"):
+        return r"\x{0}-\x{10ffff}"
+    charset = SparkSession.active()._jvm.java.nio.charset.Charset.forName(encoding)
+    everything = "".join("?" if 0xD800 <= at < 0xE000 else chr(at) for at in range(0x10000))
+    survivors = charset.decode(charset.encode(everything)).toString()
+    runs = (list(run) for held, run in groupby(range(0x10000), lambda at: survivors[at] == chr(at)) if held)
+    return "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
+
+
 def strip(value: Column | str) -> Column:
     """Remove white space of any kind from both ends; ``trim`` would remove only spaces."""
     return F.btrim(value, F.lit(WHITE_SPACE))

@@ -6,13 +6,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesift.functions.names import extract_column
+from lakesift.functions.patterns import SEMANTIC_TYPES
 from lakesift.jobs.vocabulary import load_classifier
+from lakesift.operators.ranking import top_k
 from lakesift.operators.semantic import evaluation, prediction
 from lakesift.operators.semantic.extracts import first_pairs, inventory, listed_extracts
 from lakesift.sources import semantic_profiles
-from lakesift.sources.extracts import read_extracts, read_manifests, write_extracts
-from lakesift.sources.labels import read_labels, read_manual_labels, write_labeling_sheet
+from lakesift.sources.extracts import bad_counts, read_extracts, read_manifests, write_extracts
+from lakesift.sources.labels import (
+    labeling_sheet,
+    read_filled_sheet,
+    read_labels,
+    read_manual_labels,
+    write_labeling_sheet,
+)
 from lakesift.sources.reports import write_csv
+from lakesift.sources.tables import table_path
 from lakesift.workspace import materialize
 
 # The ways to predict, and whether each takes the true type as a hint.
@@ -25,15 +35,55 @@ def export_extracts(spark: SparkSession, extracts: str, output: str) -> DataFram
     return inventory(read_extracts(spark, f"{output}/extracts"))
 
 
+def check_extracts(spark: SparkSession, extracts: str, output: str) -> DataFrame:
+    """List in ``bad_counts`` the records of a folder of extracts whose count is no whole number."""
+    found = materialize(bad_counts(spark, extracts))
+    write_csv(found, f"{output}/bad_counts")
+    return found
+
+
 def make_labeling_sheet(
     spark: SparkSession, manifests: str, extracts: str, output: str, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Write ``labeling_sheet``: the first ten values and counts of every listed extract, for hand labelling."""
     pairs = materialize(first_pairs(read_extracts(spark, extracts), read_manifests(spark, manifests)))
-    write_labeling_sheet(pairs, f"{output}/labeling_sheet", encoding)
+    write_labeling_sheet(labeling_sheet(pairs, encoding), f"{output}/labeling_sheet", encoding)
     return pairs
 
 
+def import_filled_sheet(
+    spark: SparkSession,
+    sheet: str,
+    extracts: str,
+    lexicons: Sequence[str],
+    keywords: Sequence[str],
+    output: str,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Read a labelling sheet back with its column ``true_type`` filled in, and profile its extracts with those hints.
+
+    The labels go to ``column_labels.parquet``, which other jobs take as ``labels``, and the profiles to
+    ``semantic_profiles/hinted``. Records whose label is blank or no known type go to the sheet ``to_relabel``.
+    Of several records for one extract, the first counts.
+    """
+    label = F.col("true_type")
+    status = F.when(label.isNull(), "blank").when(label.isin(*SEMANTIC_TYPES), "valid").otherwise("unknown")
+    records = materialize(top_k(read_filled_sheet(spark, sheet, encoding), ["file"], ["label_no"], 1))
+    labels = records.select("label_no", F.col("file").alias("file_ref"), label)
+    labels.write.mode("overwrite").parquet(table_path(output, "column_labels"))
+    open_records = records.where(status != "valid").select("file", "freq_item", label)
+    write_labeling_sheet(open_records, f"{output}/to_relabel", encoding)
+
+    named = records.withColumnRenamed("file", "file_name")
+    listed = named.select("file_name", extract_column("file_name").alias("column_name"), label)
+    histograms = prediction.histograms(read_extracts(spark, extracts), load_classifier(spark, lexicons, keywords))
+    profiles = prediction.semantic_profiles(histograms.join(listed, "file_name"), hints=True)
+    semantic_profiles.write_semantic_profiles(profiles, _folder(output, "hinted"))
+    predictions = _stored(spark, output, "hinted").select("file_name", "prediction_type")
+    checked = named.select("file_name", F.array_join("values", "|").alias("sheet_values"), label)
+    return checked.withColumn("label_status", status).join(predictions, "file_name", "left")
+
+
 def profile_columns(
     spark: SparkSession,
     manifests: str,
@@ -43,14 +93,16 @@ def profile_columns(
     keywords: Sequence[str],
     output: str,
     modes: Sequence[str] = ("hinted",),
+    added_rules: Sequence[str] = (),
 ) -> DataFrame:
     """Store every listed extract's histogram, true type and prediction in ``semantic_profiles/<mode>``.
 
     Mode ``hinted`` uses the true type as a hint, and ``blind`` switches hints off. The values are typed
-    once, whatever the number of modes. Returns the stored profiles of the first mode.
+    once, whatever the number of modes. ``added_rules`` are files with further patterns or proposed types;
+    an invalid pattern is reported before anything is written. Returns the stored profiles of the first mode.
     """
     hints = [MODES[mode] for mode in modes]
-    classifier = load_classifier(spark, lexicons, keywords)
+    classifier = load_classifier(spark, lexicons, keywords, added_rules)
     listed = prediction.listed_histograms(
         read_extracts(spark, extracts), read_manifests(spark, manifests), read_labels(spark, labels), classifier
     )
@@ -61,6 +113,29 @@ def profile_columns(
     return semantic_profiles.flatten_semantic_profiles(_stored(spark, output, modes[0]))
 
 
+def try_added_rules(
+    spark: SparkSession,
+    manifests: str,
+    extracts: str,
+    lexicons: Sequence[str],
+    keywords: Sequence[str],
+    added_rules: Sequence[str],
+    output: str,
+) -> DataFrame:
+    """Profile the listed extracts with ``added_rules`` and without labels, and show what those rules change.
+
+    The profiles go to ``semantic_profiles/blind``. Returns each extract's prediction without and with the
+    rules, the weight that they gain from ``other``, and the weight that they take from other types.
+    """
+    new, old = load_classifier(spark, lexicons, keywords, added_rules), load_classifier(spark, lexicons, keywords)
+    listed = listed_extracts(read_manifests(spark, manifests)).select("file_name", "column_name")
+    moves = materialize(prediction.type_moves(read_extracts(spark, extracts), old, new).join(listed, "file_name"))
+    histograms = prediction.sum_by_type(moves, listed.columns, "n").withColumn("true_type", F.lit(None).cast("string"))
+    profiles = prediction.semantic_profiles(histograms, hints=False)
+    semantic_profiles.write_semantic_profiles(profiles, _folder(output, "blind"))
+    return prediction.rule_changes(moves)
+
+
 def score_profiles(
     spark: SparkSession,
     manifests: str,
@@ -68,7 +143,7 @@ def score_profiles(
     modes: Sequence[str] = ("hinted",),
     earlier_results: str | None = None,
 ) -> DataFrame:
-    """Score the semantic profiles stored under ``output`` and write the table to ``scores``.
+    """Score the listed extracts by their profiles under ``output``, and write the table to ``scores``.
 
     Listed extracts whose profile is missing, unreadable or without a valid true type go to ``unscored``.
     ``earlier_results``, a folder of ``<extract>_semantic_result.json`` files, is scored as mode ``earlier``.
@@ -76,11 +151,12 @@ def score_profiles(
     stored = {mode: _stored(spark, output, mode) for mode in modes}
     if earlier_results:
         stored["earlier"] = semantic_profiles.read_semantic_result_files(spark, earlier_results)
-    listed = listed_extracts(read_manifests(spark, manifests))
+    listed = materialize(listed_extracts(read_manifests(spark, manifests)).select("file_name"))
     scores, unscored = [], []
     for mode, documents in stored.items():
         named = F.lit(mode).alias("mode")
-        scores.append(evaluation.type_scores(documents.where("is_readable")).select(named, "*"))
+        scorable = documents.where("is_readable").join(listed, "file_name", "left_semi")
+        scores.append(evaluation.type_scores(scorable).select(named, "*"))
         unscored.append(evaluation.unscored(listed, documents).select(named, "*"))
     write_csv(reduce(DataFrame.union, unscored), f"{output}/unscored")
     table = materialize(reduce(DataFrame.union, scores))
@@ -89,9 +165,12 @@ def score_profiles(
 
 
 def check_manual_labels(
-    spark: SparkSession, manual_labels: str, extracts: str, lexicons: Sequence[
-        str
-    ], keywords: Sequence[str], output: str
+    spark: SparkSession,
+    manual_labels: str,
+    extracts: str,
+    lexicons: Sequence[str],
+    keywords: Sequence[str],
+    output: str,
 ) -> DataFrame:
     """Check each prediction against its JSON label document, and list unreadable ones in ``unreadable_labels``."""
     documents = materialize(read_manual_labels(spark, manual_labels))

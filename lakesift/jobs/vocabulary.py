@@ -6,18 +6,49 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesift.operators.semantic import rules, vocabulary
+from lakesift.functions.patterns import PATTERNS
+from lakesift.operators.semantic import discovery, rules, vocabulary
 from lakesift.sources.extracts import read_extracts
 from lakesift.sources.labels import read_labels, read_vocabulary_sources
-from lakesift.sources.rules import lexicon_store, read_keywords, read_lexicon, write_keywords, write_lexicon
+from lakesift.sources.rules import (
+    lexicon_store,
+    read_added_rules,
+    read_keywords,
+    read_lexicon,
+    write_keywords,
+    write_lexicon,
+)
 from lakesift.workspace import materialize
 
 
-def load_classifier(spark: SparkSession, lexicons: Sequence[str], keywords: Sequence[str]) -> rules.Classifier:
-    """Build a classifier from vocabulary and keyword files, hand-made or written by the jobs below."""
+def load_classifier(
+    spark: SparkSession, lexicons: Sequence[str], keywords: Sequence[str], added_rules: Sequence[str] = ()
+) -> rules.Classifier:
+    """Build a classifier from vocabulary and keyword files, hand-made or written by the jobs below.
+
+    The patterns of the files ``added_rules`` are tried after the built-in ones and before the lexicon.
+    """
     if not lexicons or not keywords:
         raise ValueError("The classifier needs at least one vocabulary and one file of keyword rules.")
-    return rules.Classifier(_vocabularies(spark, lexicons), rules.Keywords(_keyword_rules(spark, keywords)))
+    patterns, keyword_rules = list(PATTERNS.items()), _keyword_rules(spark, keywords)
+    for path in added_rules:
+        more_patterns, more_keywords = read_added_rules(spark, path)
+        patterns, keyword_rules = patterns + more_patterns, keyword_rules.unionByName(more_keywords)
+    return rules.Classifier(_vocabularies(spark, lexicons), rules.Keywords(keyword_rules), patterns)
+
+
+def discover_types(
+    spark: SparkSession, extracts: str, lexicons: Sequence[str], keywords: Sequence[str], output: str
+) -> DataFrame:
+    """Propose types for the extracts that the rules leave as ``other``, in ``proposed_types.parquet``.
+
+    That table can be given to other jobs as ``added_rules``. ``proposed_members.parquet`` lists each type's extracts.
+    """
+    classifier = load_classifier(spark, lexicons, keywords)
+    members, proposals = discovery.propose_types(read_extracts(spark, extracts), classifier)
+    members.write.mode("overwrite").parquet(f"{output}/proposed_members.parquet")
+    proposals.write.mode("overwrite").parquet(f"{output}/proposed_types.parquet")
+    return proposals
 
 
 def merge_lexicons(spark: SparkSession, lexicons: Sequence[str], output: str) -> DataFrame:

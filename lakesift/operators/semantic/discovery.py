@@ -1,83 +1,128 @@
 """Propose new semantic types for the columns that the rules do not understand."""
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesift.functions.cells import is_empty
 from lakesift.functions.names import extract_column
-from lakesift.functions.numbers import heaviest
-from lakesift.functions.text import shape
-from lakesift.operators.filters import where_computed
+from lakesift.functions.numbers import at_least, heaviest, sum_if
+from lakesift.functions.patterns import OTHER
+from lakesift.functions.text import is_like, shape, words
+from lakesift.operators.components import connected_components
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.ranking import top_k
 from lakesift.operators.semantic.extracts import spread_lines, weighted
+from lakesift.operators.semantic.prediction import histograms, predict
 from lakesift.operators.semantic.rules import Classifier
 from lakesift.workspace import materialize
 
 N_SAMPLES = 5
+N_KEYWORDS = 30
+# Each word is represented by so many of its holders, those with the largest vocabularies.
+HUBS_PER_WORD = 8
 
 
 def propose_types(
-    extracts: DataFrame, classifier: Classifier, min_unmatched: float = 0.5, min_extracts: int = 2
-) -> DataFrame:
-    """Group the extracts in which most rows match no rule by the commonest shape of those rows.
+    extracts: DataFrame, classifier: Classifier, min_shared: Fraction = Fraction(1, 3)
+) -> tuple[DataFrame, DataFrame]:
+    """Put every extract whose prediction is ``other`` into one proposed type, even if it is alone there.
 
-    One row per group, whose ``value_shape`` is as in ``functions.text.shape``:
+    An extract of words joins the larger one that holds most of its words, if that is at least ``min_shared``
+    of them. Codes and numbers are grouped by their commonest shape, and extracts without values form one group.
+    Returns the members ``(file_name, proposed_type)``, and one row per proposal:
 
-    - ``proposed_type``: its commonest column name, as a suggestion for the type's name.
-    - ``draft_pattern``: a pattern for the shape, ready to be added to the classifier's patterns.
+    - ``proposed_type``: its commonest column name, with a number if another proposal has the same.
+    - ``draft_pattern`` for a shape, or ``draft_keywords``, the commonest words between spaces.
     - ``n_extracts``, ``example_file`` and ``sample_values``, the most widespread ones, joined by `` | ``.
-    - ``coverage``: the share of the group's unmatched rows that the pattern would type.
-    - ``specificity``: the share of all rows of that shape that are among these. Where it is low, the
-      pattern would also take values from other types, and a vocabulary suits the group better.
+    - ``coverage``: the share of the group's values that the draft matches.
+    - ``specificity``: the share of all values that the draft matches that belong to the group. Where it
+      is low, the draft would also take values from other types.
     """
+    others = predict(histograms(extracts, classifier)).where(F.col("prediction_type") == OTHER)
+    others = Lookup(others.select("file_name"))
     filled = weighted(spread_lines(extracts)).where(~is_empty(F.col("cell_value")))
-    values = classifier.classify(filled).select(
-        "file_name", "term", shape("term").alias("value_shape"), (F.col("rule_kind") == "none").alias("is_unmatched")
-    )
-    counts = [F.count("*").alias("n"), F.count_if("is_unmatched").alias("n_unmatched")]
-    shapes = materialize(values.groupBy("file_name", "value_shape").agg(*counts))
-
-    columns = shapes.groupBy("file_name").agg(
-        heaviest("value_shape", "n_unmatched").alias("value_shape"),
-        F.max("n_unmatched").alias("n_in_shape"),
-        F.sum("n_unmatched").alias("n_unmatched"),
-        F.sum("n").alias("n"),
-    )
-    members = Lookup(columns.where(F.col("n_unmatched") > F.col("n") * min_unmatched))
-    groups = members.rows.groupBy("value_shape").agg(
-        F.count("*").alias("n_extracts"),
-        F.min("file_name").alias("example_file"),
-        F.sum("n_in_shape").alias("n_in_shape"),
-        F.sum("n_unmatched").alias("n_unmatched"),
-    )
-    everywhere = shapes.groupBy("value_shape").agg(F.sum("n").alias("n_everywhere"))
+    values = filled.select("file_name", "line_no", F.lower("cell_value").alias("term"))
+    own_values = materialize(others.onto(values, "file_name", "left_semi"))
+
+    members = Lookup(_group(others.rows, own_values, min_shared))
+    grouped = members.onto(own_values, "file_name")
+    keywords = materialize(_commonest(_words(grouped.where("is_wordy")), "word", N_KEYWORDS))
     column_names = members.rows.withColumn("name", F.lower(F.coalesce(extract_column("file_name"), "file_name")))
-    of_members = members.select("file_name", "value_shape").onto(filled, "file_name")
-    typical = where_computed(classifier.unmatched(of_members), shape("term") == F.col("value_shape"))
-
-    return (
-        groups.where(F.col("n_extracts") >= min_extracts)
-        .join(everywhere, "value_shape")
-        .join(_commonest(column_names, "name", 1).toDF("value_shape", "proposed_type"), "value_shape")
-        .join(_commonest(typical, "term", N_SAMPLES).toDF("value_shape", "sample_values"), "value_shape")
+    namesake_no = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("n_extracts"), "example_file"))
+    proposals = materialize(
+        members.rows.groupBy("group", "value_shape")
+        .agg(F.count("*").alias("n_extracts"), F.min("file_name").alias("example_file"), F.sum("n").alias("n"))
+        .join(_commonest(column_names, "name", 1), "group")
+        .join(_joined(_commonest(grouped, "term", N_SAMPLES), "term", " | "), "group", "left")
+        .join(_joined(keywords, "word", " "), "group", "left")
+        .join(_matches(values, members, keywords), "group", "left")
         .select(
-            "value_shape",
-            "proposed_type",
+            "group",
+            F.concat_ws(" #", "name", F.nullif(namesake_no, F.lit(1))).alias("proposed_type"),
             _pattern_for("value_shape").alias("draft_pattern"),
+            F.col("word").alias("draft_keywords"),
             "n_extracts",
             "example_file",
-            "sample_values",
-            (F.col("n_in_shape") / F.col("n_unmatched")).alias("coverage"),
-            (F.col("n_in_shape") / F.col("n_everywhere")).alias("specificity"),
+            F.col("term").alias("sample_values"),
+            (F.col("n_inside") / F.col("n")).alias("coverage"),
+            (F.col("n_inside") / F.col("n_everywhere")).alias("specificity"),
         )
     )
+    named = Lookup(proposals.select("group", "proposed_type")).onto(members.rows, "group")
+    return named.select("file_name", "proposed_type"), proposals.drop("group")
+
+
+def _group(names: DataFrame, values: DataFrame, min_shared: Fraction) -> DataFrame:
+    """Give each extract its ``group``, its ``n`` values, and either ``is_wordy`` or its ``value_shape``."""
+    shapes = values.groupBy("file_name", shape("term").alias("value_shape")).agg(F.count("*").alias("n"))
+    is_wordy = sum_if(is_like(F.col("value_shape"), " *+a[a .,'&-]*+")) * 2 > F.sum("n")
+    commonest = F.when(~is_wordy, heaviest("value_shape", "n")).alias("value_shape")
+    described = Lookup(shapes.groupBy("file_name").agg(is_wordy.alias("is_wordy"), commonest, F.sum("n").alias("n")))
+
+    wordy = described.where(F.col("is_wordy")).onto(values, "file_name", "left_semi")
+    families = connected_components(_word_links(wordy, min_shared))
+    nodes = names.join(described.rows, "file_name", "left").withColumn("node", F.xxhash64("file_name"))
+    group = F.when(F.col("is_wordy"), F.coalesce("component", "node")).otherwise(F.xxhash64("value_shape"))
+    linked = nodes.join(families, "node", "left")
+    return linked.select("file_name", group.alias("group"), "n", "is_wordy", "value_shape")
+
+
+def _word_links(values: DataFrame, min_shared: Fraction) -> DataFrame:
+    """Link each extract to the hub that holds most of its words. A common word costs a few rows per holder."""
+    holdings = materialize(_words(values).groupBy(F.xxhash64("file_name").alias("a"), "word").count())
+    sizes = Lookup(holdings.groupBy("a").agg(F.count("*").alias("size"), F.sum("count").alias("total")))
+    sized = sizes.onto(holdings, "a", n_facts="size").withColumn("standing", F.struct("size", "a"))
+    hubs = top_k(sized, ["word"], [F.desc("standing")], HUBS_PER_WORD).select("word", F.col("standing").alias("hub"))
+    offers = Lookup(hubs).onto(sized, "word").where(F.col("hub") > F.col("standing"))
+    shared = offers.groupBy("a", "total", "hub").agg(F.sum("count").alias("n"))
+    close = shared.where(at_least(F.col("n"), min_shared, F.col("total")))
+    return close.groupBy("a").agg(F.max(F.struct("n", "hub"))["hub"]["a"].alias("b"))
+
+
+def _matches(values: DataFrame, members: Lookup, keywords: DataFrame) -> DataFrame:
+    """Count the values that each group's draft matches, in all extracts and in the group's own."""
+    shapes = Lookup(members.rows.select("group", "value_shape").dropna().distinct())
+    by_shape = shapes.onto(values.withColumn("value_shape", shape("term")), "value_shape")
+    by_word = Lookup(keywords).onto(_words(values), "word").select("group", "file_name", "line_no").distinct()
+    per_extract = by_word.unionByName(by_shape.select(*by_word.columns)).groupBy("group", "file_name").count()
+    placed = members.select("file_name", "group").onto(per_extract, "file_name", "left", group="own_group")
+    inside = sum_if(F.col("group") == F.col("own_group"), "count")
+    return placed.groupBy("group").agg(inside.alias("n_inside"), F.sum("count").alias("n_everywhere"))
+
+
+def _words(values: DataFrame) -> DataFrame:
+    return values.withColumn("word", F.explode(words("term"))).where(F.col("word").rlike(r"\p{L}")).drop("term")
 
 
 def _commonest(rows: DataFrame, column: str, k: int) -> DataFrame:
-    ranked = top_k(rows.groupBy("value_shape", column).count(), ["value_shape"], [F.desc("count"), column], k)
+    return top_k(rows.groupBy("group", column).count(), ["group"], [F.desc("count"), column], k).drop("count")
+
+
+def _joined(ranked: DataFrame, column: str, separator: str) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", column)))[column]
-    return ranked.groupBy("value_shape").agg(F.array_join(in_order, " | "))
+    return ranked.groupBy("group").agg(F.array_join(in_order, separator).alias(column))
 
 
 def _pattern_for(value_shape: str) -> Column:

@@ -10,9 +10,11 @@ from lakesift.functions.names import after_dataset
 from lakesift.functions.numbers import sum_if
 from lakesift.functions.patterns import OTHER
 from lakesift.operators.lake.cells import Lake
+from lakesift.operators.lookup import Lookup
 from lakesift.operators.ranking import top_k
 from lakesift.operators.semantic.extracts import listed_extracts, weighted, with_true_type
 from lakesift.operators.semantic.rules import Classifier
+from lakesift.workspace import materialize
 
 EXTRACT_KEY = ("file_name",)
 
@@ -125,18 +127,52 @@ def sampled_shares(extracts: DataFrame, classifier: Classifier, sample_size: int
     This is priority sampling (Duffield, Lund and Thorup, 2007): keep the rows with the largest weight
     divided by a uniform number, and let each count at least as much as the first priority that was
     left out. Heavy rows are nearly always in, a short extract is exact, and the uniform number is a
-    hash, so the result is repeatable.
+    hash, so the result is repeatable. Short extracts are typed where they lie, and of a long one only
+    the rows that can be among the first are ranked.
     """
     rows = weighted(extracts).where(F.col("weight") > 0)
-    uniform = (F.shiftrightunsigned(F.xxhash64("file_name", "line_no"), 11) + 1) / float(2**53)
-    prioritised = rows.withColumn("priority", F.col("weight") / uniform)
-    drawn = top_k(prioritised, EXTRACT_KEY, [F.desc("priority"), "line_no"], sample_size + 1)
+    sizes = materialize(rows.groupBy(*EXTRACT_KEY).agg(F.count("*").alias("n_rows"), F.min("weight").alias("lightest")))
+    # Even if all rows were as light as the lightest, about twice the sample would clear this bar.
+    bar = F.col("lightest") * (F.col("n_rows") / (2 * sample_size + 100))
+    long_extracts = Lookup(sizes.where(F.col("n_rows") > sample_size).select("file_name", bar.alias("bar")))
 
+    uniform = (F.shiftrightunsigned(F.xxhash64("file_name", "line_no"), 11) + 1) / float(2**53)
+    prioritised = long_extracts.onto(rows, "file_name").withColumn("priority", F.col("weight") / uniform)
+    drawn = top_k(prioritised.where("priority >= bar"), EXTRACT_KEY, [F.desc("priority"), "line_no"], sample_size + 1)
     extract = Window.partitionBy(*EXTRACT_KEY)
     left_out = F.col("rank_no") > sample_size
     threshold = F.max(F.when(left_out, F.col("priority"))).over(extract)
-    sample = drawn.withColumn("weight", F.greatest("weight", threshold)).where(~left_out)
-    estimated = sum_by_type(classifier.classify(sample.select("file_name", "cell_value", "weight")))
+    sample = drawn.withColumn("weight", F.greatest("weight", "bar", threshold)).where(~left_out).select(*rows.columns)
+
+    short = long_extracts.onto(rows, "file_name", "left_anti")
+    estimated = sum_by_type(classifier.classify(short.unionByName(sample)))
     shares = estimated.withColumn("share_estimate", F.col("n") / F.sum("n").over(extract))
-    n_rows = rows.groupBy(*EXTRACT_KEY).agg(F.count("*").alias("n_rows"))
-    return shares.join(n_rows, "file_name").select("file_name", "semantic_type", "n_rows", "share_estimate")
+    return shares.join(sizes, "file_name").select("file_name", "semantic_type", "n_rows", "share_estimate")
+
+
+def type_moves(extracts: DataFrame, old: Classifier, new: Classifier) -> DataFrame:
+    """Sum each extract's weight ``n`` by the ``old_type`` of its rows and their ``semantic_type`` under new rules."""
+    before = old.classify(weighted(extracts)).withColumnRenamed("semantic_type", "old_type")
+    after = new.classify(before.select("file_name", "cell_value", "weight", "old_type"))
+    return sum_by_type(after, [*EXTRACT_KEY, "old_type"])
+
+
+def rule_changes(moves: DataFrame) -> DataFrame:
+    """Turn ``type_moves`` into each extract's two predictions and the weight of the rows that change type.
+
+    ``gained_weight`` is that of the rows that were ``other``, and ``overruled_weight`` that of the rest.
+    """
+    moves = moves.withColumnRenamed("semantic_type", "new_type")
+
+    def standing(side: str) -> Column:
+        weight = F.sum("n").over(Window.partitionBy(*EXTRACT_KEY, side))
+        return F.struct(F.col(side) == OTHER, -weight, F.col(side).alias("name"))
+
+    ranked = moves.repartition(*EXTRACT_KEY).withColumns({"old": standing("old_type"), "new": standing("new_type")})
+    changed, was_other = F.col("old_type") != F.col("new_type"), F.col("old_type") == OTHER
+    return ranked.groupBy(*EXTRACT_KEY).agg(
+        F.min("old")["name"].alias("old_type"),
+        F.min("new")["name"].alias("new_type"),
+        sum_if(changed & was_other).alias("gained_weight"),
+        sum_if(changed & ~was_other).alias("overruled_weight"),
+    )

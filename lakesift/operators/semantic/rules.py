@@ -1,13 +1,12 @@
 """Give a single value its semantic type: by pattern, else by lexicon, else by keyword."""
 
-from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakesift.functions.numbers import heaviest
-from lakesift.functions.patterns import OTHER, PATTERNS, pattern_type
+from lakesift.functions.patterns import OTHER, PATTERNS, Patterns, pattern_type
 from lakesift.functions.text import or_blank, spaced, words
 from lakesift.operators.filters import where_computed
 from lakesift.operators.lookup import Lookup
@@ -73,7 +72,7 @@ class Keywords:
 class Classifier:
     """The rules that type values. All three kinds are data, so a new type needs no new code."""
 
-    def __init__(self, vocabularies: DataFrame, keywords: Keywords, patterns: Mapping[str, str] = PATTERNS):
+    def __init__(self, vocabularies: DataFrame, keywords: Keywords, patterns: Patterns = PATTERNS):
         self.patterns = patterns
         self.keywords = keywords
         self.lexicon = Lookup(merge_lexicons(vocabularies).select("term", "semantic_type"))

@@ -1,22 +1,24 @@
 """Grow the rules from columns whose type is known."""
 
+import math
 from fractions import Fraction
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.functions.numbers import at_least, heaviest
+from lakesift.functions.numbers import at_least, heaviest, or_zero, sum_if
 from lakesift.functions.patterns import OTHER
 from lakesift.functions.text import is_like, words
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.semantic.extracts import distinct_terms, labelled_rows, weighted
 from lakesift.operators.semantic.rules import Classifier
-from lakesift.workspace import materialize
+from lakesift.workspace import materialize_as_table
 
 # Terms found in the data override hand-made vocabularies, and mined keywords are tried after hand-made ones.
 HARVEST_LOAD_ORDER = 2**31 - 1
 MINED_RULE_ORDER = 2**31 - 1
+_STEPS_PER_COMPACTION = 8
 
 
 def harvest_terms(extracts: DataFrame, sources: DataFrame) -> DataFrame:
@@ -49,41 +51,69 @@ def bootstrap_types(extracts: DataFrame, sources: DataFrame) -> tuple[DataFrame,
     A term is known as a type when all typed extracts that hold it agree. An extract with more than
     half of its terms known as one type takes that type, for good. Returns every extract with its
     ``semantic_type`` and the ``round_no`` of the step that typed it, and the terms known at the end.
+
+    A step shuffles and stores only what changes: the terms of the newly typed extracts, and the votes of
+    those terms that become known or disputed. Typed extracts are dropped from the scanned terms in batches.
     """
-    terms = materialize(distinct_terms(extracts))
+    terms = materialize_as_table(distinct_terms(extracts))
     holdings = terms.where(F.col("term").isNotNull())
     sizes = terms.groupBy("file_name").agg(F.count("term").alias("n_terms"))
     seeds = sources.groupBy("file_name").agg(F.min("semantic_type").alias("semantic_type"), F.lit(0).alias("round_no"))
-    state = sizes.join(seeds, "file_name", "left")
-    claims = holdings.select("term", F.lit("").alias("first"), F.lit("").alias("last")).limit(0)
+    state = sizes.join(seeds, "file_name", "left").withColumn("votes", F.create_map().cast("map<string, bigint>"))
+    # A term has one claim once it is known, and at least two with different types once it is disputed.
+    claims = holdings.select("term", F.lit("").alias("semantic_type")).limit(0)
+    n_scanned = math.inf
 
     for step in count():
-        is_new = F.col("round_no") == step
-        typed = Lookup(state, n_new=F.count_if(is_new))
+        is_new, is_open = F.col("round_no") == step, F.col("round_no").isNull()
+        typed = Lookup(state, n_new=F.count_if(is_new), n_open_terms=sum_if(is_open, "n_terms"))
         if not typed.measures["n_new"]:
-            known = _undisputed(claims).withColumn("load_order", F.lit(HARVEST_LOAD_ORDER))
-            return typed.rows.drop("n_terms"), known
+            known = claims.groupBy("term").agg(_undisputed(F.col("semantic_type")).alias("semantic_type")).dropna()
+            return typed.rows.drop("n_terms", "votes"), known.withColumn("load_order", F.lit(HARVEST_LOAD_ORDER))
         newly_held = typed.where(is_new).select("file_name", "semantic_type").onto(holdings, "file_name")
-        extended = claims.union(newly_held.select("term", "semantic_type", "semantic_type")).groupBy("term")
-        merged = Lookup(extended.agg(F.min("first").alias("first"), F.max("last").alias("last")))
-        claims = merged.rows
-        state = _after_vote(typed.rows, _undisputed(merged.onto(holdings, "term")), step + 1)
-
-
-def _undisputed(claims: DataFrame) -> DataFrame:
-    """Keep the claims whose ``first`` and ``last`` type, by name, are the same one."""
-    return claims.where(F.col("first") == F.col("last")).withColumnRenamed("first", "semantic_type").drop("last")
+        changes = _changed_terms(claims, Lookup(newly_held.select("term", "semantic_type").distinct()))
+        claims = claims.union(changes.rows.select("term", F.explode("new_claims")))
+        if step % _STEPS_PER_COMPACTION == _STEPS_PER_COMPACTION - 1:
+            claims = materialize_as_table(claims)
+        if typed.measures["n_open_terms"] * 2 < n_scanned:
+            holdings = materialize_as_table(typed.where(is_open).onto(holdings, "file_name", "left_semi"))
+            n_scanned = typed.measures["n_open_terms"]
+        state = _after_vote(typed.rows, changes.onto(holdings, "term"), step + 1)
+
+
+def _undisputed(semantic_type: Column) -> Column:
+    return F.when(F.min(semantic_type) == F.max(semantic_type), F.min(semantic_type))
+
+
+def _changed_terms(claims: DataFrame, offers: Lookup) -> Lookup:
+    """Give ``(term, voted_type, change, new_claims)``: a vote more if a term becomes known, one less if disputed."""
+    earlier = offers.onto(claims, "term", "left_semi").withColumn("earlier_type", F.col("semantic_type"))
+    per_term = earlier.unionByName(offers.rows, allowMissingColumns=True).groupBy("term").agg(
+        _undisputed(F.col("earlier_type")).alias("before"),
+        _undisputed(F.col("semantic_type")).alias("after"),
+        F.count("earlier_type").alias("n_earlier"),
+        F.array_except(F.collect_set("semantic_type"), F.collect_set("earlier_type")).alias("new_claims"),
+    )
+    change = F.isnotnull("after").cast("int") - F.isnotnull("before").cast("int")
+    changed = per_term.withColumn("change", change).where((F.col("change") != 0) | (F.col("n_earlier") == 0))
+    voting = changed.select("term", F.coalesce("after", "before").alias("voted_type"), "change", "new_claims")
+    return Lookup(materialize_as_table(voting))
 
 
-def _after_vote(state: DataFrame, known_holdings: DataFrame, step: int) -> DataFrame:
-    votes = known_holdings.groupBy("file_name", F.col("semantic_type").alias("voted_type")).count()
-    leaders = votes.groupBy("file_name").agg(F.max_by("voted_type", "count").alias("leader"), F.max("count").alias("n"))
-    wins = F.col("semantic_type").isNull() & (F.col("n") * 2 > F.col("n_terms"))
-    return state.join(leaders, "file_name", "left").select(
+def _after_vote(state: DataFrame, changed_holdings: DataFrame, step: int) -> DataFrame:
+    sums = changed_holdings.dropna().groupBy("file_name", "voted_type").agg(F.sum("change").alias("change"))
+    shifts = sums.groupBy("file_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("voted_type", "change"))).alias("shifts")
+    )
+    added = F.map_zip_with("votes", "shifts", lambda _, votes, shift: or_zero(votes) + or_zero(shift))
+    counted = state.join(shifts, "file_name", "left").withColumn("votes", F.coalesce(added, "votes"))
+    majority = F.get(F.map_keys(F.map_filter("votes", lambda _, votes: votes * 2 > F.col("n_terms"))), 0)
+    return counted.select(
         "file_name",
         "n_terms",
-        F.when(wins, F.col("leader")).otherwise(F.col("semantic_type")).alias("semantic_type"),
-        F.when(wins, step).otherwise(F.col("round_no")).alias("round_no"),
+        F.coalesce("semantic_type", majority).alias("semantic_type"),
+        F.coalesce("round_no", F.when(majority.isNotNull(), step)).alias("round_no"),
+        "votes",
     )
 
 

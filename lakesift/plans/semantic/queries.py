@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakesift.jobs import learning, semantic, vocabulary
 from lakesift.operators import vectors
 from lakesift.operators.lake.cells import Lake
-from lakesift.operators.semantic import discovery, evaluation, extracts, families, prediction, spelling, usage
+from lakesift.operators.semantic import evaluation, extracts, families, prediction, spelling, usage
 from lakesift.operators.semantic.rules import Classifier
 from lakesift.sources.tables import read_table, table_path
 from lakesift.workspace import scratch_folder
@@ -210,8 +210,9 @@ def approx_similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_new_semantic_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed types for the extracts that the rules leave as ``other``, with samples and a draft pattern."""
-    return discovery.propose_types(_extracts(spark, data_dir), _classifier(spark, data_dir))
+    """Proposed types for the extracts that the rules leave as ``other``, with samples and a draft rule."""
+    paths = _paths(data_dir, "extracts") | _rule_paths(data_dir)
+    return vocabulary.discover_types(spark, **paths, output=scratch_folder(spark, "discovery"))
 
 
 def learned_column_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.text import without_suffix
-from lakesift.sources.files import source_file_name
+from lakesift.sources.files import read_whole_files
 
 
 def parse_documents(lines: DataFrame, schema: str) -> DataFrame:
@@ -18,6 +18,6 @@ def parse_documents(lines: DataFrame, schema: str) -> DataFrame:
 
 def read_document_files(spark: SparkSession, folder: str, suffix: str, schema: str, named: str) -> DataFrame:
     """Parse a folder with one document per ``<name><suffix>`` file; the field ``named`` gets that name."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{suffix}")
-    texts = files.select("value", without_suffix(source_file_name(), suffix).alias("stem"))
+    files = read_whole_files(spark, folder, suffix)
+    texts = files.select("value", without_suffix(F.col("file_name"), suffix).alias("stem"))
     return parse_documents(texts, schema).withColumn(named, F.col("stem")).drop("stem")

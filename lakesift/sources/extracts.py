@@ -1,45 +1,78 @@
 """Column extracts, which are headerless ``value<TAB>count`` files, and the manifests that list them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.delimited import quote_if_needed
 from lakesift.functions.names import decode_path
-from lakesift.functions.text import or_blank
-from lakesift.sources.files import batched_listing, source_file_name
+from lakesift.functions.text import or_blank, strip
+from lakesift.sources.files import batched_listing, row_in_whole_file, source_file_name
 from lakesift.sources.tables import is_parquet, read_parquet
 
 LINES_PER_PART = 250_000
 
 _TSV_OPTIONS = {"sep": "\t", "escape": '"', "multiLine": True, "lineSep": "\n"}
+# So many characters of any kind fit into a folder's name of 255 bytes.
+_NAME_CHARS_PER_FOLDER = 60
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """Read ``(file_name, line_no, cell_value, cell_count)`` from a table or a folder of gzip extracts.
 
-    An extract is either one file that bears its name, or the parts in a folder ``file_name=<name>``.
-    Lines end in LF. ``line_no`` follows the order within a file, but not the order of the parts.
+    An extract is either one file that bears its name, or the parts that ``write_extracts`` has made of it.
+    ``line_no`` follows the order of its lines through all parts. Lines end in LF or CRLF, and a count may be
+    padded. A count that is no whole number fails the job that needs it; ``bad_counts`` lists them all.
     """
     if is_parquet(path):
         return read_parquet(spark, path, "column_values")
+    complaint = F.format_string("The count '%s' in %s is not a whole number.", "count_text", "file_name")
+    cell_count = F.when(F.col("is_bad"), F.raise_error(complaint)).otherwise(F.col("cell_count"))
+    return _records(spark, path).select("file_name", "line_no", "cell_value", cell_count.alias("cell_count"))
+
+
+def bad_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """List ``(file_name, line_no, count_text)`` for the records whose count is no whole number."""
+    return _records(spark, folder).where("is_bad").select("file_name", "line_no", "count_text")
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
     with batched_listing(spark):
-        reader = spark.read.schema("cell_value string, cell_count bigint").options(**_TSV_OPTIONS)
-        records = reader.csv(path, recursiveFileLookup=True, pathGlobFilter="*.gz")
-    folder = F.regexp_extract(decode_path("_metadata.file_path"), r"/file_name=([^/]*)/[^/]*\z", 1)
-    file_name = F.when(folder != "", decode_path(folder)).otherwise(source_file_name())
-    # Every scan task numbers its rows from a base of its own, so the parts of an extract cannot collide.
-    line_no = F.monotonically_increasing_id()
-    named = records.select(file_name.alias("file_name"), line_no.alias("line_no"), "cell_value", "cell_count")
-    return named.fillna({"cell_value": ""})
+        reader = spark.read.schema("value string, count string").options(**_TSV_OPTIONS)
+        records = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.gz")
+    folders = F.regexp_extract(decode_path("_metadata.file_path"), r"((?:/name_\d+=[^/]*)+)/[^/]*\z", 1)
+    slices = F.regexp_extract_all(folders, F.lit(r"/name_\d+=([^/]*)~"), 1)
+    file_name = F.when(folders != "", decode_path(F.array_join(slices, ""))).otherwise(source_file_name())
+    first_line = F.coalesce(F.substring_index(folders, "~", -1).try_cast("bigint"), F.lit(1))
+    value = F.when(F.isnull("count"), F.regexp_replace("value", r"\r\z", "")).otherwise(F.col("value"))
+    numbered = records.withColumns({"file_name": file_name, "line_no": first_line + row_in_whole_file()})
+    filled = numbered.where(F.isnotnull("count") | ~F.col("value").eqNullSafe("\r"))
+    parsed = filled.withColumns({"cell_value": or_blank(value), "count_text": F.nullif(strip("count"), F.lit(""))})
+    count = F.col("count_text").try_cast("bigint")
+    return parsed.withColumns({"cell_count": count, "is_bad": F.isnotnull("count_text") & count.isNull()})
 
 
 def write_extracts(extracts: DataFrame, path: str) -> None:
-    """Write each extract as gzip text into ``file_name=<name>``; a long one is written in parts at once."""
-    line = F.concat_ws("\t", quote_if_needed(or_blank("cell_value")), "cell_count").alias("line")
+    """Write each extract as gzip text into ``name_0=<name>~<first line>``; a long one in several parts at once.
+
+    A name that is too long for one folder goes on in ``name_1`` and so forth.
+    """
+    value = or_blank("cell_value")
+    # A blank count tells a value that ends in CR from a line that ends in CRLF.
+    count = F.coalesce(F.col("cell_count").cast("string"), F.when(value.endswith("\r"), " "))
+    first_line = F.col("line_no") - F.pmod("line_no", F.lit(LINES_PER_PART))
+    longest = extracts.agg(F.max(F.length("file_name"))).first()[0] or 1
+    slices = [
+        F.concat(F.substring("file_name", depth * _NAME_CHARS_PER_FOLDER + 1, _NAME_CHARS_PER_FOLDER), F.lit("~"))
+        for depth in range(math.ceil(longest / _NAME_CHARS_PER_FOLDER))
+    ]
+    slices[-1] = F.concat(slices[-1], first_line)
+    folders = {f"name_{depth}": piece for depth, piece in enumerate(slices)}
     tasks = int(extracts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = extracts.repartition(tasks, "file_name", F.floor(F.col("line_no") / LINES_PER_PART))
-    lines = parts.sortWithinPartitions("file_name", "line_no").select("file_name", line)
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("file_name").text(path, "gzip")
+    parts = extracts.withColumns(folders).repartition(tasks, *folders).sortWithinPartitions(*folders, "line_no")
+    lines = parts.select(*folders, F.concat_ws("\t", quote_if_needed(value), count).alias("line"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).text(path, "gzip")
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Questions about files and folders, answered by whichever file system Spark uses for the path."""
 
+from collections.abc import Iterator
 from contextlib import AbstractContextManager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +48,27 @@ def position_in_file() -> Column:
     """
     row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     return F.col("_metadata.file_block_start") + row_in_task
+
+
+def row_in_whole_file() -> Column:
+    """Number from 0 the rows of scanned files that cannot be split, however the files fall into tasks."""
+
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_file, last_row = None, -1
+        for batch in batches:
+            files, places = batch.to_numpy(), np.arange(len(batch))
+            starts = np.concatenate([[files[0] != last_file], files[1:] != files[:-1]])
+            rows = places - np.maximum.accumulate(np.where(starts, places, -1 - last_row))
+            last_file, last_row = files[-1], rows[-1]
+            yield pa.array(rows)
+
+    # Marked so that Spark moves no filter ahead of the numbering.
+    return F.arrow_udf(number, "bigint").asNondeterministic()(F.xxhash64("_metadata.file_path"))
+
+
+def read_whole_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """Read ``(file_name, value)`` for every file that ends in ``suffix``, also an empty one, which scans skip."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{suffix}")
+    names = pa.table({"name": pa.array([path.rpartition("/")[2] for path in files.inputFiles()], pa.string())})
+    listed = spark.createDataFrame(names).select(decode_path("name").alias("file_name"))
+    return listed.join(files.select(source_file_name().alias("file_name"), "value"), "file_name", "left").fillna("")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.names import MANUAL_LABEL_SUFFIX
-from lakesift.functions.text import json_pair, without_suffix
-from lakesift.sources.files import position_in_file, source_file_name
+from lakesift.functions.text import escape_for, json_pair, unescape, without_suffix
+from lakesift.sources.files import read_whole_files
 from lakesift.sources.reports import read_sheet, write_csv
 from lakesift.sources.tables import is_parquet, read_parquet
 
@@ -18,7 +18,7 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     if is_parquet(path):
         return read_parquet(spark, path, "column_labels")
     sheet = read_sheet(spark, path)
-    return sheet.select(position_in_file().alias("label_no"), F.col("file").alias("file_ref"), "true_type")
+    return sheet.select(F.col("record_no").alias("label_no"), F.col("file").alias("file_ref"), "true_type")
 
 
 def read_vocabulary_sources(spark: SparkSession, path: str) -> DataFrame:
@@ -28,21 +28,43 @@ def read_vocabulary_sources(spark: SparkSession, path: str) -> DataFrame:
     return read_sheet(spark, path).select("file_name", "semantic_type").dropna()
 
 
-def write_labeling_sheet(pairs: DataFrame, path: str, encoding: str = "UTF-8") -> None:
-    """Write ``file,freq_item`` with each extract's few sample pairs as a JSON list of ``[value, count]``."""
+def labeling_sheet(pairs: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """Give ``(file, freq_item)``, with each extract's few sample pairs as a JSON list of ``[value, count]``."""
     in_order = F.sort_array(F.collect_list(F.struct("pair_no", "cell_value", "weight")))
     written = F.transform(in_order, lambda pair: json_pair(pair["cell_value"], pair["weight"], encoding))
     freq_item = F.concat(F.lit("["), F.array_join(written, ", "), F.lit("]"))
-    sheet = pairs.groupBy(F.col("file_name").alias("file")).agg(freq_item.alias("freq_item"))
-    write_csv(sheet.sortWithinPartitions("file"), path, encoding)
+    return pairs.groupBy(F.col("file_name").alias("file")).agg(freq_item.alias("freq_item"))
+
+
+def write_labeling_sheet(sheet: DataFrame, path: str, encoding: str = "UTF-8") -> None:
+    """Write a sheet as CSV. In the columns beside ``freq_item``, what the encoding lacks is escaped."""
+    plain = {name: escape_for(F.col(name), encoding) for name in sheet.columns if name != "freq_item"}
+    write_csv(sheet.sortWithinPartitions("file").withColumns(plain), path, encoding)
+
+
+def read_filled_sheet(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read ``(label_no, file, freq_item, true_type, values)`` from a labelling sheet with a column ``true_type``.
+
+    Columns are found by their header, and further ones are ignored. An empty label is null.
+    """
+    sheet, needed = read_sheet(spark, path, encoding), ["file", "freq_item", "true_type"]
+    if absent := [name for name in needed if name not in sheet.columns]:
+        raise ValueError(f"{path} has no column {absent[0]!r}.")
+    pairs = F.from_json("freq_item", "array<array<string>>")
+    return sheet.select(
+        F.col("record_no").alias("label_no"),
+        unescape(F.col("file")).alias("file"),
+        "freq_item",
+        unescape(F.col("true_type")).alias("true_type"),
+        F.transform(pairs, lambda pair: F.get(pair, 0)).alias("values"),
+    ).dropna(subset="file")
 
 
 def read_manual_labels(spark: SparkSession, path: str) -> DataFrame:
     """Read label documents from a table or a folder; see ``parse_manual_labels`` for the result."""
     if is_parquet(path):
         return parse_manual_labels(read_parquet(spark, path, "manual_labels"))
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=f"*{MANUAL_LABEL_SUFFIX}")
-    return parse_manual_labels(files.select(source_file_name().alias("file_name"), F.col("value").alias("json_text")))
+    return parse_manual_labels(read_whole_files(spark, path, MANUAL_LABEL_SUFFIX).toDF("file_name", "json_text"))
 
 
 def parse_manual_labels(documents: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakesift.session import overridden
+from lakesift.sources.files import position_in_file
+from lakesift.workspace import materialize
 
 # Plain RFC 4180 with a header; white space around a value is data.
 _CSV_OPTIONS = {
@@ -11,21 +13,28 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ANY_ENCODING = {"spark.sql.legacy.javaCharsets": "true"}
 
 
-def write_csv(rows: DataFrame, path: str, encoding: str = "UTF-8", folder_per: str | None = None) -> None:
+def write_csv(
+    rows: DataFrame, path: str, encoding: str = "UTF-8", folder_per: str | None = None, keep_others: bool = True
+) -> None:
     """Write CSV in any encoding that Java knows, such as GBK, in place of the earlier edition.
 
-    A character that the encoding lacks is written as ``?``.
-    With ``folder_per``, each value of that column gets a folder, and only those folders are replaced.
+    A character that the encoding lacks is written as ``?``, so escape free text first.
+    With ``folder_per``, each value of that column gets a folder; ``keep_others`` leaves the folders of other values.
     """
     writer = rows.write.mode("overwrite").options(**_CSV_OPTIONS, encoding=encoding)
     if folder_per:
-        writer = writer.partitionBy(folder_per).option("partitionOverwriteMode", "dynamic")
-    with overridden(rows.sparkSession, {"spark.sql.legacy.javaCharsets": "true"}):
+        writer = writer.partitionBy(folder_per).option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    with overridden(rows.sparkSession, _ANY_ENCODING):
         writer.csv(path)
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a hand-edited UTF-8 sheet as text columns that are named by its header."""
-    return spark.read.options(**_CSV_OPTIONS, multiLine=True).csv(path)
+def read_sheet(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read a hand-edited sheet as text columns that are named by its header, and ``record_no`` for their order."""
+    with overridden(spark, _ANY_ENCODING):
+        sheet = spark.read.options(**_CSV_OPTIONS, multiLine=True, encoding=encoding).csv(path)
+        numbered = sheet.withColumn("record_no", position_in_file())
+        # Spark checks the encoding again when it runs the scan, so that has to happen here.
+        return numbered if encoding.upper() == "UTF-8" else materialize(numbered)

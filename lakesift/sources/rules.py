@@ -1,12 +1,20 @@
-"""Vocabularies and keyword rules. What is written here can be read here, and so given to the classifier."""
+"""Vocabularies, keywords and patterns. What is written here can be read here, and so given to the classifier."""
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakesift.functions.text import starts_like, words
 from lakesift.sources.batches import UpsertTable
 from lakesift.sources.reports import read_sheet
 from lakesift.sources.tables import SCHEMAS, is_parquet, read_parquet
 
+# Every pattern becomes part of the query plan and is tried on every value.
+MAX_PATTERNS = 1000
+# The columns of a proposed type that make a rule. Its keywords are tried after all others.
+_DRAFT_COLUMNS = {"proposed_type": "semantic_type", "draft_pattern": "pattern", "draft_keywords": "keywords"}
+_DRAFT_RULE_ORDER = 2**31 - 1
+
 
 def read_lexicon(spark: SparkSession, path: str, load_order: int = 0) -> DataFrame:
     """Read ``(term, semantic_type, load_order)``.
@@ -50,3 +58,28 @@ def read_keywords(spark: SparkSession, path: str) -> DataFrame:
 def write_keywords(rules: DataFrame, path: str) -> None:
     """Write keyword rules as a table."""
     rules.select("keyword", "semantic_type", "rule_order").write.mode("overwrite").parquet(path)
+
+
+def read_added_rules(spark: SparkSession, path: str) -> tuple[list[tuple[str, str]], DataFrame]:
+    """Read further patterns, in file order, and keyword rules from a table or from CSV.
+
+    The columns are ``semantic_type`` and either ``pattern`` or ``keywords`` between spaces. Proposed types
+    are accepted as they are. A pattern that is no valid regular expression raises a ``ValueError``.
+    """
+    rules = spark.read.parquet(path) if is_parquet(path) else read_sheet(spark, path)
+    rules = rules.withColumnsRenamed(_DRAFT_COLUMNS)
+    absent = {name: F.lit(None).cast("string") for name in ("pattern", "keywords") if name not in rules.columns}
+    if len(absent) == 2:
+        raise ValueError(f"{path} has neither a column 'pattern' nor a column 'keywords'.")
+    rules = rules.withColumns(absent)
+    patterns = [tuple(row) for row in rules.select("semantic_type", "pattern").dropna().take(MAX_PATTERNS + 1)]
+    if len(patterns) > MAX_PATTERNS:
+        raise ValueError(f"{path} has more than {MAX_PATTERNS} patterns.")
+    for semantic_type, pattern in patterns:
+        try:
+            spark.sql("VALUES ('')").select(F.lit("").rlike(pattern), starts_like(F.lit(""), pattern)).collect()
+        except PySparkException as error:
+            raise ValueError(f"The pattern {pattern!r} for {semantic_type} in {path} is invalid.") from error
+    keyword = F.explode(words("keywords")).alias("keyword")
+    keywords = rules.select(keyword, "semantic_type", F.lit(_DRAFT_RULE_ORDER).alias("rule_order"))
+    return patterns, keywords.where(F.col("keyword") != "").dropna()

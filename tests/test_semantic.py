@@ -1,15 +1,16 @@
 """Semantic typing that SQL cannot state, against brute force."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from functools import cache
 from itertools import combinations, count
 
-from lakesift.jobs import vocabulary
+from lakesift.jobs import semantic, vocabulary
 from lakesift.operators.semantic.rules import Classifier, Keywords
 from lakesift.plans.semantic import queries
 from lakesift.sources.rules import read_lexicon
-from lakesift.sources.tables import read_table, table_path
+from lakesift.sources.tables import SCHEMAS, read_table, table_path
 from tests import brute_force, odd_tables
 from tests.support import assert_matches_statement, assert_same_rows, rows_of, stated, table_rows, write_tables
 
@@ -128,24 +129,38 @@ def test_a_long_list_of_keywords_is_joined_with_the_same_result(spark, data_dir)
     )
 
 
-def test_a_discovered_pattern_types_the_columns_it_was_drafted_from(spark, tmp_path):
-    forms = {"Tag": "#{word}", "Permit": "{word}-{n} (a.b)", "Borough": "brooklyn"}
+def test_every_unrecognised_extract_gets_a_proposal_whose_draft_types_it(spark, tmp_path):
+    pools = {name: odd_tables.words(seed, 12) for seed, name in enumerate(["Person", "Firm", "Place"], 100)}
+    forms = {"Tag": "#{word}", "Permit": "{word}-{n} (a.b)", "Borough": "brooklyn"} | dict.fromkeys(pools, "{pair}")
+    chance = random.Random(0)
     values = [
-        (f"d{copy}.{column}.txt.gz", n, form.format(word=word, n=n), 1)
+        (f"d{copy}.{column}.txt.gz", n, form.format(word=word, n=n, pair=pair), 1)
         for copy in range(3)
         for column, form in forms.items()
         for n, word in enumerate(odd_tables.words(copy, 20))
+        for pair in [" ".join(chance.sample(pools.get(column, "--"), 2))]
     ]
     stray = [("d0.Tag.txt.gz", 99, "no tag", 1), ("lone.Note.txt.gz", 0, "?!", 1), ("none.Note.txt.gz", 0, None, 1)]
-    data_dir = write_tables(tmp_path, column_values=values + stray, lexicon_terms=odd_tables.LEXICON)
-
-    proposals = queries.discover_new_semantic_types(spark, data_dir).collect()
-    described = [(row.proposed_type, row.n_extracts, row.coverage, row.specificity) for row in proposals]
-    assert_same_rows(described, [("tag", 3, 60 / 61, 1.0), ("permit", 3, 1.0, 1.0)])
-    assert all(len(row.sample_values.split(" | ")) == 5 for row in proposals)
-
-    drafts = {row.proposed_type: row.draft_pattern for row in proposals}
-    keywords = Keywords(read_table(spark, data_dir, "keyword_rules"))
-    classifier = Classifier(read_table(spark, data_dir, "lexicon_terms"), keywords, drafts)
-    types = classifier.classify(read_table(spark, data_dir, "column_values")).groupBy("semantic_type").count()
-    assert dict(rows_of(types)) == {"tag": 60, "permit": 60, "borough": 60, "other": 3}
+    mostly_unmatched = [("d0.Borough.txt.gz", 100 + n, "~", 1) for n in range(50)]
+    data_dir = write_tables(
+        tmp_path,
+        column_values=values + stray + mostly_unmatched,
+        lexicon_terms=odd_tables.LEXICON,
+        column_manifests=[("all", ",".join(f"d1.{column}.txt.gz" for column in forms))],
+    )
+    path = {table: table_path(data_dir, table) for table in SCHEMAS}
+    rules = {"lexicons": [path["lexicon_terms"]], "keywords": [path["keyword_rules"]], "output": f"{tmp_path}/out"}
+
+    proposals = vocabulary.discover_types(spark, path["column_values"], **rules)
+    assert_same_rows(
+        proposals.select("proposed_type", "n_extracts", "coverage", "specificity").collect(),
+        [
+            *[(name, 3, 1.0, 1.0) for name in ("person", "firm", "place", "permit")],
+            *[("tag", 3, 60 / 61, 1.0), ("note", 1, 1.0, 1.0), ("note #2", 1, None, None)],
+        ],
+    )
+    assert all(len(row.sample_values.split(" | ")) == 5 for row in proposals.where("n_extracts = 3").collect())
+
+    inputs = [path[table] for table in ("column_manifests", "column_values", "column_labels")]
+    profiles = semantic.profile_columns(spark, *inputs, **rules, added_rules=[f"{tmp_path}/out/proposed_types.parquet"])
+    assert dict(rows_of(profiles.select("column_name", "prediction_type"))) == {name: name.lower() for name in forms}

@@ -1,11 +1,13 @@
 """The semantic jobs on raw files, and the files that they write."""
 
+import csv
 import json
 from pathlib import Path
 
 import pytest
 
 from lakesift.jobs import semantic, vocabulary
+from lakesift.session import overridden
 from lakesift.sources.extracts import read_extracts, write_extracts
 from lakesift.sources.rules import read_lexicon
 from lakesift.sources.tables import SCHEMAS, table_path
@@ -85,10 +87,12 @@ def test_plain_files_are_profiled_and_scored(spark, raw):
 def test_results_kept_as_single_files_are_scored(spark, raw, tmp_path):
     (tmp_path / "d1.Street.txt.gz_semantic_result.json").write_text('{"true_type": "city", "prediction_type": "city"}')
     (tmp_path / "d2.City+Town.txt.gz_semantic_result.json").write_text("\n")
+    (tmp_path / "d3.Unlabelled.txt.gz_semantic_result.json").touch()
+    (tmp_path / "d9.Unlisted.txt.gz_semantic_result.json").write_text('{"true_type": "city", "prediction_type": "x"}')
     scores = semantic.score_profiles(spark, raw["manifests"], raw["output"], modes=[], earlier_results=str(tmp_path))
     assert rows_of(scores.where("n_true > 0")) == [("earlier", "city", 1, 1, 1, 1.0, 1.0)]
     assert sorted(row["reason"] for row in csv_records(f"{raw['output']}/unscored")) == [
-        "missing", "missing", "unreadable"
+        "missing", "unreadable", "unreadable"
     ]
 
 
@@ -99,6 +103,8 @@ def test_awkward_values_survive_the_gzip_extracts(spark, tmp_path, monkeypatch):
         "",
         " ",
         "a\rb",
+        "a\r",
+        "\r",
         "a\r\nb",
         "a\nb",
         "\n",
@@ -117,10 +123,71 @@ def test_awkward_values_survive_the_gzip_extracts(spark, tmp_path, monkeypatch):
         ("all.a b/c%20+[é]*.txt.gz", line_no, value, line_no % 2 or None) for line_no, value in enumerate(values * 2)
     ]
     rows += [(f"{place}.alone.txt.gz", 0, value, None) for place, value in enumerate(values)]
+    rows += [(name, -3, "x", 1) for name in ("", "~7", "__HIVE_DEFAULT_PARTITION__", "n" * 269, "😀/" * 70)]
     write_extracts(spark.createDataFrame(rows, SCHEMAS["column_values"]), str(tmp_path / "extracts"))
     found = read_extracts(spark, str(tmp_path / "extracts")).collect()
-    assert_same_rows([(row[0], *row[2:]) for row in found], [(row[0], *row[2:]) for row in rows])
     assert len({row[:2] for row in found}) == len(rows)
+    assert [(row[0], *row[2:]) for row in sorted(found)] == [(row[0], *row[2:]) for row in sorted(rows)]
+
+
+def test_line_numbers_do_not_depend_on_tasks_or_batches(spark, raw):
+    one_task = {"spark.sql.files.maxPartitionNum": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with overridden(spark, one_task):
+        found = read_extracts(spark, raw["extracts"]).where("cell_value != 'OAK'").collect()
+    assert sorted((row.file_name[1], row.line_no) for row in found) == [
+        ("1", 1), ("1", 3), ("2", 1), ("2", 2), ("2", 3), ("3", 1)
+    ]
+
+
+def test_counts_survive_crlf_and_padding_and_a_bad_one_is_reported(spark, tmp_path):
+    folder = tmp_path / "extracts"
+    folder.mkdir()
+    (folder / "a.txt.gz").write_bytes(packed(b'bronx\t500\r\nbrooklyn\r\n\r\n"a\tb"\r\nqueens\t 7 \r\nblank\t\r\n'))
+    found = read_extracts(spark, str(folder)).orderBy("line_no").select("cell_value", "cell_count")
+    assert rows_of(found) == [("bronx", 500), ("brooklyn", None), ("a\tb", None), ("queens", 7), ("blank", None)]
+
+    (folder / "b.txt.gz").write_bytes(packed(b"x\t1\ny\tmany\nz\t1.5\n"))
+    with pytest.raises(Exception, match="'many' in b.txt.gz"):
+        read_extracts(spark, str(folder)).collect()
+    listed = semantic.check_extracts(spark, str(folder), f"{tmp_path}/out")
+    assert_same_rows(listed.collect(), [("b.txt.gz", 2, "many"), ("b.txt.gz", 3, "1.5")])
+
+
+def test_a_filled_gbk_sheet_comes_back_unchanged(spark, raw, tmp_path):
+    with open(tmp_path / "filled.csv", "w", encoding="gbk", newline="") as file:
+        csv.writer(file).writerows(
+            [
+                ["备注", "true_type", "freq_item", "file"],
+                ["街道", "street_name", json.dumps([["Baño", 3], ["", 1], ['a,"b"\n', 1]]), "d1.Street.txt.gz"],
+                ["", ' 城市,\n"\\u00DF"', '[["噪音", 1]]', "d2.City+Town.txt.gz"],
+                ["", "", '[["10001", 1]]', "d3.Unlabelled.txt.gz"],
+            ]
+        )
+    inputs = [raw[name] for name in ("extracts", "lexicons", "keywords", "output")]
+    assert sorted(rows_of(semantic.import_filled_sheet(spark, f"{tmp_path}/filled.csv", *inputs, "GBK"))) == [
+        ("d1.Street.txt.gz", 'Baño||a,"b"\n', "street_name", "valid", "street_name"),
+        ("d2.City+Town.txt.gz", "噪音", ' 城市,\n"ß"', "unknown", "borough"),
+        ("d3.Unlabelled.txt.gz", "10001", None, "blank", "zip_code"),
+    ]
+    again = csv_records(f"{raw['output']}/to_relabel", "gbk")
+    assert sorted(record["true_type"] for record in again) == ["", ' 城市,\n"\\u00DF"']
+    profiles = semantic.profile_columns(spark, **raw | {"labels": table_path(raw["output"], "column_labels")})
+    assert profiles.where("true_type = 'street_name'").first().prediction_type == "street_name"
+
+
+def test_added_patterns_are_checked_and_then_tried_before_the_lexicon(spark, raw, tmp_path):
+    (tmp_path / "rules.csv").write_text("semantic_type,pattern\ntree,oak|elm\ntree,al\nnumber,\\d\n")
+    inputs = {name: path for name, path in raw.items() if name != "labels"} | {"added_rules": [f"{tmp_path}/rules.csv"]}
+    assert sorted(rows_of(semantic.try_added_rules(spark, **inputs))) == [
+        ("d1.Street.txt.gz", "city", "tree", 3, 7),
+        ("d2.City+Town.txt.gz", "borough", "borough", 0, 1),
+        ("d3.Unlabelled.txt.gz", "zip_code", "zip_code", 0, 0),
+    ]
+    (tmp_path / "rules.csv").write_text("semantic_type,pattern\ntree,oak)(elm\n")
+    with pytest.raises(ValueError, match="for tree"):
+        semantic.profile_columns(spark, **raw | inputs, modes=["blind"])
+    stored = json_documents(f"{raw['output']}/semantic_profiles/blind")
+    assert sorted(document["prediction_type"] for document in stored) == ["borough", "tree", "zip_code"]
 
 
 @pytest.mark.parametrize("encoding", ["UTF-8", "GBK"])
@@ -140,10 +207,13 @@ def test_label_documents_are_read_from_a_folder(spark, raw, tmp_path):
         '{"manual_labels":\n[{"semantic_type": "street name"}]}'
     )
     (tmp_path / "cut_manual_result.json").write_text('{"manual_labels": [')
+    (tmp_path / "no bytes_manual_result.json").touch()
     inputs = [raw[name] for name in ("extracts", "lexicons", "keywords", "output")]
     found = semantic.check_manual_labels(spark, str(tmp_path), *inputs).select("extract_name", "labels", "is_hit")
-    assert_same_rows(found.collect(), [("d1.Street.txt.gz", "street_name", False), ("cut", None, None)])
-    assert csv_records(f"{raw['output']}/unreadable_labels") == [{"file_name": "cut_manual_result.json"}]
+    expected = [("d1.Street.txt.gz", "street_name", False), ("cut", None, None), ("no bytes", None, None)]
+    assert_same_rows(found.collect(), expected)
+    unreadable = sorted(record["file_name"] for record in csv_records(f"{raw['output']}/unreadable_labels"))
+    assert unreadable == ["cut_manual_result.json", "no bytes_manual_result.json"]
 
 
 def test_merging_a_harvest_twice_changes_nothing(spark, odd_dir, tmp_path):
