@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,8 +37,11 @@ COMMANDS = [
     uploads.store_column_profiles,
     uploads.merge_uploads,
     semantic.export_extracts,
+    semantic.check_extracts,
     semantic.make_labeling_sheet,
+    semantic.import_filled_sheet,
     semantic.profile_columns,
+    semantic.try_added_rules,
     semantic.score_profiles,
     semantic.check_manual_labels,
     vocabulary.merge_lexicons,
@@ -45,12 +49,14 @@ COMMANDS = [
     vocabulary.extend_lexicon,
     vocabulary.bootstrap_lexicon,
     vocabulary.mine_keywords,
+    vocabulary.discover_types,
     learning.learn_column_types,
     learning.apply_column_model,
     learning.learn_multi_labels,
     learning.learn_value_types,
     complaints.report_yearly_files,
     complaints.report_rolling_file,
+    complaints.combine_raw_files,
     complaints.combine_years,
     complaints.track_distinct_values,
     complaints.cluster_neighbourhoods,
@@ -96,13 +102,24 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
+class _StorePairs(argparse.Action):
+    def __call__(self, parser, namespace, pairs, option_string=None):
+        setattr(namespace, self.dest, dict(pairs))
+
+
 def _option(parameter: inspect.Parameter) -> dict:
     kind = parameter.annotation
     if kind is bool:
         return {"action": "store_true"}
-    return {
-        "type": (typing.get_args(kind) or [kind])[0],
-        "nargs": "+" if typing.get_origin(kind) is Sequence else None,
-        "required": parameter.default is parameter.empty,
-        "default": parameter.default,
-    }
+    if isinstance(kind, UnionType):
+        kind = typing.get_args(kind)[0]
+    container, convert = typing.get_origin(kind), (typing.get_args(kind) or [kind])[0]
+    common = {"required": parameter.default is parameter.empty, "default": parameter.default}
+    if container is not Mapping:
+        return {"type": convert, "nargs": "+" if container is Sequence else None, **common}
+
+    def pair(text: str) -> tuple:
+        key, value = text.split("=", 1)
+        return convert(key), value
+
+    return {"type": pair, "nargs": "+", "action": _StorePairs, "metavar": "KEY=VALUE", **common}

@@ -1,6 +1,6 @@
 """Yearly complaint reports, and the stored tables that are derived from the complaints."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +9,18 @@ from lakesift.functions.dates import written_year
 from lakesift.functions.text import or_blank
 from lakesift.operators.complaints import clusters, rankings
 from lakesift.operators.complaints.counts import (
+    BOROUGHS,
     REPORT_YEARS,
     ROLLING_FILE_YEARS,
     YEARLY_FILE_YEARS,
     in_years,
     report_year,
+    yearly_counts,
 )
 from lakesift.operators.lake import sketches
 from lakesift.sources.complaints import read_rolling_file, read_yearly_files, write_yearly_reports
-from lakesift.sources.tables import REQUEST_TEXT_COLUMNS, read_parquet
-from lakesift.workspace import materialize
+from lakesift.sources.tables import REQUEST_TEXT_COLUMNS, is_parquet, read_parquet, table_path
+from lakesift.workspace import materialize, materialize_measured
 
 # For each kind of report: the input column that holds the place, and the operator that builds it.
 _REPORTS = {"borough": ("borough", rankings.borough_report), "zip": ("incident_zip", rankings.zip_report)}
@@ -31,15 +33,26 @@ def report_yearly_files(
     by: str = "borough",
     years: Sequence[int] = YEARLY_FILE_YEARS,
     encoding: str = "UTF-8",
+    files: Mapping[int, str] | None = None,
+    headers: Mapping[str, str] | None = None,
+    places: Sequence[str] = (),
+    ranks: int | None = None,
 ) -> DataFrame:
     """Write the leading complaint types by ``borough`` or ``zip`` to ``<by>_report``, from one-year files.
 
-    A row belongs to the year of its file, whatever its date says. ``requests`` is a table, or a path
-    to tab-separated files in which ``{year}`` stands for the year.
+    A row belongs to the year of its file, whatever its date says. ``requests`` is a table, a path to
+    tab-separated files in which ``{year}`` stands for the year, or a folder in which ``files`` names each
+    year's file. ``headers``, ``places`` and ``ranks`` replace the usual header names, places and length.
     """
-    place, build = _REPORTS[by]
-    dated = in_years(read_yearly_files(spark, requests, years, place), years, F.col("file_year"))
-    return _publish(build(dated, years), f"{output}/{by}_report", encoding)
+    if is_parquet(requests):
+        rows = read_parquet(spark, requests, "service_requests").where(F.col("file_year").isin(*years))
+    elif files or "{year}" in requests or len(years) == 1:
+        named = {year: f"{requests}/{name}" for year, name in (files or {}).items()}
+        paths = named or {year: requests.replace("{year}", str(year)) for year in years}
+        rows, years = read_yearly_files(spark, paths, _REPORTS[by][0], headers), list(paths)
+    else:
+        raise ValueError("Name each year's file in files, or put {year} into the path.")
+    return _publish(in_years(rows, years, F.col("file_year")), years, by, places, ranks, output, encoding)
 
 
 def report_rolling_file(
@@ -49,29 +62,60 @@ def report_rolling_file(
     by: str = "borough",
     years: Sequence[int] = ROLLING_FILE_YEARS,
     encoding: str = "UTF-8",
+    headers: Mapping[str, str] | None = None,
+    places: Sequence[str] = (),
+    ranks: int | None = None,
 ) -> DataFrame:
     """Write the leading complaint types by ``borough`` or ``zip`` to ``<by>_report``, from the rolling file.
 
     A row belongs to the year written in its creation date; a row with a malformed date is left out.
+    ``headers``, ``places`` and ``ranks`` replace the usual header names, places and length.
     """
-    place, build = _REPORTS[by]
-    dated = in_years(read_rolling_file(spark, requests, place), years, written_year("created_date"))
-    return _publish(build(dated, years), f"{output}/{by}_report", encoding)
+    if is_parquet(requests):
+        rows = read_parquet(spark, requests, "service_requests").where(F.col("file_year").isNull())
+    else:
+        rows = read_rolling_file(spark, requests, _REPORTS[by][0], headers)
+    return _publish(in_years(rows, years, written_year("created_date")), years, by, places, ranks, output, encoding)
+
+
+def combine_raw_files(
+    spark: SparkSession,
+    yearly_files: Mapping[int, str],
+    rolling_file: str,
+    output: str,
+    headers: Mapping[str, str] | None = None,
+    place: str = "borough",
+    places: Sequence[str] = BOROUGHS,
+    years: Sequence[int] = REPORT_YEARS,
+    ranks: int = 3,
+    encoding: str = "UTF-8",
+) -> DataFrame:
+    """Build one table from the delivered complaint files, and report each place's leading types per year.
+
+    ``yearly_files`` gives each one-year file's path, under any name, by its year. The table is
+    ``service_requests.parquet``, partitioned by year, so ``output`` can serve as the data folder of the complaint
+    queries. Rows without a year go to ``undated``, and the reports to ``<place>_report``. A rerun replaces all three.
+    """
+    rows = read_rolling_file(spark, rolling_file, place, headers)
+    if yearly_files:
+        rows = rows.unionByName(read_yearly_files(spark, yearly_files, place, headers))
+    stored = _store_all_years(_set_aside_undated(rows, output), table_path(output, "service_requests"))
+    dated = stored.where(F.col("report_year").isin(*years))
+    report = rankings.place_report(dated, years, place, places, ranks, with_counts=True)
+    write_yearly_reports(report, place, f"{output}/{place}_report", encoding, keep_other_years=False)
+    return rankings.leaders_with_totals(yearly_counts(dated, place, places), place, ranks)
 
 
 def combine_years(spark: SparkSession, requests: str, output: str, years: Sequence[int] = ()) -> DataFrame:
     """Store all complaints in ``complaints``, partitioned by year, and those without a year in ``undated``.
 
-    With ``years``, only those years are reloaded and everything else stays as it is.
+    With ``years``, only those years are reloaded, even if they are now empty, and everything else stays as it is.
     """
-    rows = read_parquet(spark, requests, "service_requests")
-    if years:
-        dated = in_years(rows, years)
-    else:
-        rows.where(report_year().isNull()).write.mode("overwrite").parquet(f"{output}/undated")
-        dated = rows.withColumn("report_year", report_year()).where(F.col("report_year").isNotNull())
+    rows, path = read_parquet(spark, requests, "service_requests"), f"{output}/complaints"
+    dated = in_years(rows, years) if years else _set_aside_undated(rows, output)
     texts = [or_blank(name).alias(name) for name in ("borough", "incident_zip", "complaint_type")]
-    return _replace_years(dated.select("request_key", "report_year", *texts), f"{output}/complaints")
+    table = dated.select("request_key", "report_year", *texts)
+    return _replace_years(table, years, path) if years else _store_all_years(table, path)
 
 
 def track_distinct_values(
@@ -82,7 +126,7 @@ def track_distinct_values(
     To add a year, name only that year: earlier years are not read again.
     """
     dated = in_years(read_parquet(spark, requests, "service_requests"), years)
-    stored = _replace_years(sketches.yearly_sketches(dated, REQUEST_TEXT_COLUMNS), f"{output}/sketches")
+    stored = _replace_years(sketches.yearly_sketches(dated, REQUEST_TEXT_COLUMNS), years, f"{output}/sketches")
     return sketches.cumulative_distinct(stored)
 
 
@@ -96,14 +140,45 @@ def cluster_neighbourhoods(
     return members
 
 
-def _publish(report: DataFrame, path: str, encoding: str) -> DataFrame:
-    report = materialize(report)
-    write_yearly_reports(report, report.columns[1], path, encoding)
+def _publish(
+    dated: DataFrame,
+    years: Sequence[int],
+    by: str,
+    places: Sequence[str],
+    ranks: int | None,
+    output: str,
+    encoding: str,
+) -> DataFrame:
+    chosen = {name: value for name, value in {"places": places, "k": ranks}.items() if value}
+    report = materialize(_REPORTS[by][1](dated, years, **chosen))
+    write_yearly_reports(report, report.columns[1], f"{output}/{by}_report", encoding)
     return report
 
 
-def _replace_years(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the years that ``rows`` hold and read the whole table. Rebalancing splits a large year."""
+def _set_aside_undated(rows: DataFrame, output: str) -> DataFrame:
+    rows.where(report_year().isNull()).write.mode("overwrite").parquet(f"{output}/undated")
+    return rows.withColumn("report_year", report_year()).where(F.col("report_year").isNotNull())
+
+
+def _store_all_years(rows: DataFrame, path: str) -> DataFrame:
+    _write_by_year(rows, path, "static")
+    return _read_like(rows, path)
+
+
+def _replace_years(rows: DataFrame, years: Sequence[int], path: str) -> DataFrame:
+    """Replace these years, also those for which there are no ``rows``, and read the whole table."""
+    rows, present = materialize_measured(rows, years=F.collect_set("report_year"))
+    _write_by_year(rows, path, "dynamic")
+    for year in set(years) - set(present["years"]):
+        rows.drop("report_year").limit(0).write.mode("overwrite").parquet(f"{path}/report_year={year}")
+    return _read_like(rows, path)
+
+
+def _write_by_year(rows: DataFrame, path: str, overwrite: str) -> None:
+    """Rebalancing splits a large year."""
     writer = rows.hint("rebalance", "report_year").write.partitionBy("report_year")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
+
+
+def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

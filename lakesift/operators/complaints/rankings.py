@@ -19,6 +19,12 @@ def leading_types(counts: DataFrame, place: str, k: int) -> DataFrame:
     return ranked.select("report_year", place, "rank_no", "complaint_type", "n")
 
 
+def leaders_with_totals(counts: DataFrame, place: str, k: int) -> DataFrame:
+    """Give ``leading_types`` with ``n_<place>_rows``, the number of all the place's rows in that year."""
+    totals = counts.groupBy("report_year", place).agg(F.sum("n").alias(f"n_{place}_rows"))
+    return leading_types(counts, place, k).join(totals, ["report_year", place])
+
+
 def place_report(
     dated: DataFrame, years: Sequence[int], place: str, places: Sequence[str], k: int, with_counts: bool = False
 ) -> DataFrame:
@@ -32,14 +38,14 @@ def place_report(
     return grid.join(F.broadcast(leaders), group, "left")
 
 
-def borough_report(dated: DataFrame, years: Sequence[int], k: int = 5) -> DataFrame:
+def borough_report(dated: DataFrame, years: Sequence[int], k: int = 5, places: Sequence[str] = BOROUGHS) -> DataFrame:
     """Name each borough's leading types in every year."""
-    return place_report(dated, years, "borough", BOROUGHS, k)
+    return place_report(dated, years, "borough", places, k)
 
 
-def zip_report(dated: DataFrame, years: Sequence[int], k: int = 3) -> DataFrame:
+def zip_report(dated: DataFrame, years: Sequence[int], k: int = 3, places: Sequence[str] = ZIP_CODES) -> DataFrame:
     """Name and count the leading types of each ZIP code, as ``neighbor``, in every year."""
-    report = place_report(dated, years, "incident_zip", ZIP_CODES, k, with_counts=True)
+    report = place_report(dated, years, "incident_zip", places, k, with_counts=True)
     return report.withColumnRenamed("incident_zip", "neighbor")
 
 

@@ -6,74 +6,85 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakesift.functions.text import json_pair
+from lakesift.functions.text import escape_for, json_pair
 from lakesift.operators.lake.cells import Lake
 from lakesift.sources.files import position_in_file
 from lakesift.sources.reports import write_csv
-from lakesift.sources.tables import is_parquet, read_parquet
+from lakesift.sources.tables import REQUEST_TEXT_COLUMNS
 from lakesift.workspace import materialize
 
-# The header under which each column is found in a delivered file.
+# The header under which each column is found in a delivered file, unless a job is told otherwise.
 HEADER_NAMES = {
+    "request_key": "Unique Key",
     "created_date": "Created Date",
+    "closed_date": "Closed Date",
+    "agency": "Agency",
     "complaint_type": "Complaint Type",
+    "complaint_detail": "Descriptor",
     "incident_zip": "Incident Zip",
+    "incident_address": "Incident Address",
     "borough": "Borough",
+    "latitude": "Latitude",
+    "longitude": "Longitude",
 }
 
 
-def read_yearly_files(spark: SparkSession, path: str, years: Sequence[int], place: str) -> DataFrame:
-    """Read ``(file_year, <place>, complaint_type)`` from the one-year files.
+def read_yearly_files(
+    spark: SparkSession, paths: Mapping[int, str], place: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read complaints from tab-separated one-year files, given as ``{year: path}``. Quotes are data in these files.
 
-    The path is a table, or names one tab-separated file per year, with ``{year}`` standing for the
-    year. Quotes are data in these files.
+    Columns are found by ``HEADER_NAMES``, as amended by ``headers``. Every file must have ``complaint_type``
+    and the column ``place``; any other that it lacks is null.
     """
-    if is_parquet(path):
-        return read_parquet(spark, path, "service_requests").where(F.col("file_year").isin(*years))
-    if "{year}" not in path and len(years) > 1:
-        raise ValueError("The path of the yearly files must contain {year}.")
-    return read_files_by_year(spark, {year: path.replace("{year}", str(year)) for year in years}, place)
-
-
-def read_files_by_year(spark: SparkSession, paths: Mapping[int, str], place: str) -> DataFrame:
-    """Read one-year files whose names do not tell their year, given as ``{year: path}``."""
     lines = reduce(DataFrame.union, [_lines(spark, path, year) for year, path in paths.items()])
-    return _by_header(Lake(lines, key="source", quoted=False), [place, "complaint_type"])
+    return _by_header(Lake(_unpacked(lines), key="source", quoted=False), [place, "complaint_type"], headers)
 
 
-def read_rolling_file(spark: SparkSession, path: str, place: str) -> DataFrame:
-    """Read ``(created_date, <place>, complaint_type)`` from a table, or from quoted tab-separated text or its gzip."""
-    if is_parquet(path):
-        return read_parquet(spark, path, "service_requests").where(F.col("file_year").isNull())
-    return _by_header(Lake(_lines(spark, path, None), key="source"), ["created_date", place, "complaint_type"])
+def read_rolling_file(
+    spark: SparkSession, path: str, place: str, headers: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read complaints as ``read_yearly_files`` does, but with quoted fields, no ``file_year`` and a creation date."""
+    files = Lake(_unpacked(_lines(spark, path, None)), key="source")
+    return _by_header(files, ["created_date", place, "complaint_type"], headers)
 
 
 def _lines(spark: SparkSession, path: str, year: int | None) -> DataFrame:
     source = F.struct(F.col("_metadata.file_path"), F.lit(year).cast("int").alias("file_year"))
-    lines = spark.read.text(path).select(source, position_in_file(), "value").toDF("source", "line_no", "line_text")
-    # One task has to unpack a gzip file. It does so once and deals the lines out.
-    return materialize(lines.repartition(F.shiftright("line_no", 14))) if path.endswith(".gz") else lines
+    return spark.read.text(path).select(source, position_in_file(), "value").toDF("source", "line_no", "line_text")
+
+
+def _unpacked(lines: DataFrame) -> DataFrame:
+    """One task has to unpack a gzip file. It does so once and deals the lines out."""
+    is_packed = any(path.endswith(".gz") for path in lines.inputFiles())
+    return materialize(lines.repartition("source", F.shiftright("line_no", 14))) if is_packed else lines
 
 
-def _by_header(files: Lake, columns: Sequence[str]) -> DataFrame:
-    names = {column: HEADER_NAMES[column] for column in columns}
-    absent = F.array_except(F.lit(list(names.values())), "header").alias("absent")
+def _by_header(files: Lake, needed: Sequence[str], headers: Mapping[str, str] | None) -> DataFrame:
+    if unknown := {*needed, *(headers or {})} - set(HEADER_NAMES):
+        raise ValueError(f"{min(unknown)!r} is not one of the columns {', '.join(HEADER_NAMES)}.")
+    names = {**HEADER_NAMES, **(headers or {})}
+    absent = F.array_except(F.lit([names[column] for column in needed]), "header").alias("absent")
     unfit = files.files.rows.select("source.file_path", absent).where(F.size("absent") > 0).first()
     if unfit:
         raise ValueError(f"{unfit.file_path} has no column {unfit.absent[0]!r}.")
-    return files.named_columns(names).select("source.file_year", *columns)
+    request_key = F.col("request_key").try_cast("bigint").alias("request_key")
+    return files.named_columns(names, needed).select(request_key, "source.file_year", *REQUEST_TEXT_COLUMNS)
 
 
-def write_yearly_reports(report: DataFrame, place: str, path: str, encoding: str = "UTF-8") -> None:
-    """Write one CSV file per year with the header ``<place>,1,2,...``, replacing only those years.
+def write_yearly_reports(
+    report: DataFrame, place: str, path: str, encoding: str = "UTF-8", keep_other_years: bool = True
+) -> None:
+    r"""Write one CSV file per year with the header ``<place>,1,2,...``, in place of those years' earlier files.
 
-    A rank shows the type's name, or the JSON pair ``[type, count]`` if the report has counts.
+    A rank shows the type's name, or the JSON pair ``[type, count]`` if the report has counts. A character
+    that the encoding lacks is written as ``\uXXXX``.
     """
     ranks = []
     for rank in range(1, sum(name.startswith("type_") for name in report.columns) + 1):
-        shown = F.col(f"type_{rank}")
-        if f"n_{rank}" in report.columns:
-            shown = json_pair(shown, F.col(f"n_{rank}"), encoding)
+        name, count = F.col(f"type_{rank}"), f"n_{rank}"
+        shown = json_pair(name, F.col(count), encoding) if count in report.columns else escape_for(name, encoding)
         ranks.append(shown.alias(str(rank)))
     in_order = report.repartition("report_year").sortWithinPartitions("report_year", place)
-    write_csv(in_order.select("report_year", place, *ranks), path, encoding, folder_per="report_year")
+    rows = in_order.select("report_year", escape_for(F.col(place), encoding).alias(place), *ranks)
+    write_csv(rows, path, encoding, folder_per="report_year", keep_others=keep_other_years)

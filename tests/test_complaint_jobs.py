@@ -1,11 +1,13 @@
 """The complaint jobs on raw files, and the files that they write."""
 
 import json
+from pathlib import Path
 
 import pytest
 
 from lakesift import cli
 from lakesift.jobs import complaints
+from lakesift.plans.complaints import queries
 from lakesift.sources.tables import table_path
 from tests.odd_tables import packed, request
 from tests.support import assert_same_rows, csv_records, rows_of, table_rows, write_tables
@@ -86,3 +88,42 @@ def test_a_new_year_is_counted_without_the_rows_of_earlier_ones(spark, tmp_path)
         )
     found = estimates.where("column_name = 'complaint_type'").drop("column_name")
     assert_same_rows(found.collect(), [(2004, 3, 3, 3), (2005, 2, 2, 4)])
+
+
+@pytest.mark.parametrize("years", [[], [2004, 2005]], ids=["full load", "named years"])
+def test_a_year_that_is_now_empty_does_not_survive(spark, tmp_path, years):
+    for year in (2004, 2005):
+        data_dir = write_tables(tmp_path / str(year), service_requests=[request(1, None, year=year)])
+        stored = complaints.combine_years(spark, table_path(data_dir, "service_requests"), str(tmp_path), years)
+    assert rows_of(stored.select("request_key", "report_year")) == [(1, 2005)]
+
+
+def test_reports_take_file_names_headers_places_and_length_and_lose_no_character(spark, tmp_path):
+    (tmp_path / "abcd-efgh.tsv").write_text("District\tComplaint Type\nOST\tBaño\nOST\tBaßo\nOST\tZ\n", "utf-8")
+    options = {"files": {1999: "abcd-efgh.tsv"}, "headers": {"borough": "District"}, "places": ["OST"], "ranks": 2}
+    complaints.report_yearly_files(spark, str(tmp_path), str(tmp_path), encoding="GBK", **options)
+    assert report(tmp_path, "borough", 1999, "gbk") == {"OST": ["Ba\\u00DFo", "Ba\\u00F1o"]}
+
+
+def test_seven_raw_files_become_one_table_and_a_report(spark, tmp_path):
+    yearly = {year: f"{tmp_path}/{name}-abcd.tsv.gz" for year, name in enumerate("uvwxyz", 2004)}
+    for year, path in yearly.items():
+        records = [("Boro", "Complaint Type"), *[("BRONX", kind) for kind in ['"a', "b", "b", "c", "d"]]]
+        lines = ["\t".join(record[:: 1 if year % 2 else -1]) for record in [*records, records[0]]]
+        Path(path).write_bytes(packed("\n".join(lines).encode()))
+    rolling, output = f"{tmp_path}/roll-abcd.tsv.gz", f"{tmp_path}/out"
+    Path(rolling).write_bytes(
+        packed(b'Unique Key\tCreated Date\tBoro\tComplaint Type\n7\t01/02/2012\tQUEENS\t"a\tb"\n8\tsoon\tQUEENS\tc\n')
+    )
+    files = ["--yearly-files", *(f"{year}={path}" for year, path in yearly.items()), "--rolling-file", rolling]
+    cli.main(["--show", "0", "combine-raw-files", *files, "--headers", "borough=Boro", "--output", output])
+
+    assert list(map(json.loads, report(output, "borough", 2009)["BRONX"])) == [["b", 2], ['"a', 1], ["c", 1]]
+    assert rows_of(spark.read.parquet(f"{output}/undated").select("request_key")) == [(8,)]
+    combined = rows_of(queries.combine_request_years(spark, output))
+    assert len(combined) == 31 and (7, 2012, "QUEENS", "", "a\tb") in combined
+
+    only = {2005: yearly[2005]}
+    again = complaints.combine_raw_files(spark, only, rolling, output, {"borough": "Boro"}, years=[2004, 2005], ranks=1)
+    assert rows_of(again) == [(2005, "BRONX", 1, "b", 2, 5)]
+    assert not list(Path(output).glob("*/report_year=2009"))
