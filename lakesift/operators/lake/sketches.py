@@ -1,4 +1,4 @@
-"""A cheap first look at a very large lake. Only sketches of bounded size are shuffled, never values."""
+"""Estimates from sketches of bounded size, which tasks merge in place of shuffling every distinct value."""
 
 from collections.abc import Sequence
 
@@ -42,7 +42,10 @@ def numeric_quantiles(lake: Lake, percents: Sequence[int] = PERCENTS) -> DataFra
 
 
 def dominant_values(lake: Lake, min_share: float = 0.05, tolerance: float = 0.005) -> DataFrame:
-    """List every value that fills ``min_share`` of its column, and none below ``min_share - 2 * tolerance``."""
+    """List every value that fills ``min_share`` of its column, and none below ``min_share - 2 * tolerance``.
+
+    The sketch of a column holds its leading values themselves, about ``5 / tolerance`` of them in each task.
+    """
     reported_share = min_share - tolerance
     at_most = int(1 / (reported_share - tolerance)) + 1
     counters = max(COUNTERS, int(5 / tolerance))

@@ -32,13 +32,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale", "sf0.01"))
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_dir(request, tables_root):
+    return os.path.join(tables_root, request.config.getoption("--scale", "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_root):
+    return os.path.join(tables_root, "sf0.1")
 
 
 @pytest.fixture(scope="session")
