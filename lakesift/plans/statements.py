@@ -18,17 +18,21 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """Give one self-contained statement over the standard tables for the result with this name."""
+    return self_contained(f"SELECT * FROM {name}")
+
+
+def self_contained(query: str) -> str:
+    """Put the definitions of the stated results that a query selects from in front of it."""
     needed: dict[str, str] = {}
 
-    def require(part: str) -> None:
-        text = _text(part)
+    def require(part: str, text: str) -> None:
         for table in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if table in _FILES and table not in needed:
-                require(table)
+                require(table, _text(table))
         needed[part] = text
 
-    require(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text}\n)" for part, text in needed.items()) + f"\nSELECT * FROM {name}"
+    require("answer", query)
+    return "WITH " + ",\n".join(f"{part} AS (\n{text}\n)" for part, text in needed.items()) + "\nSELECT * FROM answer"
 
 
 def _text(name: str) -> str:
