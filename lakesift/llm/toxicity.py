@@ -24,8 +24,8 @@ from lakesift.workspace import materialize_as_table, spread
 WINDOW_WORDS = 8
 # A window is evidence if the toxic dictionary saves at least so many bytes; calibration weighs each threshold.
 SAVINGS = (1, 2, 3, 4, 5)
-_MIN_MATCH = 5
-_COMMON_WORDS = 8000
+_MIN_MATCH = 4
+_COMMON_WORDS = 4000
 _TOXIC_WORDS = 2000
 _MAX_WORD_BYTES = 256
 _STEM_CHARS = (4, 5, 6, 7, 8, 10)
