@@ -1,16 +1,19 @@
 """k-means with many restarts, all of which advance together in one pass over the points."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakesift.functions.numbers import norm
 from lakesift.operators.lookup import Lookup
 from lakesift.workspace import materialize, materialize_as_table, spread
 
 RESTARTS = 40
 # A restart has converged once a step lowers its sum of squares by less than this share.
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
 
 
 def k_means(points: DataFrame, key: str, n_clusters: int, restarts: int = RESTARTS) -> DataFrame:
@@ -34,7 +37,7 @@ def k_means(points: DataFrame, key: str, n_clusters: int, restarts: int = RESTAR
     assigned = _nearest(points, best, restarts)
     centre = F.element_at("means", F.array_position("clusters", F.col("cluster")).cast("int"))
     centred = assigned.select(*points.columns, "cluster", centre.alias("centre"))
-    return centred.withColumn("distance", F.sqrt(_squared_distance(F.col("centre"))))
+    return centred.withColumn("distance", norm(F.zip_with("vector", "centre", lambda own, mean: own - mean)))
 
 
 def _seed(points: DataFrame, key: str, n_clusters: int, restarts: int) -> Lookup:
@@ -66,15 +69,15 @@ def _step(points: DataFrame, runs: Lookup, restarts: int) -> DataFrame:
 
 def _nearest(points: DataFrame, runs: Lookup, restarts: int) -> DataFrame:
     """Give each point, in each run, its nearest ``cluster`` and the squared distance ``gap``."""
-
-    def offer(centre: Column, cluster: Column) -> Column:
-        # In single precision, the order in which a mean was summed does not decide between equal distances.
-        return F.struct(_squared_distance(centre).cast("float").alias("gap"), cluster.alias("cluster"))
-
     paired = runs.onto(points.withColumn("restart", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1)))), "restart")
-    return paired.withColumn("nearest", F.array_min(F.transform("centres", offer))).select("*", "nearest.*")
+    measured = paired.withColumn("gaps", F.arrow_udf(_gaps, "array<float>")("vector", "centres"))
+    gap = F.array_min("gaps")
+    return measured.withColumns({"gap": gap, "cluster": F.array_position("gaps", gap)})
 
 
-def _squared_distance(centre: Column) -> Column:
-    differences = F.zip_with("vector", centre, lambda own, other: own - other)
-    return F.aggregate(differences, F.lit(0.0), lambda total, difference: total + difference * difference)
+def _gaps(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    """In single precision, the order in which a mean was summed does not decide between equal distances."""
+    width, owner = len(vectors[0]), centres.value_parent_indices().to_numpy()
+    own = vectors.flatten().to_numpy().reshape(-1, width)[owner]
+    gaps = np.square(own - centres.flatten().flatten().to_numpy().reshape(-1, width)).sum(axis=1)
+    return pa.ListArray.from_arrays(centres.offsets, gaps.astype(np.float32))
