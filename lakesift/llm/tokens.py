@@ -5,7 +5,6 @@ import re
 import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
@@ -134,12 +133,17 @@ class WordEncoder:
         if len(self._known) > self.capacity:
             # Common words are met early, so the older half is the one worth keeping.
             self._known, self._known_ids = self._known[: self.capacity // 2], self._known_ids[: self.capacity // 2]
-        # Codes are given in order of appearance, so the known words keep theirs.
-        coded, n_known = pa.concat_arrays([self._known, words]).dictionary_encode(), len(self._known)
-        self._known = coded.dictionary
-        new = (self._known[at : at + _WORDS_PER_STEP] for at in range(n_known, len(self._known), _WORDS_PER_STEP))
-        self._known_ids = pa.concat_arrays(chain([self._known_ids], map(self._encode_words, new)))
-        return self._known_ids.take(coded.indices[n_known:])
+        wanted = words.dictionary_encode()
+        # Arrow builds its hash table anew for every call, so it gets the shorter of the two lists.
+        met = pc.index_in(self._known, wanted.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(wanted.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = wanted.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        steps = (new[at : at + _WORDS_PER_STEP] for at in range(0, len(new), _WORDS_PER_STEP))
+        self._known_ids = pa.concat_arrays([self._known_ids, *map(self._encode_words, steps)])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._known_ids.take(places[wanted.indices])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """A run of plain letters goes straight to the tokenizer's model, which saves two thirds of the time."""
