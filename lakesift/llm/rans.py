@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 PRECISION = 20
-LANES = 1024
+LANES = 4096
 STEPS_PER_CHECKPOINT = 256
 _STATE_FLOOR = 2**31
 
@@ -45,7 +45,7 @@ class Coder:
         self.frequency, self.first_slot = np.zeros((2, token_ids.max(initial=0) + 1), np.uint64)
         self.frequency[token_ids] = frequencies
         self.first_slot[token_ids] = np.cumsum(frequencies) - frequencies
-        self.owner = np.repeat(token_ids.astype("<u4"), frequencies)
+        self.owner = np.repeat(token_ids.astype(np.min_scalar_type(len(self.frequency))), frequencies)
 
     def encode(self, ids: np.ndarray) -> Coded:
         """Encode at least one id. A short block gets fewer lanes, because each costs eight bytes per checkpoint."""
@@ -55,12 +55,12 @@ class Coder:
         emitted, checkpoints = [], []
         # The coder is a stack: encoding runs backwards so that decoding runs forwards.
         for step in reversed(range(len(steps))):
-            frequency = self.frequency.take(steps[step])
+            tokens = steps[step].astype(np.intp)
+            frequency = self.frequency.take(tokens)
             full = np.flatnonzero(state >= frequency << (63 - PRECISION))
             emitted.append(state[full].astype("<u4"))
             state[full] >>= 32
-            quotient, remainder = np.divmod(state, frequency)
-            state = (quotient << PRECISION) + remainder + self.first_slot.take(steps[step])
+            state += state // frequency * (2**PRECISION - frequency) + self.first_slot.take(tokens)
             if step % STEPS_PER_CHECKPOINT == 0:
                 checkpoints.append(state.copy())
         emitted.reverse()
@@ -79,8 +79,8 @@ class Coder:
         ids = np.empty((min(STEPS_PER_CHECKPOINT, n_steps - checkpoint * STEPS_PER_CHECKPOINT), len(state)), "<u4")
         for step in ids:
             slot = state & (2**PRECISION - 1)
-            step[:] = self.owner.take(slot.view(np.int64))
-            state = self.frequency.take(step) * (state >> PRECISION) + slot - self.first_slot.take(step)
+            step[:] = tokens = self.owner.take(slot.view(np.int64)).astype(np.intp)
+            state = self.frequency.take(tokens) * (state >> PRECISION) + slot - self.first_slot.take(tokens)
             low = np.flatnonzero(state < _STATE_FLOOR)
             state[low] = state[low] << 32 | coded.words[position : position + len(low)]
             position += len(low)

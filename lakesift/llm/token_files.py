@@ -33,7 +33,7 @@ from lakesift.llm.rans import Coded, Coder, CorruptBlock, scale_frequencies
 from lakesift.llm.tokens import Encoded, Vocabulary
 from lakesift.workspace import materialize_as_table
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 4_000_000
 _MAGIC = b"TRA1"
 _HEADER = "<4sIQIIII"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8"), ("has_id", "?")])

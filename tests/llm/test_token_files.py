@@ -27,7 +27,7 @@ def store(spark, tmp_path_factory):
     return path
 
 
-@pytest.mark.parametrize("n_tokens", [1, 255, 257, 10_000, 600_001])
+@pytest.mark.parametrize("n_tokens", [1, 255, 257, 10_000, 2_400_001])
 @pytest.mark.parametrize("n_symbols", [1, 2, 200_000])
 def test_any_stretch_of_a_block_decodes(n_tokens, n_symbols):
     ids = np.random.default_rng(n_tokens).zipf(1.3, n_tokens) % n_symbols
@@ -38,7 +38,7 @@ def test_any_stretch_of_a_block_decodes(n_tokens, n_symbols):
 
 
 def test_the_code_is_close_to_the_entropy_and_checks_itself():
-    ids = np.random.default_rng(0).zipf(1.2, 600_000) % 5000
+    ids = np.random.default_rng(0).zipf(1.2, 2_400_000) % 5000
     shares = np.unique(ids, return_counts=True)[1] / len(ids)
     coder = coder_for(ids)
     coded = coder.encode(ids)
@@ -46,7 +46,7 @@ def test_the_code_is_close_to_the_entropy_and_checks_itself():
     coded.words[5] ^= 1 << 31
     with pytest.raises(CorruptBlock):
         coder.decode(coded, len(ids), 0, 10)
-    assert np.array_equal(coder.decode(coded, len(ids), 300_000, 600_000), ids[300_000:])
+    assert np.array_equal(coder.decode(coded, len(ids), 1_200_000, len(ids)), ids[1_200_000:])
 
 
 def test_a_rare_id_keeps_a_frequency():
