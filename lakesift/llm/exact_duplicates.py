@@ -174,8 +174,9 @@ def _groups(records: np.ndarray, rank_mask: np.uint64) -> pa.Table:
 
 def _compare_members(docs: DataFrame, members: DataFrame) -> None:
     """Fail unless the members of all groups have as many different texts as there are groups."""
-    keys = Lookup(members.select("key", "kept"), n_groups=F.count_if("kept"))
-    spellings = keys.onto(docs.select(document_key(), text_bytes()), "key", "semi").select("bytes").distinct()
+    per_key = members.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept"))
+    keys, texts = Lookup(per_key, n_groups=F.count_if("kept")), docs.select(document_key(), text_bytes())
+    spellings = keys.onto(texts, "key", "semi", n_facts="n").select("bytes").distinct()
     folded = F.translate(F.decode("bytes", "ISO-8859-1"), string.ascii_uppercase, string.ascii_lowercase)
     if spellings.select(folded).distinct().count() != keys.measures["n_groups"]:
         raise RuntimeError("Different texts have the same signature.")
