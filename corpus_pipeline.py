@@ -55,9 +55,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``. Each is written to the shared folder and read by the next."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
+    *filters, (_, last_stage) = STAGES
+    for _, stage in filters:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir)
 
 
 def main() -> None:
