@@ -24,7 +24,7 @@ from lakesift.workspace import materialize_as_table, spread
 WINDOW_WORDS = 8
 # A window is evidence if the toxic dictionary saves at least so many bytes; calibration weighs each threshold.
 SAVINGS = (1, 2, 3, 4, 5)
-_MIN_MATCH = 4
+_MIN_MATCH = 5
 _COMMON_WORDS = 4000
 _TOXIC_WORDS = 2000
 _MAX_WORD_BYTES = 256
@@ -34,7 +34,7 @@ _VOTES_PER_DOCUMENT = 3
 _CALIBRATION_FOLDS = 3
 # Added to a text's windows, so that one chance match in a very short text is no high rate.
 _PRIOR_WINDOWS = 12
-_N_FEATURES = 2 * len(SAVINGS) + 1
+_N_FEATURES = 4 * len(SAVINGS) + 1
 _UNTAUGHT_LOGIT = -5.0
 
 
@@ -148,10 +148,17 @@ def _measure(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], list[np.ndar
     as_toxic, as_ordinary = CodeLength(toxic, _MIN_MATCH), CodeLength(ordinary, _MIN_MATCH)
     thresholds = np.array(SAVINGS)[:, None]
 
+    def savings(phrases: list[bytes]) -> np.ndarray:
+        windows = [b" %b " % phrase for phrase in phrases]
+        return np.subtract(as_ordinary.of(windows), as_toxic.of(windows))
+
     def features(words: list[bytes]) -> np.ndarray:
-        windows = [b" %b " % b" ".join(words[at : at + WINDOW_WORDS]) for at in range(0, len(words), WINDOW_WORDS)]
-        hits = (np.subtract(as_ordinary.of(windows), as_toxic.of(windows)) >= thresholds).sum(axis=1)
+        windows = [words[at : at + WINDOW_WORDS] for at in range(0, len(words), WINDOW_WORDS)]
+        saved = savings(list(map(b" ".join, windows)))
+        # A saving can arise by chance across words, so the words of such a window are also measured one by one.
+        confirmed = savings([word for at in np.flatnonzero(saved > 0) for word in windows[at]])
         n_windows = len(windows) + _PRIOR_WINDOWS
-        return np.concatenate([hits / n_windows, np.sqrt(hits / n_windows), [1 / np.sqrt(n_windows)]]) * 10
+        rates = np.concatenate([(found >= thresholds).sum(axis=1) for found in (saved, confirmed)]) / n_windows
+        return np.concatenate([rates, np.sqrt(rates), [1 / np.sqrt(n_windows)]]) * 10
 
     return lambda texts: [features(words) for words in split_words(texts)]
