@@ -60,6 +60,8 @@ def pack_documents(
     if capacity < 1 or pool_bytes < 1:
         raise ValueError("capacity and pool_bytes must be positive.")
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 1
+    n_pools = math.ceil(n_bytes / pool_bytes)
+    n_tasks = min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     encode = vocabulary.encoder(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +82,9 @@ def pack_documents(
         docs.select(doc_id(), whole_text())
         .mapInArrow(cut, _PIECE)
         .withColumn("draw", F.xxhash64("doc_id", "start", "doc_tokens", "ids"))
-        .withColumn("pool", F.pmod("draw", F.lit(math.ceil(n_bytes / pool_bytes))))
+        .withColumn("pool", F.pmod("draw", F.lit(n_pools)).cast("int"))
         .withColumn("length", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
-        .repartition("pool")
+        .repartitionById(n_tasks, "pool")
         .sortWithinPartitions("pool", "draw")
         .mapInArrow(place, _PLACED)
     )
