@@ -111,7 +111,8 @@ def hamming_links(
         dense_links = _ball_links(dense, fingerprints, max_distance)
 
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    matches = _probes(sparse, spans, radii).join(index(sparse), ["segment", "value"])
+    # Spark's size estimates overlook how many probes a fingerprint makes, so it must not choose to broadcast them.
+    matches = _probes(sparse, spans, radii).join(index(sparse).hint("merge"), ["segment", "value"])
     links = matches.where(distance.between(1, max_distance)).select("a", "b")
     return links if dense_links is None else links.unionByName(dense_links)
 
