@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesift.llm.documents import doc_id
-from lakesift.workspace import materialize_as_table
+from lakesift.workspace import materialize, materialize_as_table
 
 _DRAWS = 2**53
 _NEWTON_STEPS = 50
@@ -28,7 +28,7 @@ def sample_per_label(rows: DataFrame, draw: Column, counts: Mapping, quotas: Map
     """Keep, for each ``label``, its quota of rows with the lowest ``draw``, which is a hash of the row.
 
     ``counts`` says how many rows each label has. That lets every task discard all but about twice the quota
-    before the shuffle, however large the input.
+    before the shuffle, however large the input. Rows with the same draw count once.
     """
     if not counts:
         return rows.limit(0)
@@ -38,8 +38,10 @@ def sample_per_label(rows: DataFrame, draw: Column, counts: Mapping, quotas: Map
 
     shares = {label: (2 * quotas[label] + 50) / count for label, count in counts.items()}
     drawn = rows.withColumn("_draw", F.pmod(draw, F.lit(_DRAWS)) / _DRAWS).where(F.col("_draw") < by_label(shares))
-    ranked = drawn.withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy("_draw")))
-    return ranked.where(F.col("_rank") <= by_label(quotas)).drop("_draw", "_rank")
+    candidates = materialize(drawn.dropDuplicates(["label", "_draw"]))
+    draws = candidates.select("label", "_draw").toArrow().group_by("label").aggregate([("_draw", "list")])
+    cutoffs = {row["label"]: sorted(row["_draw_list"])[: quotas[row["label"]]][-1] for row in draws.to_pylist()}
+    return candidates.where(F.col("_draw") <= by_label(shares | cutoffs)).drop("_draw")
 
 
 def sample_labelled(rows: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, dict[int, int]]:
