@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def doc_id() -> Column:
     """Give the id as a 64-bit integer."""
@@ -24,7 +26,8 @@ def document_key() -> Column:
 
     The key is never null and tells apart different texts that share an id, so it is safe to join on.
     """
-    return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string")).alias("text_hash")).alias("key")
+    # With exactly the type that a stored key has, a join needs no cast, which would cost another shuffle.
+    return F.struct(doc_id(), F.xxhash64(F.col("text").cast("string"))).cast(KEY_TYPE).alias("key")
 
 
 def in_fold(remainder: int, folds: int) -> Column:
@@ -36,7 +39,8 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Keep one row, with all its columns, of each document whose ``key`` is listed."""
     repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
     once = _keyed(docs).withColumn("repeat", F.row_number().over(repeats)).where(F.col("repeat") == 1)
-    return once.join(keys.select("key"), "key", "semi").select("row.*")
+    # Spark would move a semi join ahead of the window, and shuffle the texts for each of the two.
+    return once.join(keys.select("key").distinct(), "key").select("row.*")
 
 
 def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from lakesift.llm.documents import document_key, text_bytes
+from lakesift.llm.documents import KEY_TYPE, document_key, text_bytes
 from lakesift.llm.suffix_array import WORD_BYTES, SuffixSorter, words_at_every_byte
 from lakesift.operators.lookup import Lookup, salted_join
 from lakesift.workspace import materialize_as_table
@@ -34,8 +34,7 @@ _POSITION_BITS = 24
 # 2**64 divided by the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _COMPACT = {"compression": "zstd"}
-_KEY = "struct<doc_id: long, text_hash: long>"
-_FRAGMENT = f"key {_KEY}, start long, n_bytes long, anchor long, n_anchors long"
+_FRAGMENT = f"key {KEY_TYPE}, start long, n_bytes long, anchor long, n_anchors long"
 _CUT = "struct<spans: array<struct<start: long, end: long>>, kept: binary>"
 
 
@@ -81,7 +80,7 @@ def _candidate_fragments(texts: DataFrame, min_bytes: int, anchor_bytes: int) ->
     in_order = F.sort_array(F.collect_set(F.struct("start", "n_bytes", "anchor")))
     listed = wanted.groupBy("key").agg(in_order.alias("places"))
     fetched = texts.join(materialize_as_table(listed), "key")
-    return _stored(fetched.mapInArrow(_cut_out_places, f"key {_KEY}, start long, anchor long, bytes binary"))
+    return _stored(fetched.mapInArrow(_cut_out_places, f"key {KEY_TYPE}, start long, anchor long, bytes binary"))
 
 
 def _cut_out_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -45,6 +45,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == expected
 
 
+def test_applying_the_decisions_shuffles_each_side_once(spark, no_broadcasts, capsys):
+    drop_exact_duplicates(corpus(spark, [(1, "a"), (2, "A")]), compare_texts=False).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_equal_digests_with_different_checks_stay_apart(spark, monkeypatch):
     def colliding_digest(content):
         return F.concat(F.lit(bytes(32)), F.substring(F.unhex(F.md5(content)), 1, 11), F.lit(b"\0"))
