@@ -22,7 +22,7 @@ def learn_column_types(
     """Learn each column's type into ``column_model``, and write its held-out scores to ``column_model_scores``."""
     classifier = load_classifier(spark, lexicons, keywords)
     columns = tasks.labelled_columns(read_extracts(spark, extracts), read_labels(spark, labels), classifier)
-    model = _store_and_reload(tasks.train_column_types(columns), f"{output}/column_model")
+    model = tasks.train_column_types(columns, f"{output}/column_model")
     predictions = materialize(tasks.predict_column_types(columns, model))
     scores = type_scores(predictions.where(F.col("split_name") == "test"))
     write_csv(scores.coalesce(1), f"{output}/column_model_scores")
@@ -40,27 +40,23 @@ def apply_column_model(
 
 
 def learn_multi_labels(
-    spark: SparkSession, extracts: str, manual_labels: str, lexicons: Sequence[
-        str
-    ], keywords: Sequence[str], output: str
+    spark: SparkSession,
+    extracts: str,
+    manual_labels: str,
+    lexicons: Sequence[str],
+    keywords: Sequence[str],
+    output: str,
 ) -> DataFrame:
     """Learn to give a column every type that it holds, into ``multi_label_model``."""
     classifier = load_classifier(spark, lexicons, keywords)
     documents = read_manual_labels(spark, manual_labels)
     columns = tasks.multi_labelled_columns(read_extracts(spark, extracts), documents, classifier)
-    model = _store_and_reload(tasks.train_multi_labels(columns), f"{output}/multi_label_model")
+    model = tasks.train_multi_labels(columns, f"{output}/multi_label_model")
     return tasks.predict_multi_labels(columns, model)
 
 
 def learn_value_types(spark: SparkSession, extracts: str, labels: str, output: str) -> DataFrame:
     """Learn to tell people, businesses, addresses and streets from a single value, into ``value_model``."""
     values = tasks.labelled_values(read_extracts(spark, extracts), read_labels(spark, labels))
-    model = _store_and_reload(tasks.train_value_types(values), f"{output}/value_model")
+    model = tasks.train_value_types(values, f"{output}/value_model")
     return tasks.predict_value_types(values, model)
-
-
-def _store_and_reload(model: PipelineModel | None, path: str) -> PipelineModel | None:
-    if model is None:
-        return None
-    model.write().overwrite().save(path)
-    return PipelineModel.load(path)

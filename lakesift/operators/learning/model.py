@@ -8,16 +8,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.workspace import materialize_measured
+from lakesift.workspace import materialize_measured, scratch_folder
 
 EXAMPLES_PER_TASK = 100_000
 
 
-def train(examples: DataFrame, learner: Estimator, n_features: int) -> PipelineModel | None:
+def train(examples: DataFrame, learner: Estimator, n_features: int, path: str | None = None) -> PipelineModel | None:
     """Fit a Spark ML classifier to ``(traits, true_type, weight)``; ``None`` if there are no examples.
 
     The callers admit only a fixed list of types. The examples are laid out by their own content, so
     the model does not depend on what else was in the tables that they came from.
+
+    The model is stored at ``path``, by default in the shared folder, and the stored copy is returned. A freshly
+    fitted one refers to its training rows and their session, which cannot be sent to the executors.
     """
     examples, measured = materialize_measured(
         examples.select("traits", "true_type", "weight"), n=F.count("*"), types=F.collect_set("true_type")
@@ -31,7 +34,9 @@ def train(examples: DataFrame, learner: Estimator, n_features: int) -> PipelineM
     label = (F.array_position(F.lit(types), F.col("true_type")) - 1).cast("double")
     fitted = learner.setWeightCol("weight").fit(hashing.transform(laid_out.withColumn("label", label)))
     naming = IndexToString(inputCol="prediction", outputCol="prediction_type", labels=types)
-    return PipelineModel([hashing, fitted, naming])
+    path = path or scratch_folder(examples.sparkSession, "model")
+    PipelineModel([hashing, fitted, naming]).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def apply(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -40,5 +45,7 @@ def apply(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     if model is None:
         nothing = {"prediction_type": "string", "probabilities": "map<string, double>"}
         return rows.select(*kept, *[F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()])
-    probabilities = F.map_from_arrays(F.lit(model.stages[-1].getLabels()), vector_to_array(F.col("probability")))
+    labels = model.stages[-1].getLabels()
+    # A binary model has two probabilities even if it has only ever seen one label.
+    probabilities = F.map_from_arrays(F.lit(labels), F.slice(vector_to_array(F.col("probability")), 1, len(labels)))
     return model.transform(rows).select(*kept, "prediction_type", probabilities.alias("probabilities"))

@@ -1,7 +1,7 @@
 """The three things to learn: a column's type, all of a column's types, and a single value's type.
 
 Each has a step that builds the rows, one that trains on the rows whose ``split_name`` is ``train``,
-and one that predicts for all. Held-out labels reach none of the models.
+and one that predicts for all. Held-out labels reach none of the models. A model is stored at ``path``, if given.
 """
 
 from pyspark.ml import PipelineModel
@@ -20,10 +20,10 @@ from lakesift.workspace import materialize
 
 # The types that the rules can only give a column with the help of a hint.
 HINTED_TYPES = ("person_name", "business_name", "address", "street_name")
-# A column of two types splits its probability between them, so the bar lies well below a half.
-MIN_SCORE = 0.25
+MIN_SCORE = 0.5
 # Further digits of a probability depend on the order in which tasks finish.
 _DECIMALS = 6
+_PENALTY = 0.001
 
 
 def _split() -> Column:
@@ -34,11 +34,6 @@ def _training(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split_name") == "train")
 
 
-def _train_on_columns(examples: DataFrame) -> PipelineModel | None:
-    learner = LogisticRegression(family="multinomial", regParam=0.001, standardization=False, maxIter=30)
-    return model.train(examples, learner, n_features=2**12)
-
-
 def labelled_columns(extracts: DataFrame, labels: DataFrame, classifier: Classifier) -> DataFrame:
     """Give every extract its traits, its ``true_type`` if that is a known type, and its ``split_name``."""
     valid = F.col("true_type").isin(*SEMANTIC_TYPES)
@@ -51,9 +46,10 @@ def labelled_columns(extracts: DataFrame, labels: DataFrame, classifier: Classif
     return materialize(columns)
 
 
-def train_column_types(columns: DataFrame) -> PipelineModel | None:
+def train_column_types(columns: DataFrame, path: str | None = None) -> PipelineModel | None:
     """Fit a multinomial logistic regression to ``labelled_columns``."""
-    return _train_on_columns(_training(columns).withColumn("weight", F.lit(1.0)))
+    learner = LogisticRegression(family="multinomial", regParam=_PENALTY, standardization=False, maxIter=30)
+    return model.train(_training(columns).withColumn("weight", F.lit(1.0)), learner, n_features=2**12, path=path)
 
 
 def predict_column_types(columns: DataFrame, fitted: PipelineModel | None) -> DataFrame:
@@ -69,25 +65,31 @@ def multi_labelled_columns(extracts: DataFrame, manual_labels: DataFrame, classi
     return materialize(column_traits(extracts, classifier).join(types, "file_name").withColumn("split_name", _split()))
 
 
-def train_multi_labels(columns: DataFrame) -> PipelineModel | None:
-    """Fit one model for all types; a column with several is an example of each, with its weight divided."""
-    known = _training(columns).withColumn("types", F.array_intersect("types", F.lit(list(SEMANTIC_TYPES))))
-    examples = known.withColumn("true_type", F.explode("types")).withColumn("weight", 1 / F.size("types"))
-    return _train_on_columns(examples)
+def _with_each_type(columns: DataFrame) -> DataFrame:
+    """Ask of each column and type whether it holds the type. The traits name the type, so types share no weights."""
+    semantic_type = F.col("semantic_type")
+    own_traits = F.transform("traits", lambda trait: F.concat_ws(":", semantic_type, trait))
+    return columns.withColumn("semantic_type", F.explode(F.lit(list(SEMANTIC_TYPES)))).withColumns(
+        {"is_true": F.array_contains("types", semantic_type), "traits": F.array_append(own_traits, semantic_type)}
+    )
+
+
+def train_multi_labels(columns: DataFrame, path: str | None = None) -> PipelineModel | None:
+    """Fit a yes-or-no logistic regression for every type, all in the same passes over the examples."""
+    answers = {"true_type": F.col("is_true").cast("string"), "weight": F.lit(1.0)}
+    learner = LogisticRegression(regParam=_PENALTY / len(SEMANTIC_TYPES), standardization=False, maxIter=40)
+    return model.train(_with_each_type(_training(columns)).withColumns(answers), learner, n_features=2**17, path=path)
 
 
 def predict_multi_labels(columns: DataFrame, fitted: PipelineModel | None) -> DataFrame:
-    """Give one row per column and semantic type, with ``is_true``, ``score`` and ``is_predicted``."""
-    each_type = model.apply(fitted, columns).withColumn("semantic_type", F.explode(F.lit(list(SEMANTIC_TYPES))))
-    score = F.round(F.coalesce(F.try_element_at("probabilities", "semantic_type"), F.lit(0.0)), _DECIMALS)
-    return each_type.select(
-        "file_name",
-        "semantic_type",
-        "split_name",
-        F.array_contains("types", F.col("semantic_type")).alias("is_true"),
-        score.alias("score"),
-        (score >= MIN_SCORE).alias("is_predicted"),
-    )
+    """Give one row per column and semantic type, with ``is_true``, ``score`` and ``is_predicted``.
+
+    Each score stands alone, so a column may get any number of types, or none.
+    """
+    score = F.round(F.coalesce(F.try_element_at("probabilities", F.lit("true")), F.lit(0.0)), _DECIMALS)
+    scored = model.apply(fitted, _with_each_type(columns)).withColumn("score", score)
+    decision = (F.col("score") >= MIN_SCORE).alias("is_predicted")
+    return scored.select("file_name", "semantic_type", "split_name", "is_true", "score", decision)
 
 
 def labelled_values(extracts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -96,7 +98,7 @@ def labelled_values(extracts: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled_rows(filled, labels, *HINTED_TYPES).withColumn("split_name", _split())
 
 
-def train_value_types(values: DataFrame) -> PipelineModel | None:
+def train_value_types(values: DataFrame, path: str | None = None) -> PipelineModel | None:
     """Fit naive Bayes, which needs a single pass, to ``labelled_values``.
 
     Every type gets the same total weight, and so does every extract within its type. One huge or
@@ -109,7 +111,7 @@ def train_value_types(values: DataFrame) -> PipelineModel | None:
     weight = (1 / (F.col("count") * F.col("n_extracts"))).alias("weight")
     weights = Lookup(sizes.join(F.broadcast(n_extracts), "true_type").select("file_name", weight))
     examples = with_value_traits(weights.onto(training, "file_name"))
-    return model.train(examples, NaiveBayes(smoothing=1e-4), n_features=2**16)
+    return model.train(examples, NaiveBayes(smoothing=1e-4), n_features=2**16, path=path)
 
 
 def predict_value_types(values: DataFrame, fitted: PipelineModel | None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from lakesift.functions.patterns import SEMANTIC_TYPES
 from lakesift.jobs import learning
+from lakesift.operators.learning import tasks
 from lakesift.plans.semantic import queries
 from lakesift.sources.tables import table_path
 from tests import odd_tables
@@ -47,6 +48,21 @@ def test_multi_label_model_finds_second_types(spark, large_dir):
     assert len(hits) > len(set(hits))
 
 
+@pytest.mark.parametrize("sizes", [(0, 1, 6), (0,)])
+def test_a_column_may_get_any_number_of_types(spark, sizes):
+    rows = [
+        (f"{split} {size} {copy}", [f"trait {size}"], list(SEMANTIC_TYPES[:size]), split)
+        for split in ("train", "test")
+        for size in sizes
+        for copy in range(3)
+    ]
+    schema = "file_name string, traits array<string>, types array<string>, split_name string"
+    columns = spark.createDataFrame(rows, schema)
+    predicted = tasks.predict_multi_labels(columns, tasks.train_multi_labels(columns)).collect()
+    assert len(predicted) == len(rows) * len(SEMANTIC_TYPES)
+    assert all(row.is_predicted == row.is_true for row in predicted)
+
+
 def test_value_model_needs_no_hint(spark, large_dir):
     hits = defaultdict(list)
     for row in queries.learned_value_types(spark, large_dir).where("split_name = 'test'").collect():
@@ -90,8 +106,7 @@ def test_one_type_or_none_to_learn_from(spark, tmp_path, trained_on, expected):
 def with_labels(folder, types):
     sheet = [(place, *label) for place, label in enumerate(types.items())]
     documents = [
-        (
-            f"{name}_manual_result.json", f'{{"manual_labels": [{{"semantic_type": "{kind}"}}]}}'
-        ) for name, kind in types.items()
+        (f"{name}_manual_result.json", f'{{"manual_labels": [{{"semantic_type": "{kind}"}}]}}')
+        for name, kind in types.items()
     ]
     return write_tables(folder, **odd_tables.build() | {"column_labels": sheet, "manual_labels": documents})
