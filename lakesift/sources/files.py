@@ -1,6 +1,7 @@
 """Questions about files and folders, answered by whichever file system Spark uses for the path."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 
 import numpy as np
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.names import decode_path
 from lakesift.session import overridden
+from lakesift.workspace import materialize_as_table
 
 _SUCCESS_MARKER = "_SUCCESS"
+_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,7 +24,7 @@ def _locate(spark: SparkSession, path: str):
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
     """Return a writer that marks its folder as finished, even where the cluster switches markers off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return rows.write.options(**_WITH_MARKER)
 
 
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
@@ -30,6 +33,16 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getParent().toString() for found in file_system.globStatus(markers) or [])
 
 
+def computed_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table that an earlier run finished in ``folder``, or else compute it and store it there.
+
+    Every attempt writes a subfolder of its own, so one that stopped halfway is neither read nor removed.
+    """
+    if finished := finished_folders(spark, f"{folder}/attempt-*"):
+        return spark.read.parquet(finished[0])
+    return materialize_as_table(compute(), _WITH_MARKER, f"{folder}/attempt-{uuid.uuid4().hex}")
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """List thousands of folders with a few tasks per core instead of one task per folder."""
     tasks = 2 * spark.sparkContext.defaultParallelism

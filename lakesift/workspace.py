@@ -51,15 +51,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
-def materialize_as_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize_as_table(
+    rows: DataFrame, options: Mapping[str, str] | None = None, path: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and release the shuffles that led to it.
 
     Unlike a checkpoint, a table can be read a few columns at a time. It also starts again from its true
     size, where a checkpoint keeps the optimizer's estimate, which joins in a loop multiply until planning
-    itself stalls on the digits. ``options`` go to the Parquet writer.
+    itself stalls on the digits. ``options`` go to the Parquet writer, and ``path`` names another new folder.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
+    path = path or scratch_folder(spark, "table")
     with overridden(spark, _RELEASE_SHUFFLES):
         rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
