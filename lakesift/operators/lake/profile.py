@@ -83,12 +83,22 @@ def running_profile(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _profile(columns: DataFrame, value_counts: DataFrame, column_key: list[str]) -> DataFrame:
-    measured = columns.join(_measures(value_counts, column_key), column_key, "left")
-    listed = measured.join(_lists(value_counts, column_key), column_key, "left")
+    """Gather each column's name, measures and lists in one shuffle by file, which later steps per file reuse."""
+    parts = columns.unionByName(_measures(value_counts, column_key), allowMissingColumns=True)
+    parts = parts.unionByName(_leaders(value_counts, column_key), allowMissingColumns=True)
+    gathered = parts.repartition(column_key[0]).groupBy(*column_key).agg(
+        F.any_value("column_name", True).alias("column_name"),
+        F.any_value("measures", True).alias("measures"),
+        F.sort_array(F.collect_set("leader")).alias("leaders"),
+    )
+
+    def one_list(name: str) -> Column:
+        return F.filter("leaders", lambda entry: entry["code"] == _LIST_CODES[name])["shown"].alias(name)
+
+    listed = gathered.select(*column_key, "column_name", "measures.*", *map(one_list, _LIST_CODES))
     return listed.fillna(0, [*_CELL_COUNTS, "n_distinct", "n_missing"]).withColumns(
         {
             "is_key": is_key(),
-            "frequent": F.coalesce("frequent", F.array()),
             "top_value": F.get("frequent", 0),
             "integer_min": F.col("integer_min").cast("bigint"),
             "integer_max": F.col("integer_max").cast("bigint"),
@@ -132,10 +142,11 @@ def _measures(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
         for cell_type, prefix in ((INTEGER, "integer"), (REAL, "real"))
         for name, measure in _NUMBER_MEASURES.items()
     ]
-    return per_type.groupBy(*column_key).agg(*_cell_measures(), *numbers, *_sums("n_distinct", "n_missing"))
+    measures = F.struct(*_cell_measures(), *numbers, *_sums("n_distinct", "n_missing"))
+    return per_type.groupBy(*column_key).agg(measures.alias("measures"))
 
 
-def _lists(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
+def _leaders(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
     """Enter each value into the lists that it competes for, so that one sort ranks them all."""
     code, stripped, shown = F.col("code"), F.col("stripped"), F.col("shown")
     is_text, is_date = F.col("cell_type") == TEXT, F.col("cell_type") == DATETIME
@@ -163,10 +174,4 @@ def _lists(value_counts: DataFrame, column_key: Sequence[str]) -> DataFrame:
     order = ["score", F.when(code == _LIST_CODES["latest"], shown).desc(), shown]
     ranked = entries.withColumn("rank", F.dense_rank().over(Window.partitionBy(*column_key, code).orderBy(*order)))
     leader = F.struct(code, "rank", strip(shown).alias("shown"))
-    leaders = ranked.where(F.col("rank") <= LIST_LENGTH).groupBy(*column_key)
-
-    def one_list(name: str) -> Column:
-        return F.filter("leaders", lambda entry: entry["code"] == _LIST_CODES[name])["shown"].alias(name)
-
-    collected = leaders.agg(F.sort_array(F.collect_set(leader)).alias("leaders"))
-    return collected.select(*column_key, *map(one_list, _LIST_CODES))
+    return ranked.where(F.col("rank") <= LIST_LENGTH).select(*column_key, leader.alias("leader"))

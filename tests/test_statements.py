@@ -16,9 +16,8 @@ def test_query_matches_its_statement(request, result, folder, name):
 
 
 @pytest.mark.parametrize(
-    "name", [
-        "off_type_cells", "foreign_key_candidates", "harvested_lexicon_gain", "keyword_rule_usage", "column_families"
-    ]
+    "name",
+    ["off_type_cells", "foreign_key_candidates", "harvested_lexicon_gain", "keyword_rule_usage", "column_families"],
 )
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, odd_dir, no_broadcasts, name):
     assert_matches_statement(QUERIES[name](spark, odd_dir), odd_dir, name)
