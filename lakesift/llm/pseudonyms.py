@@ -2,11 +2,13 @@
 
 A value is found by its pattern, validated, and read as *fields*: numbers that each lie in a known range.
 A Feistel network permutes the fields within their ranges, and they are written back into the same layout.
-So a pseudonym is as long and as valid as the original, equal values get equal pseudonyms in all documents
-and in any layout, and different values never collide. No table of values is built and nothing is shuffled.
+So a pseudonym is as valid as the original, and as long unless it spells out a month. Equal values get equal
+pseudonyms in all documents and in any layout, and different values never collide. No table of values is built
+and nothing is shuffled.
 """
 
 import hashlib
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,7 +20,25 @@ from lakesift.llm.feistel import let, permute
 
 # The 73,049 days of the years 1900 to 2099 are exactly 17 times 4,297, which gives a date its two fields.
 _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), (17, 4297)
-_DATE_LAYOUTS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy", ".": "dd.MM.yyyy"}
+_MONTHS = "January February March April May June July August September October November December".split()
+_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "MM/dd/yyyy", "dd.MM.yyyy", "MMMM d, yyyy", "d MMMM yyyy")
+_DATE_PARTS = {"yyyy": r"\d{4}", "MMMM": "|".join(_MONTHS), "MM": r"\d\d", "dd": r"\d\d", "d": r"[1-9]\d?"}
+# European countries by the length of their international bank account numbers (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS",
+    27: "FR|GR|IT|MC|SM",
+    28: "CY|HU|PL",
+    31: "MT",
+}
 _NOT_IN_WORD_OR_DECIMAL = r"(?<![A-Za-z0-9])(?<![0-9]\.)"
 _ENDS_NUMBER = r"(?![A-Za-z0-9]|\.[0-9])"
 
@@ -124,6 +144,29 @@ def _write_card(value: Column, numbers: Column) -> Column:
     return _with_digits(value, F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), F.lit(10))))
 
 
+def _iban_pattern() -> str:
+    by_length = (rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+    return rf"(?=[A-Z][A-Z]\d)(?:{'|'.join(by_length)})"
+
+
+def _iban_check_digits(value: Column) -> Column:
+    """Work out the two digits that bring the account and country, with letters as 10 to 35, to 1 modulo 97."""
+    rearranged = F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 2), F.lit("00"))
+    numbers = F.transform(F.regexp_extract_all(rearranged, F.lit(r"\w"), 0), lambda symbol: F.conv(symbol, 36, 10))
+    remainder = F.aggregate(_digits(F.array_join(numbers, "")), F.lit(0), lambda rest, digit: (10 * rest + digit) % 97)
+    return F.format_string("%02d", 98 - remainder)
+
+
+def _read_iban(value: Column) -> Column:
+    """Letters, which name the country and the bank, stay; the two check digits are worked out anew."""
+    return F.transform(_digits(F.substr(value, F.lit(5))), lambda digit: _field(digit, (0, 9)))
+
+
+def _write_iban(value: Column, numbers: Column) -> Column:
+    unchecked = _with_digits(value, F.concat(F.lit([0, 0]), numbers))
+    return let(unchecked, lambda account: F.overlay(account, _iban_check_digits(account), 3))
+
+
 def _read_phone(value: Column) -> Column:
     """The country code stays. Area code and exchange start with 2 to 9 exactly if they did before."""
 
@@ -148,14 +191,25 @@ def _read_address(value: Column) -> Column:
     return F.transform(_numbers(value, "[0-9]+"), lambda octet: _field(octet, (0, 9), (10, 99), (100, 255)))
 
 
+def _date_pattern(layout: str, captured: str | None = None) -> str:
+    """Match the dates of a layout, with a group around the part whose letter is ``captured``."""
+
+    def part(letters: re.Match) -> str:
+        return ("({})" if letters[0][0] == captured else "(?:{})").format(_DATE_PARTS[letters[0]])
+
+    return re.sub("y+|M+|d+", part, layout.replace(".", r"\."))
+
+
 def _in_date_layout(value: Column, action: Callable[[str], Column]) -> Column:
-    return F.coalesce(*(F.when(value.contains(mark), action(layout)) for mark, layout in _DATE_LAYOUTS.items()))
+    return F.coalesce(*(F.when(value.rlike(f"^{_date_pattern(layout)}$"), action(layout)) for layout in _DATE_LAYOUTS))
 
 
 def _day(value: Column) -> Column:
     def parse(layout: str) -> Column:
-        parts = (F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd"))
-        return F.concat_ws("-", *parts).try_cast("date")
+        year, month, day = (F.regexp_extract(value, _date_pattern(layout, letter), 1) for letter in "yMd")
+        if "MMMM" in layout:
+            month = F.find_in_set(month, F.lit(",".join(_MONTHS)))
+        return F.concat_ws("-", year, month, day).try_cast("date")
 
     return _in_date_layout(value, parse)
 
@@ -195,6 +249,12 @@ FORMATS = {
         _read_card,
         _write_card,
     ),
+    "bank_account": Format(
+        _iban_pattern() + _ENDS_NUMBER,
+        lambda value: F.substring(value, 3, 2) == _iban_check_digits(value),
+        _read_iban,
+        _write_iban,
+    ),
     "phone": Format(
         r"(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{11,13})" + _ENDS_NUMBER,
         lambda value: value.startswith("+") | value.rlike(r"^\(?[2-9]\d\d\D+[2-9]"),
@@ -214,7 +274,7 @@ FORMATS = {
         lambda _, numbers: F.array_join(numbers.cast("array<string>"), "."),
     ),
     "date": Format(
-        r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\.?\d)",
+        rf"(?:{'|'.join(map(_date_pattern, _DATE_LAYOUTS))})(?!\.?\d)",
         lambda value: _day(value).between(_FIRST_DAY, _LAST_DAY),
         _read_date,
         _write_date,

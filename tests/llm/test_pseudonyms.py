@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import product
 
 import pytest
@@ -18,6 +18,11 @@ VALUES = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "DE89370400440532013000": "bank_account",
+    "DE89 3704 0044 0532 0130 00": "bank_account",
+    "GB82 WEST 1234 5698 7654 32": "bank_account",
+    "FR14 2004 1010 0505 0001 3M02 606": "bank_account",
+    "NO9386011117947": "bank_account",
     "+1 (212) 555-0142": "phone",
     "212.555.0142": "phone",
     "+1 (136) 555-0199": "phone",
@@ -25,6 +30,7 @@ VALUES = {
     "123-45-6789": "social_security",
     "192.0.2.44": "ip_address",
     "1984-02-29": "date",
+    "1984/02/29": "date",
     "02/29/1984": "date",
     "29.02.1984": "date",
     "Jo.Doe+7@mail.example.com": "email",
@@ -32,6 +38,7 @@ VALUES = {
 LOOK_ALIKES = [
     *["4111111111111112", "14111111111111111111111", "x4111111111111111", "0.4111111111111111", "666-45-6789"],
     *["256.1.1.1", "1.2.3.4.5", "01.2.3.4", "1985-02-29", "13/01/1984", "1899-12-31", "100 200 3000", "a@b"],
+    *["DE88370400440532013000", "DE8937040044053201300", "XX89370400440532013000", "February 30, 1984", "May 1984"],
 ]
 
 
@@ -48,6 +55,10 @@ def passes_luhn(number):
     return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10 == 0
 
 
+def passes_mod_97(account):
+    return int("".join(str(int(symbol, 36)) for symbol in account[4:].replace(" ", "") + account[:4])) % 97 == 1
+
+
 @pytest.fixture(scope="module")
 def pseudonyms(spark):
     rows = treated(spark, VALUES)
@@ -68,17 +79,29 @@ def test_the_network_permutes_a_whole_domain_and_inverts(spark):
 def test_pseudonyms_differ_but_are_valid_in_the_same_format(pseudonyms):
     assert all(new != old and outline(new) == outline(old) for old, new in pseudonyms.items())
     assert all(passes_luhn(new) and new[0] == old[0] for old, new in pseudonyms.items() if VALUES[old] == "card")
+    assert all(passes_mod_97(new) for old, new in pseudonyms.items() if VALUES[old] == "bank_account")
     assert ipaddress.ip_address(pseudonyms["192.0.2.44"])
     assert pseudonyms["+442079460123"].startswith("+44")
 
 
 def test_equal_values_stay_linked_across_layouts(pseudonyms):
     assert pseudonyms["4111 1111 1111 1111"].replace(" ", "") == pseudonyms["4111111111111111"]
+    assert pseudonyms["DE89 3704 0044 0532 0130 00"].replace(" ", "") == pseudonyms["DE89370400440532013000"]
     assert re.findall(r"\d+", pseudonyms["+1 (212) 555-0142"])[1:] == pseudonyms["212.555.0142"].split(".")
     layouts = {"1984-02-29": "%Y-%m-%d", "02/29/1984": "%m/%d/%Y", "29.02.1984": "%d.%m.%Y"}
     assert len({datetime.strptime(pseudonyms[value], layout) for value, layout in layouts.items()}) == 1
 
 
+def test_dates_with_a_month_name_stay_linked_to_their_numeric_form(spark):
+    def written(day):
+        return f"{day:%Y-%m-%d} is {day:%B} {day.day}, {day.year} or {day.day} {day:%B %Y}."
+
+    texts = [written(datetime(1900, 1, 1) + timedelta(days)) for days in [*range(0, 73_049, 997), 73_048]]
+    replaced = [row.text for row in treated(spark, texts)]
+    assert all(new != old and new == written(datetime.fromisoformat(new[:10])) for old, new in zip(texts, replaced))
+    assert [row.text for row in treated(spark, replaced, restore=True)] == texts
+
+
 def test_values_are_replaced_anywhere_in_a_text_and_restored(spark, pseudonyms):
     def letter(values):
         return f"é😀 {prose(1, 30_000)}\n" + "; ".join(f"({value})" for value in values) + f" {next(iter(values))}."
