@@ -5,6 +5,7 @@ return rows of ``docs`` unchanged, with any extra columns. An empty table passes
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ from lakesift.llm.packing import pack_documents
 from lakesift.llm.queries import describe_pieces, read_corpus_table, word_vocabulary
 from lakesift.llm.simhash import drop_near_duplicates
 from lakesift.session import build_session
-from lakesift.workspace import materialize_as_table, spread
+from lakesift.sources.files import computed_once
+from lakesift.workspace import scratch_folder, spread
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,12 +54,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each is written to the shared folder and read by the next."""
+def run(spark: SparkSession, sf_dir: str, stages_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``. Each is written as Parquet and read by the next.
+
+    The stages are kept in ``stages_dir``, by default a new folder inside the shared one. A run that is given the
+    ``stages_dir`` of a stopped run goes on after its last finished stage, so use one such folder per input.
+    """
+    stages_dir = stages_dir or scratch_folder(spark, "pipeline")
     docs = read_corpus_table(spark, sf_dir)
     *filters, (_, last_stage) = STAGES
-    for _, stage in filters:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+    for name, stage in filters:
+        docs = computed_once(spark, f"{stages_dir}/{name}", partial(stage, spark, docs, sf_dir))
     return last_stage(spark, docs, sf_dir)
 
 
@@ -66,8 +73,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--stages-dir", help="where to keep finished stages; give it again to resume a stopped run")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
+    run(build_session(), arguments.data_dir, arguments.stages_dir).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakesift.sources.tables import table_path
@@ -44,6 +45,27 @@ def test_the_survivors_are_packed_whole(spark, folder, encode):
     assert packed == {doc_id: len(encode(text)) + 1 for doc_id, text, _ in [*CLEAN[1:], PLANTED[1]]}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    started = []
+
+    def keeping(name, condition):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def run(second_condition):
+        conditions = {"first": F.col("doc_id") < 6, "second": second_condition, "last": F.col("doc_id") > 0}
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [keeping(*stage) for stage in conditions.items()])
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, str(tmp_path)).collect())
+
+    with pytest.raises(Exception, match="stopped"):
+        run(F.assert_true(F.col("doc_id") != 5, "stopped").isNull())
+    assert run(F.col("doc_id") % 2 == 0) == [2, 4]
+    assert started == ["first", "second", "second", "last"]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_rows_and_an_empty_table_pass_through(spark, folder, tmp_path, rows):
     corpus(spark, rows).write.parquet(table_path(tmp_path, "documents"))
