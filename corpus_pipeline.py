@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakesift.llm.batches import limit_batches
 from lakesift.llm.decontamination import Contamination
 from lakesift.llm.exact_duplicates import drop_exact_duplicates
 from lakesift.llm.language import drop_unidentified, learn_languages
@@ -19,30 +20,38 @@ from lakesift.session import build_session
 from lakesift.sources.files import computed_once
 from lakesift.workspace import scratch_folder, spread
 
+# The Python workers of all stages stay alive side by side, so each gets smaller batches than one operator alone would.
+BATCH_BYTES = 1024 * 1024
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    limit_batches(docs.sparkSession, BATCH_BYTES)
+    return spread(docs)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, then drop texts that are null, have no letter or fit no language clearly."""
-    return drop_unidentified(spread(docs), learn_languages(docs))
+    return drop_unidentified(_prepared(docs), learn_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep one row with the largest id. Null counts as empty."""
-    return drop_exact_duplicates(spread(docs), keep="largest")
+    return drop_exact_duplicates(_prepared(docs), keep="largest")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep one row with the smallest id. Null and blank texts are one group."""
-    return drop_near_duplicates(spread(docs), shingle_words=3, max_distance=2)
+    return drop_near_duplicates(_prepared(docs), shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop every row that holds half of an item of the folder's ``benchmark`` or more. Null texts stay."""
-    return Contamination(spread(docs), read_corpus_table(spark, data_dir, "benchmark")).clean_documents()
+    return Contamination(_prepared(docs), read_corpus_table(spark, data_dir, "benchmark")).clean_documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack every row into sequences of 4,096 tokens, and return the pieces with their ids. Null counts as empty."""
-    return describe_pieces(pack_documents(spread(docs), word_vocabulary(end_id=2), capacity=4096), "ids")
+    return describe_pieces(pack_documents(_prepared(docs), word_vocabulary(end_id=2), capacity=4096), "ids")
 
 
 STAGES = [

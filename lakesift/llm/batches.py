@@ -5,11 +5,21 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 PORTION_BYTES = 8 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession, max_bytes: int) -> None:
+    """Have the session hand Python about ``max_bytes`` at a time from now on, unless it names a limit of its own.
+
+    The JVM and every Python worker, idle ones too, keep the buffers of their largest batch outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, max_bytes)
 
 
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Iterator[slice]:
@@ -29,6 +39,8 @@ def map_texts(texts: Column, prepare: Callable[[], Callable[[pa.Array], list]],
         function = prepare()
         for batch in batches:
             yield pa.concat_arrays([pa.array(function(batch[rows]), result) for rows in portions(batch)])
+        # The worker may now sit idle while those of another kind of step need the memory.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(compute, from_arrow_type(result))(texts)
 

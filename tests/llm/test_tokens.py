@@ -4,9 +4,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakesift.llm.batches import portions
+from lakesift.llm.batches import limit_batches, map_texts, portions
 from lakesift.llm.tokens import Vocabulary, WordEncoder
 
 AWKWARD = "   \n\x0b\x1c\x85\xa0\u0301.,!'-_ΣİÉßЖǅ"
@@ -37,6 +38,15 @@ def test_a_tokenizer_that_keeps_white_space_gets_whole_texts(spark, tokenizer_di
     assert bounds.tolist() == [0, len(expected) + 1, len(expected) + 2]
 
 
+def test_the_first_limit_on_batches_holds(spark):
+    session = spark.newSession()
+    limit_batches(session, 10_000)
+    limit_batches(session, 1_000_000)
+    batch_rows = map_texts(F.lpad("id", 1000, "0"), lambda: lambda texts: [len(texts)] * len(texts), pa.int64())
+    sizes = [size for (size,) in session.range(0, 100, 1, 1).select(batch_rows).collect()]
+    assert len(sizes) == 100 and max(sizes) <= 11
+
+
 def test_portions_cover_a_batch_and_hold_one_long_text_at_most():
     texts = pa.array(["", "abc", "x" * 50, "y" * 50, "d", "e"])
     assert [texts[rows].to_pylist() for rows in portions(texts, 10)] == [["", "abc"], ["x" * 50], ["y" * 50, "d", "e"]]
