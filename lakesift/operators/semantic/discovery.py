@@ -16,12 +16,11 @@ from lakesift.operators.ranking import top_k
 from lakesift.operators.semantic.extracts import spread_lines, weighted
 from lakesift.operators.semantic.prediction import histograms, predict
 from lakesift.operators.semantic.rules import Classifier
-from lakesift.workspace import materialize
+from lakesift.operators.set_similarity import SETS_PER_TILE
+from lakesift.workspace import materialize, spread
 
 N_SAMPLES = 5
 N_KEYWORDS = 30
-# Each word is represented by so many of its holders, those with the largest vocabularies.
-HUBS_PER_WORD = 8
 
 
 def propose_types(
@@ -90,15 +89,64 @@ def _group(names: DataFrame, values: DataFrame, min_shared: Fraction) -> DataFra
 
 
 def _word_links(values: DataFrame, min_shared: Fraction) -> DataFrame:
-    """Link each extract to the hub that holds most of its words. A common word costs a few rows per holder."""
+    """Link each extract ``a`` to the larger one ``b`` that holds most of its words, ties to the largest.
+
+    No partner is missed. A word's ``reach`` is its weight in the extract plus that of all commoner words, so no
+    overlap exceeds the reach of its rarest word. Each extract is first compared with one likely hub, which settles
+    a flood of copies in linear work. Rivals are sought under every word that can reach ``min_shared`` and beat it.
+    """
     holdings = materialize(_words(values).groupBy(F.xxhash64("file_name").alias("a"), "word").count())
     sizes = Lookup(holdings.groupBy("a").agg(F.count("*").alias("size"), F.sum("count").alias("total")))
     sized = sizes.onto(holdings, "a", n_facts="size").withColumn("standing", F.struct("size", "a"))
-    hubs = top_k(sized, ["word"], [F.desc("standing")], HUBS_PER_WORD).select("word", F.col("standing").alias("hub"))
-    offers = Lookup(hubs).onto(sized, "word").where(F.col("hub") > F.col("standing"))
-    shared = offers.groupBy("a", "total", "hub").agg(F.sum("count").alias("n"))
-    close = shared.where(at_least(F.col("n"), min_shared, F.col("total")))
-    return close.groupBy("a").agg(F.max(F.struct("n", "hub"))["hub"]["a"].alias("b"))
+    crowds = sized.groupBy("word").agg(F.count("*").alias("n_holders"), F.max("standing").alias("hub"))
+    held = Lookup(crowds.where(F.col("n_holders") > 1)).onto(sized, "word", n_facts="n_holders")
+    holders = held.select("word", "n_holders", F.col("standing").alias("partner"))
+    reach = F.sum("count").over(Window.partitionBy("a").orderBy(F.desc("n_holders"), "word"))
+    sought = spread(materialize(held.where(F.col("hub") > F.col("standing")).withColumn("reach", reach)))
+
+    offers = sought.groupBy("a", "hub").agg(F.sum("count").alias("n"))
+    likely = offers.groupBy("a").agg(F.max(F.struct("n", "hub"))["hub"].alias("partner"))
+    first = Lookup(_best_partners(likely, sought, holders))
+    rivals = _rivals(first.select("a", "best").onto(sought, "a"), holders, min_shared)
+    compared = first.rows.unionByName(_best_partners(rivals, sought, holders))
+    close = compared.where(at_least(F.col("best.n"), min_shared, F.col("total")))
+    return close.groupBy("a").agg(F.max("best")["partner"]["a"].alias("b"))
+
+
+def _best_partners(pairs: DataFrame, sought: DataFrame, holders: DataFrame) -> DataFrame:
+    """Count the full overlap ``n`` of each pair ``(a, partner)``, and keep the ``best`` of each extract."""
+    found = Lookup(pairs).onto(sought, "a").join(holders.hint("merge"), ["partner", "word"], "left_semi")
+    overlaps = found.groupBy("a", "total", "partner").agg(F.sum("count").alias("n"))
+    return overlaps.groupBy("a", "total").agg(F.max(F.struct("n", "partner")).alias("best"))
+
+
+def _rivals(sought: DataFrame, holders: DataFrame, min_shared: Fraction) -> DataFrame:
+    """Give every pair ``(a, partner)`` whose overlap may reach ``min_shared`` and beat the ``best`` so far.
+
+    A crowded word is cut into tiles with a join key each, so no task gets more than a bounded share of it.
+    """
+
+    def may_win(n: Column, partner: str) -> Column:
+        offer = F.struct(n.alias("n"), F.col(partner).alias("partner"))
+        return at_least(n, min_shared, F.col("total")) & (offer > F.col("best"))
+
+    def own_tile(extract: str, n_extracts: str) -> Column:
+        return F.pmod(F.xxhash64(extract), F.ceil(F.col(n_extracts) / SETS_PER_TILE))
+
+    def every_tile(n_extracts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_extracts) / SETS_PER_TILE) - 1))
+
+    is_probe = may_win(F.col("reach"), "hub")
+    skipped = F.sum(F.when(is_probe, 0).otherwise(F.col("count"))).over(Window.partitionBy("a"))
+    probes = materialize(sought.withColumn("skipped", skipped).where(is_probe))
+    probed = Lookup(probes.groupBy("word").agg(F.count("*").alias("n_probes")))
+    left = probed.onto(probes, "word").withColumn("row", own_tile("a", "n_probes"))
+    left = left.withColumn("column", every_tile("n_holders"))
+    right = probed.onto(holders, "word").withColumn("row", every_tile("n_probes"))
+    right = right.withColumn("column", own_tile("partner", "n_holders"))
+    met = left.join(right.hint("merge"), ["word", "row", "column"]).where(F.col("partner") > F.col("standing"))
+    seen = met.groupBy("a", "total", "best", "skipped", "partner").agg(F.sum("count").alias("n"))
+    return seen.where(may_win(F.col("n") + F.col("skipped"), "partner")).select("a", "partner")
 
 
 def _matches(values: DataFrame, members: Lookup, keywords: DataFrame) -> DataFrame:
