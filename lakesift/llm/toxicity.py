@@ -2,12 +2,15 @@
 
 Most of a toxic document is ordinary prose, so dictionaries of raw excerpts would differ mainly by chance.
 Both therefore start with the commonest ordinary words. The toxic dictionary goes on with the words that set
-toxic documents apart, and the ordinary one with as many further ordinary words.
+toxic documents apart, and the ordinary one with as many further ordinary words. Toxic phrases made of ordinary
+words stand whole in the toxic dictionary and word by word in the ordinary one.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +33,15 @@ _TOXIC_WORDS = 2000
 _MAX_WORD_BYTES = 256
 _STEM_CHARS = (4, 5, 6, 7, 8, 10)
 _MIN_STEM_LIFT, _MIN_WORD_LIFT, _MIN_LOG_LIKELIHOOD = 5, 2, 7
+# There are far more phrases than stems, so more of them lean to toxic text by chance.
+_MIN_PHRASE_LOG_LIKELIHOOD = 2 * _MIN_LOG_LIKELIHOOD
 _VOTES_PER_DOCUMENT = 3
 _CALIBRATION_FOLDS = 3
 # Added to a text's windows, so that one chance match in a very short text is no high rate.
 _PRIOR_WINDOWS = 12
 _N_FEATURES = 4 * len(SAVINGS) + 1
 _UNTAUGHT_LOGIT = -5.0
+_SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
@@ -66,12 +72,12 @@ def learn_toxicity(
     vocabulary = map_texts(F.col("text"), lambda: _distinct_words, pa.list_(pa.string()))
     words = materialize_as_table(sample.withColumn("word", F.explode(vocabulary)).drop("text"))
 
-    trial = _dictionaries(words.where(~F.col("calibrates")))
+    trial = _dictionaries(sample.where(~F.col("calibrates")), words.where(~F.col("calibrates")))
     measured = map_texts(F.col("text"), partial(_measure, *trial), pa.list_(pa.float64()))
     held = sample.where("calibrates").select("doc_id", "label", measured.alias("features")).toArrow().sort_by("doc_id")
     features = held["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     fitted = Logistic.fit(features, held["label"].to_numpy())
-    return ToxicityModel(*_dictionaries(words), fitted.shifted(sampling_bias(counts, docs_per_class)))
+    return ToxicityModel(*_dictionaries(sample, words), fitted.shifted(sampling_bias(counts, docs_per_class)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -93,60 +99,132 @@ def _distinct_words(texts: pa.Array) -> list[list[bytes]]:
     return [[word for word in set(words) if len(word) <= _MAX_WORD_BYTES] for words in split_words(texts)]
 
 
-def _dictionaries(words: DataFrame) -> tuple[bytes, bytes]:
-    """Build the toxic and the ordinary dictionary from rows ``(doc_id, label, word)``."""
-    counts = materialize_as_table(
-        words.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
-    )
-    telling = _telling_words(words, counts)
-    common = counts.where(F.col("ordinary") > 0).orderBy(F.desc("ordinary"), "word").select("word")
+def _dictionaries(sample: DataFrame, words: DataFrame) -> tuple[bytes, bytes]:
+    """Build the toxic and the ordinary dictionary from labelled texts and their rows ``(doc_id, label, word)``."""
+    counts = materialize_as_table(_count_by_label(words, "word"))
+    totals = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
+    telling = _telling_words(words, counts, totals) if all(totals) else []
     excluded = set(telling)
+    phrases = _telling_phrases(sample, excluded, totals) if all(totals) else []
+    common = counts.where(F.col("ordinary") > 0).orderBy(F.desc("ordinary"), "word").select("word")
     ordinary = [word for (word,) in common.take(_COMMON_WORDS + len(telling)) if word not in excluded]
-    return _content(ordinary[:_COMMON_WORDS] + telling), _content(ordinary)
+    # Phrases come last, where the search for a match begins. Padding keeps the offsets of the common words equal.
+    apart = _content([word for phrase in phrases for word in phrase.split(" ")])
+    whole = _content(phrases).rjust(len(apart), b"\n")
+    return _content(ordinary[:_COMMON_WORDS] + telling) + whole, _content(ordinary) + apart
+
+
+def _telling_words(words: DataFrame, counts: DataFrame, totals: tuple[int, int]) -> list[str]:
+    """Elect the words whose stems lean most clearly to toxic text. Stems pool the evidence of inflected forms."""
+    stems = F.array_distinct(F.array(*(F.left(F.concat("word", F.lit(" ")), F.lit(n)) for n in _STEM_CHARS)))
+    by_stem = counts.withColumn("stem", F.explode(stems))
+    pooled = by_stem.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    evidence = _evidence(pooled, totals, _MIN_LOG_LIKELIHOOD)
+    leaning = by_stem.where(_leans(_MIN_WORD_LIFT, *totals)).join(evidence, "stem")
+    return _elect(words, leaning.groupBy("word").agg(F.max("evidence").alias("evidence")), "word")
 
 
-def _telling_words(words: DataFrame, counts: DataFrame) -> list[str]:
-    """Let each toxic document vote for the few of its words whose stems lean most clearly to toxic text.
+def _telling_phrases(sample: DataFrame, telling: set[str], totals: tuple[int, int]) -> list[str]:
+    """Elect the phrases, of up to a window's length, that set apart the toxic documents without a telling word.
 
-    Stems pool the evidence of inflected forms. Voting keeps out the bystanders in a much-copied toxic text.
+    The label of a document with a telling word is explained by that word, and is no evidence against its phrases.
+    To have enough evidence a phrase must be in some number of toxic documents, and so must each pair of neighbours
+    in it. Counting the pairs first therefore loses no phrase and spares listing most of them.
     """
-    n_toxic, n_ordinary = counts.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    if not n_toxic or not n_ordinary:
+    known = {word.encode() for word in telling}
+
+    def lack_telling(batch: pa.Array) -> list[bool]:
+        return list(map(known.isdisjoint, split_words(batch)))
+
+    def listed(texts: DataFrame, find: Callable[[list[bytes]], Iterator[bytes]]) -> DataFrame:
+        def distinct(batch: pa.Array) -> list[bytes | None]:
+            return [b"\n".join(set(find(words))) or None for words in split_words(batch)]
+
+        lines = map_texts(F.col("text"), lambda: distinct, pa.string())
+        return texts.select("doc_id", "label", F.explode(F.split(lines, "\n")).alias("phrase"))
+
+    def pairs(words: list[bytes]) -> Iterator[bytes]:
+        return (b" ".join(pair) for pair in pairwise(words) if max(map(len, pair)) <= _MAX_WORD_BYTES)
+
+    toxic = sample.where(F.col("label") == 1)
+    unexplained = materialize_as_table(toxic.where(map_texts(F.col("text"), lambda: lack_telling, pa.bool_())))
+    min_documents = math.floor(_MIN_PHRASE_LOG_LIKELIHOOD / math.log(sum(totals) / totals[0]))
+    counted = listed(unexplained, pairs).groupBy("phrase").count()
+    frequent = counted.where(F.col("count") >= min_documents).toArrow()["phrase"]
+    joints = set(frequent.cast(pa.binary()).to_pylist())
+    if not joints:
         return []
-    toxic, ordinary = F.col("toxic"), F.col("ordinary")
 
-    def leans(lift: float) -> Column:
-        return toxic / n_toxic >= lift * ordinary / n_ordinary
+    def runs(words: list[bytes]) -> Iterator[bytes]:
+        length = 1
+        for end, pair in enumerate(map(b" ".join, pairwise(words)), 2):
+            length = min(length + 1, WINDOW_WORDS) if pair in joints else 1
+            for start in range(end - length, end - 1):
+                yield b" ".join(words[start:end])
+
+    phrases = materialize_as_table(listed(sample.where(F.col("label") == 0).unionByName(unexplained), runs))
+    suspects = _evidence(_count_by_label(phrases, "phrase"), totals, _MIN_PHRASE_LOG_LIKELIHOOD)
+    return _elect(phrases, materialize_as_table(suspects), "phrase", F.length("phrase").desc())
+
+
+def _count_by_label(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary"))
+
+
+def _leans(lift: float, n_toxic: int, n_ordinary: int) -> Column:
+    return F.col("toxic") / n_toxic >= lift * F.col("ordinary") / n_ordinary
+
+
+def _evidence(counts: DataFrame, totals: tuple[int, int], minimum: float) -> DataFrame:
+    """Replace the counts ``toxic`` and ``ordinary`` by their log-likelihood, where they clearly lean to toxic text."""
+    toxic, ordinary = F.col("toxic"), F.col("ordinary")
 
     def surprise(seen: Column, total: int) -> Column:
-        expected = (toxic + ordinary) * (total / (n_toxic + n_ordinary))
+        expected = (toxic + ordinary) * (total / sum(totals))
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
-    stems = F.array_distinct(F.array(*(F.left(F.concat("word", F.lit(" ")), F.lit(n)) for n in _STEM_CHARS)))
-    by_stem = counts.withColumn("stem", F.explode(stems))
-    evidence = (
-        by_stem.groupBy("stem")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(ordinary).alias("ordinary"))
-        .where(leans(_MIN_STEM_LIFT))
-        .select("stem", (surprise(toxic, n_toxic) + surprise(ordinary, n_ordinary)).alias("evidence"))
-        .where(F.col("evidence") >= _MIN_LOG_LIKELIHOOD)
-    )
-    leaning = by_stem.where(leans(_MIN_WORD_LIFT)).join(evidence, "stem")
-    suspects = leaning.groupBy("word").agg(F.max("evidence").alias("evidence"))
-    clearest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("evidence"), "word"))
-    ballots = words.where(F.col("label") == 1).join(suspects, "word").withColumn("rank", clearest)
-    votes = ballots.where(F.col("rank") <= _VOTES_PER_DOCUMENT).groupBy("word").count()
-    return [row.word for row in votes.orderBy(F.desc("count"), "word").take(_TOXIC_WORDS)]
-
-
-def _content(words: list[str]) -> bytes:
-    """Lay words out so that no match spans two of them, with the first at the end, where offsets are cheapest."""
-    return "".join(f" {word} \n" for word in reversed(words)).encode()
+    evidence = surprise(toxic, totals[0]) + surprise(ordinary, totals[1])
+    leaning = counts.where(_leans(_MIN_STEM_LIFT, *totals)).withColumn("evidence", evidence)
+    return leaning.where(F.col("evidence") >= minimum).drop("toxic", "ordinary")
+
+
+def _elect(rows: DataFrame, suspects: DataFrame, key: str, *ties: Column) -> list[str]:
+    """Let each toxic document vote for the few of its suspects that have the most ``evidence``.
+
+    Voting keeps out the bystanders in a much-copied toxic text.
+    """
+    clearest = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("evidence"), *ties, key))
+    ballots = rows.where(F.col("label") == 1).join(suspects, key).withColumn("rank", clearest)
+    votes = ballots.where(F.col("rank") <= _VOTES_PER_DOCUMENT).groupBy(key).count()
+    return [row[key] for row in votes.orderBy(F.desc("count"), key).take(_TOXIC_WORDS)]
+
+
+def _content(entries: list[str]) -> bytes:
+    """Lay entries out so that no match spans two of them, with the first at the end, where offsets are cheapest."""
+    return "".join(f" {entry} \n" for entry in reversed(entries)).encode()
+
+
+def _phrase_joiner(content: bytes) -> Callable[[list[bytes]], list[bytes]]:
+    """Make each phrase of a dictionary count as one word of a text, so that no window ends inside it."""
+    phrases = {entry for entry in map(tuple, map(bytes.split, content.splitlines())) if len(entry) > 1}
+    openings = {phrase[:2] for phrase in phrases}
+
+    def join(words: list[bytes]) -> list[bytes]:
+        joined, done = [], 0
+        for at in [at for at, pair in enumerate(pairwise(words)) if pair in openings]:
+            ends = [end for end in range(at + 2, at + WINDOW_WORDS + 1) if tuple(words[at:end]) in phrases]
+            if ends and at >= done:
+                joined += [*words[done:at], b" ".join(words[at : ends[-1]])]
+                done = ends[-1]
+        return joined + words[done:]
+
+    return join if phrases else list
 
 
 def _measure(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], list[np.ndarray]]:
     as_toxic, as_ordinary = CodeLength(toxic, _MIN_MATCH), CodeLength(ordinary, _MIN_MATCH)
     thresholds = np.array(SAVINGS)[:, None]
+    join_phrases = _phrase_joiner(toxic)
 
     def savings(phrases: list[bytes]) -> np.ndarray:
         windows = [b" %b " % phrase for phrase in phrases]
@@ -156,9 +234,12 @@ def _measure(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], list[np.ndar
         windows = [words[at : at + WINDOW_WORDS] for at in range(0, len(words), WINDOW_WORDS)]
         saved = savings(list(map(b" ".join, windows)))
         # A saving can arise by chance across words, so the words of such a window are also measured one by one.
-        confirmed = savings([word for at in np.flatnonzero(saved > 0) for word in windows[at]])
+        # Chance can also hide the small saving of a phrase, so each phrase is measured alone in any case.
+        gains = np.repeat(saved > 0, WINDOW_WORDS).tolist()
+        suspects = [at for at, word in enumerate(words) if gains[at] or _SPACE in word]
+        confirmed = savings([words[at] for at in suspects])
         n_windows = len(windows) + _PRIOR_WINDOWS
         rates = np.concatenate([(found >= thresholds).sum(axis=1) for found in (saved, confirmed)]) / n_windows
         return np.concatenate([rates, np.sqrt(rates), [1 / np.sqrt(n_windows)]]) * 10
 
-    return lambda texts: [features(words) for words in split_words(texts)]
+    return lambda texts: [features(join_phrases(words)) for words in split_words(texts)]

@@ -53,6 +53,25 @@ def test_new_texts_are_scored_to_their_end(spark, model):
     assert [row.predicted for row in rows] == [1, 1, 0, 0]
 
 
+@pytest.mark.parametrize(
+    "taunt, harmless",
+    [("kalomi nutare", ["nutare kalomi"]), ("sovi pade mika lota", ["sovi pade mika", "pade mika lota"])],
+    ids=["common words", "common parts"],
+)
+def test_a_phrase_of_ordinary_words_is_found_at_any_place_in_a_window(spark, taunt, harmless):
+    # The taunts are made up. All their words and shorter parts are as common in the ordinary texts.
+    def text(seed, phrases, n_before):
+        pieces = [f"{phrase} {prose(f'{seed} {n}', 30 // len(phrases))}" for n, phrase in enumerate(phrases)]
+        return " ".join([prose(seed, n_before), *pieces])
+
+    lessons = [(n, text(n, harmless if n % 5 else [taunt], 10 + n % 23)) for n in range(300)]
+    learned = learn_toxicity(corpus(spark, lessons), labels_of(spark, [(n, int(n % 5 == 0)) for n in range(300)]))
+    texts = [text(f"new {at}", phrases, at) for phrases in ([taunt], harmless) for at in range(16, 24)]
+    rows = score_toxicity(corpus(spark, enumerate(texts)), learned).orderBy("doc_id").collect()
+    assert [row.predicted for row in rows] == [1] * 8 + [0] * 8
+    assert taunt.encode() in learned.toxic and taunt.encode() not in learned.ordinary
+
+
 def test_odd_rows_are_not_toxic(spark, model):
     rows = score_toxicity(corpus(spark, ODD_ROWS), model, threshold=0.3).collect()
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score < 0.3 and row.predicted == 0 for row in rows)
