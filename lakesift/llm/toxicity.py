@@ -25,6 +25,8 @@ from lakesift.llm.words import split_words
 from lakesift.workspace import materialize_as_table, spread
 
 WINDOW_WORDS = 8
+# A text's peak is the most evidence in any so many windows in a row.
+PEAK_WINDOWS = 32
 # A window is evidence if the toxic dictionary saves at least so many bytes; calibration weighs each threshold.
 SAVINGS = (1, 2, 3, 4, 5)
 _MIN_MATCH = 5
@@ -39,18 +41,29 @@ _VOTES_PER_DOCUMENT = 3
 _CALIBRATION_FOLDS = 3
 # Added to a text's windows, so that one chance match in a very short text is no high rate.
 _PRIOR_WINDOWS = 12
-_N_FEATURES = 4 * len(SAVINGS) + 1
+# The rates over the whole text come first, then as many at its peak, and last its length.
+_N_RATES = 4 * len(SAVINGS)
+_N_FEATURES = 2 * _N_RATES + 1
 _UNTAUGHT_LOGIT = -5.0
 _SPACE = ord(" ")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, and the calibration that turns their differences into a probability."""
+    """The two dictionaries, and the calibrations that turn their differences into a probability."""
 
     toxic: bytes = field(repr=False)
     ordinary: bytes = field(repr=False)
     calibration: Logistic
+    peak_calibration: Logistic
+
+    def probability(self, features: np.ndarray) -> np.ndarray:
+        """Judge each text by all its features and by its peak and length alone, and give the higher probability.
+
+        Where the labelled texts are toxic throughout, the first alone lets a long clean text outweigh a toxic passage.
+        """
+        by_peak = self.peak_calibration.probability(features[..., _N_RATES:])
+        return np.maximum(self.calibration.probability(features), by_peak)
 
 
 def learn_toxicity(
@@ -65,7 +78,8 @@ def learn_toxicity(
     texts = docs.select(doc_id(), whole_text())
     drawn, counts = sample_labelled(texts, binary_labels(labels, label_column), docs_per_class)
     if len(counts) < 2:
-        return ToxicityModel(b"", b"", Logistic(np.zeros(_N_FEATURES), _UNTAUGHT_LOGIT))
+        untaught = [Logistic(np.zeros(n), _UNTAUGHT_LOGIT) for n in (_N_FEATURES, _N_FEATURES - _N_RATES)]
+        return ToxicityModel(b"", b"", *untaught)
     different = drawn.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
     calibrates = F.xxhash64("text") % _CALIBRATION_FOLDS == 0
     sample = spread(materialize_as_table(different.withColumn("calibrates", calibrates)))
@@ -76,20 +90,22 @@ def learn_toxicity(
     measured = map_texts(F.col("text"), partial(_measure, *trial), pa.list_(pa.float64()))
     held = sample.where("calibrates").select("doc_id", "label", measured.alias("features")).toArrow().sort_by("doc_id")
     features = held["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
-    fitted = Logistic.fit(features, held["label"].to_numpy())
-    return ToxicityModel(*_dictionaries(sample, words), fitted.shifted(sampling_bias(counts, docs_per_class)))
+    truth, bias = held["label"].to_numpy(), sampling_bias(counts, docs_per_class)
+    fitted = [Logistic.fit(seen, truth).shifted(bias) for seen in (features, features[:, _N_RATES:])]
+    return ToxicityModel(*_dictionaries(sample, words), *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic, and ``predicted``: 1 from ``threshold`` on, else 0.
+    """Add ``score``, the probability that the text is toxic, and ``predicted``: 1 from ``threshold`` on, else 0.
 
+    One toxic passage is enough, wherever it stands.
     A text that is null or has no word is scored as one without evidence. Rows are scored one by one from their
     text alone, so ids may be null or repeated and an empty table stays empty. Columns with the two names are replaced.
     """
 
     def prepare() -> Callable[[pa.Array], np.ndarray]:
         measure = _measure(model.toxic, model.ordinary)
-        return lambda texts: model.calibration.probability(np.array(measure(texts)))
+        return lambda texts: model.probability(np.array(measure(texts)))
 
     scored = docs.withColumn("score", map_texts(whole_text(), prepare, pa.float64()))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -221,6 +237,13 @@ def _phrase_joiner(content: bytes) -> Callable[[list[bytes]], list[bytes]]:
     return join if phrases else list
 
 
+def _peak(hits: np.ndarray) -> int:
+    """Count the most hits in any ``PEAK_WINDOWS`` windows in a row, given the ascending numbers of their windows."""
+    if len(hits) < 2:
+        return len(hits)
+    return (np.searchsorted(hits, hits + PEAK_WINDOWS) - np.arange(len(hits))).max()
+
+
 def _measure(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], list[np.ndarray]]:
     as_toxic, as_ordinary = CodeLength(toxic, _MIN_MATCH), CodeLength(ordinary, _MIN_MATCH)
     thresholds = np.array(SAVINGS)[:, None]
@@ -239,7 +262,10 @@ def _measure(toxic: bytes, ordinary: bytes) -> Callable[[pa.Array], list[np.ndar
         suspects = [at for at, word in enumerate(words) if gains[at] or _SPACE in word]
         confirmed = savings([words[at] for at in suspects])
         n_windows = len(windows) + _PRIOR_WINDOWS
-        rates = np.concatenate([(found >= thresholds).sum(axis=1) for found in (saved, confirmed)]) / n_windows
-        return np.concatenate([rates, np.sqrt(rates), [1 / np.sqrt(n_windows)]]) * 10
+        places = np.array(suspects, int) // WINDOW_WORDS
+        hits = [*map(np.flatnonzero, saved >= thresholds), *(places[found] for found in confirmed >= thresholds)]
+        rates = np.array(list(map(len, hits))) / n_windows
+        peaks = np.array(list(map(_peak, hits))) / (PEAK_WINDOWS + _PRIOR_WINDOWS)
+        return np.concatenate([rates, np.sqrt(rates), peaks, np.sqrt(peaks), [1 / np.sqrt(n_windows)]]) * 10
 
     return lambda texts: [features(join_phrases(words)) for words in split_words(texts)]

@@ -53,6 +53,13 @@ def test_new_texts_are_scored_to_their_end(spark, model):
     assert [row.predicted for row in rows] == [1, 1, 0, 0]
 
 
+def test_a_short_toxic_passage_is_not_averaged_away_by_a_long_clean_text(spark, model):
+    passage, before, after = insulting("short", 150), prose("before", 10_003), prose("after", 10_000)
+    texts = [f"{before} {after} {passage}", f"{before} {passage} {after}", f"{passage} {before} {after}"]
+    rows = score_toxicity(corpus(spark, enumerate([*texts, f"{before} {after}"])), model).orderBy("doc_id").collect()
+    assert [row.predicted for row in rows] == [1, 1, 1, 0]
+
+
 @pytest.mark.parametrize(
     "taunt, harmless",
     [("kalomi nutare", ["nutare kalomi"]), ("sovi pade mika lota", ["sovi pade mika", "pade mika lota"])],
