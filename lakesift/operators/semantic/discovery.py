@@ -1,5 +1,6 @@
 """Propose new semantic types for the columns that the rules do not understand."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,20 +8,23 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.cells import is_empty
 from lakesift.functions.names import extract_column
-from lakesift.functions.numbers import at_least, heaviest, sum_if
+from lakesift.functions.numbers import at_least, heaviest, or_zero, sum_if
 from lakesift.functions.patterns import OTHER
 from lakesift.functions.text import is_like, shape, words
 from lakesift.operators.components import connected_components
 from lakesift.operators.lookup import Lookup
+from lakesift.operators.overlaps import largest_overlaps
 from lakesift.operators.ranking import top_k
 from lakesift.operators.semantic.extracts import spread_lines, weighted
 from lakesift.operators.semantic.prediction import histograms, predict
 from lakesift.operators.semantic.rules import Classifier
-from lakesift.operators.set_similarity import SETS_PER_TILE
 from lakesift.workspace import materialize, spread
 
 N_SAMPLES = 5
 N_KEYWORDS = 30
+# One task compares about this many extracts, with this many words between them, with as many others.
+SETS_PER_TILE = 20_000
+WORDS_PER_TILE = 1_000_000
 
 
 def propose_types(
@@ -56,7 +60,7 @@ def propose_types(
         .join(_commonest(column_names, "name", 1), "group")
         .join(_joined(_commonest(grouped, "term", N_SAMPLES), "term", " | "), "group", "left")
         .join(_joined(keywords, "word", " "), "group", "left")
-        .join(_matches(values, members, keywords), "group", "left")
+        .join(_matches(values, grouped, members, keywords), "group", "left")
         .select(
             "group",
             F.concat_ws(" #", "name", F.nullif(namesake_no, F.lit(1))).alias("proposed_type"),
@@ -93,24 +97,33 @@ def _word_links(values: DataFrame, min_shared: Fraction) -> DataFrame:
 
     No partner is missed. A word's ``reach`` is its weight in the extract plus that of all commoner words, so no
     overlap exceeds the reach of its rarest word. Each extract is first compared with one likely hub, which settles
-    a flood of copies in linear work. Rivals are sought under every word that can reach ``min_shared`` and beat it.
+    a flood of copies in linear work. If some word can still reach ``min_shared`` and beat that hub, the
+    extract is compared with all larger holders of its words.
     """
     holdings = materialize(_words(values).groupBy(F.xxhash64("file_name").alias("a"), "word").count())
-    sizes = Lookup(holdings.groupBy("a").agg(F.count("*").alias("size"), F.sum("count").alias("total")))
+    sizes = holdings.groupBy("a").agg(F.count("*").alias("size"), F.sum("count").alias("total"))
+    sizes = Lookup(sizes, n_words=or_zero(F.sum("size")))
     sized = sizes.onto(holdings, "a", n_facts="size").withColumn("standing", F.struct("size", "a"))
     crowds = sized.groupBy("word").agg(F.count("*").alias("n_holders"), F.max("standing").alias("hub"))
     held = Lookup(crowds.where(F.col("n_holders") > 1)).onto(sized, "word", n_facts="n_holders")
-    holders = held.select("word", "n_holders", F.col("standing").alias("partner"))
+    holders = held.select("word", F.col("standing").alias("partner"))
     reach = F.sum("count").over(Window.partitionBy("a").orderBy(F.desc("n_holders"), "word"))
     sought = spread(materialize(held.where(F.col("hub") > F.col("standing")).withColumn("reach", reach)))
 
     offers = sought.groupBy("a", "hub").agg(F.sum("count").alias("n"))
     likely = offers.groupBy("a").agg(F.max(F.struct("n", "hub"))["hub"].alias("partner"))
     first = Lookup(_best_partners(likely, sought, holders))
-    rivals = _rivals(first.select("a", "best").onto(sought, "a"), holders, min_shared)
-    compared = first.rows.unionByName(_best_partners(rivals, sought, holders))
-    close = compared.where(at_least(F.col("best.n"), min_shared, F.col("total")))
-    return close.groupBy("a").agg(F.max("best")["partner"]["a"].alias("b"))
+    at_best = F.struct(F.col("reach").alias("n"), F.col("hub").alias("partner"))
+    may_win = at_least(F.col("reach"), min_shared, F.col("total")) & (at_best > F.col("best"))
+    unsettled = Lookup(first.select("a", "best").onto(sought, "a").where(may_win).select("a").distinct())
+
+    for_all_cores = math.sqrt(2 * values.sparkSession.sparkContext.defaultParallelism)
+    n_blocks = math.ceil(max(for_all_cores, sizes.n_rows / SETS_PER_TILE, sizes.measures["n_words"] / WORDS_PER_TILE))
+    rivals = largest_overlaps(unsettled.onto(sought, "a", "left_semi"), held, n_blocks)
+    compared = first.rows.unionByName(rivals, allowMissingColumns=True)
+    best = compared.groupBy("a").agg(F.max("total").alias("total"), F.max("best").alias("best"))
+    close = best.where(at_least(F.col("best.n"), min_shared, F.col("total")))
+    return close.select("a", F.col("best.partner.a").alias("b"))
 
 
 def _best_partners(pairs: DataFrame, sought: DataFrame, holders: DataFrame) -> DataFrame:
@@ -120,44 +133,39 @@ def _best_partners(pairs: DataFrame, sought: DataFrame, holders: DataFrame) -> D
     return overlaps.groupBy("a", "total").agg(F.max(F.struct("n", "partner")).alias("best"))
 
 
-def _rivals(sought: DataFrame, holders: DataFrame, min_shared: Fraction) -> DataFrame:
-    """Give every pair ``(a, partner)`` whose overlap may reach ``min_shared`` and beat the ``best`` so far.
-
-    A crowded word is cut into tiles with a join key each, so no task gets more than a bounded share of it.
-    """
-
-    def may_win(n: Column, partner: str) -> Column:
-        offer = F.struct(n.alias("n"), F.col(partner).alias("partner"))
-        return at_least(n, min_shared, F.col("total")) & (offer > F.col("best"))
+def _matches(values: DataFrame, grouped: DataFrame, members: Lookup, keywords: DataFrame) -> DataFrame:
+    """Count the values that each group's draft matches, in all extracts and among the group's own, ``grouped``."""
+    shapes = Lookup(members.rows.select("group", "value_shape").dropna().distinct())
+    drafts = Lookup(keywords.groupBy("group").agg(F.collect_list("word").alias("draft")))
 
-    def own_tile(extract: str, n_extracts: str) -> Column:
-        return F.pmod(F.xxhash64(extract), F.ceil(F.col(n_extracts) / SETS_PER_TILE))
+    by_shape = shapes.onto(values.select(shape("term").alias("value_shape")), "value_shape")
+    matched = _keyword_matches(values, drafts.rows).union(by_shape.select("group", F.lit(1)))
+    everywhere = matched.groupBy("group").agg(F.sum("n").alias("n_everywhere"))
 
-    def every_tile(n_extracts: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_extracts) / SETS_PER_TILE) - 1))
+    line = ["group", "file_name", "line_no"]
+    own_by_word = drafts.onto(grouped, "group").where(F.arrays_overlap(words("term"), "draft")).select(line).distinct()
+    own_by_shape = grouped.where(F.when(~F.col("is_wordy"), shape("term")) == F.col("value_shape")).select(line)
+    inside = own_by_word.union(own_by_shape).groupBy("group").agg(F.count("*").alias("n_inside"))
+    return inside.join(everywhere, "group")
 
-    is_probe = may_win(F.col("reach"), "hub")
-    skipped = F.sum(F.when(is_probe, 0).otherwise(F.col("count"))).over(Window.partitionBy("a"))
-    probes = materialize(sought.withColumn("skipped", skipped).where(is_probe))
-    probed = Lookup(probes.groupBy("word").agg(F.count("*").alias("n_probes")))
-    left = probed.onto(probes, "word").withColumn("row", own_tile("a", "n_probes"))
-    left = left.withColumn("column", every_tile("n_holders"))
-    right = probed.onto(holders, "word").withColumn("row", every_tile("n_probes"))
-    right = right.withColumn("column", own_tile("partner", "n_holders"))
-    met = left.join(right.hint("merge"), ["word", "row", "column"]).where(F.col("partner") > F.col("standing"))
-    seen = met.groupBy("a", "total", "best", "skipped", "partner").agg(F.sum("count").alias("n"))
-    return seen.where(may_win(F.col("n") + F.col("skipped"), "partner")).select("a", "partner")
 
+def _keyword_matches(values: DataFrame, drafts: DataFrame) -> DataFrame:
+    """Give rows ``(group, n)`` that add up to the number of values with any word of the group's ``draft``.
 
-def _matches(values: DataFrame, members: Lookup, keywords: DataFrame) -> DataFrame:
-    """Count the values that each group's draft matches, in all extracts and in the group's own."""
-    shapes = Lookup(members.rows.select("group", "value_shape").dropna().distinct())
-    by_shape = shapes.onto(values.withColumn("value_shape", shape("term")), "value_shape")
-    by_word = Lookup(keywords).onto(_words(values), "word").select("group", "file_name", "line_no").distinct()
-    per_extract = by_word.unionByName(by_shape.select(*by_word.columns)).groupBy("group", "file_name").count()
-    placed = members.select("file_name", "group").onto(per_extract, "file_name", "left", group="own_group")
-    inside = sum_if(F.col("group") == F.col("own_group"), "count")
-    return placed.groupBy("group").agg(inside.alias("n_inside"), F.sum("count").alias("n_everywhere"))
+    Values with the same keywords are counted together, and for each group under the first keyword that it has.
+    The keyword that most drafts share comes first, where it meets them only once for all its values.
+    """
+    users = Lookup(drafts.withColumn("word", F.explode("draft")))
+    popularity = Lookup(users.rows.groupBy("word").agg(F.count("*").alias("n_drafts")))
+    in_order = F.sort_array(F.collect_set(F.struct("n_drafts", "word")), asc=False)["word"]
+    per_value = popularity.onto(_words(values), "word").groupBy("file_name", "line_no").agg(in_order.alias("held"))
+    alike = materialize(per_value.groupBy("held").agg(F.count("*").alias("n")))
+
+    first = alike.groupBy(F.col("held")[0].alias("word")).agg(F.sum("n").alias("n"))
+    later = alike.select("held", "n", F.posexplode("held").alias("n_before", "word")).where(F.col("n_before") > 0)
+    is_new = ~F.arrays_overlap(F.slice("held", 1, F.col("n_before")), "draft")
+    further = users.onto(later, "word").where(is_new).select("group", "n")
+    return users.select("word", "group").onto(first, "word").select("group", "n").union(further)
 
 
 def _words(values: DataFrame) -> DataFrame:

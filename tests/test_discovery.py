@@ -8,6 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakesift.operators.semantic import discovery
+from lakesift.plans.semantic.queries import discover_new_semantic_types
+from tests.event_log import counting_shuffles
+from tests.support import write_tables
 
 
 def assert_links_match_brute_force(spark, extracts, min_shared):
@@ -46,3 +49,34 @@ def test_each_extract_joins_the_holder_of_most_of_its_words(spark, min_shared):
 def test_links_are_the_same_in_small_tiles_and_without_broadcasts(spark, no_broadcasts, monkeypatch):
     monkeypatch.setattr(discovery, "SETS_PER_TILE", 7)
     assert_links_match_brute_force(spark, crowded_extracts(), Fraction(2, 3))
+
+
+def test_links_are_the_same_when_large_extracts_are_cut_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr("lakesift.operators.overlaps.WORDS_PER_PIECE", 8)
+    assert_links_match_brute_force(spark, crowded_extracts(), Fraction(1, 3))
+
+
+def test_partly_overlapping_extracts_are_not_shuffled_pair_by_pair(spark):
+    chance, words = random.Random(0), [f"w{number}" for number in range(60)]
+    with counting_shuffles(spark) as shuffled:
+        assert_links_match_brute_force(spark, {str(n): chance.sample(words, 20) for n in range(500)}, Fraction(1, 3))
+    assert 0 < shuffled.n_rows < 25 * 500 * 20
+
+
+def test_drafts_that_share_keywords_are_scored_without_a_row_per_draft_and_value(spark, tmp_path):
+    chance = random.Random(0)
+
+    def value():
+        own = ["".join(chance.choices("klmnopqrst", k=8)) for _ in range(5)]
+        return " ".join(own + chance.sample(["ka", "lo", "mi"], chance.randrange(3)))
+
+    rows = [(f"{n}.notes.txt.gz", line_no, value(), 1) for n in range(400) for line_no in range(10)]
+    with counting_shuffles(spark) as shuffled:
+        proposals = discover_new_semantic_types(spark, write_tables(tmp_path, column_values=rows)).collect()
+    assert len(proposals) == 400
+    for proposal in proposals:
+        draft = set(proposal.draft_keywords.split())
+        matched = [name for name, _, text, _ in rows if not draft.isdisjoint(text.split())]
+        n_inside = matched.count(proposal.example_file)
+        assert (proposal.coverage, proposal.specificity) == (n_inside / 10, n_inside / len(matched))
+    assert 0 < shuffled.n_rows < 75 * len(rows)
