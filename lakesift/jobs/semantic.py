@@ -13,7 +13,8 @@ from lakesift.operators.ranking import top_k
 from lakesift.operators.semantic import evaluation, prediction
 from lakesift.operators.semantic.extracts import first_pairs, inventory, listed_extracts
 from lakesift.sources import semantic_profiles
-from lakesift.sources.extracts import bad_counts, read_extracts, read_manifests, write_extracts
+from lakesift.sources.extracts import bad_counts, read_extracts, read_in_batches, read_manifests, write_extracts
+from lakesift.sources.files import packed_scans
 from lakesift.sources.labels import (
     labeling_sheet,
     read_filled_sheet,
@@ -32,7 +33,9 @@ MODES = {"hinted": True, "blind": False}
 def export_extracts(spark: SparkSession, extracts: str, output: str) -> DataFrame:
     """Write every extract as gzip text under ``extracts``, read the folder back and report what each holds."""
     write_extracts(read_extracts(spark, extracts), f"{output}/extracts")
-    return inventory(read_extracts(spark, f"{output}/extracts"))
+    with packed_scans(spark):
+        reports = [materialize(inventory(batch)) for batch in read_in_batches(spark, f"{output}/extracts")]
+    return reduce(DataFrame.union, reports)
 
 
 def check_extracts(spark: SparkSession, extracts: str, output: str) -> DataFrame:

@@ -1,21 +1,35 @@
 """Column extracts, which are headerless ``value<TAB>count`` files, and the manifests that list them."""
 
+import gzip
 import math
-
+import uuid
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from pathlib import Path
+from urllib.parse import quote
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakesift.functions.delimited import quote_if_needed
 from lakesift.functions.names import decode_path
 from lakesift.functions.text import or_blank, strip
-from lakesift.sources.files import batched_listing, row_in_whole_file, source_file_name
+from lakesift.sources.files import batched_listing, mounted_path, row_in_whole_file, source_file_name, subfolders
 from lakesift.sources.tables import is_parquet, read_parquet
 
 LINES_PER_PART = 250_000
+# A shelf is a folder with about this many whole extracts.
+EXTRACTS_PER_SHELF = 500
+SHELVES_PER_BATCH = 200
 
-_TSV_OPTIONS = {"sep": "\t", "escape": '"', "multiLine": True, "lineSep": "\n"}
+_TSV_OPTIONS = {"sep": "\t", "escape": '"', "multiLine": True, "lineSep": "\n", "inputBufferSize": 65_536}
 # So many characters of any kind fit into a folder's name of 255 bytes.
 _NAME_CHARS_PER_FOLDER = 60
+_ESCAPED_CHARS_PER_FOLDER = 200
 
 
 def read_extracts(spark: SparkSession, path: str) -> DataFrame:
@@ -27,21 +41,36 @@ def read_extracts(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(path):
         return read_parquet(spark, path, "column_values")
+    return _checked(_records(spark, [path]))
+
+
+def read_in_batches(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """Read what ``write_extracts`` wrote in batches of whole extracts, so that no list of all files is ever held."""
+    shelves = subfolders(spark, folder) or [folder]
+    for start in range(0, len(shelves), SHELVES_PER_BATCH):
+        yield _checked(_records(spark, shelves[start : start + SHELVES_PER_BATCH]))
+
+
+def _checked(records: DataFrame) -> DataFrame:
     complaint = F.format_string("The count '%s' in %s is not a whole number.", "count_text", "file_name")
     cell_count = F.when(F.col("is_bad"), F.raise_error(complaint)).otherwise(F.col("cell_count"))
-    return _records(spark, path).select("file_name", "line_no", "cell_value", cell_count.alias("cell_count"))
+    return records.select("file_name", "line_no", "cell_value", cell_count.alias("cell_count"))
 
 
 def bad_counts(spark: SparkSession, folder: str) -> DataFrame:
     """List ``(file_name, line_no, count_text)`` for the records whose count is no whole number."""
-    return _records(spark, folder).where("is_bad").select("file_name", "line_no", "count_text")
+    return _records(spark, [folder]).where("is_bad").select("file_name", "line_no", "count_text")
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
+def _records(spark: SparkSession, paths: list[str]) -> DataFrame:
     with batched_listing(spark):
         reader = spark.read.schema("value string, count string").options(**_TSV_OPTIONS)
-        records = reader.csv(folder, recursiveFileLookup=True, pathGlobFilter="*.gz")
-    folders = F.regexp_extract(decode_path("_metadata.file_path"), r"((?:/name_\d+=[^/]*)+)/[^/]*\z", 1)
+        records = reader.csv(paths, recursiveFileLookup=True, pathGlobFilter="*.gz")
+    part_path = r"((?:/name_\d+=[^/]*)+~-?\d+)(?:\.gz|/[^/]*)\z"
+    on_shelf = F.substring_index("_metadata.file_path", "/shelf=", -1)
+    folders = F.regexp_extract(decode_path(on_shelf), part_path, 1)
+    # Spark would merge a plain projection into the ones below, and match the path again for each mention.
+    records, folders = records.select("*", "_metadata", F.explode(F.array(folders)).alias("folders")), F.col("folders")
     slices = F.regexp_extract_all(folders, F.lit(r"/name_\d+=([^/]*)~"), 1)
     file_name = F.when(folders != "", decode_path(F.array_join(slices, ""))).otherwise(source_file_name())
     first_line = F.coalesce(F.substring_index(folders, "~", -1).try_cast("bigint"), F.lit(1))
@@ -54,25 +83,82 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_extracts(extracts: DataFrame, path: str) -> None:
-    """Write each extract as gzip text into ``name_0=<name>~<first line>``; a long one in several parts at once.
+    """Write each extract as gzip text to ``shelf=<n>/name_0=<name>~<first line>``; a long one in several parts at once.
 
-    A name that is too long for one folder goes on in ``name_1`` and so forth.
+    A name that is too long for one folder goes on in ``name_1`` and so forth. Each part is a folder from Spark's
+    writer, except on a local or mounted disk. There Hadoop may start a process for every file and folder, so the
+    tasks store each part themselves, as one ``.gz`` file. Either way ``_SUCCESS`` marks the finished whole.
     """
+    spark = extracts.sparkSession
+    longest, n_extracts, n_lines = extracts.agg(
+        F.max(F.length("file_name")), F.approx_count_distinct("file_name"), F.count("*")
+    ).first()
     value = or_blank("cell_value")
     # A blank count tells a value that ends in CR from a line that ends in CRLF.
     count = F.coalesce(F.col("cell_count").cast("string"), F.when(value.endswith("\r"), " "))
+    line = F.concat_ws("\t", quote_if_needed(value), count)
+    shelf = F.pmod(F.xxhash64("file_name"), F.lit(n_extracts // EXTRACTS_PER_SHELF + 1))
     first_line = F.col("line_no") - F.pmod("line_no", F.lit(LINES_PER_PART))
-    longest = extracts.agg(F.max(F.length("file_name"))).first()[0] or 1
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(n_lines / LINES_PER_PART))
+    parts = extracts.withColumn("first_line", first_line).repartition(tasks, "file_name", "first_line")
+    parts = parts.withColumns({"shelf": shelf, "line": line})
+
+    if root := mounted_path(spark, path):
+        lines = _stored_by_tasks(parts, root)
+    else:
+        lines = _with_folders(parts, math.ceil((longest or 1) / _NAME_CHARS_PER_FOLDER))
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*lines.drop("line").columns).text(path, "gzip")
+
+
+def _with_folders(parts: DataFrame, n_levels: int) -> DataFrame:
     slices = [
         F.concat(F.substring("file_name", depth * _NAME_CHARS_PER_FOLDER + 1, _NAME_CHARS_PER_FOLDER), F.lit("~"))
-        for depth in range(math.ceil(longest / _NAME_CHARS_PER_FOLDER))
+        for depth in range(n_levels)
     ]
-    slices[-1] = F.concat(slices[-1], first_line)
+    slices[-1] = F.concat(slices[-1], "first_line")
     folders = {f"name_{depth}": piece for depth, piece in enumerate(slices)}
-    tasks = int(extracts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = extracts.withColumns(folders).repartition(tasks, *folders).sortWithinPartitions(*folders, "line_no")
-    lines = parts.select(*folders, F.concat_ws("\t", quote_if_needed(value), count).alias("line"))
-    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*folders).text(path, "gzip")
+    in_order = parts.withColumns(folders).sortWithinPartitions("shelf", *folders, "line_no")
+    return in_order.select("shelf", *folders, "line")
+
+
+def _stored_by_tasks(parts: DataFrame, root: str) -> DataFrame:
+    """Store the parts while the result, which has no rows, is written.
+
+    A part gets its name only when it is whole, and every attempt of a task gives it the same one.
+    """
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft_name = f".{uuid.uuid4().hex}"
+        for part, runs in groupby(_runs_of_lines(batches), itemgetter(0)):
+            target = Path(root, _part_file(*part))
+            draft = target.with_name(draft_name)
+            target.parent.mkdir(parents=True, exist_ok=True)
+            with draft.open("wb") as file, gzip.GzipFile("", "wb", 6, file, mtime=0) as packed:
+                packed.writelines(text for _, text in runs)
+            draft.replace(target)
+        yield from ()
+
+    text = F.concat("line", F.lit("\n")).cast("binary").alias("text")
+    in_order = parts.sortWithinPartitions("file_name", "line_no").select("shelf", "file_name", "first_line", text)
+    return in_order.mapInArrow(store, "shelf long, line string")
+
+
+def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """Give ``(shelf, file_name, first_line)`` and the joined text for each run of one part's lines in a batch."""
+    for batch in filter(len, batches):
+        changes = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("file_name", "first_line")]
+        starts = np.flatnonzero(np.append(True, pc.or_(*changes).to_numpy(zero_copy_only=False)))
+        parts = zip(*batch.drop_columns("text").take(starts).to_pydict().values())
+        texts = batch["text"].to_numpy(zero_copy_only=False)
+        for part, (start, stop) in zip(parts, pairwise([*starts, len(batch)])):
+            yield part, b"".join(texts[start:stop])
+
+
+def _part_file(shelf: int, file_name: str, first_line: int) -> str:
+    escaped, width = quote(file_name, safe=""), _ESCAPED_CHARS_PER_FOLDER
+    slices = [f"name_{at // width}={escaped[at : at + width]}~" for at in range(0, len(escaped) or 1, width)]
+    return f"shelf={shelf}/{'/'.join(slices)}{first_line}.gz"
 
 
 def read_manifests(spark: SparkSession, path: str) -> DataFrame:

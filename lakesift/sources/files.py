@@ -19,7 +19,7 @@ _WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def marked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -33,6 +33,19 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().getParent().toString() for found in file_system.globStatus(markers) or [])
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """List the folders directly inside a folder."""
+    file_system, location = _locate(spark, folder)
+    return sorted(found.getPath().toString() for found in file_system.listStatus(location) if found.isDirectory())
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """Give the operating system's name for a path on a local or mounted disk; ``None`` on any other file system."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def computed_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """Read the table that an earlier run finished in ``folder``, or else compute it and store it there.
 
@@ -49,6 +62,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
 
 
+def packed_scans(spark: SparkSession) -> AbstractContextManager:
+    """Give a task hundreds of small files to read. By default Spark counts each of them as 4 MB."""
+    return overridden(spark, {"spark.sql.files.openCostInBytes": "32k"})
+
+
 def source_file_name() -> Column:
     """Name the file that a scanned row comes from."""
     return decode_path("_metadata.file_name")
