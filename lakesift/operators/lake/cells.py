@@ -1,6 +1,8 @@
 """Turn the lines of any number of files, or the columns of one table, into cells."""
 
+import copy
 from collections.abc import Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ class Lake:
     serves any number of files, and the lines of a huge file stay spread over all tasks.
 
     ``files`` holds one row per file: the key, ``header`` (null if there is none) and ``n_lines``.
+    ``most_cells`` is an upper bound on the cells of all files together.
     """
 
     def __init__(self, lines: DataFrame, key: str = "dataset_id", quoted: bool = True, only: DataFrame | None = None):
@@ -36,6 +39,7 @@ class Lake:
         if files.measures["n_with_blank_opening"]:
             files = self._describe_files(lines, only, searched=F.lit(True))
         self.files = files.select(key, "header", "n_lines")
+        self.most_cells: int = files.measures["most_cells"] or 0
 
     def _describe_files(self, lines: DataFrame, only: DataFrame | None, searched: Column) -> Lookup:
         """Count each file's lines and find its header among the ``searched`` ones, in one pass."""
@@ -50,7 +54,17 @@ class Lake:
         if only is not None:
             files = files.join(only, self.key, "left_semi")
         headed = files.withColumn("header", split_fields(F.col("text"), self._quoted)).drop("text")
-        return Lookup(headed, n_with_blank_opening=F.count_if(F.isnull("header") & (F.col("n_filled") > 0)))
+        return Lookup(
+            headed,
+            n_with_blank_opening=F.count_if(F.isnull("header") & (F.col("n_filled") > 0)),
+            most_cells=F.sum(F.col("n_filled") * F.array_size("header")),
+        )
+
+    def where(self, condition: Column) -> Self:
+        """Keep the files whose row in ``files`` meets a condition."""
+        narrowed = copy.copy(self)
+        narrowed.files = self.files.where(condition)
+        return narrowed
 
     def columns(self) -> DataFrame:
         """Give ``(key, column_index, column_name)`` for every header field, also of files without rows."""

@@ -7,20 +7,23 @@ The search works on distinct sets of codes, so columns with equal codes are comp
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakesift.functions.cells import TEXT
-from lakesift.functions.numbers import at_least, at_most
-from lakesift.operators.lake.cells import Lake, typed
+from lakesift.functions.numbers import at_least, at_most, or_zero
+from lakesift.operators.lake.cells import Lake, count_values, typed
 from lakesift.operators.lookup import Lookup
 from lakesift.operators.ranking import top_k
 from lakesift.operators.sets import DistinctSets
-from lakesift.workspace import materialize
+from lakesift.workspace import COMPACT, materialize, materialize_as_table, sized_for, tasks_for
 
+# Each column of a file with more lines is counted by many tasks.
+LONG_FILE = 100_000
 CODES_PER_CHUNK = 10_000
 # A code that more parents hold is crowded: at first a child meets only this many of them.
 FIRST_HOLDERS = 16
+_BITMAP_WORDS = 4
 
 
 def foreign_key_candidates(
@@ -31,18 +34,20 @@ def foreign_key_candidates(
     Codes are the distinct stripped, non-empty texts. The best parent shares the most codes, then has
     the smallest file id and column index.
     """
-    code = F.when((F.col("cell_type") == TEXT) & (F.col("stripped") != ""), F.col("stripped"))
-    codes = typed(lake.value_counts()).groupBy(*lake.column_key, code.alias("term")).agg(F.max("n").alias("n"))
+    codes = _codes(lake)
     smallest_parent = math.ceil(min_codes * min_contained)
-    sets = DistinctSets(codes, lake.column_key, smallest_parent, (F.max("n") == 1).alias("is_key"))
-    columns = sets.owners_with_set_id().where(F.col("set_id").isNotNull())
+    is_key = F.max("n") == 1
+    per_column = [is_key.alias("is_key"), F.when(is_key, _bitmap()).alias("bits_b")]
+    with sized_for(codes.sparkSession, lake.most_cells):
+        sets = DistinctSets(codes, lake.column_key, smallest_parent, *per_column)
+        columns = sets.owners_with_set_id().where(F.col("set_id").isNotNull())
+
+        # A child's own file is barred, so the key columns of the first two files are all that a set needs.
+        parent = F.struct(F.col(lake.key).alias("file"), F.min("column_index").alias("index")).alias("parent")
+        per_file = columns.where("is_key").groupBy("set_id", "size", "bits_b", lake.key).agg(parent).drop(lake.key)
+        parents = Lookup(top_k(per_file.withColumnRenamed("set_id", "b"), ["b"], ["parent"], 2))
+        offers = Lookup(_ParentSearch(sets, parents, min_contained, first_holders).best_two().drop("rank_no"))
 
-    # A child's own file is barred, so the key columns of the first two files are all that a set needs.
-    parent = F.struct(F.col(lake.key).alias("file"), F.min("column_index").alias("index")).alias("parent")
-    per_file = columns.where("is_key").groupBy("set_id", "size", lake.key).agg(parent).drop(lake.key)
-    parents = Lookup(top_k(per_file.withColumnRenamed("set_id", "b"), ["b"], ["parent"], 2))
-
-    offers = Lookup(_ParentSearch(sets, parents, min_contained, first_holders).best_two().drop("rank_no"))
     offered = offers.onto(columns.where(F.col("size") >= min_codes), "set_id", a="set_id")
     elsewhere = offered.where(F.col("parent.file") != F.col(lake.key))
     return top_k(elsewhere, lake.column_key, [F.desc("n_shared"), "parent"], 1).select(
@@ -54,6 +59,23 @@ def foreign_key_candidates(
     )
 
 
+def _codes(lake: Lake) -> DataFrame:
+    """Give each column's codes as ``term``, null for all its other values, with the count of the commonest raw form.
+
+    Unless a file is long, each of its columns is shuffled once and then stays together, also where it is stored.
+    """
+    code = F.when((F.col("cell_type") == TEXT) & (F.col("stripped") != ""), F.col("stripped")).alias("term")
+
+    def counted(cells: DataFrame) -> DataFrame:
+        codes = typed(count_values(cells, lake.column_key)).groupBy(*lake.column_key, code).agg(F.max("n").alias("n"))
+        return codes.sortWithinPartitions(*lake.column_key, "term")
+
+    is_long = F.col("n_lines") > LONG_FILE
+    short = lake.where(~is_long).cells()
+    together = short.repartition(tasks_for(short.sparkSession, lake.most_cells), *lake.column_key)
+    return counted(together).union(counted(lake.where(is_long).cells()))
+
+
 class _ParentSearch:
     """Finds each set's best parents in two different files, exactly, without pairing it with every parent.
 
@@ -62,6 +84,9 @@ class _ParentSearch:
     a borough, brings no candidates. Where even the rarest codes are crowded, as among many editions of
     one code list, the child first meets only the parents that would win a tie. It meets the others
     only if one of them could still do better.
+
+    A child takes part only with its ``n_held`` codes that another parent of sufficient size holds, and only
+    if those are enough. A pair whose sizes or bitmaps rule it out is dropped where it meets, before any shuffle.
     """
 
     def __init__(self, sets: DistinctSets, parents: Lookup, min_contained: Fraction, first_holders: int):
@@ -69,20 +94,25 @@ class _ParentSearch:
         self._parents = parents
         self._min_contained = min_contained
         self._first_holders = first_holders
-        first_parents = parents.where(F.col("rank_no") == 1).select("b", "parent")
-        self._holders = first_parents.onto(sets.members.toDF("b", "size_b", "term"), "b")
+        first_parents = parents.where(F.col("rank_no") == 1).select("b", "size", "parent", "bits_b")
+        codes = sets.members.select(F.col("set_id").alias("b"), "term")
+        self._holders = materialize_as_table(first_parents.onto(codes, "b", n_facts="size_b", size="size_b"), COMPACT)
 
     def best_two(self) -> DataFrame:
         """Give ``(a, parent, n_shared, rank_no)``."""
         probes = Lookup(self._probes(), any_crowded=F.bool_or("is_crowded"))
         if not probes.measures["any_crowded"]:
-            return self._offers(self._hit_twice(probes.onto(self._holders, "term")))
-
-        first_holders = top_k(self._holders, ["term"], ["parent"], self._first_holders)
-        hits = materialize(probes.onto(first_holders, "term"))
+            return self._offers(self._hit_twice(self._all_hits(probes)))
+
+        probed = Lookup(probes.rows.select("term").distinct()).onto(self._holders, "term", "left_semi")
+        first_holders = top_k(probed, ["term"], ["parent"], self._first_holders)
+        is_last = F.col("is_crowded") & (F.col("rank_no") == self._first_holders)
+        met = probes.onto(first_holders, "term").withColumns({"may_fit": self._may_fit(), "is_last": is_last})
+        met = materialize(met.where("may_fit OR is_last").select("a", "size_a", "b", "parent", "may_fit", "is_last"))
+        hits = met.where("may_fit")
         # A parent that a child has not met lacks all its uncrowded probes and comes after those it has met.
-        last_met = hits.where("is_crowded").groupBy("a").agg(F.max("parent").alias("last_met"))
-        unmet_at_best = (F.max("size_a") - F.count_if(~F.col("is_crowded"))).alias("unmet_at_best")
+        last_met = met.where("is_last").groupBy("a").agg(F.max("parent").alias("last_met"))
+        unmet_at_best = (F.max("n_held") - F.count_if(~F.col("is_crowded"))).alias("unmet_at_best")
         cut_short = probes.rows.groupBy("a").agg(unmet_at_best).join(last_met, "a")
         met_once = hits.join(last_met, "a", "left_semi").select("a", "b")
         offers = materialize(self._offers(self._hit_twice(hits).union(met_once)))
@@ -94,24 +124,43 @@ class _ParentSearch:
         again = Lookup(Lookup(in_doubt.select("a", "unmet_at_best")).onto(probes.rows, "a").where(could_qualify))
         if not again.n_rows:
             return offers
-        return _best_two_files(offers.union(self._offers(self._hit_twice(again.onto(self._holders, "term")))))
+        return _best_two_files(offers.union(self._offers(self._hit_twice(self._all_hits(again)))))
+
+    def _held_codes(self) -> DataFrame:
+        """Give the codes that a child may share with a parent, for the children that have enough of them."""
+        per_code = [F.count("*").alias("n_parents"), F.max("size_b").alias("largest"), F.min("b").alias("b")]
+        known = Lookup(self._holders.groupBy("term").agg(*per_code))
+        codes = known.onto(self._sets.members.toDF("a", "size_a", "term"), "term")
+        has_other = (F.col("n_parents") > 1) | (F.col("b") != F.col("a"))
+        held = codes.where(has_other & self._is_enough(F.col("largest"))).select("a", "size_a", "term", "n_parents")
+        held = materialize_as_table(held, COMPACT)
+        children = held.groupBy("a", "size_a").agg(F.count("*").alias("n_held"), _bitmap().alias("bits_a"))
+        hopeful = Lookup(children.where(self._is_enough(F.col("n_held"))))
+        return hopeful.onto(held.drop("size_a"), "a", n_facts="n_held")
 
     def _probes(self) -> DataFrame:
         """Pick each set's rarest codes chunk by chunk, so that no task sorts a whole set."""
-        counts = self._holders.groupBy("term").agg(F.count("*").alias("n_parents"))
-        widespread = Lookup(counts.where(F.col("n_parents") > 1))
-        codes = widespread.onto(self._sets.members.toDF("a", "size_a", "term"), "term", "left").fillna(1, ["n_parents"])
-
+        codes = self._held_codes()
         chunk = Window.partitionBy("a", F.pmod(F.xxhash64("term"), F.ceil(F.col("size_a") / CODES_PER_CHUNK)))
         place = F.row_number().over(chunk.orderBy("n_parents", "term"))
         probes = codes.withColumn("is_probe", at_most(place - 2, 1 - self._min_contained, F.count("*").over(chunk)))
         is_crowded = (F.col("n_parents") > self._first_holders).alias("is_crowded")
-        return probes.where("is_probe").select("a", "size_a", "term", is_crowded)
+        return probes.where("is_probe").select("a", "size_a", "n_held", "bits_a", "term", is_crowded)
+
+    def _is_enough(self, n_codes: Column) -> Column:
+        return at_least(n_codes, self._min_contained, F.col("size_a"))
+
+    def _may_fit(self) -> Column:
+        """Every bit that only the child has stands for at least one code that the parent lacks."""
+        own_bits = [F.col("bits_a")[at].bitwiseAND(F.bitwise_not(F.col("bits_b")[at])) for at in range(_BITMAP_WORDS)]
+        return self._is_enough(F.col("size_b")) & self._is_enough(F.col("n_held") - sum(map(F.bit_count, own_bits)))
+
+    def _all_hits(self, probes: Lookup) -> DataFrame:
+        return probes.onto(self._holders.drop("parent"), "term").where(self._may_fit())
 
     def _hit_twice(self, hits: DataFrame) -> DataFrame:
-        large_enough = hits.where(at_least(F.col("size_b"), self._min_contained, F.col("size_a")))
-        enough = (F.col("count") >= 2) | at_least(F.col("count"), self._min_contained, F.col("size_a"))
-        return large_enough.groupBy("a", "size_a", "b").count().where(enough).select("a", "b")
+        enough = (F.col("count") >= 2) | self._is_enough(F.col("count"))
+        return hits.groupBy("a", "size_a", "b").count().where(enough).select("a", "b")
 
     def _offers(self, candidates: DataFrame) -> DataFrame:
         shared = self._sets.count_shared(candidates.where(F.col("a") != F.col("b")))
@@ -120,6 +169,13 @@ class _ParentSearch:
         return _best_two_files(others.union(self._parents.rows.select("b", "parent", "size")))
 
 
+def _bitmap() -> Column:
+    """Aggregate a set to a few words in which each ``term`` sets one bit."""
+    bit = F.when(F.isnotnull("term"), F.pmod(F.hash("term"), F.lit(64 * _BITMAP_WORDS)))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
+    return F.array(*[or_zero(F.bit_or(F.when(F.shiftright(bit, 6) == at, mask))) for at in range(_BITMAP_WORDS)])
+
+
 def _best_two_files(offers: DataFrame) -> DataFrame:
     preference = [F.desc("n_shared"), "parent"]
     return top_k(top_k(offers, ["a", "parent.file"], preference, 1), ["a"], preference, 2)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakesift.functions.numbers import at_least
 from lakesift.operators.lookup import Lookup
-from lakesift.workspace import materialize, spread
+from lakesift.workspace import COMPACT, materialize, materialize_as_table, spread
 
 
 class DistinctSets:
@@ -22,7 +22,7 @@ class DistinctSets:
 
     def __init__(self, terms: DataFrame, owner: Sequence[str], min_size: int, *per_owner: Column):
         """Take distinct rows of owner and ``term``; a null term only says that the owner exists."""
-        terms = materialize(terms)
+        terms = materialize_as_table(terms, COMPACT)
         has_term = F.col("term").isNotNull()
         halves = [F.bit_xor(F.when(has_term, F.xxhash64(F.lit(seed), "term"))) for seed in (1, 2)]
         described = [F.count("term").alias("size"), F.concat_ws(":", *halves).alias("fingerprint")]
@@ -34,8 +34,9 @@ class DistinctSets:
             .agg(F.min(F.struct(*owner)).alias("first"))
             .select(F.monotonically_increasing_id().alias("set_id"), "size", "fingerprint", "first.*")
         )
-        members = self._sets.onto(terms.where(has_term).select(*owner, "term"), owner)
-        self.members = spread(materialize(members.select("set_id", "size", "term")))
+        firsts = Lookup(self._sets.rows.select("set_id", "size", *owner))
+        members = firsts.onto(terms.where(has_term).select(*owner, "term"), owner, n_facts="size")
+        self.members = spread(materialize_as_table(members.select("set_id", "size", "term"), COMPACT))
 
     def owners_with_set_id(self) -> DataFrame:
         """Return ``owners`` with their ``set_id``, which is null for a set below ``min_size``."""
@@ -45,10 +46,13 @@ class DistinctSets:
     def count_shared(self, pairs: DataFrame) -> DataFrame:
         """Give ``(a, b, size_a, size_b, n_shared)`` for the pairs of set ids that share a term.
 
-        The work is the total size of the ``a`` sets, dealt out term by term.
+        The work is the total size of the ``a`` sets, dealt out term by term. Sets that are in no pair do not move.
         """
-        wanted = Lookup(pairs.select("a", "b").distinct()).onto(self.members.toDF("a", "size_a", "term"), "a")
-        found = wanted.join(self.members.toDF("b", "size_b", "term").hint("merge"), ["b", "term"])
+        pairs = Lookup(pairs.select("a", "b").distinct())
+        paired = Lookup(pairs.rows.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
+        members = paired.onto(self.members, "set_id", "left_semi")
+        wanted = pairs.onto(members.toDF("a", "size_a", "term"), "a")
+        found = wanted.join(members.toDF("b", "size_b", "term").hint("merge"), ["b", "term"])
         return found.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("n_shared"))
 
     def similar(self, pairs: DataFrame, threshold: Fraction) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from lakesift.operators.lake import foreign_keys
 from lakesift.operators.lake.cells import Lake
 from lakesift.sources.tables import read_table
+from tests.event_log import counting_shuffles
 from tests.support import assert_matches_statement, write_tables
 
 
@@ -36,3 +37,21 @@ def test_best_parents_among_crowded_codes(spark, crowded_dir, monkeypatch, first
     lake = Lake(read_table(spark, crowded_dir, "lake_lines"))
     found = foreign_keys.foreign_key_candidates(lake, first_holders=first_holders)
     assert_matches_statement(found, crowded_dir, "foreign_key_candidates")
+
+
+def test_columns_that_only_share_a_vocabulary_are_not_shuffled_pair_by_pair(spark, tmp_path):
+    chance = random.Random(2)
+    columns = [[f"C{number}" for number in chance.sample(range(150), 20)] for _ in range(600)]
+    columns += [codes[:15] * 2 for codes in columns[:5]]
+    lines = [(str(name), *line) for name, codes in enumerate(columns) for line in enumerate(["code", *codes])]
+    data_dir = write_tables(tmp_path, lake_lines=lines)
+    with counting_shuffles(spark) as shuffled:
+        found = foreign_keys.foreign_key_candidates(Lake(read_table(spark, data_dir, "lake_lines")))
+        assert_matches_statement(found, data_dir, "foreign_key_candidates")
+    assert 0 < shuffled.n_rows < 10 * len(lines)
+
+
+def test_columns_of_long_files_get_the_same_parents(spark, crowded_dir, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(foreign_keys, "LONG_FILE", 17)
+    found = foreign_keys.foreign_key_candidates(Lake(read_table(spark, crowded_dir, "lake_lines")))
+    assert_matches_statement(found, crowded_dir, "foreign_key_candidates")
