@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakesift.workspace import materialize_measured, scratch_folder
+from lakesift.workspace import materialize, materialize_as_table, scratch_folder
 
 EXAMPLES_PER_TASK = 100_000
 
@@ -17,22 +17,21 @@ def train(examples: DataFrame, learner: Estimator, n_features: int, path: str |
     """Fit a Spark ML classifier to ``(traits, true_type, weight)``; ``None`` if there are no examples.
 
     The callers admit only a fixed list of types. The examples are laid out by their own content, so
-    the model does not depend on what else was in the tables that they came from.
+    the model does not depend on what else was in the tables that they came from. They are shuffled as
+    vectors, not as text, and only once: a learner would repeat that shuffle for each of its looks at them.
 
     The model is stored at ``path``, by default in the shared folder, and the stored copy is returned. A freshly
     fitted one refers to its training rows and their session, which cannot be sent to the executors.
     """
-    examples, measured = materialize_measured(
-        examples.select("traits", "true_type", "weight"), n=F.count("*"), types=F.collect_set("true_type")
-    )
-    if not measured["n"]:
-        return None
-    types = sorted(measured["types"])
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=n_features, binary=True)
-    content = F.xxhash64(F.sort_array("traits"), "true_type", "weight")
-    laid_out = examples.repartition(math.ceil(measured["n"] / EXAMPLES_PER_TASK), content).sortWithinPartitions(content)
-    label = (F.array_position(F.lit(types), F.col("true_type")) - 1).cast("double")
-    fitted = learner.setWeightCol("weight").fit(hashing.transform(laid_out.withColumn("label", label)))
+    content = F.xxhash64(F.sort_array("traits"), "true_type", "weight").alias("content")
+    vectors = materialize_as_table(hashing.transform(examples).select(content, "features", "true_type", "weight"))
+    n_examples, types = vectors.agg(F.count("*"), F.sort_array(F.collect_set("true_type"))).first()
+    if not n_examples:
+        return None
+    laid_out = vectors.repartition(math.ceil(n_examples / EXAMPLES_PER_TASK), "content").sortWithinPartitions("content")
+    label = (F.array_position(F.lit(types), F.col("true_type")) - 1).cast("double").alias("label")
+    fitted = learner.setWeightCol("weight").fit(materialize(laid_out.select("features", label, "weight")))
     naming = IndexToString(inputCol="prediction", outputCol="prediction_type", labels=types)
     path = path or scratch_folder(examples.sparkSession, "model")
     PipelineModel([hashing, fitted, naming]).write().overwrite().save(path)

@@ -11,6 +11,7 @@ from lakesift.operators.learning import tasks
 from lakesift.plans.semantic import queries
 from lakesift.sources.tables import table_path
 from tests import odd_tables
+from tests.event_log import counting_shuffles
 from tests.support import csv_records, rows_of, stated, write_tables
 
 
@@ -63,6 +64,14 @@ def test_a_column_may_get_any_number_of_types(spark, sizes):
     assert all(row.is_predicted == row.is_true for row in predicted)
 
 
+def test_training_examples_are_shuffled_once(spark):
+    rows = [(str(n), [f"trait {n % 3}"], [SEMANTIC_TYPES[n % 3]], "train") for n in range(100)]
+    schema = "file_name string, traits array<string>, types array<string>, split_name string"
+    with counting_shuffles(spark) as shuffled:
+        tasks.train_multi_labels(spark.createDataFrame(rows, schema))
+    assert 0 < shuffled.n_rows < 1.1 * len(rows) * len(SEMANTIC_TYPES)
+
+
 def test_value_model_needs_no_hint(spark, large_dir):
     hits = defaultdict(list)
     for row in queries.learned_value_types(spark, large_dir).where("split_name = 'test'").collect():
