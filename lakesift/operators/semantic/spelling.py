@@ -14,10 +14,12 @@ from lakesift.operators.semantic.extracts import weighted
 from lakesift.operators.semantic.prediction import predict, sum_by_type
 from lakesift.operators.semantic.rules import Classifier, merge_lexicons
 from lakesift.operators.vectors import COSINE_DECIMALS
-from lakesift.workspace import materialize, spread
+from lakesift.workspace import materialize, materialize_measured, spread, tasks_for
 
 # Shorter texts are within an edit or two of too many others.
 MIN_LENGTH = 5
+# The trigrams of an extract with more characters are counted by many tasks.
+LONG_EXTRACT = 1_000_000
 
 
 def fuzzy_matches(extracts: DataFrame, classifier: Classifier, max_distance: int = 2) -> DataFrame:
@@ -71,7 +73,8 @@ def types_by_spelling(extracts: DataFrame, vocabularies: DataFrame, k: int = 3)
     """Rank for each extract the ``k`` vocabularies whose trigram counts have the largest cosine with its own.
 
     The vectors are never assembled: trigram counts are joined and summed, and the extract's own
-    length comes out of the same aggregation, under a null type.
+    length comes out of the same aggregation, under a null type. Unless an extract is long, its texts
+    are brought together first, so that none of its many trigrams and products is shuffled.
     """
     lexicon = merge_lexicons(vocabularies).select("semantic_type", F.explode(trigrams("term")).alias("trigram"))
     type_counts = materialize(lexicon.groupBy("semantic_type", "trigram").agg(F.count("*").cast("double").alias("n")))
@@ -80,8 +83,20 @@ def types_by_spelling(extracts: DataFrame, vocabularies: DataFrame, k: int = 3)
     unit = F.struct("semantic_type", (F.col("n") / F.col("type_norm")).alias("factor"))
     per_trigram = Lookup(unit_counts.groupBy("trigram").agg(F.collect_list(unit).alias("types")))
 
-    texts = extracts.select("file_name", F.lower("cell_value").alias("text")).distinct()
-    counts = texts.withColumn("trigram", F.explode(trigrams("text"))).groupBy("file_name", "trigram").count()
+    texts = extracts.select("file_name", F.lower("cell_value").alias("text"))
+    lengths = extracts.groupBy("file_name").agg(F.sum(F.length("cell_value")).alias("length"))
+    lengths, measured = materialize_measured(lengths, in_short=sum_if(F.col("length") <= LONG_EXTRACT, "length"))
+    long = Lookup(lengths.where(F.col("length") > LONG_EXTRACT).select("file_name"))
+    tasks = tasks_for(extracts.sparkSession, measured["in_short"])
+    together = long.onto(texts, "file_name", "left_anti").repartition(tasks, "file_name")
+    closest = _closest_types(together, per_trigram, k)
+    if not long.n_rows:
+        return closest
+    return closest.union(_closest_types(long.onto(texts, "file_name", "left_semi"), per_trigram, k))
+
+
+def _closest_types(texts: DataFrame, per_trigram: Lookup, k: int) -> DataFrame:
+    counts = texts.distinct().withColumn("trigram", F.explode(trigrams("text"))).groupBy("file_name", "trigram").count()
     itself = F.struct(F.lit(None).cast("string").alias("semantic_type"), F.col("count").cast("double").alias("factor"))
     factors = F.inline(F.array_append(F.coalesce("types", F.array()), itself))
     products = per_trigram.onto(counts, "trigram", "left").select("file_name", "count", factors)
