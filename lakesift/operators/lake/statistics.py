@@ -3,8 +3,11 @@
 ``profile.py`` computes all of them together from one pass over the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from lakesift.functions.text import strip
 from lakesift.operators.lake.cells import Lake, of_type, typed
 from lakesift.operators.moments import merge_moments, partial_moments, with_mean_and_stddev
 from lakesift.operators.ranking import top_k
+from lakesift.workspace import tasks_for
 
 # How many frequent, shortest and longest values a profile lists.
 LIST_LENGTH = 5
@@ -89,21 +93,50 @@ def datetime_range(lake: Lake) -> DataFrame:
 
 
 def text_stats(lake: Lake, k: int = LIST_LENGTH) -> DataFrame:
-    """List each column's ``k`` shortest and longest distinct texts, with the count and mean length of all."""
+    """List each column's ``k`` shortest and longest distinct texts, with the count and mean length of all.
+
+    Each batch of cells is cut down to its own shortest and longest texts as it is read, so no task collects
+    all the distinct texts that it sees. What remains is dealt to a number of tasks that grows with the lake.
+    """
+    column_key, length = lake.column_key, F.col("text_length")
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield from _extreme_texts(pa.table(batch), column_key, k).to_batches()
+
+    cells = of_type(lake.cells(), TEXT).select(*column_key, F.col("stripped").alias("text_value"))
+    contenders = cells.mapInArrow(trim, f"{cells.schema.toNullable().toDDL()}, n long, total_length long")
     texts = (
-        of_type(lake.cells(), TEXT)
-        .groupBy(*lake.column_key, F.col("stripped").alias("text_value"))
-        .agg(F.count("*").alias("n"))
+        contenders.repartition(tasks_for(cells.sparkSession, lake.most_cells), *cells.columns)
+        .groupBy(*cells.columns)
+        .agg(F.sum("n").alias("n"), F.sum("total_length").alias("total_length"))
         .withColumn("text_length", F.length("text_value"))
     )
-    length = F.col("text_length")
-    totals = texts.groupBy(*lake.column_key).agg(
-        F.sum("n").alias("n_text"), (F.sum(F.col("n") * length) / F.sum("n")).alias("mean_length")
+    totals = texts.groupBy(*column_key).agg(
+        F.sum("n").alias("n_text"), (F.sum("total_length") / F.sum("n")).alias("mean_length")
     )
     sides = texts.withColumn("side", F.explode(F.lit(["shortest", "longest"])))
-    # ``n`` never breaks a tie. Asking for it keeps both branches alike, so they share one scan.
-    order = [F.when(F.col("side") == "shortest", length).otherwise(-length), "text_value", "n"]
+    # The sums never break a tie. Asking for them keeps both branches alike, so they share one scan.
+    order = [F.when(F.col("side") == "shortest", length).otherwise(-length), "text_value", "n", "total_length"]
     ranked = top_k(sides, [*lake.column_key, "side"], order, k)
     return ranked.join(totals, lake.column_key).select(
         *lake.column_key, "side", "rank_no", "text_value", "text_length", "n_text", "mean_length"
     )
+
+
+def _extreme_texts(cells: pa.Table, column_key: Sequence[str], k: int) -> pa.Table:
+    """Keep each column's ``k`` shortest and longest texts. The first bears ``n`` and ``total_length`` for all cells."""
+    texts = cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
+    texts = texts.append_column("length", pc.utf8_length(texts["text_value"]))
+    texts = texts.sort_by([(name, "ascending") for name in (*column_key, "length", "text_value")])
+    changes = [pc.not_equal(texts[name][1:], texts[name][:-1]).to_numpy() for name in column_key]
+    is_first = np.append(True, np.any(changes, axis=0))
+    starts, column = np.flatnonzero(is_first), is_first.cumsum() - 1
+    n, length = texts["count_all"].to_numpy(), texts["length"].to_numpy()
+
+    leading = np.flatnonzero(np.arange(len(texts)) - starts[column] < k)
+    kept = np.union1d(leading, np.lexsort((-length, column))[leading])
+    found = texts.select(cells.column_names).take(kept)
+    for name, amounts in (("n", n), ("total_length", n * length)):
+        found = found.append_column(name, pa.array(np.add.reduceat(amounts, starts)[column[kept]] * is_first[kept]))
+    return found
